@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillscope import defaults
 from tillscope.functions.dates import parse_date
-from tillscope.functions.documents import ITEM_TYPE, PURCHASE_SCHEMA, read_document, recover_list
+from tillscope.functions.documents import ITEM_TYPE, PURCHASE_SCHEMA, UNFIT, read_document, recover_list
 from tillscope.functions.labels import draw_label
 
 PURCHASE_COLUMNS = ("purchase_id", "id", "purchase_date", "average_price", "stated_category", "item_ids")
@@ -35,15 +35,15 @@ def parse_purchases(records: DataFrame) -> DataFrame:
     Adds ``purchase_date``, ``average_price``, ``stated_category`` and ``item_ids``, each null where it
     cannot be read.
     """
-    text, purchase = F.col("purchase_history"), F.col("_purchase")
+    purchase = F.col("_purchase")
     return (
-        records.withColumn("_purchase", read_document(text, PURCHASE_SCHEMA))
+        records.withColumn("_purchase", read_document(F.col("purchase_history"), PURCHASE_SCHEMA))
         .withColumns(
             {
                 "purchase_date": parse_date(F.col("event_time")),
                 "average_price": purchase["average_price"],
                 "stated_category": purchase["category"],
-                "item_ids": recover_list(purchase["items"], text, "items", ITEM_TYPE)["id"],
+                "item_ids": recover_list(purchase["items"], purchase[UNFIT], "items", ITEM_TYPE)["id"],
             }
         )
         .drop("_purchase", "purchase_history", "event_time")

@@ -36,17 +36,17 @@ def clean_users(records: DataFrame, as_of: date) -> DataFrame:
     An implausible age becomes null and a negative income 0. Adds ``avg_purchase`` and ``purchase_freq``
     from the JSON summary, the ``province`` of the address, and ``reg_days``, the account's age on ``as_of``.
     """
-    summary = read_document(F.col("purchase_history"), SUMMARY_SCHEMA)
-    return records.withColumns(
-        {
-            "age": null_outside(F.col("age"), defaults.MIN_AGE, defaults.MAX_AGE),
-            "income": floor_at(F.col("income"), 0),
-            "avg_purchase": summary["average_price"],
-            "purchase_freq": summary["purchase_frequency"],
-            "province": extract_province(F.col("chinese_address")),
-            "reg_days": days_since(parse_date(F.col("registration_date")), as_of),
-        }
-    )
+    summary = F.col("_summary")
+    cleaned = {
+        "age": null_outside(F.col("age"), defaults.MIN_AGE, defaults.MAX_AGE),
+        "income": floor_at(F.col("income"), 0),
+        "avg_purchase": summary["average_price"],
+        "purchase_freq": summary["purchase_frequency"],
+        "province": extract_province(F.col("chinese_address")),
+        "reg_days": days_since(parse_date(F.col("registration_date")), as_of),
+    }
+    parsed = records.withColumn("_summary", read_document(F.col("purchase_history"), SUMMARY_SCHEMA))
+    return parsed.withColumns(cleaned).drop("_summary")
 
 
 def extract_average_price(records: DataFrame) -> DataFrame:

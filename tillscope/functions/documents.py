@@ -12,20 +12,38 @@ PURCHASE_SCHEMA = f"average_price DOUBLE, category STRING, items ARRAY<{ITEM_TYP
 PRODUCT_TYPE = "STRUCT<id: BIGINT, category: STRING, price: DOUBLE>"
 CATALOG_SCHEMA = f"products ARRAY<{PRODUCT_TYPE}>"
 
+# Spark fills this field with the text of a document that does not wholly fit its schema.
+UNFIT = "_unfit"
 # By default Spark also reads single quotes, and takes the text "NaN" for a number.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": UNFIT}
 
 
 def read_document(text: Column, schema: str) -> Column:
-    """The JSON object in ``text`` as a struct of the given schema."""
-    return F.from_json(text, schema, STRICT_JSON)
+    """The JSON object in ``text`` as a struct with the fields of ``schema``; null if the text is malformed.
+
+    Give the result a column of its own before taking several fields, so that the text is parsed once.
+    """
+    # Spark would overlook other text after the object.
+    closed = F.when(text.endswith("}") | text.rlike(r"\}\s+\z"), text)
+    parsed = F.array(F.from_json(closed, f"{schema}, {UNFIT} STRING", JSON_OPTIONS))
+    return F.get(F.filter(parsed, lambda document: is_well_formed(document[UNFIT])), 0)
+
+
+def is_well_formed(unfit: Column) -> Column:
+    """Whether a document is valid JSON, given its ``UNFIT`` field.
+
+    Spark treats some syntax errors like a mistyped field and keeps the fields before them. The few
+    documents that did not fit are therefore put to a parser that has no such tolerance.
+    """
+    return unfit.isNull() | F.try_parse_json(unfit).isNotNull()
 
 
-def recover_list(objects: Column, text: Column, field: str, element_type: str) -> Column:
-    """The list ``objects`` that was read from ``field`` of ``text``, or a second reading where it is null.
+def recover_list(objects: Column, unfit: Column, field: str, element_type: str) -> Column:
+    """The list ``objects`` that was read from ``field`` of a document, or a second reading where that failed.
 
-    Spark gives up on a list of structs at the first element that is not an object. Only those rare
-    documents are read again, element by element, so that a stray element does not cost its neighbours.
+    Spark gives up on a list of structs at the first element that is not an object. Those rare documents
+    are read again element by element, so that a stray element does not cost its neighbours.
     """
-    elements = read_document(text, f"{field} ARRAY<VARIANT>")[field]
-    return F.coalesce(objects, F.transform(elements, lambda element: read_document(F.to_json(element), element_type)))
+    elements = F.from_json(unfit, f"{field} ARRAY<VARIANT>")[field]
+    typed = F.transform(elements, lambda element: F.from_json(F.to_json(element), element_type, JSON_OPTIONS))
+    return F.coalesce(objects, typed)

@@ -23,24 +23,19 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def expected_sql(name: str) -> str:
-    """The DuckDB statement in ``sql/<name>.sql``, made to run on views of the raw tables alone."""
-    return standalone_sql(_sql_text(name))
+    """The DuckDB statement in ``sql/<name>.sql``, made to run on views of the raw tables alone.
 
-
-def standalone_sql(statement: str) -> str:
-    """``statement`` with the files named on its ``-- uses:`` line, and theirs, as common table expressions."""
+    The files named on its ``-- uses:`` line, and on theirs, are put before it as common table expressions.
+    Each keeps its own name unless it is listed as ``file AS name``.
+    """
     steps: dict[str, str] = {}
 
-    def add_needs(text: str) -> str:
-        for line in _USES.findall(text):
-            for name in line.split(", "):
-                if name not in steps:
-                    steps[name] = add_needs(_sql_text(name))
-        return _USES.sub("", text)
-
-    steps["result"] = add_needs(statement)
-    return "WITH " + ",\n".join(f"{name} AS (\n{text})" for name, text in steps.items()) + "\nSELECT * FROM result"
-
+    def add(file: str, alias: str) -> None:
+        text = (resources.files(__package__) / "sql" / f"{file}.sql").read_text(encoding="utf-8")
+        for need in (need.split() for line in _USES.findall(text) for need in line.split(",")):
+            if need[-1] not in steps:
+                add(need[0], need[-1])
+        steps[alias] = _USES.sub("", text)
 
-def _sql_text(name: str) -> str:
-    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    add(name, name)
+    return "WITH " + ",\n".join(f"{alias} AS (\n{text})" for alias, text in steps.items()) + f"\nSELECT * FROM {name}"

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.documents import CATALOG_SCHEMA, PRODUCT_TYPE, STRICT_JSON, read_document, recover_list
+from tillscope.functions.documents import (
+    CATALOG_SCHEMA,
+    JSON_OPTIONS,
+    PRODUCT_TYPE,
+    UNFIT,
+    is_well_formed,
+    read_document,
+    recover_list,
+)
 from tillscope.sources.json_files import scan_json
 
 
@@ -13,16 +21,17 @@ def load_catalog(spark: SparkSession, path: str, multiline: bool = True) -> Data
     Each file is one document, on one line or indented; pass ``multiline=False`` for files with one
     document per line. Malformed files give no rows, and products listed twice are both kept.
     """
-    # The reader fills ``body`` with the text of each document that does not wholly fit the schema.
-    options = {"columnNameOfCorruptRecord": "body", "recursiveFileLookup": "true", **STRICT_JSON}
-    return _product_rows(scan_json(spark, path, f"{CATALOG_SCHEMA}, body STRING", multiline, **options))
+    schema = f"{CATALOG_SCHEMA}, {UNFIT} STRING"
+    files = scan_json(spark, path, schema, multiline, recursiveFileLookup="true", **JSON_OPTIONS)
+    return _product_rows(files.where(is_well_formed(F.col(UNFIT))))
 
 
 def parse_catalog(documents: DataFrame) -> DataFrame:
     """The same rows as :func:`load_catalog`, from documents held in the text column ``body``."""
-    return _product_rows(documents.withColumn("products", read_document(F.col("body"), CATALOG_SCHEMA)["products"]))
+    parsed = documents.select(read_document(F.col("body"), CATALOG_SCHEMA).alias("catalog"))
+    return _product_rows(parsed.select("catalog.*"))
 
 
-def _product_rows(documents: DataFrame) -> DataFrame:
-    products = recover_list(F.col("products"), F.col("body"), "products", PRODUCT_TYPE)
-    return documents.select(F.inline(products).alias("product_id", "category", "price"))
+def _product_rows(catalogs: DataFrame) -> DataFrame:
+    products = recover_list(F.col("products"), F.col(UNFIT), "products", PRODUCT_TYPE)
+    return catalogs.select(F.inline(products).alias("product_id", "category", "price"))
