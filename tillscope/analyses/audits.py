@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.analyses.purchases import distinct_purchases, explode_items
+from tillscope.analyses.purchases import explode_items
 from tillscope.functions.numbers import sum_or_zero
 from tillscope.operators.ranking import count_rows
 
@@ -87,7 +87,8 @@ def stated_price_check(purchases: DataFrame, catalog: DataFrame, tolerance: floa
 
     A purchase is checked only if each of its items has exactly one catalog entry, and that has a price.
     """
-    stated = distinct_purchases(purchases, ["average_price", "item_ids"]).withColumn("n_items", F.size("item_ids"))
+    stated = purchases.select("purchase_id", "average_price", "item_ids").distinct()
+    stated = stated.withColumn("n_items", F.size("item_ids"))
     lines = explode_items(stated).join(catalog, F.col("item_id") == F.col("product_id"), "left")
     checkable = (F.count("*") == F.col("n_items")) & (F.count("price") == F.col("n_items"))
     averages = lines.groupBy("purchase_id", "n_items", "average_price").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillscope import defaults
 from tillscope.functions.dates import parse_date
-from tillscope.functions.documents import ITEM_TYPE, PURCHASE_SCHEMA, UNFIT, read_document, recover_list
+from tillscope.functions.documents import PURCHASE_SCHEMA, item_ids, read_document, read_item_ids
 from tillscope.functions.labels import draw_label
 
 PURCHASE_COLUMNS = ("purchase_id", "id", "purchase_date", "average_price", "stated_category", "item_ids")
@@ -36,23 +36,20 @@ def parse_purchases(records: DataFrame) -> DataFrame:
     cannot be read.
     """
     purchase = F.col("_purchase")
-    return (
-        records.withColumn("_purchase", read_document(F.col("purchase_history"), PURCHASE_SCHEMA))
-        .withColumns(
-            {
-                "purchase_date": parse_date(F.col("event_time")),
-                "average_price": purchase["average_price"],
-                "stated_category": purchase["category"],
-                "item_ids": recover_list(purchase["items"], purchase[UNFIT], "items", ITEM_TYPE)["id"],
-            }
-        )
-        .drop("_purchase", "purchase_history", "event_time")
-    )
-
-
-def distinct_purchases(purchases: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each purchase once, with ``columns``. All rows of a purchase are copies, so any of them will do."""
-    return purchases.select("purchase_id", *columns).dropDuplicates(["purchase_id"])
+    typed = {
+        "purchase_date": parse_date(F.col("event_time")),
+        "average_price": purchase["average_price"],
+        "stated_category": purchase["category"],
+        "item_ids": item_ids(purchase),
+    }
+    parsed = records.withColumn("_purchase", read_document(F.col("purchase_history"), PURCHASE_SCHEMA))
+    return parsed.withColumns(typed).drop("_purchase", "purchase_history", "event_time")
+
+
+def parse_items(records: DataFrame) -> DataFrame:
+    """Like :func:`parse_purchases`, but adds only ``purchase_date`` and ``item_ids``, which is much faster."""
+    typed = {"purchase_date": parse_date(F.col("event_time")), "item_ids": read_item_ids(F.col("purchase_history"))}
+    return records.withColumns(typed).drop("purchase_history", "event_time")
 
 
 def explode_items(purchases: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Helpers for code that works on whatever columns a table has."""
+"""General helpers for building expressions."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +12,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once per row. Spark would repeat it in each branch or lambda."""
+    return F.transform(F.array(value), body)[0]
+
+
 def list_as_text(values: Column, list_type: ArrayType, separator: str = ",") -> Column:
     """A list of any depth as one text. Null elements are skipped, and a null list gives empty text."""
     while isinstance(list_type.elementType, ArrayType):

@@ -6,6 +6,8 @@ A missing or mistyped field is null alone; text that is not a JSON object leaves
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillscope.functions.columns import let
+
 SUMMARY_SCHEMA = "average_price DOUBLE, purchase_frequency INT"
 ITEM_TYPE = "STRUCT<id: BIGINT>"
 PURCHASE_SCHEMA = f"average_price DOUBLE, category STRING, items ARRAY<{ITEM_TYPE}>"
@@ -17,6 +19,14 @@ UNFIT = "_unfit"
 # By default Spark also reads single quotes, and takes the text "NaN" for a number.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": UNFIT}
 
+# The layout in which the shop writes most purchases. Any text that matches it is valid JSON.
+_USUAL_ITEM = r'\{"id": ?[1-9]\d{0,17}+\}'
+_USUAL_PURCHASE = (
+    r'^\{"average_price": ?[1-9]\d*+(?:\.\d++)?+, ?'
+    r'"category": ?"(?:[一-鿿]|\\u\p{XDigit}{4})*+", ?'
+    rf'"items": ?\[{_USUAL_ITEM}(?:, ?{_USUAL_ITEM})*+\]\}}\z'
+)
+
 
 def read_document(text: Column, schema: str) -> Column:
     """The JSON object in ``text`` as a struct with the fields of ``schema``; null if the text is malformed.
@@ -25,8 +35,8 @@ def read_document(text: Column, schema: str) -> Column:
     """
     # Spark would overlook other text after the object.
     closed = F.when(text.endswith("}") | text.rlike(r"\}\s+\z"), text)
-    parsed = F.array(F.from_json(closed, f"{schema}, {UNFIT} STRING", JSON_OPTIONS))
-    return F.get(F.filter(parsed, lambda document: is_well_formed(document[UNFIT])), 0)
+    parsed = F.from_json(closed, f"{schema}, {UNFIT} STRING", JSON_OPTIONS)
+    return let(parsed, lambda document: F.when(is_well_formed(document[UNFIT]), document))
 
 
 def is_well_formed(unfit: Column) -> Column:
@@ -47,3 +57,19 @@ def recover_list(objects: Column, unfit: Column, field: str, element_type: str)
     elements = F.from_json(unfit, f"{field} ARRAY<VARIANT>")[field]
     typed = F.transform(elements, lambda element: F.from_json(F.to_json(element), element_type, JSON_OPTIONS))
     return F.coalesce(objects, typed)
+
+
+def item_ids(purchase: Column) -> Column:
+    """The id of each item of a ``purchase`` read with ``PURCHASE_SCHEMA``; null for an item without one."""
+    return recover_list(purchase["items"], purchase[UNFIT], "items", ITEM_TYPE)["id"]
+
+
+def read_item_ids(text: Column) -> Column:
+    """The :func:`item_ids` of the purchase in ``text``, without parsing it where that can be helped.
+
+    Parsing JSON is the main cost of most analyses. In the usual layout the ids are simply the runs of
+    digits in the list, so only purchases written in some other way go to the parser.
+    """
+    digits = F.regexp_extract_all(F.substring_index(text, "[", -1), F.lit(r"\d+"), 0)
+    parsed = let(read_document(text, PURCHASE_SCHEMA), item_ids)
+    return F.when(text.rlike(_USUAL_PURCHASE), digits.cast("array<bigint>")).otherwise(parsed)

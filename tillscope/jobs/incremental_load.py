@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillscope.analyses.purchases import parse_purchases, purchase_lines
+from tillscope.analyses.purchases import parse_items, purchase_lines
 from tillscope.functions.dates import month_start
 from tillscope.functions.numbers import sum_or_zero
 from tillscope.sources.batches import BATCH, BatchTable
@@ -40,7 +40,7 @@ class LinesStore:
         least, greatest = id_range or records.select(F.min("purchase_id"), F.max("purchase_id")).first()
         in_range = F.col("purchase_id").between(least, greatest) & (F.col("item_pos") == 0)
         known = self._table.read(stored).where(in_range).select("purchase_id")
-        new = parse_purchases(records.distinct().join(known, "purchase_id", "left_anti"))
+        new = parse_items(records.distinct().join(known, "purchase_id", "left_anti"))
         lines = purchase_lines(new, self._catalog, self._taxonomy)
         monthly = lines.withColumn("purchase_month", month_start("purchase_date"))
         # Rebalancing gives a month of a few late purchases one file, and a busy month as many as it needs.

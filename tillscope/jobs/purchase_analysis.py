@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.analyses import associations, audits, journeys, sales
-from tillscope.analyses.purchases import parse_purchases, purchase_lines
+from tillscope.analyses.purchases import parse_items, purchase_lines
 from tillscope.sources.catalog import load_catalog
 from tillscope.sources.json_files import write_json_lines
 from tillscope.sources.tables import scan_parquet, scan_purchases, taxonomy_table
@@ -68,7 +68,7 @@ def run_purchase_analysis(
     def publish(name: str, rows: DataFrame) -> DataFrame:
         return write_json_lines(rows, posixpath.join(output_dir, name))
 
-    purchases = parse_purchases(scan_purchases(spark, purchases_path))
+    purchases = parse_items(scan_purchases(spark, purchases_path))
     catalog = load_catalog(spark, catalog_path, multiline_catalog)
     taxonomy = scan_parquet(spark, taxonomy_path) if taxonomy_path else taxonomy_table(spark)
     lines = materialize_columns(purchase_lines(purchases, catalog, taxonomy))

@@ -1,9 +1,11 @@
-"""Running totals and previous values within groups of any size.
+"""Row numbers, running totals and previous values within groups of any size.
 
-A plain window sends each group to one task. Here the rows are first cut into even slices of the
-sort order, so a large group spans many tasks. Each slice is windowed alone and then corrected with
-what earlier slices carry over. Only groups that cross the edge of a slice carry anything, which is at
-most two rows per slice, so the corrections are safe to broadcast.
+A plain window sends each group to one task. Here the largest groups are first cut into even slices of the
+sort order, so that they span many tasks. Each slice is windowed alone and then corrected with what the
+other slices of its group carry over. Only a group that crosses the edge of a slice carries anything, so
+there are at most two corrections per slice, and they are safe to broadcast.
+
+Rows are always taken in ascending order, null first.
 """
 
 from collections.abc import Sequence
@@ -11,66 +13,80 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.joins import join_groups
-from tillscope.workspace import materialize
-
-SLICE = "_slice"
+from tillscope.operators.joins import join_groups, task_count
+from tillscope.operators.ranking import count_rows
+from tillscope.workspace import materialize, materialize_columns
 
+# A group of up to this many rows is not worth splitting.
+SMALL_GROUP_ROWS = 200_000
+# Slices are hashed to tasks, and spread evenly only if there are several for each.
+SLICES_PER_TASK = 4
 
-def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``SLICE``, a number that never falls along ``order`` and splits the rows evenly.
-
-    Equal rows are told apart by the task that read them, so even a mass of copies is split. The slices
-    come from a sample, so they are stored to give every reader the same ones.
-    """
-    placed = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*order, SLICE)
-    return materialize(placed.withColumn(SLICE, F.spark_partition_id()))
+_SLICE = "_slice"
 
 
 def with_running_total(rows: DataFrame, by: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:
-    """Add ``running``, the sum of ``amount`` over the group up to and including the row, and its ``total``.
-
-    Rows are taken in ascending ``order``, null first. An amount of 1 numbers the rows.
-    """
-    sliced = slice_in_order(rows, [*by, *order])
-    slices = Window.partitionBy(*by).orderBy(SLICE)
+    """Add ``running``, the sum of ``amount`` over the group up to and including the row, and its ``total``."""
+    whole, sliced = _slice_large_groups(rows, by, order)
+    group = Window.partitionBy(*by)
+    earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy(*by, SLICE)
+        sliced.groupBy(*by, _SLICE)
         .agg(F.sum(amount).alias("_amount"))
-        .select(
-            *by,
-            SLICE,
-            F.sum("_amount").over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
-            (F.sum("_amount").over(Window.partitionBy(*by)) - F.col("_amount")).alias("_elsewhere"),
-            F.count("*").over(Window.partitionBy(*by)).alias("_slices"),
+        .withColumns(
+            {
+                "_earlier": F.sum("_amount").over(earlier_slices),
+                "_total": F.sum("_amount").over(group),
+                "_slices": F.count("*").over(group),
+            }
         )
         .where(F.col("_slices") > 1)
     )
-    local = Window.partitionBy(*by, SLICE).orderBy(*order)
+    local = Window.partitionBy(*by, _SLICE).orderBy(*order)
     so_far = F.sum(amount).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     in_slice = F.sum(amount).over(local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return join_groups(sliced, F.broadcast(carried), [*by, SLICE], "left").select(
+    return join_groups(whole.unionByName(sliced), F.broadcast(carried), [*by, _SLICE], "left").select(
         *rows.columns,
         (F.zeroifnull("_earlier") + so_far).alias("running"),
-        (F.zeroifnull("_elsewhere") + in_slice).alias("total"),
+        F.coalesce("_total", in_slice).alias("total"),
     )
 
 
 def with_row_number(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1 in ascending ``order``, as a 64-bit column ``name``."""
+    """Number the rows of each group from 1, in a 64-bit column called ``name``."""
     return with_running_total(rows, by, order, F.lit(1)).select(*rows.columns, F.col("running").alias(name))
 
 
 def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add ``name``, the ``value`` of the group's row before in ascending ``order``; null on its first row."""
-    sliced = slice_in_order(rows, [*by, *order])
+    """Add ``name``, the ``value`` of the row before in the group; null on the group's first row."""
+    whole, sliced = _slice_large_groups(rows, by, order)
     last_row = F.max(F.struct(*order, F.col(value).alias("_value")))
     carried = (
-        sliced.groupBy(*by, SLICE)
+        sliced.groupBy(*by, _SLICE)
         .agg(last_row["_value"].alias("_last"))
-        .select(*by, SLICE, F.lag("_last").over(Window.partitionBy(*by).orderBy(SLICE)).alias("_earlier"))
+        .select(*by, _SLICE, F.lag("_last").over(Window.partitionBy(*by).orderBy(_SLICE)).alias("_earlier"))
         .where(F.col("_earlier").isNotNull())
     )
-    local = Window.partitionBy(*by, SLICE).orderBy(*order)
+    local = Window.partitionBy(*by, _SLICE).orderBy(*order)
     previous = F.when(F.row_number().over(local) == 1, F.col("_earlier")).otherwise(F.lag(value).over(local))
-    return join_groups(sliced, F.broadcast(carried), [*by, SLICE], "left").select(*rows.columns, previous.alias(name))
+    corrected = join_groups(whole.unionByName(sliced), F.broadcast(carried), [*by, _SLICE], "left")
+    return corrected.select(*rows.columns, previous.alias(name))
+
+
+def _slice_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that stay whole, and the others with a slice number that rises along ``order``.
+
+    As many groups are sliced as there are tasks, so none that stays whole exceeds a task's fair share.
+    """
+    rows = materialize_columns(rows).withColumn(_SLICE, F.lit(-1))
+    key, n_tasks = [*by, _SLICE], task_count(rows.sparkSession)
+    sizes = count_rows(rows, key, "_rows").where(F.col("_rows") > SMALL_GROUP_ROWS)
+    largest = materialize(sizes.orderBy(F.desc("_rows")).limit(n_tasks))
+    if largest.isEmpty():
+        return rows, rows.limit(0)
+    whole, large = (join_groups(rows, F.broadcast(largest), key, how) for how in ("left_anti", "left_semi"))
+    # Equal rows are told apart by a draw, so even a mass of copies is split. The edges of the slices come
+    # from a sample, so the result is stored to give every reader the same ones.
+    drawn = large.withColumn(_SLICE, F.hash(F.monotonically_increasing_id()))
+    placed = drawn.repartitionByRange(SLICES_PER_TASK * n_tasks, *by, *order, _SLICE)
+    return whole, materialize_columns(placed.withColumn(_SLICE, F.spark_partition_id()))

@@ -4,9 +4,12 @@ A history is mined from its timeline: for each item, the numbers of the steps th
 of SPADE, Zaki 2001). Whether a history extends a pattern by an item is then a lookup in that list.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.columns import let
 from tillscope.operators.growth import grow_patterns
 from tillscope.operators.joins import task_count
 from tillscope.operators.ranking import count_rows
@@ -37,25 +40,19 @@ def shorten(items: Column, max_items: int) -> Column:
     if some pattern reaches it in that way within ``max_items`` moves (Simon's congruence; Fleischer and
     Kufleitner 2018). Of ``a`` different items, fewer than ``comb(a + max_items, max_items)`` steps stay.
     """
-    nothing = F.slice(items, 1, 0)
 
-    def take(state: Column, item: Column) -> Column:
-        # ``spent[k]`` lists the items whose next occurrence is more than ``k + 1`` moves away.
-        spent = state["spent"]
+    def reachable(timeline: Column) -> Column:
+        def move_on(ends: Column, _: Column) -> Column:
+            def moves(entry: Column) -> Column:
+                open_ends = F.filter(ends, lambda end: _occurs_after(entry, end))
+                return F.transform(open_ends, lambda end: _first_after(entry, end))
 
-        def update(level: Column, k: Column) -> Column:
-            reached_here = (k == 0) | F.array_contains(F.get(spent, k - 1), item)
-            return (
-                F.when(F.array_contains(level, item), level)
-                .when(reached_here, F.array_append(level, item))
-                .otherwise(nothing)
-            )
+            return F.array_union(ends, F.flatten(F.transform(timeline, moves)))
 
-        taken = F.struct(F.array_append(state["kept"], item).alias("kept"), F.transform(spent, update).alias("spent"))
-        return F.when(F.array_contains(spent[max_items - 1], item), state).otherwise(taken)
+        return F.aggregate(F.array_repeat(F.lit(0), max_items), F.lit([0]), move_on)
 
-    start = F.struct(nothing.alias("kept"), F.array_repeat(nothing, max_items).alias("spent"))
-    return F.aggregate(items, start, take, lambda state: state["kept"])
+    steps = F.sort_array(F.array_remove(let(_item_timeline(items), reachable), 0))
+    return F.transform(steps, lambda step: F.element_at(items, step))
 
 
 def sequential_patterns(sequences: DataFrame, min_support: float, max_items: int) -> DataFrame:
@@ -63,9 +60,8 @@ def sequential_patterns(sequences: DataFrame, min_support: float, max_items: int
 
     Returns ``items, freq, total``; each sequence counts once for a pattern.
     """
-    steps = F.transform("items", lambda item: F.array(item))
-    records = _timelines(sequences.select(steps.alias("steps"))).select("weight", "timeline", F.lit(0).alias("end"))
-    return grow_patterns(materialize(records), _extend_by_step, min_support, max_items)
+    records = _records(sequences.select("items"), _item_timeline(F.col("items")), end=F.lit(0))
+    return grow_patterns(records, _extend_by_step, min_support, max_items)
 
 
 def basket_patterns(events: DataFrame, key: str, day: str, item: str, min_support: float, max_items: int) -> DataFrame:
@@ -75,10 +71,9 @@ def basket_patterns(events: DataFrame, key: str, day: str, item: str, min_suppor
     in all.
     """
     histories = _daily_histories(events, key, day, item).select("steps")
-    records = _timelines(histories).select(
-        "weight", "timeline", F.array(F.lit(0)).alias("ends"), F.lit(None).cast(events.schema[item].dataType).alias("last")
-    )
-    patterns = grow_patterns(materialize(records), _extend_by_step_or_item, min_support, max_items)
+    no_item = F.lit(None).cast(events.schema[item].dataType)
+    records = _records(histories, _set_timeline(F.col("steps")), ends=F.lit([0]), last=no_item)
+    patterns = grow_patterns(records, _extend_by_step_or_item, min_support, max_items)
     return patterns.select(_split_steps(F.col("items")).alias("steps"), "freq", "total")
 
 
@@ -96,8 +91,8 @@ def gap_limited_patterns(
     )
     histories = _daily_histories(events, key, day, item).select("steps", following.alias("following"))
     every_step = F.sequence(F.lit(1), F.size("steps"))
-    records = _timelines(histories).select("weight", "timeline", "following", every_step.alias("reach"))
-    return grow_patterns(materialize(records), _extend_within_reach, min_support, max_items)
+    records = _records(histories, _set_timeline(F.col("steps")), following=F.col("following"), reach=every_step)
+    return grow_patterns(records, _extend_within_reach, min_support, max_items)
 
 
 def sequential_rules(patterns: DataFrame, min_confidence: float) -> DataFrame:
@@ -140,36 +135,57 @@ def _daily_histories(events: DataFrame, key: str, day: str, item: str) -> DataFr
     return histories.select(F.col("history.day").alias("days"), F.col("history.items").alias("steps"))
 
 
-def _timelines(histories: DataFrame) -> DataFrame:
-    """The distinct ``histories`` with their ``weight`` and the ``timeline`` of their ``steps``.
+def _records(histories: DataFrame, timeline: Column, **state: Column) -> DataFrame:
+    """Store the ``timeline`` of each distinct history, its ``weight``, and the ``state`` to grow patterns from."""
+    distinct = count_rows(histories, histories.columns, "weight").repartition(task_count(histories.sparkSession))
+    return materialize(distinct.withColumns({"timeline": timeline, **state}).select("weight", "timeline", *state))
+
+
+def _item_timeline(items: Column) -> Column:
+    """The timeline of a history with one item per step."""
+    return _timeline(F.array_distinct(items), F.size(items), lambda step, item: F.element_at(items, step) == item)
+
+
+def _set_timeline(steps: Column) -> Column:
+    """The timeline of a history with a list of items per step."""
+    alphabet = F.array_distinct(F.flatten(steps))
+    return _timeline(alphabet, F.size(steps), lambda step, item: F.array_contains(F.element_at(steps, step), item))
 
-    A timeline has an entry per item: ``at`` lists the steps that hold it, counted from 1, and ``next[s]``
-    is the index in ``at`` of the first of them after step ``s``. ``next`` ends where none is left.
+
+def _timeline(alphabet: Column, n_steps: Column, holds: Callable[[Column, Column], Column]) -> Column:
+    """One ``item, at, next`` entry per item of ``alphabet``.
+
+    ``at`` lists the steps that hold the item, counted from 1. ``next[s]`` is the index in ``at`` of the
+    first of them after step ``s``, and ``next`` ends where none is left.
     """
-    steps = F.col("steps")
 
-    def occurrences(item: Column) -> Column:
-        at = F.filter(F.sequence(F.lit(1), F.size(steps)), lambda s: F.array_contains(F.element_at(steps, s), item))
-        return F.struct(item.alias("item"), at.alias("at"))
+    def entry(item: Column) -> Column:
+        def indexed(at: Column) -> Column:
+            spans = F.transform(at, lambda step, i: F.array_repeat(i, step - F.coalesce(F.get(at, i - 1), F.lit(0))))
+            return F.struct(item.alias("item"), at.alias("at"), F.flatten(spans).alias("next"))
+
+        return let(F.filter(F.sequence(F.lit(1), n_steps), lambda step: holds(step, item)), indexed)
+
+    return F.transform(alphabet, entry)
+
+
+def _occurs_after(entry: Column, step: Column) -> Column:
+    return F.size(entry["next"]) > step
 
-    def with_next(entry: Column) -> Column:
-        spans = F.transform(entry["at"], lambda s, i: F.array_repeat(i, s - F.zeroifnull(F.get(entry["at"], i - 1))))
-        return entry.withField("next", F.flatten(spans))
 
-    timeline = F.transform(F.transform(F.array_distinct(F.flatten(steps)), occurrences), with_next)
-    distinct = count_rows(histories, histories.columns, "weight")
-    return distinct.repartition(task_count(histories.sparkSession)).withColumn("timeline", timeline)
+def _first_after(entry: Column, step: Column) -> Column:
+    return entry["at"][entry["next"][step]]
 
 
 def _entries_after(matches: DataFrame, step: Column) -> DataFrame:
     """One row per match and timeline ``entry`` whose item occurs after ``step``."""
-    return matches.withColumn("entry", F.explode("timeline")).where(F.size("entry.next") > step)
+    return matches.withColumn("entry", F.explode("timeline")).where(_occurs_after(F.col("entry"), step))
 
 
 def _extend_by_step(matches: DataFrame) -> DataFrame:
     """``end`` is the earliest step at which the pattern is complete."""
     end, entry = F.col("end"), F.col("entry")
-    return _entries_after(matches, end).withColumns({"item": entry["item"], "end": entry["at"][entry["next"][end]]})
+    return _entries_after(matches, end).withColumns({"item": entry["item"], "end": _first_after(entry, end)})
 
 
 def _extend_by_step_or_item(matches: DataFrame) -> DataFrame:

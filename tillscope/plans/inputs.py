@@ -54,7 +54,11 @@ class Shop:
         return self._records(tables.PURCHASE_RECORDS)
 
     def purchases(self) -> DataFrame:
-        """Every purchase record, parsed."""
+        """Every purchase record with its date and items."""
+        return purchases.parse_items(self.purchase_records())
+
+    def stated_purchases(self) -> DataFrame:
+        """Every purchase record with its date and items, and the price and category stated on it."""
         return purchases.parse_purchases(self.purchase_records())
 
     def catalog_lines(self) -> DataFrame:

@@ -42,7 +42,7 @@ def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rules that link electronics to the other categories stated on purchases, written as JSON Lines."""
-    return publish(associations.category_rules(Shop(spark, data_dir).purchases()), output_dir)
+    return publish(associations.category_rules(Shop(spark, data_dir).stated_purchases()), output_dir)
 
 
 def payment_basket_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ def catalog_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase record with its JSON and time text read into typed columns."""
-    return Shop(spark, data_dir).purchases().select(*purchases.PURCHASE_COLUMNS)
+    return Shop(spark, data_dir).stated_purchases().select(*purchases.PURCHASE_COLUMNS)
 
 
 def export_json_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,4 +78,4 @@ def catalog_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 def stated_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases whose stated average price is over 1% off the catalog's."""
     shop = Shop(spark, data_dir)
-    return audits.stated_price_check(shop.purchases(), shop.catalog())
+    return audits.stated_price_check(shop.stated_purchases(), shop.catalog())
