@@ -104,6 +104,13 @@ def assert_same_rows(result: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
+def assert_within_rank(cut: float, values: Sequence[float], share: float, error: float = 0.01) -> None:
+    """Check that ``cut`` is one of ``values``, with a rank within ``error`` of ``share``, give or take one."""
+    assert cut in values
+    assert sum(value < cut for value in values) <= (share + error) * len(values) + 1
+    assert sum(value <= cut for value in values) >= (share - error) * len(values) - 1
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan of ``rows`` as text; after they have been collected, as it finally ran."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -33,10 +33,10 @@ def read_document(text: Column, schema: str) -> Column:
 
     Give the result a column of its own before taking several fields, so that the text is parsed once.
     """
-    # Spark would overlook other text after the object.
-    closed = F.when(text.endswith("}") | text.rlike(r"\}\s+\z"), text)
-    parsed = F.from_json(closed, f"{schema}, {UNFIT} STRING", JSON_OPTIONS)
-    return let(parsed, lambda document: F.when(is_well_formed(document[UNFIT]), document))
+    # Spark ignores whatever follows the first object. A field put before the last brace shows that it got there.
+    marked = F.regexp_replace(text, r"\}[ \t\r\n]*\z", ',"_whole":true}')
+    parsed = F.from_json(marked, f"{schema}, _whole BOOLEAN, {UNFIT} STRING", JSON_OPTIONS)
+    return let(parsed, lambda document: F.when(document["_whole"] & is_well_formed(document[UNFIT]), document))
 
 
 def is_well_formed(unfit: Column) -> Column:

@@ -19,15 +19,13 @@ from tillscope.workspace import materialize, materialize_columns
 
 # A group of up to this many rows is not worth splitting.
 SMALL_GROUP_ROWS = 200_000
-# Slices are hashed to tasks, and spread evenly only if there are several for each.
-SLICES_PER_TASK = 4
 
 _SLICE = "_slice"
 
 
 def with_running_total(rows: DataFrame, by: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:
     """Add ``running``, the sum of ``amount`` over the group up to and including the row, and its ``total``."""
-    whole, sliced = _slice_large_groups(rows, by, order)
+    everything, sliced = _slice_large_groups(rows, by, order)
     group = Window.partitionBy(*by)
     earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -45,7 +43,7 @@ def with_running_total(rows: DataFrame, by: Sequence[str], order: Sequence[str],
     local = Window.partitionBy(*by, _SLICE).orderBy(*order)
     so_far = F.sum(amount).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     in_slice = F.sum(amount).over(local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return join_groups(whole.unionByName(sliced), F.broadcast(carried), [*by, _SLICE], "left").select(
+    return join_groups(everything, F.broadcast(carried), [*by, _SLICE], "left").select(
         *rows.columns,
         (F.zeroifnull("_earlier") + so_far).alias("running"),
         F.coalesce("_total", in_slice).alias("total"),
@@ -59,7 +57,7 @@ def with_row_number(rows: DataFrame, by: Sequence[str], order: Sequence[str], na
 
 def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name``, the ``value`` of the row before in the group; null on the group's first row."""
-    whole, sliced = _slice_large_groups(rows, by, order)
+    everything, sliced = _slice_large_groups(rows, by, order)
     last_row = F.max(F.struct(*order, F.col(value).alias("_value")))
     carried = (
         sliced.groupBy(*by, _SLICE)
@@ -69,17 +67,18 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], valu
     )
     local = Window.partitionBy(*by, _SLICE).orderBy(*order)
     previous = F.when(F.row_number().over(local) == 1, F.col("_earlier")).otherwise(F.lag(value).over(local))
-    corrected = join_groups(whole.unionByName(sliced), F.broadcast(carried), [*by, _SLICE], "left")
+    corrected = join_groups(everything, F.broadcast(carried), [*by, _SLICE], "left")
     return corrected.select(*rows.columns, previous.alias(name))
 
 
 def _slice_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of the groups that stay whole, and the others with a slice number that rises along ``order``.
+    """All rows with a slice number, and apart those of the groups in which it rises along ``order``.
 
     As many groups are sliced as there are tasks, so none that stays whole exceeds a task's fair share.
     """
-    rows = materialize_columns(rows).withColumn(_SLICE, F.lit(-1))
-    key, n_tasks = [*by, _SLICE], task_count(rows.sparkSession)
+    n_tasks = task_count(rows.sparkSession)
+    rows = materialize_columns(rows).withColumn(_SLICE, F.pmod(F.hash(F.lit(0), *by), F.lit(n_tasks)))
+    key = [*by, _SLICE]
     sizes = count_rows(rows, key, "_rows").where(F.col("_rows") > SMALL_GROUP_ROWS)
     largest = materialize(sizes.orderBy(F.desc("_rows")).limit(n_tasks))
     if largest.isEmpty():
@@ -88,5 +87,6 @@ def _slice_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]
     # Equal rows are told apart by a draw, so even a mass of copies is split. The edges of the slices come
     # from a sample, so the result is stored to give every reader the same ones.
     drawn = large.withColumn(_SLICE, F.hash(F.monotonically_increasing_id()))
-    placed = drawn.repartitionByRange(SLICES_PER_TASK * n_tasks, *by, *order, _SLICE)
-    return whole, materialize_columns(placed.withColumn(_SLICE, F.spark_partition_id()))
+    placed = drawn.repartitionByRange(n_tasks, *by, *order, _SLICE)
+    sliced = materialize_columns(placed.withColumn(_SLICE, F.spark_partition_id()))
+    return whole.unionByName(sliced).repartitionById(n_tasks, _SLICE), sliced
