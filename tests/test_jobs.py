@@ -7,6 +7,7 @@ import pytest
 
 from tests.awkward_shop import CATALOG, awkward_purchases
 from tests.support import add_file, assert_matches_sql, assert_same_rows, catalog_document, purchase, user, write_shop
+from tillscope.analyses.purchases import parse_items
 from tillscope.cli import main
 from tillscope.jobs.incremental_load import LinesStore
 from tillscope.jobs.purchase_analysis import run_purchase_analysis
@@ -117,7 +118,7 @@ def test_the_store_takes_each_purchase_once_and_files_late_ones_under_their_mont
     store = LinesStore(str(tmp_path / "lines"), shop.catalog(), shop.taxonomy())
     first, late = purchase(1, 1, "2024-01-05", [1, 1]), purchase(2, None, "2024-01-31", [1])
     for name, records in [("a", [first, first]), ("b", [first, late]), ("b", [late]), ("c", [late]), ("d", [])]:
-        store.load(name, spark.createDataFrame(records, PURCHASE_RECORDS.schema))
+        store.load(name, parse_items(spark.createDataFrame(records, PURCHASE_RECORDS.schema)))
     assert_same_rows(store.monthly_summary(), [(date(2024, 1, 1), "电子产品", 3, 2, 15000.0)])
 
 

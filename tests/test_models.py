@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from tillscope.defaults import TRAINING_CUTOFF
 from tillscope.models import attributes, churn, clusters, credit, demand, next_category, recommendations, refunds
+from tillscope.models.classifier import with_probability
 from tillscope.plans import predictions
 from tillscope.plans.inputs import Shop
 
@@ -104,6 +105,18 @@ def test_credit_is_predicted_from_a_single_user_without_attributes(spark):
     assert_same_rows(untrained, [(2, "test", 500, None), (3, "fill", None, None)])
 
 
+def test_the_classifier_recovers_the_rates_of_heavily_repeated_examples(spark):
+    kind = F.col("id") % 3
+    examples = spark.range(3_000_000).select(
+        F.array(F.lit(1.0)).alias("amounts"),
+        F.array(kind.cast("string")).alias("traits"),
+        (F.col("id") % 100 < 1 + 30 * kind).alias("outcome"),
+    )
+    scored = with_probability(examples, examples.drop("outcome").distinct(), "outcome")
+    rates = {row.traits[0]: row.probability for row in scored.collect()}
+    assert rates == pytest.approx({"0": 0.01, "1": 0.31, "2": 0.61}, abs=0.005)
+
+
 def test_refund_risk_ranks_unseen_purchases_without_their_status(shop):
     result = refunds.refund_risk(shop.lines(), TRAINING_CUTOFF)
     assert area_under_curve(result.toPandas(), "refunded") >= 0.7

@@ -1,15 +1,14 @@
 """Keeping a stored fact table up to date from batches of purchases that may come late or twice."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillscope.analyses.purchases import parse_items, purchase_lines
+from tillscope.analyses.purchases import purchase_lines
 from tillscope.functions.dates import month_start
 from tillscope.functions.numbers import sum_or_zero
 from tillscope.sources.batches import BATCH, BatchTable
+from tillscope.workspace import materialize_columns
 
 STORED_SCHEMA = (
     "purchase_id BIGINT, id BIGINT, item_pos INT, item_id BIGINT, category STRING, price DOUBLE, "
@@ -28,43 +27,45 @@ class LinesStore:
         self._catalog, self._taxonomy = catalog, taxonomy
         self._table = BatchTable(catalog.sparkSession, path, StructType.fromDDL(STORED_SCHEMA), ["purchase_month"])
 
-    def load(self, batch: str, records: DataFrame, id_range: tuple[int, int] | None = None) -> None:
-        """Add the purchases in ``records`` that are not stored yet. Loading a ``batch`` again does nothing.
+    def load(self, batch: str, purchases: DataFrame, id_range: tuple[int, int] | None = None) -> None:
+        """Add those of the parsed ``purchases`` that are not stored yet. Loading a ``batch`` again does nothing.
 
-        ``id_range``, the least and greatest purchase id in ``records``, is measured unless given. It lets
-        the search for known purchases skip stored files by their statistics.
+        ``id_range``, their least and greatest purchase id, is measured unless given. It lets the search for
+        known purchases skip stored files by their statistics.
         """
         stored = self._table.batches()
         if batch in stored:
             return
-        least, greatest = id_range or records.select(F.min("purchase_id"), F.max("purchase_id")).first()
+        least, greatest = id_range or purchases.select(F.min("purchase_id"), F.max("purchase_id")).first()
         in_range = F.col("purchase_id").between(least, greatest) & (F.col("item_pos") == 0)
         known = self._table.read(stored).where(in_range).select("purchase_id")
-        new = parse_items(records.distinct().join(known, "purchase_id", "left_anti"))
+        new = purchases.distinct().join(known, "purchase_id", "left_anti")
         lines = purchase_lines(new, self._catalog, self._taxonomy)
         monthly = lines.withColumn("purchase_month", month_start("purchase_date"))
         # Rebalancing gives a month of a few late purchases one file, and a busy month as many as it needs.
         self._table.write(batch, monthly.hint("rebalance", "purchase_month"))
 
-    def load_by_quarter(self, records: DataFrame) -> None:
-        """Load ``records`` in one batch per calendar quarter of ``received_at``, oldest first.
+    def load_by_quarter(self, purchases: DataFrame) -> None:
+        """Load parsed ``purchases`` in one batch per calendar quarter of ``received_at``, oldest first.
 
-        A batch is named after its quarter and a checksum of its purchases. A rerun therefore skips the
+        A batch is named after its quarter and a checksum of its purchase ids. A rerun therefore skips the
         quarters that are done, yet takes up one that has received more since.
         """
-        received = F.col("received_at")
-        quarters = records.groupBy(F.trunc(received.cast("date"), "quarter").alias("start")).agg(
-            F.min("purchase_id").alias("least"),
-            F.max("purchase_id").alias("greatest"),
-            F.abs(F.sum(F.xxhash64("purchase_id").cast("decimal(38, 0)"))).alias("checksum"),
+        quarter = F.concat_ws("Q", F.year("received_at"), F.quarter("received_at"))
+        arrivals = purchases.withColumn("quarter", quarter).drop("received_at")
+        checksum = F.crc32(F.sum(F.xxhash64("purchase_id").cast("decimal(20, 0)")).cast("string"))
+        batches = arrivals.groupBy("quarter").agg(
+            F.format_string("%s-%08x", "quarter", checksum).alias("name"),
+            F.struct(F.min("purchase_id"), F.max("purchase_id")).alias("id_range"),
         )
-
-        def moment(day: date, months_later: int) -> Column:
-            return F.add_months(F.lit(day), months_later).cast(records.schema["received_at"].dataType)
-
-        for start, least, greatest, checksum in sorted(quarters.collect()):
-            arrived = records.where((received >= moment(start, 0)) & (received < moment(start, 3)))
-            self.load(f"{start.year}Q{start.month // 3 + 1}-{int(checksum):x}", arrived, (least, greatest))
+        pending = sorted(batches.where(~F.col("name").isin(self._table.batches())).collect())
+        if not pending:
+            return
+        # Spark cannot skip Parquet files by a timestamp without zone, so one pass sorts the input into quarters.
+        wanted = F.col("quarter").isin([batch.quarter for batch in pending])
+        staged = materialize_columns(arrivals.where(wanted), partition_by=["quarter"])
+        for batch in pending:
+            self.load(batch.name, staged.where(F.col("quarter") == batch.quarter), batch.id_range)
 
     def read(self) -> DataFrame:
         """All stored lines, with their ``purchase_month``."""

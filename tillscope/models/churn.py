@@ -5,18 +5,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.models.classifier import band, with_probability
+from tillscope.models.classifier import with_probability
 from tillscope.workspace import materialize
 
-# Durations are told apart up to about a year, so that a longer history brings no trait unseen in training.
+# Durations are told apart up to about a year, so that a longer history brings no value unseen in training.
 _LONGEST_WEEKS = 52
 
 
 def churn_risk(purchases: DataFrame, cutoff: date, horizon_months: int = 6) -> DataFrame:
     """``id, purchases, churned, probability`` for everyone who bought before ``cutoff``.
 
-    A buyer has churned who buys nothing in the ``horizon_months`` from the cutoff. The model learns by
-    posing the same question one horizon earlier, so nothing from the cutoff on can reach it.
+    A buyer has churned who buys nothing in the ``horizon_months`` from the cutoff. The model goes by how
+    often, how lately and since when they have bought. It learns by posing the same question one horizon
+    earlier, so nothing from the cutoff on can reach it.
     """
     end = F.lit(cutoff)
     dated = purchases.select("purchase_id", "id", "purchase_date").distinct().where(F.col("id").isNotNull())
@@ -36,13 +37,13 @@ def _standing(cutoff: Column, horizon_months: int) -> Column:
     before = F.when(day < cutoff, day)
 
     def weeks_since(moment: Column) -> Column:
-        return F.least(F.datediff(cutoff, moment) / 7, F.lit(_LONGEST_WEEKS))
+        return F.least(F.ceil(F.datediff(cutoff, moment) / 7), F.lit(_LONGEST_WEEKS))
 
-    traits = F.array(
-        band("idle", weeks_since(F.max(before))),
-        band("known", weeks_since(F.min(before))),
-        band("last_year", F.count_if(before >= F.add_months(cutoff, -12))),
-        band("last_quarter", F.count_if(before >= F.add_months(cutoff, -3))),
-    )
+    amounts = [F.count(before), weeks_since(F.max(before)), weeks_since(F.min(before))]
     returns = F.count_if((day >= cutoff) & (day < F.add_months(cutoff, horizon_months)))
-    return F.struct(F.count(before).alias("purchases"), traits.alias("traits"), (returns == 0).alias("churned"))
+    return F.struct(
+        F.count(before).alias("purchases"),
+        F.array(*(F.log(amount) for amount in amounts)).alias("amounts"),
+        F.array().cast("array<string>").alias("traits"),
+        (returns == 0).alias("churned"),
+    )

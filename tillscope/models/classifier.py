@@ -1,8 +1,7 @@
-"""Logistic regression on categorical traits, shared by the refund and churn models."""
+"""Logistic regression, shared by the refund and churn models."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,27 +9,33 @@ from tillscope.functions.numbers import sum_or_zero
 from tillscope.operators.ranking import count_rows
 from tillscope.workspace import materialize
 
-HASHED_FEATURES = 1 << 12
-# The penalty on the weights equals this many examples' worth of evidence, so it fades as data grows.
+# The commonest traits get a weight each. Rarer ones, such as misspelt labels, are too few to learn from.
+MAX_TRAITS = 200
+# The penalty on the weights is worth about this many examples, so it fades as the data grows.
 PRIOR_STRENGTH = 10.0
 
 
-def band(name: str, amount: Column) -> Column:
-    """A trait such as ``price=7`` that names the power of two reached by ``amount``; ``price`` alone for null."""
-    return F.concat_ws("=", F.lit(name), F.floor(F.log2(amount + 1)))
-
-
 def with_probability(examples: DataFrame, cases: DataFrame, label: str) -> DataFrame:
     """Add to ``cases`` the ``probability`` of the boolean ``label``, as learned from ``examples``.
 
-    Both have a list of text ``traits``. Equal examples are merged into one with a weight, so the iterative
-    fit reads a table whose size depends on the traits and not on the number of examples.
+    Both are described by a list of numeric ``amounts`` and a list of text ``traits``. Equal examples are
+    merged into one with a weight, so if the amounts are coarse, the iterative fit reads a small table
+    however many examples there are.
     """
-    tally = materialize(count_rows(examples, ["traits", F.col(label).cast("double").alias("label")], "weight"))
+    outcome = F.col(label).cast("double").alias("label")
+    tally = materialize(count_rows(examples, ["amounts", "traits", outcome], "weight"))
     positive, total = tally.select(sum_or_zero(F.col("label") * F.col("weight")), sum_or_zero("weight")).first()
     if positive in (0, total):
         return cases.withColumn("probability", F.lit((positive + 1) / (total + 2)))
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES)
-    learner = LogisticRegression(weightCol="weight", regParam=PRIOR_STRENGTH / total, standardization=False, tol=1e-4)
-    scored = learner.fit(hasher.transform(tally)).transform(hasher.transform(cases))
+    features = _features(tally)
+    learner = LogisticRegression(weightCol="weight", regParam=PRIOR_STRENGTH / total, tol=1e-3)
+    scored = learner.fit(tally.withColumn("features", features)).transform(cases.withColumn("features", features))
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def _features(tally: DataFrame) -> Column:
+    """A vector of the amounts, followed by a 0 or 1 for each trait that is learned."""
+    traits = tally.select(F.explode("traits").alias("trait"), "weight").groupBy("trait").agg(F.sum("weight").alias("n"))
+    learned = traits.orderBy(F.desc("n"), "trait").take(MAX_TRAITS)
+    flags = F.array(*(F.array_contains("traits", row.trait) for row in learned)).cast("array<double>")
+    return array_to_vector(F.concat("amounts", flags))

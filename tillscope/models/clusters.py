@@ -13,7 +13,6 @@ from tillscope.models.attributes import standardised_users
 from tillscope.operators.ranking import count_rows
 from tillscope.workspace import materialize
 
-POINTS_PER_TASK = 50_000
 # Centres that move less than this are settled; points here have a spread of about 1.
 TOLERANCE = 0.02
 ATTEMPTS = 5
@@ -45,7 +44,8 @@ def with_cluster(rows: DataFrame, k: int, seed: int) -> DataFrame:
     if n_points < 2:
         return rows.withColumn("cluster", F.lit(0))
     features = array_to_vector("point")
-    laid_out = distinct.repartition(math.ceil(n_points / POINTS_PER_TASK), "point").sortWithinPartitions("point")
+    # Both the number of tasks and their size grow with the data: 8 for 60,000 points, 1,000 for a billion.
+    laid_out = distinct.repartition(math.ceil(math.sqrt(n_points / 1000)), "point").sortWithinPartitions("point")
     training = materialize(laid_out).withColumn("features", features)
     # Each step of the k-means|| start finds at least one new centre, even where there are only k points.
     steps = k if n_points < 100 * k else 2

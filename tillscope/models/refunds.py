@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillscope import defaults
 from tillscope.functions.labels import is_refund
-from tillscope.models.classifier import band, with_probability
+from tillscope.models.classifier import with_probability
 from tillscope.workspace import materialize
 
 
@@ -19,12 +19,13 @@ def refund_risk(lines: DataFrame, cutoff: date) -> DataFrame:
     """
     status = F.col("purchase_status")
     settled = lines.where(is_refund(status) | (status == defaults.NOT_REFUNDED))
-    others = F.array(
-        F.concat_ws("=", F.lit("pay"), "payment_method"), band("price", F.max("price")), band("items", F.max("item_pos"))
-    )
+    # Refunds do not rise evenly with price, so each doubling of it is a trait of its own.
+    price_band = F.concat_ws("=", F.lit("price"), F.floor(F.log2(F.max("price"))))
+    payment = F.concat_ws("=", F.lit("pay"), "payment_method")
     purchases = materialize(
         settled.groupBy("purchase_id", "purchase_date", "payment_method", is_refund(status).alias("refunded")).agg(
-            F.concat(F.sort_array(F.collect_set("main_category")), others).alias("traits")
+            F.array(F.round(F.log1p(F.max("item_pos")), 1)).alias("amounts"),
+            F.concat(F.sort_array(F.collect_set("main_category")), F.array(price_band, payment)).alias("traits"),
         )
     )
     earlier = F.col("purchase_date") < cutoff

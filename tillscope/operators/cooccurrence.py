@@ -21,8 +21,8 @@ from tillscope.operators import tiles
 from tillscope.operators.joins import task_count
 from tillscope.operators.ranking import top_per_group
 
-# The most items that a block holds on average; a full tile of counts then takes 32 MB.
-BLOCK_ITEMS = 2048
+# The most items that a block holds on average; a full tile of counts then takes 8 MB.
+BLOCK_ITEMS = 1024
 
 _PAIR_SCHEMA = "item BIGINT, partner BIGINT, together BIGINT"
 

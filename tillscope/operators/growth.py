@@ -7,9 +7,8 @@ its extensions by one item; only partial counts are shuffled (count distribution
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import count, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.joins import broadcast_if_small, join_groups
@@ -35,29 +34,38 @@ def grow_patterns(
     check_support(min_support)
     if max_items is not None and max_items < 1:
         raise ValueError("max_items must be at least 1")
-    totals = records.groupBy(*by).agg(F.sum("weight").alias("total"))
-    # Every frequent pattern gets a number, ``node``, so that counting and joining use short keys.
-    parents = totals.withColumns({"node": F.lit(0).cast("bigint"), "items": F.array()})
-    matches = records.withColumn("node", F.lit(0).cast("bigint"))
-    key = [*by, "node"]
-    levels = []
-    for _ in islice(count(), max_items):
+    levels, matches, parents = [], records, None
+    # Each frequent pattern gets a number, ``node``, so that later passes count and join on short keys.
+    key = list(by)
+    while True:
         candidates = extend(matches)
         counts = candidates.groupBy(*key, "item").agg(F.sum("weight").alias("freq"))
-        level = materialize(
-            join_groups(counts, parents, key)
-            .where(F.col("freq") / F.col("total") >= min_support)
-            .withColumns({"items": F.concat("items", F.array("item")), "child": F.monotonically_increasing_id()})
-        )
+        if parents is None:
+            counted = with_total(counts, records, by).withColumn("items", F.array("item"))
+        else:
+            counted = counts.join(parents, "node").withColumn("items", F.array_append("items", F.col("item")))
+        level = materialize(counted.where(support() >= min_support).withColumn("child", F.monotonically_increasing_id()))
         levels.append(level.select(*by, "items", "freq", "total"))
-        n_frequent = level.count()
-        if n_frequent == 0:
-            break
+        if len(levels) == max_items or (n_frequent := level.count()) == 0:
+            return reduce(DataFrame.unionByName, levels)
         frequent = broadcast_if_small(level.select(*key, "item", "child"), n_frequent)
-        matches = join_groups(candidates, frequent, [*key, "item"]).drop("node").withColumnRenamed("child", "node")
-        parents = broadcast_if_small(level.select(*by, "total", "items", F.col("child").alias("node")), n_frequent)
+        held = join_groups(candidates, frequent, [*key, "item"])
+        matches = held.drop(*key, "item").withColumnRenamed("child", "node")
+        parents = broadcast_if_small(level.select(*by, "items", "total", F.col("child").alias("node")), n_frequent)
         key = ["node"]
-    return reduce(DataFrame.unionByName, levels)
+
+
+def with_total(counts: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to ``counts`` the ``total`` weight of the ``records`` in their group."""
+    totals = records.groupBy(*by).agg(F.sum("weight").alias("total"))
+    if by:
+        return join_groups(counts, totals, by)
+    return counts.withColumn("total", F.lit(totals.first().total).cast("bigint"))
+
+
+def support() -> Column:
+    """The share of the records that hold a pattern."""
+    return F.col("freq") / F.col("total")
 
 
 def check_support(min_support: float) -> None:

@@ -7,10 +7,10 @@ antecedents are sorted lists too.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.growth import check_support, grow_patterns
+from tillscope.operators.growth import check_support, grow_patterns, support, with_total
 from tillscope.operators.joins import join_groups, task_count
 from tillscope.operators.ranking import count_rows
 from tillscope.workspace import materialize
@@ -85,14 +85,9 @@ def rules_with_item(rules: DataFrame, item: str) -> DataFrame:
     return rules.where(F.array_contains("antecedent", item) | (F.col("consequent") == item))
 
 
-def support() -> Column:
-    """The share of the baskets that hold an itemset."""
-    return F.col("freq") / F.col("total")
-
-
 def _extend_itemset(matches: DataFrame) -> DataFrame:
     """Extend by each item of ``rest``, the part of the basket that sorts after the itemset so far."""
-    extended = matches.drop("item").select("*", F.posexplode("rest").alias("_position", "item"))
+    extended = matches.select("*", F.posexplode("rest").alias("_position", "item"))
     return extended.withColumn("rest", F.slice("rest", F.col("_position") + 2, F.size("rest"))).drop("_position")
 
 
@@ -100,9 +95,7 @@ def _count_all_subsets(distinct: DataFrame, min_support: float, by: Sequence[str
     masks = distinct.select("*", F.explode(F.expr("sequence(0, shiftleft(1, size(items)) - 1)")).alias("mask"))
     subset = F.filter("items", lambda _, position: F.getbit("mask", position) == 1)
     counts = masks.groupBy(*by, subset.alias("items")).agg(F.sum("weight").alias("freq"))
-    # Every basket holds the empty set, so the greatest count is the number of baskets.
-    counted = counts.withColumn("total", F.max("freq").over(Window.partitionBy(*by)))
-    return counted.where((F.size("items") > 0) & (support() >= min_support))
+    return with_total(counts, distinct, by).where((F.size("items") > 0) & (support() >= min_support))
 
 
 def _without_each_item(itemsets: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
 
 def top_k_groups(rows: DataFrame, key: str, k: int) -> DataFrame:
     """The ``k`` commonest values of ``key`` as ``place, key, n``. Ties go to the least value, null first."""
-    order = [F.desc("n"), F.asc_nulls_first(key)]
-    largest = count_rows(rows, [key]).orderBy(*order).limit(k)
-    return largest.select(F.row_number().over(Window.orderBy(*order)).alias("place"), key, "n")
+    largest = count_rows(rows, [key]).orderBy(F.desc("n"), key).limit(k)
+    ranking = largest.agg(F.sort_array(F.collect_list(F.struct(-F.col("n"), key, "n"))).alias("ranking"))
+    placed = ranking.select(F.posexplode("ranking").alias("index", "group"))
+    return placed.select((F.col("index") + 1).alias("place"), F.col("group")[key].alias(key), "group.n")
 
 
 def count_rows(rows: DataFrame, by: Sequence[Column | str], name: str = "n") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillscope.analyses import associations, journeys, products
 from tillscope.defaults import ITEMSET_SUPPORT, SEED
 from tillscope.operators import itemsets
+from tillscope.operators.growth import support
 from tillscope.plans.inputs import Shop, publish
 from tillscope.sources.json_files import stringify_arrays
 
@@ -25,7 +26,7 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of main categories that at least 2% of users have bought in full."""
     baskets = associations.user_baskets(Shop(spark, data_dir).lines(), "main_category")
     frequent = itemsets.frequent_itemsets(baskets, ITEMSET_SUPPORT)
-    return _itemset_report(frequent, "freq", itemsets.support().alias("support"))
+    return _itemset_report(frequent, "freq", support().alias("support"))
 
 
 def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent sets of leaf categories with support estimated from a repeatable sample of users."""
     frequent = itemsets.sampled_itemsets(_leaf_baskets(spark, data_dir), "id", ITEMSET_SUPPORT, SUPPORT_ERROR, SEED)
-    return _itemset_report(frequent, itemsets.support().alias("support"))
+    return _itemset_report(frequent, support().alias("support"))
 
 
 def category_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

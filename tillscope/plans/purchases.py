@@ -42,7 +42,7 @@ def incremental_lines_load(spark: SparkSession, data_dir: str, output_dir: str |
     """Bring a stored fact table up to date quarter by quarter, and summarise it by month."""
     shop = Shop(spark, data_dir)
     store = LinesStore(output_folder(spark, output_dir), shop.catalog(), shop.taxonomy())
-    store.load_by_quarter(shop.purchase_records())
+    store.load_by_quarter(shop.purchases())
     return store.monthly_summary()
 
 

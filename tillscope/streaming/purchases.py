@@ -1,5 +1,9 @@
 """Streams over arriving purchase records, or over the lines that a fixed catalog makes of them."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillscope import defaults
@@ -14,7 +18,14 @@ def purchase_lines(lines: DataFrame, folder: str) -> StoredStream:
 
 def distinct_purchases(records: DataFrame, folder: str) -> StoredStream:
     """The first delivery of each purchase. Ids are remembered for good, so a copy is dropped however late."""
-    return StoredStream(records.dropDuplicates(["purchase_id"]), folder, large_state=True)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["purchase_id"].to_numpy(), return_index=True)[1])
+
+    # On a stream Spark shuffles before it drops anything, which would send a mass of copies to one task.
+    thinned = records.mapInArrow(thin_out, records.schema)
+    return StoredStream(thinned.dropDuplicates(["purchase_id"]), folder, large_state=True)
 
 
 def daily_category_sales(lines: DataFrame, folder: str) -> StoredStream:

@@ -6,6 +6,7 @@ Intermediate results and unnamed outputs go to the shared folder named by ``spar
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,8 +39,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize` but as Parquet, for large rows of which each reader needs only a part."""
+def materialize_columns(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`materialize` but as Parquet, for many rows of which each reader needs only a part."""
     path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
