@@ -84,7 +84,7 @@ def awkward_purchases() -> list[dict]:
                 purchase_history=text if draw.random() < 0.85 else draw.choice(BAD_JSON + ODD_PURCHASES),
                 payment_method=draw.choice(["cash", "cash", "cash", "WeChat", "CASH", "", None]),
                 purchase_status=draw.choice(["未退款", "未退款", "已退款", "部分退款", "审核中", None]),
-                received_at=datetime(2024, draw.choice([3, 4]), 1) + timedelta(days=30, seconds=draw.choice([0, 86399])),
+                received_at=draw.choice([datetime(2024, 3, 31, 23, 59, 59), datetime(2024, 4, 1)]),
             )
         )
     return records + records[:10] + [records[11]] * 40

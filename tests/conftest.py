@@ -1,27 +1,24 @@
 """The shared Spark session and test shops."""
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.awkward_shop import write_awkward_shop
 from tests.support import data_folder, write_shop
 from tillscope.operators import cooccurrence, itemsets, joins, ordered, sequences
+from tillscope.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[4]")
-        .appName("tillscope-tests")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[4]",
+            "spark.driver.memory": "4g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

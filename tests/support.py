@@ -40,7 +40,7 @@ def user(**fields: object) -> dict:
     } | fields
 
 
-def purchase(purchase_id: int, buyer: int | None, day: str | None, items: Sequence[int | None], **fields: object) -> dict:
+def purchase(purchase_id: int, buyer: int | None, day: str | None, items: Sequence[int], **fields: object) -> dict:
     """A purchase record, made up for the tests, with ``fields`` changed."""
     document = {"average_price": 10.0, "category": "食品", "items": [{"id": item} for item in items]}
     return {
@@ -85,7 +85,8 @@ def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for table in RAW_TABLES:
         path = table.path(data_dir)
-        connection.read_parquet(os.path.join(path, "*.parquet") if os.path.isdir(path) else path).create_view(table.name)
+        files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
+        connection.read_parquet(files).create_view(table.name)
     return connection.sql(statement)
 
 

@@ -3,11 +3,14 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, assert_within_rank, run_sql
 from tillscope.analyses import estimates
+from tillscope.analyses.associations import significant_rules
+from tillscope.defaults import RuleThresholds
 from tillscope.operators.itemsets import frequent_itemsets
 from tillscope.plans import patterns, purchases, sales, users
 from tillscope.plans.index import expected_sql
@@ -60,7 +63,8 @@ def test_distinct_buyers(spark, data_dir):
 
 
 def test_the_estimate_of_many_buyers_ignores_repeats_and_partitioning(spark):
-    lines = spark.range(200_000, numPartitions=1).selectExpr("id", "'a' AS main_category", "DATE'2024-01-01' AS purchase_date")
+    buyers = spark.range(200_000, numPartitions=1)
+    lines = buyers.selectExpr("id", "'a' AS main_category", "DATE'2024-01-01' AS purchase_date")
     once = estimates.approx_distinct_buyers(lines).drop("n_lines")
     assert once.first().buyers == pytest.approx(200_000, rel=0.03)
     assert_same_rows(estimates.approx_distinct_buyers(lines.union(lines).repartition(3)).drop("n_lines"), once)
@@ -83,6 +87,22 @@ def test_approximate_itemsets(spark, awkward_shop):
     assert found == pytest.approx({itemset: truth[itemset] for itemset in found}, abs=0.005)
 
 
+def test_a_rule_scores_the_correlation_of_its_sides_over_the_baskets(spark, data_dir):
+    baskets = [set(items) for items in exact("refund_baskets", data_dir)["items"]]
+    rules = patterns.refund_rule_significance(spark, data_dir).collect()
+    assert_same_rows([rule[:5] for rule in rules], run_sql(expected_sql("refund_rules"), data_dir).fetchall())
+    for rule in rules:
+        sides = [[set(side.split(",")) <= basket for basket in baskets] for side in (rule.antecedent, rule.consequent)]
+        assert rule.z_score == pytest.approx(np.corrcoef(sides)[0, 1] * math.sqrt(len(baskets)), abs=1e-9)
+        assert rule.significant == (math.erfc(rule.z_score / math.sqrt(2)) / 2 * len(rules) < 0.05)
+
+
+def test_an_item_in_every_basket_makes_no_rule_significant(spark):
+    baskets = spark.createDataFrame([(["a", "b"],)] * 30 + [(["a"],)] * 19, "items ARRAY<STRING>")
+    rules = significant_rules(baskets, RuleThresholds(support=0.1, confidence=0.1))
+    assert_same_rows(rules.select("z_score", "significant"), [(None, False)] * 2)
+
+
 def test_drawn_labels_replace_the_recorded_ones_at_their_odds(spark, sample_shop):
     labels = ["payment_method", "purchase_status"]
     drawn = purchases.purchase_lines_drawn_labels(spark, sample_shop)

@@ -117,18 +117,21 @@ def test_damaged_purchases_are_read_as_a_strict_parser_reads_them(spark):
     draw = random.Random(3)
     texts = {text[:end] for text in sound for end in range(len(text) + 1)}
     texts |= {text[:at] + text[at + 1 :] for text in sound for at in range(len(text))}
-    texts |= {text[:at] + draw.choice('09{}[]",:. x\\\n') + text[at:] for text in sound * 8 for at in range(len(text) + 1)}
+    for text in sound * 8:
+        texts |= {text[:at] + draw.choice('09{}[]",:. x\\\n') + text[at:] for at in range(len(text) + 1)}
     rows = spark.createDataFrame([(text,) for text in texts], "text STRING")
     purchase = documents.read_document(rows.text, documents.PURCHASE_SCHEMA)
-    result = rows.select("text", purchase["average_price"], documents.item_ids(purchase), documents.read_item_ids(rows.text))
-    wrong = [tuple(row) for row in result.collect() if (row[1], row[2]) != expected_purchase(row.text) or row[2] != row[3]]
+    fields = F.struct(purchase["average_price"], documents.item_ids(purchase))
+    result = rows.select("text", fields, documents.read_item_ids(rows.text)).collect()
+    wrong = [text for text, parsed, ids in result if parsed != expected_purchase(text) or ids != parsed[1]]
     assert not wrong
 
 
 def test_a_very_long_purchase_is_read_whole(spark):
     ids = list(range(1, 50_001))
     text = json.dumps({"average_price": 1.5, "category": "食品", "items": [{"id": item} for item in ids]})
-    assert spark.createDataFrame([(text,)], "text STRING").select(documents.read_item_ids(F.col("text"))).first()[0] == ids
+    rows = spark.createDataFrame([(text,)], "text STRING")
+    assert rows.select(documents.read_item_ids(rows.text)).first()[0] == ids
 
 
 def test_drawn_labels_follow_their_odds_and_ignore_partitioning(spark):

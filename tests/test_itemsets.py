@@ -27,7 +27,8 @@ def brute_force(baskets, min_support):
 
 
 def test_baskets_hold_distinct_items_and_null_is_a_key(spark):
-    rows = spark.createDataFrame([(1, "b"), (1, "a"), (1, "b"), (1, None), (2, None), (None, "")], "id INT, item STRING")
+    pairs = [(1, "b"), (1, "a"), (1, "b"), (1, None), (2, None), (None, "")]
+    rows = spark.createDataFrame(pairs, "id INT, item STRING")
     assert_same_rows(itemsets.build_baskets(rows, ["id"], "item"), [(1, ["a", "b"]), (None, [""])])
 
 
@@ -35,7 +36,9 @@ def test_each_group_is_mined_with_its_own_total(spark, at_any_size):
     groups = {1: random_baskets(1, 100), 2: random_baskets(2, 20), None: [["z"]]}
     baskets = spark.createDataFrame([(g, b) for g, some in groups.items() for b in some], "g INT, items ARRAY<STRING>")
     expected = [
-        (g, list(items), freq, len(some)) for g, some in groups.items() for items, freq in brute_force(some, 0.07).items()
+        (g, list(items), freq, len(some))
+        for g, some in groups.items()
+        for items, freq in brute_force(some, 0.07).items()
     ]
     assert_same_rows(itemsets.frequent_itemsets(baskets, 0.07, ["g"]), expected)
 
@@ -62,7 +65,8 @@ def test_rules_by_hand(spark):
 def test_rules_agree_with_mllib(spark, at_any_size):
     baskets = basket_rows(spark, random_baskets(3, 128))
     model = FPGrowth(minSupport=1 / 32, minConfidence=0.5).fit(baskets)
-    expected = model.associationRules.select(F.sort_array("antecedent"), F.col("consequent")[0], "support", "confidence", "lift")
+    sides = F.sort_array("antecedent"), F.col("consequent")[0]
+    expected = model.associationRules.select(*sides, "support", "confidence", "lift")
     assert_same_rows(itemsets.association_rules(itemsets.frequent_itemsets(baskets, 1 / 32), 0.5), expected)
 
 

@@ -67,7 +67,8 @@ def test_the_user_job_takes_typed_and_extra_columns(spark, tmp_path):
     schema = USER_RECORDS.schema.replace("is_active STRING", "is_active BOOLEAN").replace("date STRING", "date DATE")
     record = user(is_active=True, registration_date=date(2024, 1, 1))
     spark.createDataFrame([(*record.values(), "")], f"{schema}, `e.mail` STRING").write.parquet(str(tmp_path / "in"))
-    result = run_user_analysis(spark, str(tmp_path / "in" / "*.parquet"), str(tmp_path / "out"), date(2024, 1, 3), exact=True)
+    files = str(tmp_path / "in" / "*.parquet")
+    result = run_user_analysis(spark, files, str(tmp_path / "out"), date(2024, 1, 3), exact=True)
     assert_same_rows(result.quality_report.where("n > 0"), [("missing", "e.mail", 1)])
     assert_same_rows(result.segment.select("id", "reg_days"), [(1, 2)])
 
@@ -97,7 +98,8 @@ def test_the_purchase_job_writes_its_results_and_a_rerun_replaces_them(spark, tm
 
 def test_the_command_line_analyses_an_export_without_ids_or_labels(spark, tmp_path):
     rows = [(buyer, "2024-01-07", '{"items":[{"id":1}]}') for buyer in range(200)]
-    spark.createDataFrame(rows, "id BIGINT, timestamp STRING, purchase_history STRING").write.parquet(str(tmp_path / "in"))
+    export = spark.createDataFrame(rows, "id BIGINT, timestamp STRING, purchase_history STRING")
+    export.write.parquet(str(tmp_path / "in"))
     catalog = write_catalog(tmp_path / "catalog", [catalog_document((1, "耳机", 6000.0))])
     main(["purchases", "--input", str(tmp_path / "in"), "--catalog", catalog, "--output", str(tmp_path / "out")])
     assert records_in(tmp_path / "out" / "seasonality") == [{"quarter": 1, "main_category": "电子产品", "n": 200}]
@@ -136,4 +138,5 @@ def test_an_interrupted_load_resumes_and_takes_up_a_quarter_that_has_grown(spark
         patch.setattr(BatchTable, "write", crash_in_second_quarter)
         incremental_lines_load(spark, data_dir, output)
     add_file(tmp_path / "shop", PURCHASE_RECORDS, [purchase(5, 1, "2023-10-01", [1], received_at=datetime(2024, 1, 1))])
-    assert_matches_sql(incremental_lines_load(spark, data_dir, output), expected_sql("incremental_lines_load"), data_dir)
+    summary = incremental_lines_load(spark, data_dir, output)
+    assert_matches_sql(summary, expected_sql("incremental_lines_load"), data_dir)

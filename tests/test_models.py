@@ -76,7 +76,8 @@ def test_up_to_six_distinct_points_get_a_cluster_each(spark, values):
 def test_unusual_users_get_their_squared_mahalanobis_distance(shop, user_points):
     points = user_points.to_numpy()
     scores = (points @ np.linalg.inv(np.cov(points.T, ddof=0)) * points).sum(axis=1)
-    assert_same_rows(attributes.unusual_users(shop.current_users()), zip(user_points.index, scores.tolist(), strict=True))
+    expected = zip(user_points.index, scores.tolist(), strict=True)
+    assert_same_rows(attributes.unusual_users(shop.current_users()), expected)
 
 
 @pytest.mark.parametrize("credit_score", ["700", "400 + 3 * age"])
@@ -90,14 +91,16 @@ def test_imputed_credit_scores_beat_the_mean(shop):
     train, test = result[result.role == "train"], result[result.role == "test"]
     assert (result.known_score.isna() == (result.role == "fill")).all()
     assert np.isfinite(result.predicted_score).all()
-    errors = [np.sqrt(((test.known_score - guess) ** 2).mean()) for guess in (test.predicted_score, train.known_score.mean())]
+    guesses = test.predicted_score, train.known_score.mean()
+    errors = [np.sqrt(((test.known_score - guess) ** 2).mean()) for guess in guesses]
     assert errors[0] <= 0.9 * errors[1]
 
 
 def test_credit_is_predicted_from_a_single_user_without_attributes(spark):
     schema = "id BIGINT, record_date DATE, credit_score INT, age INT, income DOUBLE, reg_days INT"
     users = spark.createDataFrame(
-        [(1, date(2024, 1, 1), 700, None, None, None), (2, None, 500, 30, float("nan"), 5), (3, None, 10, 40, 9.0, 5)], schema
+        [(1, date(2024, 1, 1), 700, None, None, None), (2, None, 500, 30, float("nan"), 5), (3, None, 10, 40, 9.0, 5)],
+        schema,
     )
     expected = [(1, "train", 700, 700.0), (2, "test", 500, 700.0), (3, "fill", None, 700.0)]
     assert_same_rows(credit.credit_score_imputation(users, TRAINING_CUTOFF), expected)
@@ -138,7 +141,8 @@ def test_churn_risk_ranks_buyers_without_their_later_purchases(shop):
 
 
 def test_the_next_category_beats_the_commonest_one(shop, lines):
-    steps = lines.dropna(subset=["id", "purchase_date"]).sort_values(["purchase_date", "purchase_id", "item_pos", "main_category"])
+    dated = lines.dropna(subset=["id", "purchase_date"])
+    steps = dated.sort_values(["purchase_date", "purchase_id", "item_pos", "main_category"])
     by_buyer = steps.groupby("id").purchase_id
     held_out = (steps.purchase_id == by_buyer.transform("last")) & (by_buyer.transform("nunique") > 1)
     result = next_category.next_category_prediction(shop.lines()).toPandas().set_index("id")
@@ -148,8 +152,8 @@ def test_the_next_category_beats_the_commonest_one(shop, lines):
 
 
 def test_a_category_seen_only_in_held_out_purchases_is_never_predicted(spark):
-    rows = [(buyer, 10 * buyer + day, date(2024, 1, day), 0, name) for buyer in range(9) for day, name in ((1, "a"), (2, "b"))]
-    steps = spark.createDataFrame(rows, "id INT, purchase_id INT, purchase_date DATE, item_pos INT, main_category STRING")
+    rows = [(buyer, 10 * buyer + n, date(2024, 1, 1 + n), 0, name) for buyer in range(9) for n, name in enumerate("ab")]
+    steps = spark.createDataFrame(rows, ["id", "purchase_id", "purchase_date", "item_pos", "main_category"])
     assert_same_rows(next_category.next_category_prediction(steps), [(buyer, "b", "a") for buyer in range(9)])
 
 
@@ -166,7 +170,11 @@ def test_recommendations_are_new_personal_and_bought_later(shop, lines):
         assert places == list(range(1, 11)) and scores == sorted(scores, reverse=True)
         assert len(set(products) - owned[buyer]) == 10
     by_popularity = history.groupby("item_id").size().sort_values(ascending=False, kind="stable").index.tolist()
-    baseline = [(buyer, p) for buyer, has in owned.items() for p in [p for p in by_popularity[: len(has) + 10] if p not in has][:10]]
+    baseline = [
+        (buyer, product)
+        for buyer, has in owned.items()
+        for product in [popular for popular in by_popularity[: len(has) + 10] if popular not in has][:10]
+    ]
     assert len(later & set(zip(result.id, result.product_id, strict=True))) >= 0.8 * len(later & set(baseline))
 
 
@@ -195,9 +203,13 @@ def test_the_forecast_continues_a_trend_and_a_season_and_stops_at_zero(spark):
         "new": [0] * 22 + [5, 5],
     }
     months = [date(2023 + t // 12, t % 12 + 1, 1) for t in range(24)]
-    rows = [(name, month) for name, counts in series.items() for month, n in zip(months, counts, strict=True) for _ in range(n)]
+    rows = [(name, months[t]) for name, counts in series.items() for t, n in enumerate(counts) for _ in range(n)]
     sold = spark.createDataFrame(rows, "main_category STRING, purchase_date DATE")
-    expected = [(name, months[t], series[name][t], float(series[name][t])) for name in list(series)[:3] for t in (21, 22, 23)]
+    expected = [
+        (name, months[t], series[name][t], float(series[name][t]))
+        for name in ("rising", "seasonal", "gone")
+        for t in (21, 22, 23)
+    ]
     assert_same_rows(demand.category_demand_forecast(sold, months[0], 21), expected)
 
 

@@ -84,7 +84,8 @@ def test_components_of_chains_stars_and_cycles(spark, at_any_size):
     ]
     edges = spark.createDataFrame([edge for shape in shapes for edge in shape], "a BIGINT, b BIGINT")
     nodes = [{node for edge in shape for node in edge} for shape in shapes]
-    assert_same_rows(graph.connected_components(edges, "a", "b"), [(node, min(some)) for some in nodes for node in some])
+    expected = [(node, min(component)) for component in nodes for node in component]
+    assert_same_rows(graph.connected_components(edges, "a", "b"), expected)
 
 
 def test_no_edges_give_no_components(spark):

@@ -16,7 +16,8 @@ def rows(spark):
     keys = ["hot"] * 4 + [None, None, *"abcdef"]
     values = [(draw.choice(keys), draw.choice([None, *range(60)])) for _ in range(200)] + [("hot", 7)] * 100
     values += [("rare", 1), ("rare", 2), ("single", None)]
-    return spark.createDataFrame([(key, at, None if at == 9 else (at or 0) % 5) for key, at in values], "key STRING, at INT, value INT")
+    valued = [(key, at, None if at == 9 else (at or 0) % 5) for key, at in values]
+    return spark.createDataFrame(valued, "key STRING, at INT, value INT")
 
 
 @pytest.mark.parametrize("by", [["key"], []])

@@ -66,7 +66,8 @@ def test_the_grid_counts_points_with_both_values(spark):
 
 
 def test_descriptions_ignore_what_is_not_a_value(spark):
-    rows = spark.createDataFrame([(1.0, 5, "b"), (3.0, None, ""), (NAN, None, None), (None, None, "b")], "x DOUBLE, y INT, z STRING")
+    values = [(1.0, 5, "b"), (3.0, None, ""), (NAN, None, None), (None, None, "b")]
+    rows = spark.createDataFrame(values, "x DOUBLE, y INT, z STRING")
     expected = [("x", 2, 2.0, math.sqrt(2), 1.0, 3.0), ("y", 1, 5.0, None, 5.0, 5.0)]
     assert_same_rows(describe_numbers(rows, ["x", "y"]), expected)
     assert_same_rows(describe_labels(rows, ["z"]), [("z", 3, 2, "", "b")])

@@ -61,7 +61,9 @@ def test_only_a_counted_small_side_is_broadcast(spark, settings):
 def session_like(master, conf):
     """A stand-in for a session without a checkpoint folder yet."""
     chosen = []
-    context = SimpleNamespace(master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None))
+    context = SimpleNamespace(
+        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+    )
     return SimpleNamespace(sparkContext=context, conf=conf)
 
 

@@ -35,7 +35,10 @@ def days():
     """The items of each day for 32 keys; the null key buys on most days."""
     draw = random.Random(6)
     return {
-        key: {draw.randrange(60): set(draw.choices("abcd", [5, 3, 2, 1], k=2)) for _ in range(draw.randint(1, 6) if key else 90)}
+        key: {
+            draw.randrange(60): set(draw.choices("abcd", [5, 3, 2, 1], k=2))
+            for _ in range(draw.randint(1, 6) if key else 90)
+        }
         for key in [None, *range(1, 32)]
     }
 
@@ -44,7 +47,8 @@ def days():
 def events(spark, days):
     start = date(1969, 12, 1)
     rows = [(key, start + timedelta(day), item) for key in days for day in days[key] for item in days[key][day]]
-    return spark.createDataFrame([*rows, *rows[:20], (99, None, "a"), (98, start, None)], "key INT, day DATE, item STRING")
+    odd_rows = [*rows[:20], (99, None, "a"), (98, start, None)]
+    return spark.createDataFrame(rows + odd_rows, "key INT, day DATE, item STRING")
 
 
 def test_shortening_keeps_exactly_the_same_patterns(spark):
@@ -89,7 +93,8 @@ def test_gap_limited_patterns_follow_every_occurrence(days, events, at_any_size)
     def held(history):
         ends = everything = {((item,), day) for day, items in history.items() for item in items}
         for _ in range(3):
-            ends = {((*p, item), day) for p, end in ends for day in range(end + 1, end + 8) for item in history.get(day, ())}
+            reach = {(pattern, day) for pattern, end in ends for day in range(end + 1, end + 8)}
+            ends = {((*pattern, item), day) for pattern, day in reach for item in history.get(day, ())}
             everything = everything | ends
         return {pattern for pattern, _ in everything}
 

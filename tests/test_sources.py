@@ -63,7 +63,8 @@ def test_an_empty_result_replaces_earlier_output(spark, tmp_path):
 
 
 def test_a_plain_export_gets_a_time_column_and_stable_ids(spark, tmp_path):
-    plain = spark.createDataFrame([(1, "2024-01-01", "{}"), (1, "2024-01-02", "{}")], ["id", "timestamp", "purchase_history"])
+    rows = [(1, "2024-01-01", "{}"), (1, "2024-01-02", "{}")]
+    plain = spark.createDataFrame(rows, ["id", "timestamp", "purchase_history"])
     plain.write.parquet(str(tmp_path / "a"))
     plain.coalesce(1).write.parquet(str(tmp_path / "b"))
     records = scan_purchases(spark, str(tmp_path / "a" / "*.parquet"))
@@ -76,7 +77,7 @@ def test_a_batch_that_fails_is_invisible_and_can_be_written_again(spark, tmp_pat
     assert table.read().count() == 0
     table.write("01", spark.range(2))
     with pytest.raises(PySparkException, match="lost"):
-        table.write("02", spark.range(9).select(F.when(F.col("id") < 8, 0).otherwise(F.raise_error("lost")).alias("id")))
+        table.write("02", spark.range(9).select(F.expr("if(id < 8, id, raise_error('lost')) AS id")))
     assert table.batches() == ["01"]
     table.write("02", spark.range(5, 6))
     assert_same_rows(table.read(), [(0, "01"), (1, "01"), (5, "02")])

@@ -63,10 +63,12 @@ def test_cuts_and_their_date_stay_fixed_across_restarts(spark, tmp_path):
 
     def flagged(as_of):
         records, history = read_stream(spark, USER_RECORDS, data_dir), USER_RECORDS.read(spark, data_dir)
-        return users.high_value_users(records, history, str(tmp_path / "out"), as_of).catch_up().select("id", "income_cut")
+        stream = users.high_value_users(records, history, str(tmp_path / "out"), as_of)
+        return stream.catch_up().select("id", "income_cut")
 
     assert_same_rows(flagged(AS_OF), [(4, 400.0), (5, 400.0)])
-    add_file(tmp_path / "shop", USER_RECORDS, [user(id=6, income=450.0), user(id=7, income=9e6), user(id=8, income=1.0)])
+    arrivals = [user(id=6, income=450.0), user(id=7, income=9e6), user(id=8, income=1.0)]
+    add_file(tmp_path / "shop", USER_RECORDS, arrivals)
     assert_same_rows(flagged(date(2026, 1, 1)), [(n, 400.0) for n in (4, 5, 6, 7)])
 
 

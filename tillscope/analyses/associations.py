@@ -6,6 +6,7 @@ Where baskets belong to users, all lines without an id count as one user.
 
 from collections.abc import Sequence
 from datetime import date
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,13 +40,18 @@ def category_rules(
     return rules_with_item(mine_rules(build_baskets(stated, ["id"], "stated"), thresholds), focus)
 
 
+def payment_baskets(lines: DataFrame) -> DataFrame:
+    """The main categories that each known payment method has paid for."""
+    return build_baskets(_paid(lines), ["payment_method"], "main_category")
+
+
 def payment_basket_rules(lines: DataFrame, thresholds: RuleThresholds = defaults.PAYMENT_RULES) -> DataFrame:
     """Rules among main categories with one basket per payment method.
 
     There are few such baskets, and on much data each holds everything. To learn how payment methods
     relate to categories, use :func:`payment_category_rules`.
     """
-    return mine_rules(build_baskets(_paid(lines), ["payment_method"], "main_category"), thresholds)
+    return mine_rules(payment_baskets(lines), thresholds)
 
 
 def payment_category_rules(lines: DataFrame, thresholds: RuleThresholds = defaults.PAYMENT_RULES) -> DataFrame:
@@ -118,6 +124,27 @@ def rule_holdout_check(
     )
 
 
+def significant_rules(baskets: DataFrame, thresholds: RuleThresholds, error_rate: float = 0.05) -> DataFrame:
+    """The rules of ``baskets`` with a test of whether chance alone could explain them.
+
+    ``z_score`` says by how many standard errors the two sides meet more often than independent ones would.
+    A rule is ``significant`` if that holds up with ``error_rate`` shared out over all rules (Bonferroni).
+    A side that every basket holds can show nothing, and gives a null score.
+    """
+    itemsets = frequent_itemsets(baskets, thresholds.support)
+    rules = materialize(association_rules(itemsets, thresholds.confidence))
+    n_baskets = itemsets.select(F.max("total")).first()[0] or 0
+    critical = NormalDist().inv_cdf(1 - error_rate / max(rules.count(), 1))
+    # Rounding recovers the exact counts, so that a side held by every basket has a share of exactly 1.
+    antecedent, consequent = (
+        F.round(F.col(part) / F.col(whole) * n_baskets) / n_baskets
+        for part, whole in (("support", "confidence"), ("confidence", "lift"))
+    )
+    variance = antecedent * (1 - antecedent) * consequent * (1 - consequent) / n_baskets
+    scored = rules.withColumn("z_score", F.try_divide(F.col("support") - antecedent * consequent, F.sqrt(variance)))
+    return scored.withColumn("significant", F.coalesce(F.col("z_score") > critical, F.lit(False)))
+
+
 def _matching(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each basket with each of the stored ``rules`` whose antecedent it holds, found through its first item."""
     keyed = broadcast_if_small(rules.withColumn("first_item", F.col("antecedent")[0]), rules.count())

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import days_since, month_start, months_apart
 from tillscope.functions.labels import is_refund
-from tillscope.functions.numbers import sum_or_zero
-from tillscope.operators.quantiles import quantile_cuts
+from tillscope.functions.numbers import cents, sum_or_zero
+from tillscope.operators.quantiles import cuts_passed, quantile_cuts
 from tillscope.operators.ranking import count_rows, share_of_group, top_per_group
 from tillscope.workspace import materialize
 
@@ -45,15 +45,16 @@ def province_top_categories(lines: DataFrame, users: DataFrame, k: int = 3) -> D
 
 def purchase_profiles(lines: DataFrame) -> DataFrame:
     """One row per buyer: how much and when they bought, and their usual category and payment method."""
-    # Every purchase has a line at position 0, so those lines suffice to count purchases.
+    # Every purchase has a line at position 0, so only those lines need to take their id through the shuffle.
     opening = F.when(F.col("item_pos") == 0, F.col("purchase_id"))
-    facets = (
+    # Each line is tallied under its category and again under its payment method, which spares a second scan.
+    facets = F.stack(F.lit(2), "main_category", F.lit(None), F.lit(None), F.lit(None), "payment_method", opening)
+    tallies = (
         lines.where(F.col("id").isNotNull())
-        .withColumn("opening", opening)
-        .select("*", F.expr("stack(2, main_category, NULL, NULL, NULL, payment_method, opening) AS (kind, method, own)"))
-        .groupBy("id", "kind", "method")
+        .select("id", "price", "purchase_status", "purchase_date", facets.alias("category", "payment", "purchase_id"))
+        .groupBy("id", "category", "payment")
         .agg(
-            F.count_distinct("own").alias("purchases"),
+            F.count_distinct("purchase_id").alias("purchases"),
             F.count("*").alias("n_lines"),
             F.sum("price").alias("spend"),
             F.count_if(is_refund(F.col("purchase_status"))).alias("refunded_lines"),
@@ -62,18 +63,18 @@ def purchase_profiles(lines: DataFrame) -> DataFrame:
         )
     )
 
-    def total(amount: str) -> Column:
-        return sum_or_zero(F.when(F.col("kind").isNull(), F.col(amount))).alias(amount)
+    def over_payments(amount: str) -> Column:
+        return sum_or_zero(F.when(F.col("category").isNull(), F.col(amount))).alias(amount)
 
     def commonest(label: str) -> Column:
         return F.min(F.when(F.col(label).isNotNull(), F.struct(-F.col("n_lines"), label)))[label]
 
-    return facets.groupBy("id").agg(
-        *(total(amount) for amount in ("purchases", "n_lines", "spend", "refunded_lines")),
+    return tallies.groupBy("id").agg(
+        *map(over_payments, ("purchases", "n_lines", "spend", "refunded_lines")),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
-        commonest("kind").alias("top_category"),
-        commonest("method").alias("top_payment"),
+        commonest("category").alias("top_category"),
+        commonest("payment").alias("top_payment"),
     )
 
 
@@ -83,25 +84,20 @@ def rfm_scores(lines: DataFrame, as_of: date, levels: int = 5) -> DataFrame:
     A score is 1 plus the number of quantile cuts that the buyer strictly beats, so equal values score
     the same and no buyers need to be sorted. Spend is in whole cents, which makes its ties exact.
     """
-    cents = F.round(F.col("price") * 100).try_cast("bigint")
     buyers = materialize(
         lines.where(F.col("id").isNotNull() & (F.col("purchase_date") <= as_of))
         .groupBy("id")
         .agg(
             days_since(F.max("purchase_date"), as_of).alias("recency_days"),
             F.count_distinct("purchase_id").alias("purchases"),
-            sum_or_zero(cents).alias("spend_cents"),
+            sum_or_zero(cents(F.col("price"))).alias("spend_cents"),
         )
     )
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("purchases"), "m_score": F.col("spend_cents")}
     shares = [step / levels for step in range(1, levels)]
-    cuts = quantile_cuts(buyers.withColumns(merits), list(merits), shares)
-    return buyers.withColumns(
-        {
-            score: 1 + sum((merit > cuts.get((score, share))).cast("int") for share in shares)
-            for score, merit in merits.items()
-        }
-    )
+    rated = buyers.withColumns(merits)
+    cuts = quantile_cuts(rated, list(merits), shares)
+    return rated.withColumns({score: 1 + cuts_passed(score, cuts, shares) for score in merits})
 
 
 def cohort_retention(purchases: DataFrame, users: DataFrame) -> DataFrame:

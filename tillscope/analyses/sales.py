@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillscope import defaults
 from tillscope.functions.dates import calendar_period, month_start
 from tillscope.functions.labels import is_refund
-from tillscope.functions.numbers import sum_or_zero
+from tillscope.functions.numbers import cents, sum_or_zero
+from tillscope.operators.ordered import with_running_total
 from tillscope.operators.ranking import count_rows, share_of_group, top_per_group
 
 
@@ -107,6 +108,25 @@ def top_products_per_category(lines: DataFrame, k: int = 10) -> DataFrame:
     return best.select("main_category", "place", "item_id", "n_lines", "buyers", "spend")
 
 
+def product_abc_classes(lines: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """Rank the products that earn anything by spend, and class them by the running share of all spend.
+
+    Class A is the fewest top products that make ``a_share`` of the spend, B takes that up to ``b_share``,
+    and C is the long tail. Spend is in whole cents, which makes ties exact; they go to the lesser id.
+    """
+    spend = F.sum(cents(F.col("price"))).alias("spend_cents")
+    products = lines.groupBy(F.col("item_id").alias("product_id")).agg(spend)
+    earning = products.where(F.col("spend_cents") > 0).withColumn("descending", -F.col("spend_cents"))
+    ranked = with_running_total(earning, [], ["descending", "product_id"], F.col("spend_cents"))
+    share_before = (F.col("running") - F.col("spend_cents")) / F.col("total")
+    return ranked.select(
+        "product_id",
+        "spend_cents",
+        (F.col("running") / F.col("total")).alias("running_share"),
+        F.when(share_before < a_share, "A").when(share_before < b_share, "B").otherwise("C").alias("abc_class"),
+    )
+
+
 def _dated(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("purchase_date").isNotNull())
 

@@ -1,5 +1,6 @@
 """Cleaning user records, and reducing them to one current row per user."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -59,16 +60,18 @@ def extract_average_price(records: DataFrame) -> DataFrame:
     )
 
 
-def latest_records(records: DataFrame) -> DataFrame:
-    """For each non-null id, the raw record with the latest ``record_date``; an undated one is the earliest.
+def latest_records(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """For each non-null id and group of ``per``, the raw record with the latest ``record_date``.
 
-    Ties go to the greatest record, column by column, so the order of arrival never matters. Being a plain
-    aggregate, this shrinks a much-repeated id before the shuffle and works on a stream as well.
+    An undated record counts as the earliest. Ties go to the greatest record, column by column, so the order
+    of arrival never matters. Being a plain aggregate, this shrinks a much-repeated id before the shuffle
+    and works on a stream as well.
     """
-    details = [named(column) for column in records.columns if column != "id"]
+    key = ["id", *per]
+    details = [named(column) for column in records.columns if column not in key]
     record = F.struct(parse_date(F.col("event_time")).alias("record_date"), *details)
     known = records.where(F.col("id").isNotNull())
-    return known.groupBy("id").agg(F.max(record).alias("record")).select("id", "record.*")
+    return known.groupBy(*key).agg(F.max(record).alias("record")).select(*key, "record.*")
 
 
 def current_users(records: DataFrame, as_of: date) -> DataFrame:

@@ -26,6 +26,11 @@ def floor_at(value: Column, low: float) -> Column:
     return F.when(value < low, low).otherwise(value)
 
 
+def cents(price: Column) -> Column:
+    """A price in whole cents, rounded half up. Sums of these do not depend on the order of adding."""
+    return F.round(price * 100).try_cast("bigint")
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """An aggregate: the sum of the non-null values, 0 where there are none."""
     return F.coalesce(F.sum(value), F.lit(0))

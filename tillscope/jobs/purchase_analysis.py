@@ -1,6 +1,5 @@
 """The purchase job: five results on payments, seasons, sequences and refunds, and two audits."""
 
-import posixpath
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillscope.analyses import associations, audits, journeys, sales
 from tillscope.analyses.purchases import parse_items, purchase_lines
+from tillscope.jobs.outputs import publish_all
 from tillscope.sources.catalog import load_catalog
-from tillscope.sources.json_files import write_json_lines
 from tillscope.sources.tables import scan_parquet, scan_purchases, taxonomy_table
 from tillscope.workspace import materialize_columns
 
@@ -64,23 +63,20 @@ def run_purchase_analysis(
         taxonomy_path: A Parquet table of ``leaf, main_category``; by default the built-in taxonomy.
         multiline_catalog: Whether each catalog file is one document, as opposed to one per line.
     """
-
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        return write_json_lines(rows, posixpath.join(output_dir, name))
-
     purchases = parse_items(scan_purchases(spark, purchases_path))
     catalog = load_catalog(spark, catalog_path, multiline_catalog)
     taxonomy = scan_parquet(spark, taxonomy_path) if taxonomy_path else taxonomy_table(spark)
     lines = materialize_columns(purchase_lines(purchases, catalog, taxonomy))
-    return PurchaseAnalysis(
-        incomplete_lines=publish("incomplete_lines", audits.null_rows(lines, ["payment_method", "main_category"])),
-        empty_baskets=publish("empty_baskets", audits.empty_baskets(purchases, catalog)),
-        payment_basket_rules=publish("payment_basket_rules", associations.payment_basket_rules(lines)),
-        high_value_payments=publish("high_value_payments", largest_first(sales.high_value_payments(lines))),
-        seasonality=publish("seasonality", by_quarter(sales.seasonality(lines))),
-        purchase_sequences=publish("purchase_sequences", journeys.purchase_sequences(lines)),
-        refund_rules=publish("refund_rules", associations.refund_rules(lines)),
-    )
+    results = {
+        "incomplete_lines": lambda: audits.null_rows(lines, ["payment_method", "main_category"]),
+        "empty_baskets": lambda: audits.empty_baskets(purchases, catalog),
+        "payment_basket_rules": lambda: associations.payment_basket_rules(lines),
+        "high_value_payments": lambda: largest_first(sales.high_value_payments(lines)),
+        "seasonality": lambda: by_quarter(sales.seasonality(lines)),
+        "purchase_sequences": lambda: journeys.purchase_sequences(lines),
+        "refund_rules": lambda: associations.refund_rules(lines),
+    }
+    return PurchaseAnalysis(**publish_all(spark, output_dir, results))
 
 
 def largest_first(payments: DataFrame) -> DataFrame:

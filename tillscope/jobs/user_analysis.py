@@ -1,6 +1,7 @@
 """The user job: a quality report, the high-value segment and the data behind its three charts."""
 
 import posixpath
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tillscope import defaults
 from tillscope.analyses import quality, segments
 from tillscope.analyses.users import clean_users
+from tillscope.jobs.outputs import publish_all
 from tillscope.operators.histograms import bin_edges, histogram
 from tillscope.sources.json_files import write_json_lines
 from tillscope.sources.tables import scan_parquet, write_parquet
@@ -54,29 +56,28 @@ def run_user_analysis(
     approximate unless ``exact``, is written once as Parquet, and every chart is computed from that copy.
     The other results are JSON Lines.
     """
-
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        return write_json_lines(rows, posixpath.join(output_dir, name))
-
-    def figures(values: dict[str, Column], *columns: str) -> DataFrame:
-        return spark.tvf.explode(F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))).toDF(*columns)
-
     records = scan_parquet(spark, input_path)
-    report = publish("quality_report", quality.quality_report(records))
+    report = write_json_lines(quality.quality_report(records), posixpath.join(output_dir, "quality_report"))
 
     users = clean_users(records, as_of)
     cuts = segments.find_cuts(users, exact=exact)
     segment = write_parquet(segments.high_value_users(users, cuts), posixpath.join(output_dir, "segment"))
     edges = bin_edges(segment, segments.ATTRIBUTES, defaults.HISTOGRAM_BINS)
 
-    cut_values = {name: F.lit(getattr(cuts, name)).cast("double") for name in segments.ATTRIBUTES}
-    sizes = {"input": F.lit(records.count()).cast("bigint"), "segment": F.lit(segment.count()).cast("bigint")}
-    return UserAnalysis(
-        quality_report=report,
-        cuts=publish("cuts", figures(cut_values, "column_name", "cut")),
-        segment=segment,
-        row_counts=publish("row_counts", figures(sizes, "table_name", "n")),
-        histograms=publish("histograms", histogram(segment, edges)),
-        scatter_density=publish("scatter_density", segments.income_credit_density(segment, edges)),
-        top_provinces=publish("top_provinces", segments.top_provinces(segment)),
-    )
+    def row_counts() -> DataFrame:
+        return _listing(spark, {"input": records.count(), "segment": segment.count()}, "table_name", "n", "bigint")
+
+    results = {
+        "cuts": lambda: _listing(spark, vars(cuts), "column_name", "cut", "double"),
+        "row_counts": row_counts,
+        "histograms": lambda: histogram(segment, edges),
+        "scatter_density": lambda: segments.income_credit_density(segment, edges),
+        "top_provinces": lambda: segments.top_provinces(segment),
+    }
+    return UserAnalysis(quality_report=report, segment=segment, **publish_all(spark, output_dir, results))
+
+
+def _listing(spark: SparkSession, figures: Mapping[str, float | None], name: str, value: str, kind: str) -> DataFrame:
+    """A few named figures as a table with the columns ``name`` and ``value``, the latter of type ``kind``."""
+    values = F.lit(list(figures.values())).cast(f"array<{kind}>")
+    return spark.tvf.explode(F.map_from_arrays(F.lit(list(figures)), values)).toDF(name, value)

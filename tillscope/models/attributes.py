@@ -40,7 +40,7 @@ def standardised_users(users: DataFrame) -> StandardisedUsers:
         F.array(*(F.array(*(F.zeroifnull(F.covar_pop(a, b)) for b in attributes)) for a in attributes)),
     ).first()
     scales = [products[i][i] ** -0.5 if varies else 0.0 for i, varies in enumerate(varying)]
-    point = F.array(*((F.col(name) - mean) * scale for name, mean, scale in zip(attributes, means, scales, strict=True)))
+    point = F.array(*((F.col(name) - means[i]) * scales[i] for i, name in enumerate(attributes)))
     return StandardisedUsers(usable.select("id", point.alias("point")), np.outer(scales, scales) * products)
 
 

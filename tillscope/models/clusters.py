@@ -59,4 +59,5 @@ def with_cluster(rows: DataFrame, k: int, seed: int) -> DataFrame:
 
 def _categories(buyers: DataFrame) -> Sequence[str]:
     """The main categories that anyone bought; the taxonomy bounds their number."""
-    return buyers.select(F.explode(F.map_keys("mix")).alias("name")).select(F.sort_array(F.collect_set("name"))).first()[0]
+    names = buyers.select(F.explode(F.map_keys("mix")).alias("name")).distinct()
+    return sorted(row.name for row in names.collect())

@@ -32,7 +32,7 @@ def credit_score_imputation(users: DataFrame, cutoff: date) -> DataFrame:
         predicted = rows.withColumn("predicted_score", F.lit(None).cast("double"))
     else:
         features = _features(training)
-        learner = LinearRegression(labelCol="known_score", predictionCol="predicted_score", solver="normal", regParam=0.01)
+        learner = LinearRegression(labelCol="known_score", predictionCol="predicted_score", regParam=0.01)
         model = learner.fit(training.withColumn("features", features))
         predicted = model.transform(rows.withColumn("features", features))
     return predicted.select("id", "role", "known_score", "predicted_score")

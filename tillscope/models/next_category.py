@@ -38,7 +38,7 @@ def next_category_prediction(lines: DataFrame, crowd_weight: float = 4.0) -> Dat
     scores = F.map_zip_with(
         "habit",
         F.coalesce("crowd", F.create_map()),
-        lambda category, own, share: F.struct(F.zeroifnull(own) + crowd_weight * F.zeroifnull(share), category.alias("name")),
+        lambda name, own, share: F.struct(F.zeroifnull(own) + crowd_weight * F.zeroifnull(share), name.alias("name")),
     )
     return buyers.join(broadcast_if_small(crowd, crowd.count()), "previous", "left").select(
         "id", F.col("opening").alias("actual"), F.array_max(F.map_values(scores))["name"].alias("predicted")

@@ -44,7 +44,8 @@ def grow_patterns(
             counted = with_total(counts, records, by).withColumn("items", F.array("item"))
         else:
             counted = counts.join(parents, "node").withColumn("items", F.array_append("items", F.col("item")))
-        level = materialize(counted.where(support() >= min_support).withColumn("child", F.monotonically_increasing_id()))
+        numbered = counted.where(support() >= min_support).withColumn("child", F.monotonically_increasing_id())
+        level = materialize(numbered)
         levels.append(level.select(*by, "items", "freq", "total"))
         if len(levels) == max_items or (n_frequent := level.count()) == 0:
             return reduce(DataFrame.unionByName, levels)

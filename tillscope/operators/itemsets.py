@@ -62,6 +62,12 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
     return itemsets.join(contained.distinct(), "items", "left_anti")
 
 
+def closed_itemsets(itemsets: DataFrame) -> DataFrame:
+    """The frequent ``itemsets`` to which no item can be added without losing a basket."""
+    implied = _without_each_item(itemsets).select(F.col("antecedent").alias("items"), "freq")
+    return itemsets.join(implied.distinct(), ["items", "freq"], "left_anti")
+
+
 def association_rules(itemsets: DataFrame, min_confidence: float, by: Sequence[str] = ()) -> DataFrame:
     """Rules with one consequent item, as ``*by, antecedent, consequent, support, confidence, lift``."""
     antecedents = itemsets.select(*by, F.col("items").alias("antecedent"), F.col("freq").alias("antecedent_freq"))

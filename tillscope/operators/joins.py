@@ -22,8 +22,8 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to give a stage that computes much on few bytes.
+    """How many tasks to give a stage that computes much on few bytes: one per core, or more if so configured.
 
     Adaptive execution sizes stages by their bytes, and would leave most cores idle in such a stage.
     """
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))

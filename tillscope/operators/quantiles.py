@@ -5,9 +5,9 @@ non-null values at or below it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.ordered import with_running_total
@@ -60,6 +60,11 @@ def quantile_cuts(
     }
 
 
+def cuts_passed(column: str, cuts: Mapping[tuple[str, float], float], shares: Sequence[float]) -> Column:
+    """How many of its :func:`quantile_cuts` the value of ``column`` strictly exceeds; null for null."""
+    return sum((F.col(column) > cuts.get((column, share))).cast("int") for share in shares)
+
+
 def percentile_table(
     rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.analyses import associations, journeys, products
-from tillscope.defaults import ITEMSET_SUPPORT, SEED
+from tillscope.defaults import ITEMSET_SUPPORT, PAYMENT_RULES, REFUND_RULES, SEED
 from tillscope.operators import itemsets
 from tillscope.operators.growth import support
 from tillscope.plans.inputs import Shop, publish
@@ -51,6 +51,13 @@ def payment_basket_rules(spark: SparkSession, data_dir: str, output_dir: str | N
     return publish(associations.payment_basket_rules(Shop(spark, data_dir).lines()), output_dir)
 
 
+def closed_payment_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few sets of main categories from which all the thousands of payment basket rules follow."""
+    baskets = associations.payment_baskets(Shop(spark, data_dir).lines())
+    closed = itemsets.closed_itemsets(itemsets.frequent_itemsets(baskets, PAYMENT_RULES.support))
+    return _itemset_report(closed, "freq")
+
+
 def payment_category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules from payment methods to main categories and back."""
     return stringify_arrays(associations.payment_category_rules(Shop(spark, data_dir).lines()))
@@ -61,6 +68,12 @@ def refund_rules(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return publish(associations.refund_rules(Shop(spark, data_dir).lines()), output_dir)
 
 
+def refund_rule_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refund rules, each with a test of whether it is more than chance."""
+    baskets = associations.refund_baskets(Shop(spark, data_dir).lines())
+    return stringify_arrays(associations.significant_rules(baskets, REFUND_RULES))
+
+
 def refund_driver_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mixes of main categories and payment method that often end in a refund."""
     return stringify_arrays(associations.refund_driver_rules(Shop(spark, data_dir).lines()))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.analyses import buyers, estimates, sales
+from tillscope.analyses import buyers, estimates, history, sales
 from tillscope.defaults import REPORTING_DATE
 from tillscope.jobs.purchase_analysis import by_quarter, largest_first
 from tillscope.operators.quantiles import percentile_table
@@ -54,6 +54,17 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_products_per_category(Shop(spark, data_dir).lines())
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products in three classes: those that make 80% of the spend, the next 15%, and the rest."""
+    return sales.product_abc_classes(Shop(spark, data_dir).catalog_lines())
+
+
+def sales_by_credit_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by the credit score that each buyer had on the day of purchase."""
+    shop = Shop(spark, data_dir)
+    return history.sales_by_credit_band(shop.catalog_lines(), history.user_history(shop.user_records(), REPORTING_DATE))
+
+
 def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What high-value users buy, beside what everyone else buys."""
     shop = Shop(spark, data_dir)

@@ -4,7 +4,8 @@ WITH listed AS (
     SELECT product_id, count(*) AS n_entries, bool_or(price IS NULL) AS no_price, bool_or(leaf IS NULL) AS unmapped
     FROM catalog_products LEFT JOIN category_taxonomy ON leaf = category GROUP BY ALL
 ), bought AS (
-    SELECT product_id, count(*) AS n_bought FROM (SELECT unnest(item_ids) AS product_id FROM parse_purchases) GROUP BY ALL
+    SELECT product_id, count(*) AS n_bought
+    FROM (SELECT unnest(item_ids) AS product_id FROM parse_purchases) GROUP BY ALL
 ), findings AS (
     SELECT product_id,
         unnest([if(n_entries IS NULL, 'not_listed', NULL), if(n_entries > 1, 'listed_twice', NULL),

@@ -10,6 +10,7 @@ WITH texts AS (
     FROM texts
 )
 SELECT text,
-    try_cast(concat_ws('-', part.y, coalesce(nullif(part.m, ''), '1'), coalesce(nullif(part.d, ''), '1')) AS DATE) AS day
+    try_cast(
+        concat_ws('-', part.y, coalesce(nullif(part.m, ''), '1'), coalesce(nullif(part.d, ''), '1')) AS DATE) AS day
 FROM parts
 WHERE part.y NOT IN ('', '0000')

@@ -1,7 +1,8 @@
 -- The least product that each linked product can reach, and how many share it.
 -- uses: product_pairs
 WITH RECURSIVE links AS (
-    SELECT product_id, partner_id FROM product_pairs WHERE together >= 3 AND 20 * together >= greatest(n_product, n_partner)
+    SELECT product_id, partner_id FROM product_pairs
+    WHERE together >= 3 AND 20 * together >= greatest(n_product, n_partner)
 ), reached AS (
     SELECT product_id, product_id AS origin FROM links
     UNION

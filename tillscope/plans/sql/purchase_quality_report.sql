@@ -1,7 +1,9 @@
 -- The number of purchase records with each defect.
 -- uses: typed_purchases
-SELECT unnest(['rows', 'repeated_rows', 'null_user', 'unknown_user', 'invalid_date', 'no_items', 'missing_payment', 'late'])
-        AS metric,
+SELECT
+    unnest([
+        'rows', 'repeated_rows', 'null_user', 'unknown_user', 'invalid_date', 'no_items', 'missing_payment', 'late'
+    ]) AS metric,
     unnest([
         count(*),
         count(*) - count(DISTINCT purchase_id),

@@ -8,5 +8,6 @@ WITH cuts AS (
     FROM segment_candidates
 )
 SELECT cuts.*, count(income) AS members
-FROM cuts LEFT JOIN segment_candidates ON income >= income_cut AND credit_score >= credit_cut AND reg_days <= reg_days_cut
+FROM cuts
+LEFT JOIN segment_candidates ON income >= income_cut AND credit_score >= credit_cut AND reg_days <= reg_days_cut
 GROUP BY ALL

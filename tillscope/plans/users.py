@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.analyses import quality, segments, users
+from tillscope.analyses import history, quality, segments, users
 from tillscope.defaults import HISTOGRAM_BINS, REPORTING_DATE
 from tillscope.jobs.user_analysis import run_user_analysis
 from tillscope.jobs.user_validation import run_user_validation
@@ -72,6 +72,16 @@ def user_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_demographics(Shop(spark, data_dir).current_users())
 
 
+def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each user's details, with the days on which it held."""
+    return history.user_history(Shop(spark, data_dir).user_records(), REPORTING_DATE)
+
+
+def attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's ages, incomes and credit scores stray from those of all months."""
+    return history.attribute_drift(Shop(spark, data_dir).clean_users(), ["age", "income", "credit_score"])
+
+
 def high_value_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the best fifth for income, credit score and account newness, by exact cuts."""
     return Shop(spark, data_dir).high_value_users()

@@ -2,9 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+APPLICATION_SETTINGS = {
+    "spark.app.name": "tillscope",
+    # Let Spark drop the checkpoints of finished iterations.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Analyses share most of their generated code, which Spark's small default cache would compile again and again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python call site of every expression makes plans about twice as slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where the deployment has not chosen a value of its own.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -14,11 +23,9 @@ SQL_DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` and those of ``spark-submit`` win over ``SQL_DEFAULTS``."""
-    conf = SparkConf().setAppName("tillscope").set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    spark = SparkSession.builder.config(conf=conf.setAll(list((settings or {}).items()))).getOrCreate()
-    chosen = spark.sparkContext.getConf()
+    """Start or join a session. ``settings`` win over all the defaults above."""
+    spark = SparkSession.builder.config(map={**APPLICATION_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
-        if not chosen.contains(key):
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
