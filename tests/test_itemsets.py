@@ -32,6 +32,13 @@ def test_baskets_hold_distinct_items_and_null_is_a_key(spark):
     assert_same_rows(itemsets.build_baskets(rows, ["id"], "item"), [(1, ["a", "b"]), (None, [""])])
 
 
+def test_pruned_baskets_lose_rare_items_but_still_count(spark):
+    pairs = [(1, "a"), (2, "a"), (2, "a"), (3, "b"), (4, None), *((None, f"junk{number}") for number in range(50))]
+    baskets = itemsets.build_pruned_baskets(spark.createDataFrame(pairs, "id INT, item STRING"), ["id"], "item", 0.5)
+    assert_same_rows(baskets, [(1, ["a"]), (2, ["a"]), (3, []), (None, [])])
+    assert_same_rows(itemsets.frequent_itemsets(baskets, 0.5), [(["a"], 2, 4)])
+
+
 def test_each_group_is_mined_with_its_own_total(spark, at_any_size):
     groups = {1: random_baskets(1, 100), 2: random_baskets(2, 20), None: [["z"]]}
     baskets = spark.createDataFrame([(g, b) for g, some in groups.items() for b in some], "g INT, items ARRAY<STRING>")

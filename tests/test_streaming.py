@@ -1,5 +1,6 @@
 """Streams that are stopped, fed more files and resumed must end up with the batch result."""
 
+import os
 from datetime import date
 
 import pytest
@@ -72,6 +73,14 @@ def test_cuts_and_their_date_stay_fixed_across_restarts(spark, tmp_path):
     assert_same_rows(flagged(date(2026, 1, 1)), [(n, 400.0) for n in (4, 5, 6, 7)])
 
 
+def test_a_file_that_arrives_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
+    data_dir, output = write_shop(tmp_path / "shop", [user(id=1)]), str(tmp_path / "out")
+    streams.stream_current_users(spark, data_dir, output)
+    add_file(tmp_path / "shop", USER_RECORDS, [user(id=2)])
+    os.utime(os.path.join(USER_RECORDS.path(data_dir), "part-1.parquet"), (1e9, 1e9))
+    assert_same_rows(streams.stream_current_users(spark, data_dir, output).select("id"), [(1,), (2,)])
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     data_dir = write_shop(tmp_path / "shop", [user(event_time="2024-05-01", age=31)])
     stream = users.current_users(read_stream(spark, USER_RECORDS, data_dir), str(tmp_path / "out"), AS_OF)

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from tillscope import defaults
 from tillscope.defaults import RuleThresholds
 from tillscope.functions.labels import is_refund
-from tillscope.operators.itemsets import association_rules, build_baskets, frequent_itemsets, rules_with_item
+from tillscope.operators.itemsets import (
+    association_rules,
+    build_baskets,
+    build_pruned_baskets,
+    frequent_itemsets,
+    rules_with_item,
+)
 from tillscope.operators.joins import broadcast_if_small
 from tillscope.operators.ranking import count_rows
 from tillscope.workspace import materialize
@@ -37,7 +43,8 @@ def category_rules(
 ) -> DataFrame:
     """Rules that involve ``focus``, among the categories stated on each user's purchases with items."""
     stated = purchases.withColumn("stated", F.when(F.size("item_ids") > 0, F.col("stated_category")))
-    return rules_with_item(mine_rules(build_baskets(stated, ["id"], "stated"), thresholds), focus)
+    baskets = build_pruned_baskets(stated, ["id"], "stated", thresholds.support)
+    return rules_with_item(mine_rules(baskets, thresholds), focus)
 
 
 def payment_baskets(lines: DataFrame) -> DataFrame:

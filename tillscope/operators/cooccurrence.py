@@ -60,8 +60,9 @@ def _summarise_tiles(baskets: DataFrame, n_items: int, summary: tiles.Summary, s
         yield from tiles.summarise_tile(summary, tile[0] == tile[1], batches)
 
     tile_key = ["row_block", "column_block"]
+    rectangles = _rectangles(baskets.repartition(n_tasks), n_blocks)
     # Merging equal rectangles first keeps a very common pair from flooding its tile.
-    merged = _rectangles(baskets, n_blocks).groupBy(*tile_key, "left", "right").agg(F.sum("weight").alias("weight"))
+    merged = rectangles.groupBy(*tile_key, "left", "right").agg(F.sum("weight").alias("weight"))
     return merged.repartition(n_tasks, *tile_key).groupBy(*tile_key).applyInArrow(summarise, schema)
 
 

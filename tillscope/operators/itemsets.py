@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.growth import check_support, grow_patterns, support, with_total
-from tillscope.operators.joins import join_groups, task_count
+from tillscope.operators.joins import broadcast_if_small, join_groups, task_count
 from tillscope.operators.ranking import count_rows
 from tillscope.workspace import materialize
 
@@ -28,6 +28,20 @@ def build_baskets(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
     return baskets.where(F.size("items") > 0)
 
 
+def build_pruned_baskets(rows: DataFrame, keys: Sequence[str], item: str, min_support: float) -> DataFrame:
+    """Like :func:`build_baskets`, less the items that are too rare to be in any frequent set.
+
+    This is for items that are free text, of which one key could have any number. A basket that loses all
+    its items stays, empty, so that supports do not change.
+    """
+    held = materialize(rows.select(*keys, item).distinct()).where(F.col(item).isNotNull())
+    n_baskets = max(held.select(*keys).distinct().count(), 1)
+    common = materialize(count_rows(held, [item], "_holders").where(F.col("_holders") / n_baskets >= min_support))
+    marked = held.join(broadcast_if_small(common, common.count()), item, "left")
+    kept = F.when(F.col("_holders").isNotNull(), F.col(item))
+    return marked.groupBy(*keys).agg(F.sort_array(F.collect_list(kept)).alias("items"))
+
+
 def frequent_itemsets(baskets: DataFrame, min_support: float, by: Sequence[str] = ()) -> DataFrame:
     """The sets of any size held by at least ``min_support`` of the baskets, as ``*by, items, freq, total``.
 
@@ -39,8 +53,8 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, by: Sequence[str]
     n_subsets = distinct.select(F.sum(F.pow(F.lit(2), F.size("items")))).first()[0] or 0
     if n_subsets <= MAX_LISTED_SUBSETS:
         return materialize(_count_all_subsets(distinct, min_support, by))
-    records = materialize(distinct.withColumnRenamed("items", "rest").repartition(task_count(baskets.sparkSession)))
-    return grow_patterns(records, _extend_itemset, min_support, by=by)
+    records = materialize(distinct.repartition(task_count(baskets.sparkSession)))
+    return grow_patterns(records.withColumn("last", F.lit(-1)), _extend_itemset, min_support, by=by)
 
 
 def sampled_itemsets(baskets: DataFrame, key: str, min_support: float, error: float, seed: int) -> DataFrame:
@@ -92,9 +106,9 @@ def rules_with_item(rules: DataFrame, item: str) -> DataFrame:
 
 
 def _extend_itemset(matches: DataFrame) -> DataFrame:
-    """Extend by each item of ``rest``, the part of the basket that sorts after the itemset so far."""
-    extended = matches.select("*", F.posexplode("rest").alias("_position", "item"))
-    return extended.withColumn("rest", F.slice("rest", F.col("_position") + 2, F.size("rest"))).drop("_position")
+    """Extend by each item of the basket after position ``last``, so that every set is reached in one way."""
+    entries = matches.select("*", F.posexplode("items").alias("position", "item"))
+    return entries.where("position > last").drop("last").withColumnRenamed("position", "last")
 
 
 def _count_all_subsets(distinct: DataFrame, min_support: float, by: Sequence[str]) -> DataFrame:

@@ -17,7 +17,11 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null matching null, as it does in a grouping. The keys appear once."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    # A null-safe comparison doubles the width of a join key, so it is kept for keys that can be null.
+    same = [
+        F.col(key).eqNullSafe(F.col(other)) if right.schema[key].nullable else F.col(key) == F.col(other)
+        for key, other in renamed.items()
+    ]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 

@@ -86,13 +86,15 @@ def gap_limited_patterns(
     day on which it can end is followed.
     """
     days = F.col("days")
-    following = F.transform(
-        days, lambda start, i: F.size(F.filter(F.slice(days, i + 2, max_gap), lambda d: d <= start + max_gap))
-    )
-    histories = _daily_histories(events, key, day, item).select("steps", following.alias("following"))
-    every_step = F.sequence(F.lit(1), F.size("steps"))
-    records = _records(histories, _set_timeline(F.col("steps")), following=F.col("following"), reach=every_step)
-    return grow_patterns(records, _extend_within_reach, min_support, max_items)
+
+    def last_step_in_gap(start: Column, index: Column) -> Column:
+        return index + 1 + F.size(F.filter(F.slice(days, index + 2, max_gap), lambda later: later <= start + max_gap))
+
+    # A pattern may begin anywhere, so the horizon of step 0 is the end of the history.
+    horizon = F.concat(F.array(F.size(days)), F.transform(days, last_step_in_gap))
+    histories = _daily_histories(events, key, day, item).select("steps", horizon.alias("horizon"))
+    records = _records(histories, _set_timeline(F.col("steps")), horizon=F.col("horizon"), ends=F.lit([0]))
+    return grow_patterns(records, _extend_within_gap, min_support, max_items)
 
 
 def sequential_rules(patterns: DataFrame, min_confidence: float) -> DataFrame:
@@ -119,7 +121,7 @@ def _join_runs(runs: DataFrame, key: str, max_items: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("run", "items")))["items"]
     joined = runs.groupBy(key, F.expr(f"run DIV {FAN_IN}").alias("joined")).agg(F.flatten(in_order).alias("items"))
     items = F.col("items")
-    # Short runs have little to drop, and skipping them spares most histories the fold.
+    # Short runs have little to drop, and skipping them spares most histories the search.
     shortened = F.when(F.size(items) > 8 * max_items, shorten(items, max_items)).otherwise(items)
     return joined.select(key, F.col("joined").alias("run"), shortened.alias("items"))
 
@@ -174,7 +176,8 @@ def _occurs_after(entry: Column, step: Column) -> Column:
 
 
 def _first_after(entry: Column, step: Column) -> Column:
-    return entry["at"][entry["next"][step]]
+    # Given a value that may be null, Spark would compute it once more in order to filter on it.
+    return F.coalesce(F.get(entry["at"], F.get(entry["next"], step)), F.lit(0))
 
 
 def _entries_after(matches: DataFrame, step: Column) -> DataFrame:
@@ -196,7 +199,7 @@ def _extend_by_step_or_item(matches: DataFrame) -> DataFrame:
     ends, at, opens = F.col("ends"), F.col("entry.at"), F.col("opens")
     can_open = F.size("entry.next") > ends[0]
     can_join = (F.col("entry.item") > F.col("last")) & F.arrays_overlap(at, ends)
-    later = F.slice(at, F.col("entry.next")[ends[0]] + 1, F.size(at))
+    later = F.slice(at, F.get("entry.next", ends[0]) + 1, F.size(at))
     return (
         _entries_after(matches, ends[0] - 1)
         .withColumn("opens", F.explode(F.lit([True, False])))
@@ -205,24 +208,26 @@ def _extend_by_step_or_item(matches: DataFrame) -> DataFrame:
             {
                 "item": F.struct(opens, F.col("entry.item").alias("value")),
                 "last": F.col("entry.item"),
-                "ends": F.when(opens, later).otherwise(F.array_intersect(ends, at)),
+                "ends": F.coalesce(F.when(opens, later), F.array_intersect(ends, at), F.lit([0])),
             }
         )
     )
 
 
-def _extend_within_reach(matches: DataFrame) -> DataFrame:
-    """``reach`` lists the steps that may come next; ``following`` counts those within the gap of each step."""
-    ends = F.array_intersect("reach", "entry.at")
+def _extend_within_gap(matches: DataFrame) -> DataFrame:
+    """``ends`` lists the steps at which the pattern can end; ``horizon[s]`` is the last step that may follow ``s``."""
+    ends = F.col("ends")
 
-    def followers(step: Column) -> Column:
-        return F.array_remove(F.sequence(step, step + F.element_at("following", step)), step)
+    def followers(end: Column, index: Column) -> Column:
+        # Beyond the next end, that one's followers take over, so no step is listed twice.
+        return F.array_remove(F.sequence(end, F.least(F.col("horizon")[end], F.get(ends, index + 1))), end)
 
-    return (
-        matches.withColumn("entry", F.explode("timeline"))
-        .where(F.arrays_overlap("reach", "entry.at"))
-        .withColumns({"item": F.col("entry.item"), "reach": F.array_distinct(F.flatten(F.transform(ends, followers)))})
-    )
+    def extensions(reach: Column) -> Column:
+        entries = F.transform("timeline", lambda entry: F.struct(entry["item"], F.array_intersect(reach, entry["at"])))
+        return F.when(F.size(reach) > 0, entries)
+
+    extended = F.inline(let(F.flatten(F.transform(ends, followers)), extensions)).alias("item", "ends")
+    return matches.select(*matches.drop("ends").columns, extended).where(F.size("ends") > 0)
 
 
 def _split_steps(items: Column) -> Column:

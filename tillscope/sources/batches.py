@@ -64,11 +64,12 @@ class KeyedTable:
     snapshot_every: int = 32
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows; ``changes`` has one per key. A batch that is already stored is skipped."""
+        """Insert or replace rows; ``changes`` has one per key. A batch that is already stored stays as it is."""
         live, number = self._live_batches(), f"{batch_id:012d}"
         if live and live[-1] >= number:
-            return
-        if not live:
+            # A stream that replays a batch commits its state only if the batch is computed.
+            changes.write.format("noop").mode("append").save()
+        elif not live:
             self.store.write(f"{number}-snapshot", changes)
         elif len(live) < self.snapshot_every:
             self.store.write(f"{number}-changes", changes)

@@ -31,7 +31,9 @@ def read_stream(
     folder, name = posixpath.split(table.path(data_dir))
     # A stream cannot be pointed at a single file, but a glob may match a file as well as a folder.
     glob = posixpath.join(folder, f"{{{name}}}")
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(glob)
+    # By default Spark ignores a file that arrives with a modification time over a week behind the newest.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(table.schema).options(**options).parquet(glob)
 
 
 @dataclass(frozen=True)
