@@ -21,7 +21,7 @@ from tillscope.operators.itemsets import (
     frequent_itemsets,
     rules_with_item,
 )
-from tillscope.operators.joins import broadcast_if_small
+from tillscope.operators.joins import broadcast_if_small, lookup_table
 from tillscope.operators.ranking import count_rows
 from tillscope.workspace import materialize
 
@@ -100,14 +100,13 @@ def rule_recommendations(lines: DataFrame, thresholds: RuleThresholds = defaults
     Rules are matched once per distinct basket, and users then look their basket up.
     """
     baskets = materialize(user_baskets(lines, "main_category"))
-    suggestions = materialize(
+    suggestions = lookup_table(
         _matching(baskets.select("items").distinct(), materialize(mine_rules(baskets, thresholds)))
         .where(~F.array_contains("items", F.col("consequent")))
         .groupBy("items", F.col("consequent").alias("suggested"))
         .agg(F.count("*").alias("n_rules"), F.max("confidence").alias("confidence"))
     )
-    users = baskets.where(F.col("id").isNotNull())
-    return users.join(broadcast_if_small(suggestions, suggestions.count()), "items").drop("items")
+    return baskets.where(F.col("id").isNotNull()).join(suggestions, "items").drop("items")
 
 
 def rule_holdout_check(

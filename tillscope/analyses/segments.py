@@ -13,11 +13,10 @@ from tillscope import defaults
 from tillscope.analyses.users import NUMERIC_ATTRIBUTES
 from tillscope.functions.numbers import is_finite
 from tillscope.operators.histograms import BinEdges, scatter_density
-from tillscope.operators.joins import broadcast_if_small, join_groups
+from tillscope.operators.joins import join_groups, lookup_table
 from tillscope.operators.quantiles import exact_quantiles, quantile_cuts
 from tillscope.operators.ranking import top_k_groups
 from tillscope.operators.statistics import correlations
-from tillscope.workspace import materialize
 
 ATTRIBUTES = ("income", "credit_score", "reg_days")
 CUTS_TYPE = "STRUCT<income_cut: DOUBLE, credit_cut: INT, reg_days_cut: INT>"
@@ -68,9 +67,9 @@ def segment_by_province(users: DataFrame, top_percent: int = defaults.TOP_PERCEN
     quantiles = exact_quantiles(pool, ATTRIBUTES, _shares(top_percent), ["province"])
     cut = F.when(F.col("column_name") == "reg_days", F.col("cuts")[0]).otherwise(F.col("cuts")[1])
     in_order = F.struct(*(F.max(F.when(F.col("column_name") == name, cut)) for name in ATTRIBUTES))
-    cuts = materialize(quantiles.groupBy("province").agg(in_order.cast(CUTS_TYPE).alias("cuts")))
+    cuts = lookup_table(quantiles.groupBy("province").agg(in_order.cast(CUTS_TYPE).alias("cuts")))
     return (
-        join_groups(pool, broadcast_if_small(cuts, cuts.count()), ["province"])
+        join_groups(pool, cuts, ["province"])
         .groupBy("province", "cuts")
         .agg(F.count("*").alias("candidates"), F.count_if(_passes(F.col("cuts"))).alias("members"))
         .select("province", "candidates", "cuts.*", "members")

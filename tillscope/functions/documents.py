@@ -1,6 +1,7 @@
 """Typed views of the JSON documents in the raw tables.
 
-A missing or mistyped field is null alone; text that is not a JSON object leaves every field null.
+A missing field, or one that is not the number or list it should be, is null alone. Text that is not a
+JSON object leaves every field null.
 """
 
 from pyspark.sql import Column

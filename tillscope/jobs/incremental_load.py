@@ -1,5 +1,7 @@
 """Keeping a stored fact table up to date from batches of purchases that may come late or twice."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,9 +9,12 @@ from pyspark.sql.types import StructType
 from tillscope.analyses.purchases import purchase_lines
 from tillscope.functions.dates import month_start
 from tillscope.functions.numbers import sum_or_zero
+from tillscope.operators.joins import lookup_table
 from tillscope.sources.batches import BATCH, BatchTable
 from tillscope.workspace import materialize_columns
 
+logger = logging.getLogger(__name__)
+
 STORED_SCHEMA = (
     "purchase_id BIGINT, id BIGINT, item_pos INT, item_id BIGINT, category STRING, price DOUBLE, "
     "main_category STRING, purchase_date DATE, payment_method STRING, purchase_status STRING, purchase_month DATE"
@@ -24,7 +29,7 @@ class LinesStore:
     """
 
     def __init__(self, path: str, catalog: DataFrame, taxonomy: DataFrame) -> None:
-        self._catalog, self._taxonomy = catalog, taxonomy
+        self._catalog, self._taxonomy = lookup_table(catalog), taxonomy
         self._table = BatchTable(catalog.sparkSession, path, StructType.fromDDL(STORED_SCHEMA), ["purchase_month"])
 
     def load(self, batch: str, purchases: DataFrame, id_range: tuple[int, int] | None = None) -> None:
@@ -44,6 +49,7 @@ class LinesStore:
         monthly = lines.withColumn("purchase_month", month_start("purchase_date"))
         # Rebalancing gives a month of a few late purchases one file, and a busy month as many as it needs.
         self._table.write(batch, monthly.hint("rebalance", "purchase_month"))
+        logger.info("Loaded batch %s into %s", batch, self._table.path)
 
     def load_by_quarter(self, purchases: DataFrame) -> None:
         """Load parsed ``purchases`` in one batch per calendar quarter of ``received_at``, oldest first.

@@ -15,14 +15,15 @@ _FLAT = 1e-10
 
 
 @dataclass(frozen=True)
-class StandardisedUsers:
-    """``id, point`` rows whose coordinates have mean 0 and variance 1, and the covariance of those points."""
+class ScaledUsers:
+    """``id, point`` rows whose coordinates have variance 1, and the mean and covariance of those points."""
 
     points: DataFrame
+    mean: np.ndarray
     covariance: np.ndarray
 
 
-def standardised_users(users: DataFrame) -> StandardisedUsers:
+def scaled_users(users: DataFrame) -> ScaledUsers:
     """Age, log income, credit score and account age of the users who have usable values for all four.
 
     An attribute that is the same for everyone becomes 0.
@@ -34,14 +35,19 @@ def standardised_users(users: DataFrame) -> StandardisedUsers:
         "reg_days": F.col("reg_days"),
     }
     usable = materialize(users.select("id", *(value.alias(name) for name, value in attributes.items())).dropna())
-    means, varying, products = usable.select(
-        F.array(*(F.avg(name) for name in attributes)),
+    means, varying, covariance = usable.select(
+        F.array(*(F.zeroifnull(F.avg(name)) for name in attributes)),
         F.array(*(F.min(name) < F.max(name) for name in attributes)),
         F.array(*(F.array(*(F.zeroifnull(F.covar_pop(a, b)) for b in attributes)) for a in attributes)),
     ).first()
-    scales = [products[i][i] ** -0.5 if varies else 0.0 for i, varies in enumerate(varying)]
-    point = F.array(*((F.col(name) - means[i]) * scales[i] for i, name in enumerate(attributes)))
-    return StandardisedUsers(usable.select("id", point.alias("point")), np.outer(scales, scales) * products)
+    # The last digits of a variance depend on the order of summing. Dropping them makes the points repeatable.
+    scales = [float(f"{covariance[i][i] ** -0.5:.6g}") if varies else 0.0 for i, varies in enumerate(varying)]
+    point = F.array(*(F.col(name) * scale for name, scale in zip(attributes, scales, strict=True)))
+    return ScaledUsers(
+        points=usable.select("id", point.alias("point")),
+        mean=np.multiply(scales, means),
+        covariance=np.outer(scales, scales) * covariance,
+    )
 
 
 def unusual_users(users: DataFrame) -> DataFrame:
@@ -50,14 +56,14 @@ def unusual_users(users: DataFrame) -> DataFrame:
     It is high for an odd combination, such as a top income with a poor credit score, even where each value
     alone is plausible. Scores average 4, and are all null if the covariance has no inverse.
     """
-    standardised = standardised_users(users)
-    variances, directions = np.linalg.eigh(standardised.covariance)
+    scaled = scaled_users(users)
+    variances, directions = np.linalg.eigh(scaled.covariance)
     if variances.min() < _FLAT:
-        score = F.lit(None).cast("double")
-    else:
-        score = sum(_dot(F.col("point"), axis) ** 2 for axis in (directions / np.sqrt(variances)).T)
-    return standardised.points.select("id", score.alias("score"))
+        return scaled.points.select("id", F.lit(None).cast("double").alias("score"))
+    offsets = [F.col("point")[i] - mean for i, mean in enumerate(scaled.mean.tolist())]
 
+    def distance_along(axis: np.ndarray) -> Column:
+        return sum(offset * weight for offset, weight in zip(offsets, axis.tolist(), strict=True))
 
-def _dot(point: Column, weights: np.ndarray) -> Column:
-    return sum(point[i] * weight for i, weight in enumerate(weights.tolist()))
+    score = sum(distance_along(axis) ** 2 for axis in (directions / np.sqrt(variances)).T)
+    return scaled.points.select("id", score.alias("score"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope import defaults
-from tillscope.models.attributes import standardised_users
+from tillscope.models.attributes import scaled_users
 from tillscope.operators.ranking import count_rows
 from tillscope.workspace import materialize
 
@@ -20,7 +20,7 @@ ATTEMPTS = 5
 
 def user_clusters(users: DataFrame, k: int = 6, seed: int = defaults.SEED) -> DataFrame:
     """``id, cluster`` for current users with usable attributes, by age, income, credit score and account age."""
-    return with_cluster(standardised_users(users).points, k, seed).select("id", "cluster")
+    return with_cluster(scaled_users(users).points, k, seed).select("id", "cluster")
 
 
 def buyer_taste_clusters(lines: DataFrame, k: int = 6, seed: int = defaults.SEED) -> DataFrame:

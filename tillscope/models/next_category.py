@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.joins import broadcast_if_small
+from tillscope.operators.joins import lookup_table
 from tillscope.operators.ordered import with_previous
 from tillscope.operators.ranking import share_of_group
 from tillscope.workspace import materialize
@@ -19,7 +19,7 @@ def next_category_prediction(lines: DataFrame, crowd_weight: float = 4.0) -> Dat
     So the crowd decides for new buyers and habit for regulars.
     """
     moves = materialize(_moves(lines))
-    crowd = materialize(
+    crowd = lookup_table(
         moves.where(F.col("previous").isNotNull() & (F.col("seen") > 0))
         .groupBy("previous", "opening")
         .agg(F.sum("seen").alias("seen"))
@@ -40,7 +40,7 @@ def next_category_prediction(lines: DataFrame, crowd_weight: float = 4.0) -> Dat
         F.coalesce("crowd", F.create_map()),
         lambda name, own, share: F.struct(F.zeroifnull(own) + crowd_weight * F.zeroifnull(share), name.alias("name")),
     )
-    return buyers.join(broadcast_if_small(crowd, crowd.count()), "previous", "left").select(
+    return buyers.join(crowd, "previous", "left").select(
         "id", F.col("opening").alias("actual"), F.array_max(F.map_values(scores))["name"].alias("predicted")
     )
 

@@ -5,6 +5,7 @@ its extensions by one item; only partial counts are shuffled (count distribution
 1996). Unlike FP-growth and PrefixSpan, no task ever holds all the records that share an item.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tillscope.operators.joins import broadcast_if_small, join_groups
 from tillscope.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 Extend = Callable[[DataFrame], DataFrame]
 
 
@@ -49,6 +52,7 @@ def grow_patterns(
         levels.append(level.select(*by, "items", "freq", "total"))
         if len(levels) == max_items or (n_frequent := level.count()) == 0:
             return reduce(DataFrame.unionByName, levels)
+        logger.info("Extending %d frequent patterns of length %d", n_frequent, len(levels))
         frequent = broadcast_if_small(level.select(*key, "item", "child"), n_frequent)
         held = join_groups(candidates, frequent, [*key, "item"])
         matches = held.drop(*key, "item").withColumnRenamed("child", "node")

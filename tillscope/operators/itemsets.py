@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.growth import check_support, grow_patterns, support, with_total
-from tillscope.operators.joins import broadcast_if_small, join_groups, task_count
+from tillscope.operators.joins import join_groups, lookup_table, task_count
 from tillscope.operators.ranking import count_rows
 from tillscope.workspace import materialize
 
@@ -36,10 +36,9 @@ def build_pruned_baskets(rows: DataFrame, keys: Sequence[str], item: str, min_su
     """
     held = materialize(rows.select(*keys, item).distinct()).where(F.col(item).isNotNull())
     n_baskets = max(held.select(*keys).distinct().count(), 1)
-    common = materialize(count_rows(held, [item], "_holders").where(F.col("_holders") / n_baskets >= min_support))
-    marked = held.join(broadcast_if_small(common, common.count()), item, "left")
+    common = lookup_table(count_rows(held, [item], "_holders").where(F.col("_holders") / n_baskets >= min_support))
     kept = F.when(F.col("_holders").isNotNull(), F.col(item))
-    return marked.groupBy(*keys).agg(F.sort_array(F.collect_list(kept)).alias("items"))
+    return held.join(common, item, "left").groupBy(*keys).agg(F.sort_array(F.collect_list(kept)).alias("items"))
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float, by: Sequence[str] = ()) -> DataFrame:

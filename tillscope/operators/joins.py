@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.workspace import materialize
+
 # Rows of a few short columns take some tens of megabytes at this count.
 BROADCAST_ROWS = 500_000
 
@@ -14,6 +16,12 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Narrow ``rows`` made ready for repeated joins: stored, counted, and broadcast if that count is small."""
+    stored = materialize(rows)
+    return broadcast_if_small(stored, stored.count())
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null matching null, as it does in a grouping. The keys appear once."""
     renamed = {key: f"_right_{key}" for key in keys}

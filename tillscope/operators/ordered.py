@@ -72,9 +72,10 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], valu
 
 
 def _slice_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """All rows with a slice number, and apart those of the groups in which it rises along ``order``.
+    """Give every row a slice number. Returns all the rows, and then those of the sliced groups alone.
 
-    As many groups are sliced as there are tasks, so none that stays whole exceeds a task's fair share.
+    In a sliced group the number rises along ``order``; any other group has a single one. As many groups
+    are sliced as there are tasks, so none that stays whole exceeds a task's fair share.
     """
     n_tasks = task_count(rows.sparkSession)
     rows = materialize_columns(rows.withColumn(_SLICE, F.pmod(F.hash(F.lit(0), *by), F.lit(n_tasks))))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.analyses import purchases, segments, users
 from tillscope.defaults import REPORTING_DATE
+from tillscope.operators.joins import lookup_table
 from tillscope.sources import tables
 from tillscope.sources.catalog import parse_catalog
 from tillscope.sources.json_files import write_json_lines
@@ -42,8 +43,9 @@ class Shop:
         return segments.high_value_users(cleaned, segments.find_cuts(cleaned, exact=exact))
 
     def catalog(self) -> DataFrame:
-        """One row per listed product."""
-        return parse_catalog(tables.CATALOG_DOCUMENTS.read(self._spark, self._data_dir))
+        """One row per listed product. For a stream it is parsed once, not in every batch."""
+        products = parse_catalog(tables.CATALOG_DOCUMENTS.read(self._spark, self._data_dir))
+        return lookup_table(products) if self._streaming else products
 
     def taxonomy(self) -> DataFrame:
         """One row per leaf category."""

@@ -1,10 +1,14 @@
 """JSON files in and JSON Lines out."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from tillscope.functions.columns import list_as_text, named
 
+logger = logging.getLogger(__name__)
+
 
 def scan_json(
     spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False, **options: str
@@ -33,4 +37,5 @@ def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     """
     flat = stringify_arrays(rows)
     flat.write.json(path, mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
+    logger.info("Wrote %s", path)
     return scan_json(rows.sparkSession, path, flat.schema)
