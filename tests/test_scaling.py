@@ -5,10 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan
+from tests.support import assert_matches_sql, executed_plan
 from tillscope.analyses import purchases, sales
 from tillscope.operators.joins import BROADCAST_ROWS, broadcast_if_small
-from tillscope.plans import users
+from tillscope.plans import patterns, users
+from tillscope.plans.index import expected_sql
 from tillscope.plans.inputs import Shop
 from tillscope.workspace import shared_folder
 
@@ -58,6 +59,23 @@ def test_only_a_counted_small_side_is_broadcast(spark, settings):
         assert ("Broadcast" in plan) == (n_rows == BROADCAST_ROWS)
 
 
+@pytest.mark.parametrize("query", [patterns.category_transitions, patterns.product_centrality])
+def test_results_survive_losing_all_that_executors_hold(spark, awkward_shop, as_if_huge, monkeypatch, query):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def checkpoint_then_lose_everything(rows):
+        stored = checkpoint(rows)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+        return stored
+
+    monkeypatch.setattr(frame_type, "checkpoint", checkpoint_then_lose_everything)
+    assert_matches_sql(query(spark, awkward_shop), expected_sql(query.__name__), awkward_shop)
+
+
 def session_like(master, conf):
     """A stand-in for a session without a checkpoint folder yet."""
     chosen = []

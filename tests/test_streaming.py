@@ -4,7 +4,7 @@ import os
 from datetime import date
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.awkward_shop import CATALOG, awkward_purchases, awkward_users
 from tests.support import add_file, assert_matches_sql, assert_same_rows, user, write_shop
@@ -81,6 +81,11 @@ def test_a_file_that_arrives_with_an_old_time_stamp_is_not_skipped(spark, tmp_pa
     assert_same_rows(streams.stream_current_users(spark, data_dir, output).select("id"), [(1,), (2,)])
 
 
+def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_stream(spark, USER_RECORDS, str(tmp_path))
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     data_dir = write_shop(tmp_path / "shop", [user(event_time="2024-05-01", age=31)])
     stream = users.current_users(read_stream(spark, USER_RECORDS, data_dir), str(tmp_path / "out"), AS_OF)

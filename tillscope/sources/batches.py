@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillscope.sources.filesystem import complete_folders
+
 BATCH = "batch"
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -27,10 +29,7 @@ class BatchTable:
 
     def batches(self) -> list[str]:
         """The names of the complete batches, sorted."""
-        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        storage = root.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        folders = [status.getPath() for status in storage.listStatus(root)] if storage.exists(root) else []
-        names = [folder.getName() for folder in folders if storage.exists(folder.suffix("/_SUCCESS"))]
+        names = complete_folders(self.spark, self.path)
         return sorted(name.removeprefix(f"{BATCH}=") for name in names if name.startswith(f"{BATCH}="))
 
     def write(self, batch: str, rows: DataFrame) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.sources.batches import BatchTable, KeyedTable
+from tillscope.sources.filesystem import is_file
 from tillscope.sources.tables import RawTable
 
 # Keeps each batch, and so the work that a failure can cost, bounded however long the backlog is.
@@ -28,12 +29,13 @@ def read_stream(
     spark: SparkSession, table: RawTable, data_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The files of a raw table as a stream with the table's declared schema."""
-    folder, name = posixpath.split(table.path(data_dir))
-    # A stream cannot be pointed at a single file, but a glob may match a file as well as a folder.
-    glob = posixpath.join(folder, f"{{{name}}}")
+    path = table.path(data_dir)
+    if is_file(spark, path):
+        # A stream cannot be pointed at a single file, only at a glob that matches it.
+        path = posixpath.join(posixpath.dirname(path), f"{{{posixpath.basename(path)}}}")
     # By default Spark ignores a file that arrives with a modification time over a week behind the newest.
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(table.schema).options(**options).parquet(glob)
+    return spark.readStream.schema(table.schema).options(**options).parquet(path)
 
 
 @dataclass(frozen=True)
