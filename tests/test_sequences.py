@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tillscope.operators import sequences
+from tillscope.operators.timelines import shorten
+
+
+def history_rows(spark, histories):
+    """Histories with one item per step."""
+    return spark.createDataFrame([([[item] for item in items],) for items in histories], "steps ARRAY<ARRAY<STRING>>")
 
 
 def patterns_in(items, max_items):
@@ -55,8 +61,8 @@ def test_shortening_keeps_exactly_the_same_patterns(spark):
     draw = random.Random(7)
     histories = [draw.choices("abcd", [50, 20, 5, 1], k=draw.randint(1, 400)) for _ in range(60)]
     histories += [list("a" * 300 + "b"), list("ab" * 200 + "cab"), []]
-    rows = spark.createDataFrame([(history,) for history in histories], "items ARRAY<STRING>")
-    for history, short in rows.select("items", sequences.shorten(F.col("items"), 3)).collect():
+    rows = history_rows(spark, histories)
+    for history, short in rows.select(F.flatten("steps"), F.flatten(shorten(rows.steps, 3))).collect():
         assert patterns_in(short, 3) == patterns_in(history, 3)
         assert len(short) < math.comb(4 + 3, 3)
 
@@ -68,14 +74,13 @@ def test_long_histories_are_mined_whole(spark, at_any_size):
     rows = [(key, number + 1, item) for key, items in histories.items() for number, item in enumerate(items)]
     steps = spark.createDataFrame(draw.sample(rows, len(rows)), "key INT, step BIGINT, item STRING")
     built = sequences.build_sequences(steps, "key", "step", "item", max_items=3).checkpoint()
-    assert built.select(F.max(F.size("items"))).first()[0] < 40
+    assert built.select(F.max(F.size("steps"))).first()[0] < 40
     expected = frequent([patterns_in(items, 3) for items in histories.values()], 1 / 16)
     assert_same_rows(sequences.sequential_patterns(built, 1 / 16, 3), expected)
 
 
 def test_rules_by_hand(spark):
-    rows = spark.createDataFrame([(list(text),) for text in ("ABA", "ACB", "BA", "C")], "items ARRAY<STRING>")
-    patterns = sequences.sequential_patterns(rows, 0.5, 5)
+    patterns = sequences.sequential_patterns(history_rows(spark, ["ABA", "ACB", "BA", "C"]), 0.5, 5)
     assert_same_rows(patterns.drop("total"), [(["A"], 3), (["B"], 3), (["C"], 2), (["A", "B"], 2), (["B", "A"], 2)])
     expected = [(["A"], "B", 2, 2 / 3, 8 / 9), (["B"], "A", 2, 2 / 3, 8 / 9)]
     assert_same_rows(sequences.sequential_rules(patterns, 0.5), expected)

@@ -23,6 +23,8 @@ from tillscope.operators.ranking import top_per_group
 
 # The most items that a block holds on average; a full tile of counts then takes 8 MB.
 BLOCK_ITEMS = 1024
+# Tiles are numbered in 32 bits. Beyond some sixty million items, blocks grow instead of their number.
+_MAX_BLOCKS = 65_535
 
 _PAIR_SCHEMA = "item BIGINT, partner BIGINT, together BIGINT"
 
@@ -54,16 +56,17 @@ def partner_counts(baskets: DataFrame, n_items: int) -> DataFrame:
 
 def _summarise_tiles(baskets: DataFrame, n_items: int, summary: tiles.Summary, schema: str) -> DataFrame:
     n_tasks = task_count(baskets.sparkSession)
-    n_blocks = math.ceil(max(n_items / BLOCK_ITEMS, 2 * math.sqrt(n_tasks)))
+    n_blocks = min(math.ceil(max(n_items / BLOCK_ITEMS, 2 * math.sqrt(n_tasks))), _MAX_BLOCKS)
 
-    def summarise(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from tiles.summarise_tile(summary, tile[0] == tile[1], batches)
+    def summarise(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, diagonal = key
+        yield from tiles.summarise_tile(summary, diagonal.as_py(), batches)
 
-    tile_key = ["row_block", "column_block"]
     rectangles = _rectangles(baskets.repartition(n_tasks), n_blocks)
     # Merging equal rectangles first keeps a very common pair from flooding its tile.
-    merged = rectangles.groupBy(*tile_key, "left", "right").agg(F.sum("weight").alias("weight"))
-    return merged.repartition(n_tasks, *tile_key).groupBy(*tile_key).applyInArrow(summarise, schema)
+    merged = rectangles.groupBy("tile", "diagonal", "left", "right").agg(F.sum("weight").alias("weight"))
+    # There are only a few tiles per task, so they are dealt out in turn. Hashing would pile them up.
+    return merged.repartitionById(n_tasks, "tile").groupBy("tile", "diagonal").applyInArrow(summarise, schema)
 
 
 def _rectangles(baskets: DataFrame, n_blocks: int) -> DataFrame:
@@ -79,4 +82,11 @@ def _rectangles(baskets: DataFrame, n_blocks: int) -> DataFrame:
         .select("weight", "parts", F.inline_outer("parts").alias("row_block", "left"))
         .select("weight", "row_block", "left", F.inline_outer("parts").alias("column_block", "right"))
         .where("row_block < column_block OR (row_block = column_block AND size(left) > 1)")
+        .selectExpr(
+            "CAST(column_block * (column_block + 1L) DIV 2 + row_block AS INT) AS tile",
+            "row_block = column_block AS diagonal",
+            "left",
+            "right",
+            "weight",
+        )
     )

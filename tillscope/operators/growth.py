@@ -7,10 +7,12 @@ its extensions by one item; only partial counts are shuffled (count distribution
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillscope.operators.joins import broadcast_if_small, join_groups
 from tillscope.workspace import materialize
@@ -20,16 +22,51 @@ logger = logging.getLogger(__name__)
 Extend = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Alphabet:
+    """The items that can be in a frequent pattern, coded from 0 in sorted order.
+
+    Counting patterns of integer codes is about twice as fast as counting them as text.
+    """
+
+    items: Column
+
+    def within(self, items: Column) -> Column:
+        """The distinct ``items`` that are in the alphabet, in their own order."""
+        return F.array_intersect(items, self.items)
+
+    def code(self, item: Column) -> Column:
+        """The code of an item of the alphabet."""
+        return F.array_position(self.items, item).cast("int") - 1
+
+    def decode(self, codes: Column) -> Column:
+        """The items that a list of codes stands for."""
+        return F.transform(codes, lambda code: self.items[code])
+
+
+def frequent_alphabet(records: DataFrame, items: Column, min_support: float, by: Sequence[str] = ()) -> Alphabet:
+    """The ``items`` held by ``min_support`` of the weighted ``records`` of any group.
+
+    A group has at most ``mean items per record / min_support`` of them, however many records it has.
+    """
+    check_support(min_support)
+    held = records.select(*by, "weight", F.explode(F.array_distinct(items)).alias("item"))
+    counts = held.groupBy(*by, "item").agg(F.sum("weight").alias("freq"))
+    frequent = with_total(counts, records, by).where((support() >= min_support) & F.col("item").isNotNull())
+    values = sorted({row.item for row in frequent.select("item").collect()})
+    return Alphabet(F.lit(values).cast(ArrayType(held.schema["item"].dataType)))
+
+
 def grow_patterns(
     records: DataFrame, extend: Extend, min_support: float, max_items: int | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The patterns held by at least ``min_support`` of each group, as ``*by, items, freq, total``.
+    """The lists of codes held by at least ``min_support`` of each group, as ``*by, items, freq, total``.
 
     Args:
         records: Stored rows with a ``weight``, the number of records that each stands for, and whatever
             state ``extend`` needs for the empty pattern.
-        extend: Takes one row per record and pattern that it holds. Returns one row for each ``item`` by
-            which that record extends that pattern, with the state updated and other columns kept.
+        extend: Takes one row per record and pattern that it holds. Returns one row for each coded ``item``
+            by which that record extends that pattern, with the state updated and other columns kept.
         min_support: The least share of the group's ``total`` weight that must hold a pattern.
         max_items: The longest pattern to grow; by default there is no limit.
         by: Columns whose groups are mined separately, in the same passes.

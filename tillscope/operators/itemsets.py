@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.growth import check_support, grow_patterns, support, with_total
+from tillscope.operators.growth import check_support, frequent_alphabet, grow_patterns, support, with_total
 from tillscope.operators.joins import join_groups, lookup_table, task_count
 from tillscope.operators.ranking import count_rows
 from tillscope.workspace import materialize
@@ -52,8 +52,11 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, by: Sequence[str]
     n_subsets = distinct.select(F.sum(F.pow(F.lit(2), F.size("items")))).first()[0] or 0
     if n_subsets <= MAX_LISTED_SUBSETS:
         return materialize(_count_all_subsets(distinct, min_support, by))
-    records = materialize(distinct.repartition(task_count(baskets.sparkSession)))
-    return grow_patterns(records.withColumn("last", F.lit(-1)), _extend_itemset, min_support, by=by)
+    alphabet = frequent_alphabet(distinct, F.col("items"), min_support, by)
+    codes = F.transform(alphabet.within(F.col("items")), alphabet.code)
+    records = distinct.repartition(task_count(baskets.sparkSession)).withColumns({"items": codes, "last": F.lit(-1)})
+    coded = grow_patterns(materialize(records), _extend_itemset, min_support, by=by)
+    return coded.withColumn("items", alphabet.decode(F.col("items")))
 
 
 def sampled_itemsets(baskets: DataFrame, key: str, min_support: float, error: float, seed: int) -> DataFrame:

@@ -1,18 +1,17 @@
 """Sequential patterns over histories of any length.
 
-A history is mined from its timeline: for each item, the numbers of the steps that hold it (the id-lists
-of SPADE, Zaki 2001). Whether a history extends a pattern by an item is then a lookup in that list.
+A history is a row whose ``steps`` column is a list of lists of items. The three miners differ only in how a
+pattern is extended on a history's timeline. Each history counts once for a pattern.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import let
-from tillscope.operators.growth import grow_patterns
+from tillscope.operators.growth import Alphabet, frequent_alphabet, grow_patterns
 from tillscope.operators.joins import task_count
 from tillscope.operators.ranking import count_rows
+from tillscope.operators.timelines import all_after, first_after, occurs_after, shorten, timeline
 from tillscope.workspace import materialize
 
 # How many steps, or shortened runs of steps, are joined in one row at a time.
@@ -20,48 +19,35 @@ FAN_IN = 4096
 
 
 def build_sequences(steps: DataFrame, key: str, step_no: str, item: str, max_items: int) -> DataFrame:
-    """One ``key, items`` row per history, holding exactly the same patterns of up to ``max_items`` steps.
+    """One ``key, steps`` history per key, holding exactly the same patterns of up to ``max_items`` steps.
 
-    ``step_no`` numbers each key's steps from 1. A history is never gathered whole: runs of consecutive
-    steps are shortened in parallel, then joined and shortened again until one is left.
+    ``step_no`` numbers each key's rows from 1, and each becomes a step of one item. A history is never
+    gathered whole: runs of steps are shortened in parallel, then joined and shortened until one is left.
     """
-    runs = steps.select(key, (F.col(step_no) - 1).alias("run"), F.array(item).alias("items"))
-    runs = materialize(_join_runs(runs, key, max_items))
+    runs = steps.select(key, (F.col(step_no) - 1).alias("run"), F.array(F.array(item)).alias("steps"))
+    # Short runs have little to drop, and skipping them spares most histories the search.
+    shortened = F.when(F.size("steps") > 8 * max_items, shorten(F.col("steps"), max_items)).otherwise(F.col("steps"))
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("run", "steps")))["steps"])
+
+    def join(runs: DataFrame) -> DataFrame:
+        joined = runs.groupBy(key, F.expr(f"run DIV {FAN_IN}").alias("joined")).agg(in_order.alias("steps"))
+        return joined.select(key, F.col("joined").alias("run"), shortened.alias("steps"))
+
+    runs = materialize(join(runs))
     last_run = runs.select(F.max("run")).first()[0]
     while last_run:
-        runs, last_run = _join_runs(runs, key, max_items), last_run // FAN_IN
+        runs, last_run = join(runs), last_run // FAN_IN
     return runs.drop("run")
 
 
-def shorten(items: Column, max_items: int) -> Column:
-    """``items`` without the steps that no pattern of up to ``max_items`` steps needs.
-
-    A pattern can always be matched by taking the earliest fitting step each time, so a step matters only
-    if some pattern reaches it in that way within ``max_items`` moves (Simon's congruence; Fleischer and
-    Kufleitner 2018). Of ``a`` different items, fewer than ``comb(a + max_items, max_items)`` steps stay.
-    """
-
-    def reachable(timeline: Column) -> Column:
-        def move_on(ends: Column, _: Column) -> Column:
-            def moves(entry: Column) -> Column:
-                open_ends = F.filter(ends, lambda end: _occurs_after(entry, end))
-                return F.transform(open_ends, lambda end: _first_after(entry, end))
-
-            return F.array_union(ends, F.flatten(F.transform(timeline, moves)))
-
-        return F.aggregate(F.array_repeat(F.lit(0), max_items), F.lit([0]), move_on)
-
-    steps = F.sort_array(F.array_remove(let(_item_timeline(items), reachable), 0))
-    return F.transform(steps, lambda step: F.element_at(items, step))
+def sequential_patterns(histories: DataFrame, min_support: float, max_items: int) -> DataFrame:
+    """``items, freq, total`` for the lists of items that ``min_support`` of the histories hold in order.
 
-
-def sequential_patterns(sequences: DataFrame, min_support: float, max_items: int) -> DataFrame:
-    """Lists of items that appear in order, gaps allowed, in ``min_support`` of the ``items`` lists.
-
-    Returns ``items, freq, total``; each sequence counts once for a pattern.
+    Each item is in a later step than the one before; any steps may lie between.
     """
-    records = _records(sequences.select("items"), _item_timeline(F.col("items")), end=F.lit(0))
-    return grow_patterns(records, _extend_by_step, min_support, max_items)
+    records, alphabet = _records(histories.select("steps"), min_support, end=F.lit(0))
+    patterns = grow_patterns(records, _extend_by_step, min_support, max_items)
+    return patterns.withColumn("items", alphabet.decode(F.col("items")))
 
 
 def basket_patterns(events: DataFrame, key: str, day: str, item: str, min_support: float, max_items: int) -> DataFrame:
@@ -71,10 +57,9 @@ def basket_patterns(events: DataFrame, key: str, day: str, item: str, min_suppor
     in all.
     """
     histories = _daily_histories(events, key, day, item).select("steps")
-    no_item = F.lit(None).cast(events.schema[item].dataType)
-    records = _records(histories, _set_timeline(F.col("steps")), ends=F.lit([0]), last=no_item)
+    records, alphabet = _records(histories, min_support, ends=F.lit([0]), last=F.lit(-1))
     patterns = grow_patterns(records, _extend_by_step_or_item, min_support, max_items)
-    return patterns.select(_split_steps(F.col("items")).alias("steps"), "freq", "total")
+    return patterns.select(F.transform(_split_steps(F.col("items")), alphabet.decode).alias("steps"), "freq", "total")
 
 
 def gap_limited_patterns(
@@ -93,8 +78,9 @@ def gap_limited_patterns(
     # A pattern may begin anywhere, so the horizon of step 0 is the end of the history.
     horizon = F.concat(F.array(F.size(days)), F.transform(days, last_step_in_gap))
     histories = _daily_histories(events, key, day, item).select("steps", horizon.alias("horizon"))
-    records = _records(histories, _set_timeline(F.col("steps")), horizon=F.col("horizon"), ends=F.lit([0]))
-    return grow_patterns(records, _extend_within_gap, min_support, max_items)
+    records, alphabet = _records(histories, min_support, ends=F.lit([0]))
+    patterns = grow_patterns(records, _extend_within_gap, min_support, max_items)
+    return patterns.withColumn("items", alphabet.decode(F.col("items")))
 
 
 def sequential_rules(patterns: DataFrame, min_confidence: float) -> DataFrame:
@@ -117,15 +103,6 @@ def sequential_rules(patterns: DataFrame, min_confidence: float) -> DataFrame:
     )
 
 
-def _join_runs(runs: DataFrame, key: str, max_items: int) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("run", "items")))["items"]
-    joined = runs.groupBy(key, F.expr(f"run DIV {FAN_IN}").alias("joined")).agg(F.flatten(in_order).alias("items"))
-    items = F.col("items")
-    # Short runs have little to drop, and skipping them spares most histories the search.
-    shortened = F.when(F.size(items) > 8 * max_items, shorten(items, max_items)).otherwise(items)
-    return joined.select(key, F.col("joined").alias("run"), shortened.alias("items"))
-
-
 def _daily_histories(events: DataFrame, key: str, day: str, item: str) -> DataFrame:
     """Per key, its ``days`` in order and the sorted items of each as ``steps``.
 
@@ -137,80 +114,51 @@ def _daily_histories(events: DataFrame, key: str, day: str, item: str) -> DataFr
     return histories.select(F.col("history.day").alias("days"), F.col("history.items").alias("steps"))
 
 
-def _records(histories: DataFrame, timeline: Column, **state: Column) -> DataFrame:
-    """Store the ``timeline`` of each distinct history, its ``weight``, and the ``state`` to grow patterns from."""
-    distinct = count_rows(histories, histories.columns, "weight").repartition(task_count(histories.sparkSession))
-    return materialize(distinct.withColumns({"timeline": timeline, **state}).select("weight", "timeline", *state))
-
-
-def _item_timeline(items: Column) -> Column:
-    """The timeline of a history with one item per step."""
-    return _timeline(F.array_distinct(items), F.size(items), lambda step, item: F.element_at(items, step) == item)
-
-
-def _set_timeline(steps: Column) -> Column:
-    """The timeline of a history with a list of items per step."""
-    alphabet = F.array_distinct(F.flatten(steps))
-    return _timeline(alphabet, F.size(steps), lambda step, item: F.array_contains(F.element_at(steps, step), item))
-
-
-def _timeline(alphabet: Column, n_steps: Column, holds: Callable[[Column, Column], Column]) -> Column:
-    """One ``item, at, next`` entry per item of ``alphabet``.
-
-    ``at`` lists the steps that hold the item, counted from 1. ``next[s]`` is the index in ``at`` of the
-    first of them after step ``s``, and ``next`` ends where none is left.
-    """
-
-    def entry(item: Column) -> Column:
-        def indexed(at: Column) -> Column:
-            spans = F.transform(at, lambda step, i: F.array_repeat(i, step - F.coalesce(F.get(at, i - 1), F.lit(0))))
-            return F.struct(item.alias("item"), at.alias("at"), F.flatten(spans).alias("next"))
-
-        return let(F.filter(F.sequence(F.lit(1), n_steps), lambda step: holds(step, item)), indexed)
-
-    return F.transform(alphabet, entry)
-
-
-def _occurs_after(entry: Column, step: Column) -> Column:
-    return F.size(entry["next"]) > step
-
-
-def _first_after(entry: Column, step: Column) -> Column:
-    # Given a value that may be null, Spark would compute it once more in order to filter on it.
-    return F.coalesce(F.get(entry["at"], F.get(entry["next"], step)), F.lit(0))
+def _records(histories: DataFrame, min_support: float, **state: Column) -> tuple[DataFrame, Alphabet]:
+    """The distinct histories, stored with a ``weight``, a ``timeline`` of codes and the starting ``state``."""
+    distinct = materialize(count_rows(histories, histories.columns, "weight"))
+    items = F.flatten("steps")
+    alphabet = frequent_alphabet(distinct, items, min_support)
+    coded = timeline(F.col("steps"), alphabet.within(items), alphabet.code)
+    records = distinct.repartition(task_count(histories.sparkSession)).withColumns({"timeline": coded, **state})
+    return materialize(records.drop("steps")), alphabet
 
 
 def _entries_after(matches: DataFrame, step: Column) -> DataFrame:
     """One row per match and timeline ``entry`` whose item occurs after ``step``."""
-    return matches.withColumn("entry", F.explode("timeline")).where(_occurs_after(F.col("entry"), step))
+    return matches.withColumn("entry", F.explode("timeline")).where(occurs_after(F.col("entry"), step))
 
 
 def _extend_by_step(matches: DataFrame) -> DataFrame:
     """``end`` is the earliest step at which the pattern is complete."""
     end, entry = F.col("end"), F.col("entry")
-    return _entries_after(matches, end).withColumns({"item": entry["item"], "end": _first_after(entry, end)})
+    return _entries_after(matches, end).withColumns({"item": entry["item"], "end": first_after(entry, end)})
 
 
 def _extend_by_step_or_item(matches: DataFrame) -> DataFrame:
     """``ends`` lists the steps at which the pattern can end, and ``last`` is its latest item.
 
-    An item either opens a step after the earliest end, or joins the last step on a day that has both.
+    An item either opens a step after the earliest end, or joins the last step on a day that has both. The
+    pattern records twice the item's code, plus 1 if it opens a step.
     """
-    ends, at, opens = F.col("ends"), F.col("entry.at"), F.col("opens")
-    can_open = F.size("entry.next") > ends[0]
-    can_join = (F.col("entry.item") > F.col("last")) & F.arrays_overlap(at, ends)
-    later = F.slice(at, F.get("entry.next", ends[0]) + 1, F.size(at))
+    ends, entry, opens = F.col("ends"), F.col("entry"), F.col("opens")
+    can_join = (entry["item"] > F.col("last")) & F.arrays_overlap(entry["at"], ends)
+    # The last choice is never reached. It tells Spark that the list is not null, or it would compute it twice.
+    new_ends = F.coalesce(F.when(opens, all_after(entry, ends[0])), F.array_intersect(ends, entry["at"]), ends)
     return (
         _entries_after(matches, ends[0] - 1)
         .withColumn("opens", F.explode(F.lit([True, False])))
-        .where(F.when(opens, can_open).otherwise(can_join))
-        .withColumns(
-            {
-                "item": F.struct(opens, F.col("entry.item").alias("value")),
-                "last": F.col("entry.item"),
-                "ends": F.coalesce(F.when(opens, later), F.array_intersect(ends, at), F.lit([0])),
-            }
-        )
+        .where(F.when(opens, occurs_after(entry, ends[0])).otherwise(can_join))
+        .withColumns({"item": entry["item"] * 2 + opens.cast("int"), "last": entry["item"], "ends": new_ends})
+    )
+
+
+def _split_steps(items: Column) -> Column:
+    """Turn a pattern recorded by :func:`_extend_by_step_or_item` into one list of codes per step."""
+    codes = F.transform(items, lambda item: F.shiftright(item, 1))
+    starts = F.filter(F.sequence(F.lit(1), F.size(items)), lambda i: F.element_at(items, i) % 2 == 1)
+    return F.transform(
+        starts, lambda start, k: F.slice(codes, start, F.coalesce(F.get(starts, k + 1), F.size(items) + 1) - start)
     )
 
 
@@ -228,12 +176,3 @@ def _extend_within_gap(matches: DataFrame) -> DataFrame:
 
     extended = F.inline(let(F.flatten(F.transform(ends, followers)), extensions)).alias("item", "ends")
     return matches.select(*matches.drop("ends").columns, extended).where(F.size("ends") > 0)
-
-
-def _split_steps(items: Column) -> Column:
-    """Turn a list of ``opens, value`` structs into one list of values per step."""
-    starts = F.filter(F.sequence(F.lit(1), F.size(items)), lambda i: F.element_at(items, i)["opens"])
-    return F.transform(
-        starts,
-        lambda start, k: F.slice(items["value"], start, F.coalesce(F.get(starts, k + 1), F.size(items) + 1) - start),
-    )

@@ -79,6 +79,10 @@ class StoredStream:
         self.start().awaitTermination()
         return self.read()
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of the stored table that are no longer read, and can be expired."""
+        return self._keyed_table().superseded_folders() if self.key else []
+
     def _table_path(self) -> str:
         return posixpath.join(self.folder, "table")
 
