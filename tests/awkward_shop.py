@@ -8,6 +8,7 @@ from pathlib import Path
 from tests.support import catalog_document, purchase, user, write_shop
 
 NAN, INFINITY = float("nan"), float("inf")
+LEAST_ID, GREATEST_ID = -(2**63), 2**63 - 1
 
 BAD_DATES = [None, "", " ", "unknown", "2024-02-31", "09/03/2024", "0000-01-01", "20240", "2024-03T10", "+2024-01-01"]
 ODD_DATES = ["2024", "2024-3", "\t2024-3-9 ", "2023-12-31T23:30:00-08:00", "1970-01-01", "2031-05-17 00:00:00"]
@@ -28,6 +29,7 @@ CATALOG = [
     catalog_document((1, "耳机", 5000.0), (2, "外套", 5000.01), (3, "零食", 9.5), (4, "图书", 6000), (5, "玩具", 0)),
     catalog_document((6, "文具", 10.0), (6, "家具", 10.05), (7, None, 1000), (8, "耳机 ", None), indent=2),
     catalog_document((3, "零食", 9.5), (None, "相机", 80.0), (9000000000, "相机", -4.0)),
+    catalog_document((LEAST_ID, "\U0001f600", 1e9), (GREATEST_ID, "\uffff", 0.005)),
     '{"products":[{"id":9,"category":"水果","price":"待定"},"stray",{"id":"ten","category":"","price":3}]}',
     '{"products":[{"id":11,"category":"水果","price":2},{"id"',
     '{"status":"pending"}',
@@ -60,7 +62,13 @@ def awkward_users() -> list[dict]:
                 purchase_history=often(summary, BAD_JSON + ODD_SUMMARIES),
             )
         )
-    return records + records[:25]
+    extremes = [
+        user(id=LEAST_ID, age=-(2**31), credit_score=-(2**31), event_time="0001", registration_date="9999-12-31"),
+        user(id=GREATEST_ID, income=5e-324, event_time="9999-12-31", registration_date="1582-10-10"),
+        user(id=2, income=-0.0, purchase_history='{"average_price":1e999}'),
+        dict.fromkeys(user()),
+    ]
+    return records + extremes + records[:25]
 
 
 def awkward_purchases() -> list[dict]:
@@ -87,7 +95,11 @@ def awkward_purchases() -> list[dict]:
                 received_at=draw.choice([datetime(2024, 3, 31, 23, 59, 59), datetime(2024, 4, 1)]),
             )
         )
-    return records + records[:10] + [records[11]] * 40
+    extremes = [
+        purchase(LEAST_ID, LEAST_ID, "0001-01-01", [LEAST_ID, GREATEST_ID]),
+        purchase(GREATEST_ID, LEAST_ID, "9999-12-31", [GREATEST_ID, LEAST_ID, 1]),
+    ]
+    return records + extremes + records[:10] + [records[11]] * 40
 
 
 def write_awkward_shop(folder: Path) -> str:

@@ -14,6 +14,15 @@ SCHEMA = "items ARRAY<BIGINT>, weight BIGINT"
 ITEMS = [-5, 0, 2**40, *range(1, 150)]
 
 
+def components(edges):
+    """The sets of nodes that ``edges`` connect."""
+    groups = {}
+    for a, b in edges:
+        merged = frozenset({a, b, *groups.get(a, ()), *groups.get(b, ())})
+        groups |= dict.fromkeys(merged, merged)
+    return set(groups.values())
+
+
 @pytest.fixture(scope="module")
 def baskets():
     """Small baskets, a third of them with a best seller, and a few that hold most items."""
@@ -47,9 +56,20 @@ def test_top_partners(rows, partners):
     assert_same_rows(cooccurrence.top_partners(rows, len(ITEMS), 3), expected)
 
 
-def test_frequent_pairs(rows, partners):
-    expected = [(a, b, n) for a, counts in partners.items() for b, n in counts.items() if a < b and n >= 5]
-    assert_same_rows(cooccurrence.frequent_pairs(rows, len(ITEMS), 5), expected)
+def test_connections_join_exactly_what_the_links_join(spark, rows, partners):
+    floors = {item: 9 if item % 3 == 0 else 2 for item in ITEMS}
+    links = [(a, b) for a in ITEMS for b, n in partners.get(a, {}).items() if n >= max(7, floors[a], floors[b])]
+    floor_rows = spark.createDataFrame(list(floors.items()), "item BIGINT, floor BIGINT")
+    edges = cooccurrence.connections(rows, len(ITEMS), 7, floor_rows).collect()
+    assert len(components(links)) > 1
+    assert components(edges) == components(links)
+
+
+def test_a_giant_basket_bought_again_and_again_gives_few_edges(spark):
+    giant = spark.createDataFrame([(list(range(6000)), 3)], SCHEMA)
+    edges = cooccurrence.connections(giant, 6000, 3, spark.createDataFrame([(0, 4)], "item BIGINT, floor BIGINT"))
+    assert edges.count() < 30 * 6000
+    assert_same_rows(graph.connected_components(edges, "item", "partner"), [(item, 1) for item in range(1, 6000)])
 
 
 def test_partner_counts(rows, partners):

@@ -26,7 +26,7 @@ def test_catalog_files_and_catalog_rows_give_the_same_products(spark, tmp_path):
         (tmp_path / f"{number}.json").write_text(body or "", encoding="utf-8")
     products = parse_catalog(spark.createDataFrame([(body,) for body in bodies], "body STRING"))
     assert_same_rows(load_catalog(spark, str(tmp_path)), products)
-    assert load_catalog(spark, str(tmp_path)).count() == 15
+    assert load_catalog(spark, str(tmp_path)).count() == 17
     assert_same_rows(products.where("product_id IS NULL"), [(None, "相机", 80.0), (None, None, None), (None, "", 3.0)])
 
 

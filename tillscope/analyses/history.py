@@ -44,7 +44,7 @@ def sales_by_credit_band(lines: DataFrame, history: DataFrame, band_width: int =
     # Wrapped in a struct, a score that became null still overrides the one before it.
     changes = history.select("id", F.col("valid_from").alias("day"), F.struct("credit_score").alias("standing"))
     changes_first = Window.partitionBy("id").orderBy("day", F.col("standing").isNull())
-    score = F.last("standing", ignorenulls=True).over(changes_first)["credit_score"]
+    score = F.last("standing", ignorenulls=True).over(changes_first)["credit_score"].cast("bigint")
     return (
         bought.unionByName(changes, allowMissingColumns=True)
         .withColumn("credit_band", score - F.pmod(score, F.lit(band_width)))

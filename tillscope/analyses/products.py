@@ -1,9 +1,11 @@
 """The network of products that are bought together."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.cooccurrence import frequent_pairs, item_counts, partner_counts, top_partners
+from tillscope.operators.cooccurrence import connections, item_counts, partner_counts, top_partners
 from tillscope.operators.graph import basket_pagerank, connected_components
 from tillscope.operators.joins import broadcast_if_small
 from tillscope.operators.ranking import count_rows
@@ -25,8 +27,11 @@ def bought_together(purchases: DataFrame, k: int = 5) -> DataFrame:
     n_baskets = baskets.where(F.size("items") > 0).select(F.sum("weight")).first()[0] or 0
     products = materialize(item_counts(baskets))
     n_products = products.count()
+    pairs = top_partners(baskets, n_products, k)
+    for side in ("item", "partner"):
+        pairs = pairs.join(broadcast_if_small(products.toDF(side, f"n_{side}"), n_products), side)
     confidence = F.col("together") / F.col("n_item")
-    return _with_basket_counts(top_partners(baskets, n_products, k), products, n_products).select(
+    return pairs.select(
         F.col("item").alias("product_id"),
         "place",
         F.col("partner").alias("partner_id"),
@@ -45,9 +50,10 @@ def product_bundles(purchases: DataFrame, min_together: int = 3, min_share: floa
     baskets = materialize(product_baskets(purchases))
     products = materialize(item_counts(baskets))
     n_products = products.count()
-    pairs = _with_basket_counts(frequent_pairs(baskets, n_products, min_together), products, n_products)
-    links = pairs.where(F.col("together") / F.greatest("n_item", "n_partner") >= min_share)
-    members = connected_components(links, "item", "partner").toDF("product_id", "bundle_id")
+    # In decimal, a share that is met exactly is not rounded up to one purchase more.
+    floor = F.ceil(F.col("n") * F.lit(Decimal(str(min_share)))).cast("bigint")
+    edges = connections(baskets, n_products, min_together, products.select("item", floor.alias("floor")))
+    members = connected_components(edges, "item", "partner").toDF("product_id", "bundle_id")
     sizes = broadcast_if_small(count_rows(members, ["bundle_id"], "bundle_size"), n_products)
     return members.join(sizes, "bundle_id").select("product_id", "bundle_id", "bundle_size")
 
@@ -58,10 +64,3 @@ def product_centrality(purchases: DataFrame, iterations: int = 10, damping: floa
     scores = basket_pagerank(baskets, iterations, damping)
     partners = partner_counts(baskets, scores.count())
     return partners.join(scores, "item").withColumnRenamed("item", "product_id")
-
-
-def _with_basket_counts(pairs: DataFrame, products: DataFrame, n_products: int) -> DataFrame:
-    """Add ``n_item`` and ``n_partner``, the number of baskets that hold each side of a pair."""
-    for side in ("item", "partner"):
-        pairs = pairs.join(broadcast_if_small(products.toDF(side, f"n_{side}"), n_products), side)
-    return pairs

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators import tiles
@@ -26,8 +26,6 @@ BLOCK_ITEMS = 1024
 # Tiles are numbered in 32 bits. Beyond some sixty million items, blocks grow instead of their number.
 _MAX_BLOCKS = 65_535
 
-_PAIR_SCHEMA = "item BIGINT, partner BIGINT, together BIGINT"
-
 
 def item_counts(baskets: DataFrame) -> DataFrame:
     """One ``item, n`` row per item, where ``n`` is the number of baskets that hold it."""
@@ -39,13 +37,21 @@ def top_partners(baskets: DataFrame, n_items: int, k: int) -> DataFrame:
 
     ``n_items``, the number of different items, sizes the blocks here and below; an estimate will do.
     """
-    candidates = _summarise_tiles(baskets, n_items, partial(tiles.strongest, k), _PAIR_SCHEMA)
+    schema = "item BIGINT, partner BIGINT, together BIGINT"
+    candidates = _summarise_tiles(baskets, n_items, partial(tiles.strongest, k), schema)
     return top_per_group(candidates, ["item"], [F.desc("together"), "partner"], k)
 
 
-def frequent_pairs(baskets: DataFrame, n_items: int, min_together: int) -> DataFrame:
-    """The ``item, partner, together`` pairs that share at least ``min_together`` baskets, lesser item first."""
-    return _summarise_tiles(baskets, n_items, partial(tiles.at_least, max(min_together, 1)), _PAIR_SCHEMA)
+def connections(baskets: DataFrame, n_items: int, min_together: int, floors: DataFrame) -> DataFrame:
+    """``item, partner`` edges with the same connected components as the links between items.
+
+    Two items are linked if they share ``min_together`` baskets, and no fewer than the ``floor`` that either
+    has in the ``item, floor`` rows of ``floors``. Items that are all linked to each other give only a few
+    edges each, not one per link.
+    """
+    summary = partial(tiles.connections, max(min_together, 1))
+    raised = floors.where(F.col("floor") > min_together)
+    return _summarise_tiles(baskets, n_items, summary, "item BIGINT, partner BIGINT", raised)
 
 
 def partner_counts(baskets: DataFrame, n_items: int) -> DataFrame:
@@ -54,7 +60,9 @@ def partner_counts(baskets: DataFrame, n_items: int) -> DataFrame:
     return per_tile.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
-def _summarise_tiles(baskets: DataFrame, n_items: int, summary: tiles.Summary, schema: str) -> DataFrame:
+def _summarise_tiles(
+    baskets: DataFrame, n_items: int, summary: tiles.Summary, schema: str, floors: DataFrame | None = None
+) -> DataFrame:
     n_tasks = task_count(baskets.sparkSession)
     n_blocks = min(math.ceil(max(n_items / BLOCK_ITEMS, 2 * math.sqrt(n_tasks))), _MAX_BLOCKS)
 
@@ -64,29 +72,45 @@ def _summarise_tiles(baskets: DataFrame, n_items: int, summary: tiles.Summary, s
 
     rectangles = _rectangles(baskets.repartition(n_tasks), n_blocks)
     # Merging equal rectangles first keeps a very common pair from flooding its tile.
-    merged = rectangles.groupBy("tile", "diagonal", "left", "right").agg(F.sum("weight").alias("weight"))
+    rows = rectangles.groupBy("tile", "diagonal", "left", "right").agg(F.sum("weight").alias("weight"))
+    if floors is None:
+        rows = rows.withColumn("floor", F.lit(None).cast("bigint"))
+    else:
+        rows = rows.unionByName(_floors_per_tile(floors, n_blocks), allowMissingColumns=True)
     # There are only a few tiles per task, so they are dealt out in turn. Hashing would pile them up.
-    return merged.repartitionById(n_tasks, "tile").groupBy("tile", "diagonal").applyInArrow(summarise, schema)
+    return rows.repartitionById(n_tasks, "tile").groupBy("tile", "diagonal").applyInArrow(summarise, schema)
 
 
 def _rectangles(baskets: DataFrame, n_blocks: int) -> DataFrame:
     """For each basket and each tile on or above the diagonal that it touches, its items in the two blocks."""
-    block = f"pmod(hash(item), {n_blocks})"
-    parts = F.expr(
-        f"transform(sort_array(array_distinct(transform(items, item -> {block}))),"
-        f" block -> struct(block, filter(items, item -> {block} = block)))"
-    )
+
+    def part(block: Column) -> Column:
+        return F.struct(block, F.filter("items", lambda item: _block(item, n_blocks) == block))
+
+    parts = F.transform(F.array_distinct(F.transform("items", lambda item: _block(item, n_blocks))), part)
     return (
         baskets.where(F.size("items") > 1)
         .select("weight", parts.alias("parts"))
         .select("weight", "parts", F.inline_outer("parts").alias("row_block", "left"))
         .select("weight", "row_block", "left", F.inline_outer("parts").alias("column_block", "right"))
         .where("row_block < column_block OR (row_block = column_block AND size(left) > 1)")
-        .selectExpr(
-            "CAST(column_block * (column_block + 1L) DIV 2 + row_block AS INT) AS tile",
-            "row_block = column_block AS diagonal",
-            "left",
-            "right",
-            "weight",
-        )
+        .select(*_tile("row_block", "column_block"), "left", "right", "weight")
     )
+
+
+def _floors_per_tile(floors: DataFrame, n_blocks: int) -> DataFrame:
+    """For each tile and floor, the items of the tile's blocks that have that floor."""
+    groups = floors.groupBy(_block(F.col("item"), n_blocks).alias("block"), "floor")
+    items = groups.agg(F.collect_list("item").alias("left"))
+    meetings = items.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    return meetings.select(*_tile("block", "other"), "left", "floor")
+
+
+def _block(item: Column, n_blocks: int) -> Column:
+    return F.pmod(F.hash(item), F.lit(n_blocks))
+
+
+def _tile(block: str, other: str) -> tuple[Column, Column]:
+    """The number of the ``tile`` in which two blocks meet, and whether it is on the ``diagonal``."""
+    low, high = F.least(block, other), F.greatest(block, other).cast("bigint")
+    return (high * (high + 1) / 2 + low).cast("int").alias("tile"), (low == high).alias("diagonal")

@@ -1,4 +1,8 @@
-"""The in-task arithmetic of :mod:`tillscope.operators.cooccurrence`: one tile of the matrix of counts."""
+"""The in-task arithmetic of :mod:`tillscope.operators.cooccurrence`: one tile of the matrix of counts.
+
+A tile arrives as rows of two kinds. A rectangle adds its ``weight`` to the cells of the items ``left`` by
+``right``. A row with a ``floor`` instead says that counts below it are to be ignored for the items ``left``.
+"""
 
 import sys
 from collections.abc import Callable, Iterator
@@ -8,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# Takes a tile's row items, column items and counts, and returns the columns of the rows to keep.
+# Takes a tile's sorted row items, column items and counts, and returns the columns of the rows to keep.
 Summary = Callable[[np.ndarray, np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
 # Rectangles of up to this many cells are added all at once; larger ones are worth a call each.
@@ -20,7 +24,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def summarise_tile(summary: Summary, diagonal: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up a tile and summarise it. A tile off the diagonal also stands for its mirror image."""
-    rows, columns, counts = _add_rectangles(batches)
+    tile, floors = _Tile(), {}
+    for batch in batches:
+        tile.add(batch.filter(batch["floor"].is_null()))
+        for row in batch.filter(batch["floor"].is_valid()).to_pylist():
+            floors |= dict.fromkeys(row["left"], row["floor"])
+    rows, columns, counts = tile.in_order()
+    if counts.size == 0:
+        return
+    if floors:
+        row_floors, column_floors = ([floors.get(item, 0) for item in side.tolist()] for side in (rows, columns))
+        counts[counts < np.maximum.outer(row_floors, column_floors)] = 0
     if diagonal:
         np.fill_diagonal(counts, 0)
     else:
@@ -40,10 +54,17 @@ def strongest(k: int, items: np.ndarray, partners: np.ndarray, counts: np.ndarra
     return {"item": items[row], "partner": partners[chosen[place, row]], "together": together[place, row]}
 
 
-def at_least(least: int, items: np.ndarray, partners: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-    """The counts of ``least`` or more, each pair once, under its lesser item."""
-    row, column = np.nonzero((counts >= least) & (items[:, None] < partners))
-    return {"item": items[row], "partner": partners[column], "together": counts[row, column]}
+def connections(least: int, items: np.ndarray, partners: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Edges that connect just what the counts of ``least`` or more connect, but few where those are dense.
+
+    Each column keeps its first row, and its other rows are joined to that row instead.
+    """
+    linked = counts >= least
+    first = linked.argmax(axis=0)
+    row, column = np.nonzero(linked)
+    joined, anchor = np.divmod(pd.unique(row * len(items) + first[column]), len(items))
+    kept = np.flatnonzero(linked.any(axis=0))
+    return {"item": items[np.r_[anchor, first[kept]]], "partner": np.r_[items[joined], partners[kept]]}
 
 
 def partner_count(items: np.ndarray, _partners: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
@@ -51,26 +72,34 @@ def partner_count(items: np.ndarray, _partners: np.ndarray, counts: np.ndarray)
     return {"item": items, "partners": np.count_nonzero(counts, axis=1)}
 
 
-def _add_rectangles(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Add each ``weight`` to the cells ``left`` by ``right``. Returns the sorted items and their counts."""
-    rows = columns = pd.Index([], dtype=np.int64)
-    counts = np.zeros((0, 0), np.int64)
-    for batch in batches:
-        rows, left, left_start = _locate(rows, batch["left"])
-        columns, right, right_start = _locate(columns, batch["right"])
-        if counts.shape != (len(rows), len(columns)):
-            counts = np.pad(counts, [(0, len(rows) - counts.shape[0]), (0, len(columns) - counts.shape[1])])
-        weight, width = batch["weight"].to_numpy(), np.diff(right_start)
+class _Tile:
+    """Counts over just the items met so far, in the order in which they were met."""
+
+    def __init__(self) -> None:
+        self.rows = self.columns = pd.Index([], dtype=np.int64)
+        self.counts = np.zeros((0, 0), np.int64)
+
+    def add(self, rectangles: pa.RecordBatch) -> None:
+        """Add each rectangle's weight to its cells."""
+        self.rows, left, left_start = _locate(self.rows, rectangles["left"])
+        self.columns, right, right_start = _locate(self.columns, rectangles["right"])
+        new_rows, new_columns = np.subtract((len(self.rows), len(self.columns)), self.counts.shape)
+        if new_rows or new_columns:
+            self.counts = np.pad(self.counts, [(0, new_rows), (0, new_columns)])
+        weight, width = rectangles["weight"].to_numpy(), np.diff(right_start)
         area = np.diff(left_start) * width
         for i in np.flatnonzero(area > SMALL_RECTANGLE):
             cells = np.ix_(left[left_start[i] : left_start[i + 1]], right[right_start[i] : right_start[i + 1]])
-            counts[cells] += weight[i]
+            self.counts[cells] += weight[i]
         area[area > SMALL_RECTANGLE] = 0
         owner = np.repeat(np.arange(len(area)), area)
         down, across = np.divmod(np.arange(len(owner)) - (np.cumsum(area) - area)[owner], width[owner])
-        np.add.at(counts, (left[left_start[owner] + down], right[right_start[owner] + across]), weight[owner])
-    row_order, column_order = rows.argsort(), columns.argsort()
-    return rows.values[row_order], columns.values[column_order], counts[row_order].take(column_order, axis=1)
+        np.add.at(self.counts, (left[left_start[owner] + down], right[right_start[owner] + across]), weight[owner])
+
+    def in_order(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted row items, the sorted column items and their counts."""
+        rows, columns = self.rows.argsort(), self.columns.argsort()
+        return self.rows.values[rows], self.columns.values[columns], self.counts[rows].take(columns, axis=1)
 
 
 def _locate(known: pd.Index, lists: pa.ListArray) -> tuple[pd.Index, np.ndarray, np.ndarray]:

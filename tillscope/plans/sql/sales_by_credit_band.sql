@@ -1,6 +1,6 @@
 -- Sales by the credit score of the version of the buyer's details that held on the day.
 -- uses: purchase_lines, user_history
-SELECT (floor(credit_score / 50) * 50)::INTEGER AS credit_band, count(*) AS n_lines, count(DISTINCT l.id) AS buyers,
+SELECT (floor(credit_score / 50) * 50)::BIGINT AS credit_band, count(*) AS n_lines, count(DISTINCT l.id) AS buyers,
     coalesce(sum(price), 0) AS spend
 FROM purchase_lines l
 LEFT JOIN user_history h ON h.id = l.id
