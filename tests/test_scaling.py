@@ -14,10 +14,20 @@ from tillscope.plans.inputs import Shop
 from tillscope.workspace import shared_folder
 
 
-def test_seasonality_reads_two_columns_and_shuffles_only_counts(spark, sample_shop):
+@pytest.fixture
+def many_splits(settings):
+    """Split the sample files as finely as a large table would be."""
+    settings({"spark.sql.files.maxPartitionBytes": "16k"})
+
+
+def test_an_input_of_few_splits_is_spread_over_the_cores(spark, sample_shop):
+    assert Shop(spark, sample_shop).purchases().rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_seasonality_reads_two_columns_and_shuffles_only_counts(spark, sample_shop, many_splits):
     plan = executed_plan(sales.seasonality(Shop(spark, sample_shop).lines()))
     assert "ReadSchema: struct<event_time:string,purchase_history:string>" in plan
-    assert plan.count("Exchange hashpartitioning") == 1 and "partial_count" in plan
+    assert plan.count("- Exchange") == 1 and "partial_count" in plan
     assert plan.count("regexp_extract_all") == 1 and "Python" not in plan
 
 
@@ -25,7 +35,7 @@ def test_the_quality_report_scans_once(spark, sample_shop):
     assert executed_plan(users.quality_report(spark, sample_shop)).count("FileScan") == 1
 
 
-def test_the_segment_needs_no_join_and_its_credit_cut_reaches_the_scan(spark, sample_shop, settings):
+def test_the_segment_needs_no_join_and_its_credit_cut_reaches_the_scan(spark, sample_shop, settings, many_splits):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(users.high_value_users_approx(spark, sample_shop))
     assert "GreaterThanOrEqual(credit_score," in plan

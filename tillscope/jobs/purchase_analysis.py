@@ -11,7 +11,7 @@ from tillscope.analyses.purchases import parse_items, purchase_lines
 from tillscope.jobs.outputs import publish_all
 from tillscope.operators.joins import lookup_table
 from tillscope.sources.catalog import load_catalog
-from tillscope.sources.tables import scan_parquet, scan_purchases, taxonomy_table
+from tillscope.sources.tables import scan_parquet, scan_purchases, spread_scan, taxonomy_table
 from tillscope.workspace import materialize_columns
 
 
@@ -64,7 +64,7 @@ def run_purchase_analysis(
         taxonomy_path: A Parquet table of ``leaf, main_category``; by default the built-in taxonomy.
         multiline_catalog: Whether each catalog file is one document, as opposed to one per line.
     """
-    purchases = parse_items(scan_purchases(spark, purchases_path))
+    purchases = parse_items(spread_scan(scan_purchases(spark, purchases_path)))
     catalog = lookup_table(load_catalog(spark, catalog_path, multiline_catalog))
     taxonomy = scan_parquet(spark, taxonomy_path) if taxonomy_path else taxonomy_table(spark)
     lines = materialize_columns(purchase_lines(purchases, catalog, taxonomy))

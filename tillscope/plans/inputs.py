@@ -74,7 +74,7 @@ class Shop:
     def _records(self, table: tables.RawTable) -> DataFrame:
         if self._streaming:
             return read_stream(self._spark, table, self._data_dir)
-        return table.read(self._spark, self._data_dir)
+        return tables.spread_scan(table.read(self._spark, self._data_dir))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

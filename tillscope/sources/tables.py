@@ -59,6 +59,15 @@ def scan_purchases(spark: SparkSession, path: str) -> DataFrame:
     return records
 
 
+def spread_scan(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a file scan out to all cores if it has too few splits to keep half of them busy.
+
+    Parsing a record costs far more than moving it. A large input has splits enough, and is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` into the folder ``path``, replacing what it held, and return them as read back."""
     rows.write.parquet(path, mode="overwrite")
