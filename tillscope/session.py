@@ -17,8 +17,6 @@ APPLICATION_SETTINGS = {
 # Applied only where the deployment has not chosen a value of its own.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # A catalog is sized by its JSON text, which is far larger than the three columns that are broadcast.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
