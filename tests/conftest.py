@@ -50,6 +50,7 @@ def as_if_huge(monkeypatch, settings):
     monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", 5)
     monkeypatch.setattr(itemsets, "MAX_LISTED_SUBSETS", -1)
     monkeypatch.setattr(sequences, "FAN_IN", 8)
+    monkeypatch.setattr(sequences, "MAX_LISTED_PATTERNS", -1)
     monkeypatch.setattr(cooccurrence, "BLOCK_ITEMS", 8)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 

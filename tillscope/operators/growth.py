@@ -30,6 +30,7 @@ class Alphabet:
     """
 
     items: Column
+    size: int
 
     def within(self, items: Column) -> Column:
         """The distinct ``items`` that are in the alphabet, in their own order."""
@@ -54,7 +55,7 @@ def frequent_alphabet(records: DataFrame, items: Column, min_support: float, by:
     counts = held.groupBy(*by, "item").agg(F.sum("weight").alias("freq"))
     frequent = with_total(counts, records, by).where((support() >= min_support) & F.col("item").isNotNull())
     values = sorted({row.item for row in frequent.select("item").collect()})
-    return Alphabet(F.lit(values).cast(ArrayType(held.schema["item"].dataType)))
+    return Alphabet(F.lit(values).cast(ArrayType(held.schema["item"].dataType)), len(values))
 
 
 def grow_patterns(

@@ -4,11 +4,13 @@ A history is a row whose ``steps`` column is a list of lists of items. The three
 pattern is extended on a history's timeline. Each history counts once for a pattern.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import let
-from tillscope.operators.growth import Alphabet, frequent_alphabet, grow_patterns
+from tillscope.operators.growth import Alphabet, frequent_alphabet, grow_patterns, support, with_total
 from tillscope.operators.joins import task_count
 from tillscope.operators.ranking import count_rows
 from tillscope.operators.timelines import all_after, first_after, occurs_after, shorten, timeline
@@ -16,6 +18,8 @@ from tillscope.workspace import materialize
 
 # How many steps, or shortened runs of steps, are joined in one row at a time.
 FAN_IN = 4096
+# Up to this many conceivable patterns, counting them all at once beats pruning them length by length.
+MAX_LISTED_PATTERNS = 250_000
 
 
 def build_sequences(steps: DataFrame, key: str, step_no: str, item: str, max_items: int) -> DataFrame:
@@ -46,7 +50,11 @@ def sequential_patterns(histories: DataFrame, min_support: float, max_items: int
     Each item is in a later step than the one before; any steps may lie between.
     """
     records, alphabet = _records(histories.select("steps"), min_support, end=F.lit(0))
-    patterns = grow_patterns(records, _extend_by_step, min_support, max_items)
+    if 1 < alphabet.size**max_items <= MAX_LISTED_PATTERNS:
+        counts = _count_all_patterns(records, alphabet.size, max_items)
+        patterns = materialize(with_total(counts, records, by=()).where(support() >= min_support))
+    else:
+        patterns = grow_patterns(records, _extend_by_step, min_support, max_items)
     return patterns.withColumn("items", alphabet.decode(F.col("items")))
 
 
@@ -135,6 +143,17 @@ def _extend_by_step(matches: DataFrame) -> DataFrame:
     return _entries_after(matches, end).withColumns({"item": entry["item"], "end": first_after(entry, end)})
 
 
+def _count_all_patterns(records: DataFrame, n_codes: int, max_items: int) -> DataFrame:
+    """``items, freq`` for every pattern that is held. Each is counted as one number with its codes as digits."""
+    matches, lengths = records.withColumn("number", F.lit(0)), []
+    for length in range(1, max_items + 1):
+        matches = _extend_by_step(matches).withColumn("number", F.col("number") * n_codes + F.col("item"))
+        digits = [F.expr(f"int(number DIV {n_codes**power} % {n_codes})") for power in reversed(range(length))]
+        counts = matches.groupBy("number").agg(F.sum("weight").alias("freq"))
+        lengths.append(counts.select(F.array(*digits).alias("items"), "freq"))
+    return reduce(DataFrame.unionByName, lengths)
+
+
 def _extend_by_step_or_item(matches: DataFrame) -> DataFrame:
     """``ends`` lists the steps at which the pattern can end, and ``last`` is its latest item.
 
