@@ -18,7 +18,8 @@ from tillscope.workspace import materialize
 
 # How many steps, or shortened runs of steps, are joined in one row at a time.
 FAN_IN = 4096
-# Up to this many conceivable patterns, counting them all at once beats pruning them length by length.
+# Up to this many items and conceivable patterns, counting them all at once beats pruning length by length.
+MAX_LISTED_ITEMS = 32
 MAX_LISTED_PATTERNS = 250_000
 
 
@@ -50,7 +51,7 @@ def sequential_patterns(histories: DataFrame, min_support: float, max_items: int
     Each item is in a later step than the one before; any steps may lie between.
     """
     records, alphabet = _records(histories.select("steps"), min_support, end=F.lit(0))
-    if 1 < alphabet.size**max_items <= MAX_LISTED_PATTERNS:
+    if alphabet.size <= MAX_LISTED_ITEMS and 1 < alphabet.size**max_items <= MAX_LISTED_PATTERNS:
         counts = _count_all_patterns(records, alphabet.size, max_items)
         patterns = materialize(with_total(counts, records, by=()).where(support() >= min_support))
     else:
@@ -144,13 +145,24 @@ def _extend_by_step(matches: DataFrame) -> DataFrame:
 
 
 def _count_all_patterns(records: DataFrame, n_codes: int, max_items: int) -> DataFrame:
-    """``items, freq`` for every pattern that is held. Each is counted as one number with its codes as digits."""
-    matches, lengths = records.withColumn("number", F.lit(0)), []
-    for length in range(1, max_items + 1):
-        matches = _extend_by_step(matches).withColumn("number", F.col("number") * n_codes + F.col("item"))
+    """``items, freq`` for all patterns, without pruning; ``freq`` is null for one that nobody holds.
+
+    A pattern less its last item is grouped on as one number, with its codes as digits. The last item gets a
+    counter per code, so the longest and most numerous patterns never become rows before they are counted.
+    """
+    last_steps = {
+        f"last_{code}": F.expr(f"size(get(filter(timeline, entry -> entry.item = {code}), 0).next)")
+        for code in range(n_codes)
+    }
+    counters = F.array(*(F.expr(f"sum(weight) FILTER (WHERE {last} > `end`)") for last in last_steps))
+    matches, lengths = records.withColumns({"number": F.lit(0), **last_steps}), []
+    for length in range(max_items):
+        if length:
+            matches = _extend_by_step(matches).withColumn("number", F.col("number") * n_codes + F.col("item"))
         digits = [F.expr(f"int(number DIV {n_codes**power} % {n_codes})") for power in reversed(range(length))]
-        counts = matches.groupBy("number").agg(F.sum("weight").alias("freq"))
-        lengths.append(counts.select(F.array(*digits).alias("items"), "freq"))
+        counts = matches.groupBy("number").agg(counters.alias("counters"))
+        counts = counts.select("number", F.posexplode("counters").alias("item", "freq"))
+        lengths.append(counts.select(F.array(*digits, "item").alias("items"), "freq"))
     return reduce(DataFrame.unionByName, lengths)
 
 
