@@ -150,12 +150,10 @@ def _count_all_patterns(records: DataFrame, n_codes: int, max_items: int) -> Dat
     A pattern less its last item is grouped on as one number, with its codes as digits. The last item gets a
     counter per code, so the longest and most numerous patterns never become rows before they are counted.
     """
-    last_steps = {
-        f"last_{code}": F.expr(f"size(get(filter(timeline, entry -> entry.item = {code}), 0).next)")
-        for code in range(n_codes)
-    }
+    last_of = F.expr("map_from_arrays(timeline.item, transform(timeline, entry -> size(entry.next)))")
+    last_steps = {f"last_{code}": F.expr(f"last_of[{code}]") for code in range(n_codes)}
     counters = F.array(*(F.expr(f"sum(weight) FILTER (WHERE {last} > `end`)") for last in last_steps))
-    matches, lengths = records.withColumns({"number": F.lit(0), **last_steps}), []
+    matches, lengths = records.withColumn("last_of", last_of).withColumns({"number": F.lit(0), **last_steps}), []
     for length in range(max_items):
         if length:
             matches = _extend_by_step(matches).withColumn("number", F.col("number") * n_codes + F.col("item"))
