@@ -63,7 +63,7 @@ def partner_counts(baskets: DataFrame, n_items: int) -> DataFrame:
 def _summarise_tiles(
     baskets: DataFrame, n_items: int, summary: tiles.Summary, schema: str, floors: DataFrame | None = None
 ) -> DataFrame:
-    n_tasks = task_count(baskets.sparkSession)
+    n_tasks = task_count(baskets)
     n_blocks = min(math.ceil(max(n_items / BLOCK_ITEMS, 2 * math.sqrt(n_tasks))), _MAX_BLOCKS)
 
     def summarise(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,7 +38,7 @@ def basket_pagerank(baskets: DataFrame, iterations: int, damping: float) -> Data
     n_items = max(items.count(), 1)
     scores = items.withColumn("score", F.lit(1 / n_items))
     # Cached in this layout, the members need neither a shuffle nor a sort while the scores are broadcast.
-    members = members.repartition(task_count(baskets.sparkSession), "basket").sortWithinPartitions("basket").persist()
+    members = members.repartition(task_count(baskets), "basket").sortWithinPartitions("basket").persist()
     received = F.col("weight") * (F.sum("paid").over(Window.partitionBy("basket")) - F.col("paid"))
     score = ((1 - damping) / n_items + damping * F.sum("received")).alias("score")
     try:

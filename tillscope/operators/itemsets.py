@@ -54,7 +54,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, by: Sequence[str]
         return materialize(_count_all_subsets(distinct, min_support, by))
     alphabet = frequent_alphabet(distinct, F.col("items"), min_support, by)
     codes = F.transform(alphabet.within(F.col("items")), alphabet.code)
-    records = distinct.repartition(task_count(baskets.sparkSession)).withColumns({"items": codes, "last": F.lit(-1)})
+    records = distinct.repartition(task_count(baskets)).withColumns({"items": codes, "last": F.lit(-1)})
     coded = grow_patterns(materialize(records), _extend_itemset, min_support, by=by)
     return coded.withColumn("items", alphabet.decode(F.col("items")))
 

@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.workspace import materialize
 
-# Rows of a few short columns take some tens of megabytes at this count.
+# Rows of a few numbers take some tens of megabytes at this count.
 BROADCAST_ROWS = 500_000
+# The limit for rows of any width, measured on their values written as text.
+BROADCAST_BYTES = 32 * 2**20
+# A join key is hot if it holds more than one in this many rows, so there are fewer hot keys than this.
+HOT_KEYS = 100_000
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -17,9 +21,25 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Narrow ``rows`` made ready for repeated joins: stored, counted, and broadcast if that count is small."""
+    """``rows`` made ready for repeated joins: stored, measured, and broadcast if few in number and in bytes."""
     stored = materialize(rows)
-    return broadcast_if_small(stored, stored.count())
+    n_rows, n_bytes = stored.select(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    return broadcast_if_small(stored, n_rows) if (n_bytes or 0) <= BROADCAST_BYTES else stored
+
+
+def join_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of ``rows`` to a narrow ``table`` that never sends a hot key to one task.
+
+    ``table`` has one row per key, and its column ``count`` says how many of the ``rows`` hold that key. A
+    small table is broadcast whole. Of a large one only the hot keys are, and the other rows are shuffled;
+    ``rows`` are then read twice, so they should be stored.
+    """
+    keys, table = list(keys), materialize(table)
+    n_keys, n_rows = table.select(F.count("*"), F.zeroifnull(F.sum(count))).first()
+    if n_keys <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table.drop(count)), keys, how)
+    hot = F.broadcast(table.where(F.col(count) > n_rows / HOT_KEYS).drop(count))
+    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(table.drop(count), keys, how))
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,9 +53,17 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to give a stage that computes much on few bytes: one per core, or more if so configured.
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to give a stage over ``rows`` that adaptive execution cannot size.
 
-    Adaptive execution sizes stages by their bytes, and would leave most cores idle in such a stage.
+    That is one per core, per shuffle partition or per split of the largest table scanned, whichever is most.
     """
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    spark = rows.sparkSession
+    # PySpark shows neither the size of a plan's inputs nor settings parsed as bytes, so this asks the JVM.
+    settings = spark._jsparkSession.sessionState().conf()
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    sizes = [int(scan.stats().sizeInBytes()) for scan in scans]
+    largest = max((size for size in sizes if size < settings.defaultSizeInBytes()), default=0)
+    n_splits = largest // settings.filesMaxPartitionBytes()
+    return max(spark.sparkContext.defaultParallelism, settings.numShufflePartitions(), n_splits)

@@ -77,7 +77,7 @@ def _slice_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]
     In a sliced group the number rises along ``order``; any other group has a single one. As many groups
     are sliced as there are tasks, so none that stays whole exceeds a task's fair share.
     """
-    n_tasks = task_count(rows.sparkSession)
+    n_tasks = task_count(rows)
     rows = materialize_columns(rows.withColumn(_SLICE, F.pmod(F.hash(F.lit(0), *by), F.lit(n_tasks))))
     key = [*by, _SLICE]
     sizes = count_rows(rows, key, "_rows").where(F.col("_rows") > SMALL_GROUP_ROWS)

@@ -129,7 +129,7 @@ def _records(histories: DataFrame, min_support: float, **state: Column) -> tuple
     items = F.flatten("steps")
     alphabet = frequent_alphabet(distinct, items, min_support)
     coded = timeline(F.col("steps"), alphabet.within(items), alphabet.code)
-    records = distinct.repartition(task_count(histories.sparkSession)).withColumns({"timeline": coded, **state})
+    records = distinct.repartition(task_count(histories)).withColumns({"timeline": coded, **state})
     return materialize(records.drop("steps")), alphabet
 
 

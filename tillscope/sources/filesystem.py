@@ -6,18 +6,18 @@ from pyspark.sql import SparkSession
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, as opposed to a folder or nothing."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     return storage.exists(location) and storage.getFileStatus(location).isFile()
 
 
 def complete_folders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders in ``path`` that Spark has finished writing."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     folders = [status.getPath() for status in storage.listStatus(location)] if storage.exists(location) else []
     return [folder.getName() for folder in folders if storage.exists(folder.suffix("/_SUCCESS"))]
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    # PySpark has no file system API of its own, so this goes to Hadoop's.
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for ``path``; PySpark has no file system API of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

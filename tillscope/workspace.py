@@ -6,10 +6,13 @@ Intermediate results and unnamed outputs go to the shared folder named by ``spar
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.sources.filesystem import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -44,3 +47,16 @@ def materialize_columns(rows: DataFrame, partition_by: Sequence[str] = ()) -> Da
     path = new_folder(rows.sparkSession, "table")
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep bulky ``rows`` compressed in a new folder for the length of a ``with`` block, and then remove it."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "staged")
+    try:
+        rows.write.parquet(path, compression="zstd")
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        storage, location = locate(spark, path)
+        storage.delete(location, True)
