@@ -124,14 +124,17 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of each label every term occurs. A cue word keeps its part, and is no term."""
+    """In how many documents of each label every term occurs. A cue word keeps its part, and is no term.
+
+    A stem counts once for each of its forms in a document, so a family of rare insults shows in few labels.
+    """
     reserved = {term for word in CUES for term in terms_of(word)}
     for batch in batches:
         for start, stop in spans(flat(batch["content"])[1], _SLICE_BYTES):
             counts = (Counter(), Counter())
             for row in batch[start:stop].to_pylist():
                 words = {word for passage in passages(folded(row["content"])) for word in WORD.findall(passage)}
-                counts[row["label"]].update({term for word in words for term in terms_of(word)} - reserved)
+                counts[row["label"]].update(term for word in words for term in terms_of(word) if term not in reserved)
             for label, found in enumerate(counts):
                 terms, sizes = pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())
                 yield pa.record_batch({"term": terms, "label": np.full(len(found), label, np.int32), "n": sizes})
