@@ -36,6 +36,19 @@ CATALOG = [
     None,
 ]
 
+_SOUND = '{"products":[{"id":1,"category":"耳机","price":6000}]}'
+# Five documents that only start well, and two that are valid but repeat keys and mistype fields.
+TRICKY_CATALOG = [
+    _SOUND + " junk",
+    _SOUND + "}",
+    _SOUND + _SOUND,
+    f"[{_SOUND}]",
+    '{"products":[{"id":1,"price":6000},{"id":}],"next":1}',
+    '{"n":1,"n":2,"products":[{"id":2,"category":"外套","price":"x"}]}',
+    r"""{"products":[5,"{\"id\":1}",[{"id":1}],{"n":"\\","n":2,"id":3,"category":7,"price":7000},
+        {"id":4,"category":["a"]}]}""",
+]
+
 
 def awkward_users() -> list[dict]:
     """User records with repeated ids, ties, copies and every kind of bad value."""

@@ -22,6 +22,8 @@ RAW_TABLES = (USER_RECORDS, PURCHASE_RECORDS, CATALOG_DOCUMENTS, CATEGORY_TAXONO
 
 def data_folder(scale: str) -> str:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {scale}/")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -93,6 +93,17 @@ def test_a_mistyped_field_is_null_alone(check):
     check(summary, "STRING", pairs)
 
 
+def test_a_repeated_key_costs_no_field_and_a_category_that_is_no_text_keeps_its_json(spark):
+    cases = {
+        '{"n":1,"n":2,"average_price":"x","category":"a","items":[{"id":3}]}': (None, "a", [3]),
+        '{"average_price":1,"average_price":2,"category":7,"items":[4,{"n":1,"n":2,"id":3}]}': (2.0, "7", [None, 3]),
+        '{"category":["a"],"items":["{\\u0022id\\u0022:3}"]}': (None, '["a"]', [None]),
+    }
+    read = documents.read_document(F.col("text"), documents.PURCHASE_SCHEMA)
+    rows = spark.createDataFrame([(text,) for text in cases], "text STRING")
+    assert_same_rows(rows.select(read["average_price"], read["category"], documents.item_ids(read)), cases.values())
+
+
 def expected_purchase(text):
     """The fields of a purchase according to Python's own JSON parser."""
     try:

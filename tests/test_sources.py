@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.awkward_shop import CATALOG
+from tests.awkward_shop import CATALOG, TRICKY_CATALOG
 from tests.support import assert_same_rows, catalog_document
 from tillscope.sources.batches import BatchTable, KeyedTable
 from tillscope.sources.catalog import load_catalog, parse_catalog
@@ -30,6 +30,25 @@ def test_catalog_files_and_catalog_rows_give_the_same_products(spark, tmp_path):
     assert_same_rows(products.where("product_id IS NULL"), [(None, "相机", 80.0), (None, None, None), (None, "", 3.0)])
 
 
+def test_only_one_whole_object_gives_products_and_a_repeated_key_costs_none(spark, tmp_path):
+    for number, body in enumerate(TRICKY_CATALOG):
+        (tmp_path / f"{number}.json").write_text(body, encoding="utf-8")
+    rows = spark.createDataFrame([(body,) for body in TRICKY_CATALOG], "body STRING")
+    expected = [(2, "外套", None), (3, "7", 7000.0), (4, '["a"]', None), *[(None, None, None)] * 3]
+    assert_same_rows(load_catalog(spark, str(tmp_path)), expected)
+    assert_same_rows(parse_catalog(rows), expected)
+
+
+def test_a_very_large_catalog_file_with_faults_gives_all_its_products(spark, tmp_path):
+    note = "x" * 1020
+    products = "".join(f'{{"id":{number},"price":2.5,"note":"{note}"}},' for number in range(140_000))
+    file = tmp_path / "catalog.json"
+    file.write_text(f'{{"products":[{products}"stray",{{"id":-1,"price":"free"}}]}}', encoding="utf-8-sig")
+    assert file.stat().st_size > 140 * 2**20
+    totals = load_catalog(spark, str(file)).select(F.count("*"), F.count("product_id"), F.sum("price"))
+    assert totals.collect() == [(140_002, 140_001, 350_000.0)]
+
+
 def test_a_catalog_file_may_hold_one_document_per_line(spark, tmp_path):
     lines = [catalog_document((1, "耳机", 2.0)), "{broken", catalog_document((2, "外套", 3.0))]
     (tmp_path / "catalog.json").write_text("\n".join(lines), encoding="utf-8")
@@ -95,3 +114,5 @@ def test_a_keyed_table_holds_the_latest_row_of_each_key(spark, tmp_path):
     table.upsert(spark.createDataFrame([(1, "replayed")], schema), len(batches) - 1)
     assert_same_rows(table.read(), expected.items())
     assert len(table.superseded_folders()) == 3
+    with pytest.raises(RuntimeError, match="progress"):
+        table.upsert(spark.createDataFrame([(1, "from a stream that started again")], schema), 0)

@@ -1,7 +1,8 @@
 """Typed views of the JSON documents in the raw tables.
 
-A missing field, or one that is not the number or list it should be, is null alone. Text that is not a
-JSON object leaves every field null.
+A missing field, or one that is not the number or list it should be, is null alone. A number, list or object
+where text belongs is kept as its JSON text, so the category 7 is "7". Of a repeated key the last counts.
+Text that is not exactly one JSON object leaves every field null. None of this depends on a document's size.
 """
 
 from pyspark.sql import Column
@@ -37,32 +38,30 @@ def read_document(text: Column, schema: str) -> Column:
     # Spark ignores whatever follows the first object. A field put before the last brace shows that it got there.
     marked = F.regexp_replace(text, r"\}[ \t\r\n]*\z", ',"_whole":true}')
     parsed = F.from_json(marked, f"{schema}, _whole BOOLEAN, {UNFIT} STRING", JSON_OPTIONS)
-    return let(parsed, lambda document: F.when(document["_whole"] & is_well_formed(document[UNFIT]), document))
+    return let(parsed, lambda document: F.when(document["_whole"] & _is_well_formed(document[UNFIT]), document))
 
 
-def is_well_formed(unfit: Column) -> Column:
-    """Whether a document is valid JSON, given its ``UNFIT`` field.
+def read_list(document: Column, field: str, element_type: str) -> Column:
+    """The list of objects in ``field`` of a result of :func:`read_document`; any other element is null.
 
-    Spark treats some syntax errors like a mistyped field and keeps the fields before them. The few
-    documents that did not fit are therefore put to a parser that has no such tolerance.
+    Spark gives up on a list of structs at the first element that is not an object. Those rare documents
+    are read again element by element, so that a stray element does not cost its neighbours.
     """
-    return unfit.isNull() | F.try_parse_json(unfit).isNotNull()
 
+    def elements(text: Column) -> Column:
+        return F.from_json(text, f"{field} ARRAY<STRING>")[field]
 
-def recover_list(objects: Column, unfit: Column, field: str, element_type: str) -> Column:
-    """The list ``objects`` that was read from ``field`` of a document, or a second reading where that failed.
+    def typed(element: Column, unquoted: Column) -> Column:
+        return F.when(unquoted.contains('"'), F.from_json(element, element_type, JSON_OPTIONS))
 
-    Spark gives up on a list of structs at the first element that is not an object. Those rare documents
-    are read again element by element, so that a stray element does not cost its neighbours.
-    """
-    elements = F.from_json(unfit, f"{field} ARRAY<VARIANT>")[field]
-    typed = F.transform(elements, lambda element: F.from_json(F.to_json(element), element_type, JSON_OPTIONS))
-    return F.coalesce(objects, typed)
+    # Read as text, an object looks like a string that spells one. Without escaped quotes, only the object has any.
+    without_quotes = F.regexp_replace(document[UNFIT], r'\\(?:[\\"]|u0022)', "")
+    return F.coalesce(document[field], F.zip_with(elements(document[UNFIT]), elements(without_quotes), typed))
 
 
 def item_ids(purchase: Column) -> Column:
     """The id of each item of a ``purchase`` read with ``PURCHASE_SCHEMA``; null for an item without one."""
-    return recover_list(purchase["items"], purchase[UNFIT], "items", ITEM_TYPE)["id"]
+    return read_list(purchase, "items", ITEM_TYPE)["id"]
 
 
 def read_item_ids(text: Column) -> Column:
@@ -74,3 +73,12 @@ def read_item_ids(text: Column) -> Column:
     digits = F.regexp_extract_all(F.substring_index(text, "[", -1), F.lit(r"\d+"), 0)
     parsed = let(read_document(text, PURCHASE_SCHEMA), item_ids)
     return F.when(text.rlike(_USUAL_PURCHASE), digits.cast("array<bigint>")).otherwise(parsed)
+
+
+def _is_well_formed(unfit: Column) -> Column:
+    """Whether a marked document is valid JSON, given its ``UNFIT`` field.
+
+    Spark treats some syntax errors like a mistyped field and reads on. The few documents that did not fit are
+    therefore read again for the mark alone: every other field is then skipped, and any error in one is final.
+    """
+    return unfit.isNull() | F.from_json(unfit, "_whole BOOLEAN", JSON_OPTIONS)["_whole"]

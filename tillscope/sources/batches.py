@@ -63,9 +63,19 @@ class KeyedTable:
     snapshot_every: int = 32
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows; ``changes`` has one per key. A batch that is already stored stays as it is."""
+        """Insert or replace rows; ``changes`` has one per key.
+
+        The latest batch may come again, and then stays as it is. An earlier one is refused: no stream replays
+        that, so its writer must have lost its progress and started counting anew.
+        """
         live, number = self._live_batches(), f"{batch_id:012d}"
-        if live and live[-1] >= number:
+        latest = int(live[-1].partition("-")[0]) if live else -1
+        if batch_id < latest:
+            raise RuntimeError(
+                f"{self.store.path} is at batch {latest} but was given batch {batch_id}; "
+                "restore the stream's progress folder or start it in a new folder"
+            )
+        if batch_id == latest:
             # A stream that replays a batch commits its state only if the batch is computed.
             changes.write.format("noop").mode("append").save()
         elif not live:

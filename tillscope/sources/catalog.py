@@ -3,35 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.documents import (
-    CATALOG_SCHEMA,
-    JSON_OPTIONS,
-    PRODUCT_TYPE,
-    UNFIT,
-    is_well_formed,
-    read_document,
-    recover_list,
-)
-from tillscope.sources.json_files import scan_json
+from tillscope.functions.documents import CATALOG_SCHEMA, PRODUCT_TYPE, read_document, read_list
+
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def load_catalog(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """One ``product_id, category, price`` row for each product listed in the JSON files at ``path``.
 
     Each file is one document, on one line or indented; pass ``multiline=False`` for files with one
-    document per line. Malformed files give no rows, and products listed twice are both kept.
+    document per line. Malformed files give no rows, and products listed twice are both kept. A document
+    is parsed whole by one task, so a catalog of gigabytes should come as many documents.
     """
-    schema = f"{CATALOG_SCHEMA}, {UNFIT} STRING"
-    files = scan_json(spark, path, schema, multiline, recursiveFileLookup="true", **JSON_OPTIONS)
-    return _product_rows(files.where(is_well_formed(F.col(UNFIT))))
+    # Spark's JSON source would take products from a document that has more text after it.
+    files = spark.read.text(path, wholetext=multiline, recursiveFileLookup=True)
+    return parse_catalog(files.select(F.ltrim("value", F.lit(BYTE_ORDER_MARK)).alias("body")))
 
 
 def parse_catalog(documents: DataFrame) -> DataFrame:
     """The same rows as :func:`load_catalog`, from documents held in the text column ``body``."""
     parsed = documents.select(read_document(F.col("body"), CATALOG_SCHEMA).alias("catalog"))
-    return _product_rows(parsed.select("catalog.*"))
-
-
-def _product_rows(catalogs: DataFrame) -> DataFrame:
-    products = recover_list(F.col("products"), F.col(UNFIT), "products", PRODUCT_TYPE)
-    return catalogs.select(F.inline(products).alias("product_id", "category", "price"))
+    products = read_list(F.col("catalog"), "products", PRODUCT_TYPE)
+    return parsed.select(F.inline(products).alias("product_id", "category", "price"))
