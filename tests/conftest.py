@@ -4,7 +4,7 @@ import pytest
 
 from tests.awkward_shop import write_awkward_shop
 from tests.support import data_folder, write_shop
-from tillscope.operators import cooccurrence, itemsets, joins, ordered, sequences
+from tillscope.operators import cooccurrence, itemsets, joins, ordered, sequences, tiles
 from tillscope.session import build_session
 
 
@@ -47,11 +47,15 @@ def settings(spark):
 def as_if_huge(monkeypatch, settings):
     """Shrink every size limit, so that a few rows take the paths meant for very large data."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "HOT_KEYS", 10)
     monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", 5)
     monkeypatch.setattr(itemsets, "MAX_LISTED_SUBSETS", -1)
     monkeypatch.setattr(sequences, "FAN_IN", 8)
     monkeypatch.setattr(sequences, "MAX_LISTED_PATTERNS", -1)
     monkeypatch.setattr(cooccurrence, "BLOCK_ITEMS", 8)
+    monkeypatch.setattr(cooccurrence, "TILE_PAIRS", 300)
+    monkeypatch.setattr(cooccurrence, "ROW_ITEMS", 8)
+    monkeypatch.setattr(tiles, "DENSE_CELLS", 60)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 

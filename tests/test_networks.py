@@ -83,6 +83,13 @@ def test_a_giant_basket_is_counted_in_full(spark):
     assert_same_rows(best, [(0, 1, 5997), (1, 1, 1), (5998, 2, 1), (5999, 2, 1)])
 
 
+def test_the_number_of_tiles_follows_the_pairs_and_not_the_items(spark):
+    small = spark.range(2000).select(F.sequence(F.col("id") * 3, F.col("id") * 3 + 2).alias("items"))
+    giant = spark.range(1).select(F.sequence(F.lit(1), F.lit(50_000)).alias("items"))
+    assert cooccurrence._block_count(small, None, n_items=10**7, n_tasks=4) == 4
+    assert cooccurrence._block_count(giant, None, n_items=10**7, n_tasks=4) == 71
+
+
 def test_pagerank_through_baskets_equals_pagerank_over_pairs(rows, partners):
     scores = dict.fromkeys(partners, 1 / len(partners))
     for _ in range(3):

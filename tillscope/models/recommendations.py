@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.analyses.purchases import explode_items
-from tillscope.operators.cooccurrence import top_partners
+from tillscope.operators.cooccurrence import gather_baskets, top_partners
 from tillscope.operators.joins import broadcast_if_small
 from tillscope.operators.ordered import with_row_number
 from tillscope.operators.ranking import count_rows, top_per_group
@@ -14,8 +14,6 @@ from tillscope.workspace import materialize
 
 # A product is treated as if this many more buyers had bought it alone, which discounts chance overlaps.
 SHRINKAGE = 200
-# A longer history is learned from as several baskets of about this size, so that no row grows with it.
-BASKET_ITEMS = 1000
 
 
 def product_recommendations(purchases: DataFrame, cutoff: date, k: int = 10, neighbours: int = 5) -> DataFrame:
@@ -31,36 +29,33 @@ def product_recommendations(purchases: DataFrame, cutoff: date, k: int = 10, nei
     products = count_rows(owned, ["item"], "n_buyers").withColumn("rarity", -F.col("n_buyers"))
     products = materialize(with_row_number(products, [], ["rarity", "item"], "rank"))
     n_products = products.count()
+    prior = (F.col("n_buyers") / max(buyers.count(), 1)).alias("prior")
 
     # Of the k + n most popular products, a buyer who owns n lacks at least k, so no list falls short.
     reach = F.sequence(F.lit(1), F.least(F.col("n_owned") + k, F.lit(n_products)))
     popular = (
         buyers.select("id", F.explode(reach).alias("rank"))
         .join(broadcast_if_small(products, n_products), "rank")
-        .select("id", "item", (F.col("n_buyers") / max(buyers.count(), 1)).alias("score"))
+        .select("id", "item", prior, F.lit(0.0).alias("bonus"))
     )
+    baskets, long_baskets = gather_baskets(owned.toDF("basket", "item"), buyers.toDF("basket", "n"))
     similar = (
-        top_partners(_baskets(owned, buyers), n_products, neighbours)
+        top_partners(baskets, n_products, neighbours, long_baskets)
         .join(broadcast_if_small(products, n_products), "item")
-        .select("item", "partner", (F.col("together") / (F.col("n_buyers") + SHRINKAGE)).alias("score"))
+        .select("item", "partner", (F.col("together") / (F.col("n_buyers") + SHRINKAGE)).alias("bonus"))
+        .join(broadcast_if_small(products.select(F.col("item").alias("partner"), prior), n_products), "partner")
     )
     related = owned.join(broadcast_if_small(similar, n_products * neighbours), "item").select(
-        "id", F.col("partner").alias("item"), "score"
+        "id", F.col("partner").alias("item"), "prior", "bonus"
     )
-    # Owned products come along without a score, which rules them out in the same shuffle.
+    # Owned products come along without a prior, which rules them out in the same shuffle.
+    score = F.round(F.max("prior") + F.sum("bonus"), 12).alias("score")
     scored = (
         popular.unionByName(related)
         .unionByName(owned, allowMissingColumns=True)
         .groupBy("id", F.col("item").alias("product_id"))
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.bool_or(F.col("score").isNull()).alias("owned"))
+        .agg(score, F.bool_or(F.col("prior").isNull()).alias("owned"))
         .where(~F.col("owned"))
     )
     best = top_per_group(scored, ["id"], [F.desc("score"), "product_id"], k)
     return best.select("id", "place", "product_id", "score")
-
-
-def _baskets(owned: DataFrame, buyers: DataFrame) -> DataFrame:
-    heavy = buyers.where(F.col("n_owned") > BASKET_ITEMS)
-    part = F.pmod(F.xxhash64("item"), F.ceil(F.col("n_owned") / BASKET_ITEMS))
-    baskets = owned.join(heavy, "id", "left").groupBy("id", part).agg(F.collect_list("item").alias("items"))
-    return baskets.select("items", F.lit(1).alias("weight"))

@@ -4,7 +4,10 @@ The counts form a matrix: the basket-by-item matrix multiplied by its own transp
 taken in tiles. Items are hashed into blocks, a basket is cut into one part per block, and each tile adds
 up the parts that fall in its two blocks. A basket of ten thousand items thus costs a few rows per tile
 instead of a hundred million pairs. A best seller is only one row of the matrix, spread over many tiles,
-and a task's memory depends on the size of a block alone. Only a summary of each tile leaves its task.
+and only a summary of each tile leaves its task.
+
+There are just enough blocks for a tile to have either few cells or few pairs to add. So the number of tiles
+follows the pairs that occur, and not the square of the number of items.
 
 Baskets are rows with a list of distinct 64-bit ``items`` and a ``weight``, the number of such baskets.
 """
@@ -18,11 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators import tiles
-from tillscope.operators.joins import task_count
-from tillscope.operators.ranking import top_per_group
+from tillscope.operators.joins import join_counted, task_count
+from tillscope.operators.ranking import count_rows, top_per_group
+from tillscope.workspace import materialize
 
-# The most items that a block holds on average; a full tile of counts then takes 8 MB.
+# How many items a block needs to hold at most; a full tile of counts then takes 8 MB.
 BLOCK_ITEMS = 1024
+# Blocks may be larger than that as long as a tile gets no more than this many pairs on average.
+TILE_PAIRS = 500_000
+# The most items that :func:`gather_baskets` puts in one row.
+ROW_ITEMS = 1000
 # Tiles are numbered in 32 bits. Beyond some sixty million items, blocks grow instead of their number.
 _MAX_BLOCKS = 65_535
 
@@ -32,13 +40,25 @@ def item_counts(baskets: DataFrame) -> DataFrame:
     return baskets.select(F.explode("items").alias("item"), "weight").groupBy("item").agg(F.sum("weight").alias("n"))
 
 
-def top_partners(baskets: DataFrame, n_items: int, k: int) -> DataFrame:
+def gather_baskets(members: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored ``basket, item`` rows as baskets, and apart from those the rows of baskets too long for one row.
+
+    ``sizes`` has the number ``n`` of rows of each ``basket``.
+    """
+    long = sizes.where(F.col("n") > ROW_ITEMS).withColumn("long", F.lit(True))
+    marked = join_counted(members, long, ["basket"], "n", "left")
+    short = marked.where("long IS NULL").groupBy("basket").agg(F.collect_list("item").alias("items"))
+    return materialize(short.select("items", F.lit(1).alias("weight"))), marked.where("long").drop("long")
+
+
+def top_partners(baskets: DataFrame, n_items: int, k: int, long_baskets: DataFrame | None = None) -> DataFrame:
     """Each item's ``k`` commonest partners as ``item, partner, together, place``, ties to the lesser partner.
 
     ``n_items``, the number of different items, sizes the blocks here and below; an estimate will do.
+    ``long_baskets`` adds further baskets of any length, given as distinct ``basket, item`` rows.
     """
     schema = "item BIGINT, partner BIGINT, together BIGINT"
-    candidates = _summarise_tiles(baskets, n_items, partial(tiles.strongest, k), schema)
+    candidates = _summarise_tiles(baskets, n_items, partial(tiles.strongest, k), schema, long_baskets=long_baskets)
     return top_per_group(candidates, ["item"], [F.desc("together"), "partner"], k)
 
 
@@ -61,16 +81,23 @@ def partner_counts(baskets: DataFrame, n_items: int) -> DataFrame:
 
 
 def _summarise_tiles(
-    baskets: DataFrame, n_items: int, summary: tiles.Summary, schema: str, floors: DataFrame | None = None
+    baskets: DataFrame,
+    n_items: int,
+    summary: tiles.Summary,
+    schema: str,
+    floors: DataFrame | None = None,
+    long_baskets: DataFrame | None = None,
 ) -> DataFrame:
     n_tasks = task_count(baskets)
-    n_blocks = min(math.ceil(max(n_items / BLOCK_ITEMS, 2 * math.sqrt(n_tasks))), _MAX_BLOCKS)
+    n_blocks = _block_count(baskets, long_baskets, n_items, n_tasks)
 
     def summarise(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, diagonal = key
         yield from tiles.summarise_tile(summary, diagonal.as_py(), batches)
 
     rectangles = _rectangles(baskets.repartition(n_tasks), n_blocks)
+    if long_baskets is not None:
+        rectangles = rectangles.unionByName(_long_rectangles(long_baskets, n_blocks))
     # Merging equal rectangles first keeps a very common pair from flooding its tile.
     rows = rectangles.groupBy("tile", "diagonal", "left", "right").agg(F.sum("weight").alias("weight"))
     if floors is None:
@@ -81,6 +108,17 @@ def _summarise_tiles(
     return rows.repartitionById(n_tasks, "tile").groupBy("tile", "diagonal").applyInArrow(summarise, schema)
 
 
+def _block_count(baskets: DataFrame, long_baskets: DataFrame | None, n_items: int, n_tasks: int) -> int:
+    """The fewest blocks that keep a tile small and still give every task a few tiles."""
+    for_tasks, for_memory = 2 * math.sqrt(n_tasks), n_items / BLOCK_ITEMS
+    if for_memory > for_tasks:
+        sizes = baskets.select(F.size("items").alias("n"))
+        if long_baskets is not None:
+            sizes = sizes.union(count_rows(long_baskets, ["basket"]).select("n"))
+        for_memory = min(for_memory, math.sqrt((sizes.select(F.sum(F.pow("n", 2))).first()[0] or 0) / TILE_PAIRS))
+    return min(math.ceil(max(for_tasks, for_memory)), _MAX_BLOCKS)
+
+
 def _rectangles(baskets: DataFrame, n_blocks: int) -> DataFrame:
     """For each basket and each tile on or above the diagonal that it touches, its items in the two blocks."""
 
@@ -98,14 +136,31 @@ def _rectangles(baskets: DataFrame, n_blocks: int) -> DataFrame:
     )
 
 
+def _long_rectangles(members: DataFrame, n_blocks: int) -> DataFrame:
+    """The same rows for baskets given item by item. A basket's parts meet only in twos, tile by tile."""
+    parts = members.groupBy("basket", _block(F.col("item"), n_blocks).alias("block"))
+    meetings = parts.agg(F.collect_list("item").alias("part")).withColumn("other", _each_block(n_blocks))
+    sides = {"left": F.col("block") <= F.col("other"), "right": F.col("block") >= F.col("other")}
+    return (
+        meetings.groupBy("basket", *_tile("block", "other"))
+        .agg(*(F.first(F.when(on_side, F.col("part")), ignorenulls=True).alias(name) for name, on_side in sides.items()))
+        .dropna(subset=list(sides))
+        .select("tile", "diagonal", "left", "right", F.lit(1).alias("weight"))
+    )
+
+
 def _floors_per_tile(floors: DataFrame, n_blocks: int) -> DataFrame:
     """For each tile and floor, the items of the tile's blocks that have that floor."""
     groups = floors.groupBy(_block(F.col("item"), n_blocks).alias("block"), "floor")
     items = groups.agg(F.collect_list("item").alias("left"))
-    meetings = items.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    meetings = items.withColumn("other", _each_block(n_blocks))
     return meetings.select(*_tile("block", "other"), "left", "floor")
 
 
+def _each_block(n_blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+
+
 def _block(item: Column, n_blocks: int) -> Column:
     return F.pmod(F.hash(item), F.lit(n_blocks))
 

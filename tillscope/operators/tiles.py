@@ -6,22 +6,44 @@ A tile arrives as rows of two kinds. A rectangle adds its ``weight`` to the cell
 
 import sys
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# Takes a tile's sorted row items, column items and counts, and returns the columns of the rows to keep.
-Summary = Callable[[np.ndarray, np.ndarray, np.ndarray], dict[str, np.ndarray]]
-
-# Rectangles of up to this many cells are added all at once; larger ones are worth a call each.
+# A tile is kept as a matrix while its items span at most this many cells, and as a list of cells beyond that.
+DENSE_CELLS = 2**21
+# Rectangles of up to this many cells are added to a matrix all at once; larger ones are worth a call each.
 SMALL_RECTANGLE = 256
 
 # Sending this code with the tasks means that workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class Cells(NamedTuple):
+    """The counts of a tile that are not zero. Each ``row`` and ``column`` is a place in the sorted items."""
+
+    items: np.ndarray
+    partners: np.ndarray
+    row: np.ndarray
+    column: np.ndarray
+    count: np.ndarray
+
+    def where(self, kept: np.ndarray) -> "Cells":
+        """Just the cells that are ``kept``."""
+        return self._replace(row=self.row[kept], column=self.column[kept], count=self.count[kept])
+
+    def mirrored(self) -> "Cells":
+        """The same counts with items and partners exchanged."""
+        return Cells(self.partners, self.items, self.column, self.row, self.count)
+
+
+# Returns the columns of the rows to keep of a tile.
+Summary = Callable[[Cells], dict[str, np.ndarray]]
+
+
 def summarise_tile(summary: Summary, diagonal: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up a tile and summarise it. A tile off the diagonal also stands for its mirror image."""
     tile, floors = _Tile(), {}
@@ -29,77 +51,106 @@ def summarise_tile(summary: Summary, diagonal: bool, batches: Iterator[pa.Record
         tile.add(batch.filter(batch["floor"].is_null()))
         for row in batch.filter(batch["floor"].is_valid()).to_pylist():
             floors |= dict.fromkeys(row["left"], row["floor"])
-    rows, columns, counts = tile.in_order()
-    if counts.size == 0:
-        return
+    cells = tile.cells()
     if floors:
-        row_floors, column_floors = ([floors.get(item, 0) for item in side.tolist()] for side in (rows, columns))
-        counts[counts < np.maximum.outer(row_floors, column_floors)] = 0
-    if diagonal:
-        np.fill_diagonal(counts, 0)
-    else:
-        yield pa.record_batch(summary(columns, rows, counts.T.copy()))
-    yield pa.record_batch(summary(rows, columns, counts))
+        row_floors, column_floors = (np.array([floors.get(item, 0) for item in side.tolist()]) for side in cells[:2])
+        cells = cells.where(cells.count >= np.maximum(row_floors[cells.row], column_floors[cells.column]))
+    for view in [cells.where(cells.row != cells.column)] if diagonal else [cells, cells.mirrored()]:
+        if len(view.count):
+            yield pa.record_batch(summary(view))
 
 
-def strongest(k: int, items: np.ndarray, partners: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+def strongest(k: int, cells: Cells) -> dict[str, np.ndarray]:
     """The ``k`` greatest counts of each row, ties to the least partner."""
-    every_row = np.arange(len(items))
-    chosen, together = np.empty((2, k, len(items)), np.int64)
-    for place in range(k):
-        chosen[place] = counts.argmax(axis=1)
-        together[place] = counts[every_row, chosen[place]]
-        counts[every_row, chosen[place]] = 0
-    place, row = np.nonzero(together)
-    return {"item": items[row], "partner": partners[chosen[place, row]], "together": together[place, row]}
-
-
-def connections(least: int, items: np.ndarray, partners: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    width = len(cells.partners)
+    merit = (cells.count + 1) * width - 1 - cells.column
+    # The best of each of k groups of columns are k cells, so a row's weakest such cell rules out most others.
+    leaders = np.zeros(len(cells.items) * k, np.int64)
+    np.maximum.at(leaders, cells.row * k + (np.arange(width) % k)[cells.column], merit)
+    contends = merit >= leaders.reshape(-1, k).min(axis=1)[cells.row]
+    order = np.flatnonzero(contends)[np.lexsort((-merit[contends], cells.row[contends]))]
+    best = cells.where(order[np.arange(len(order)) - np.searchsorted(cells.row[order], cells.row[order]) < k])
+    return {"item": best.items[best.row], "partner": best.partners[best.column], "together": best.count}
+
+
+def connections(least: int, cells: Cells) -> dict[str, np.ndarray]:
     """Edges that connect just what the counts of ``least`` or more connect, but few where those are dense.
 
     Each column keeps its first row, and its other rows are joined to that row instead.
     """
-    linked = counts >= least
-    first = linked.argmax(axis=0)
-    row, column = np.nonzero(linked)
+    items, partners, row, column, _ = cells.where(cells.count >= least)
+    first = np.full(len(partners), len(items))
+    np.minimum.at(first, column, row)
     joined, anchor = np.divmod(pd.unique(row * len(items) + first[column]), len(items))
-    kept = np.flatnonzero(linked.any(axis=0))
+    kept = np.flatnonzero(first < len(items))
     return {"item": items[np.r_[anchor, first[kept]]], "partner": np.r_[items[joined], partners[kept]]}
 
 
-def partner_count(items: np.ndarray, _partners: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+def partner_count(cells: Cells) -> dict[str, np.ndarray]:
     """How many counts of each row are not zero."""
-    return {"item": items, "partners": np.count_nonzero(counts, axis=1)}
+    return {"item": cells.items, "partners": np.bincount(cells.row, minlength=len(cells.items))}
 
 
 class _Tile:
-    """Counts over just the items met so far, in the order in which they were met."""
+    """Counts over just the items met so far, numbered in the order in which they were met."""
 
     def __init__(self) -> None:
         self.rows = self.columns = pd.Index([], dtype=np.int64)
-        self.counts = np.zeros((0, 0), np.int64)
+        self.matrix: np.ndarray | None = np.zeros((0, 0), np.int64)
+        # Without a matrix: batches of cell numbers with their counts. Only the first is sure to hold none twice.
+        self.listed: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, rectangles: pa.RecordBatch) -> None:
         """Add each rectangle's weight to its cells."""
         self.rows, left, left_start = _locate(self.rows, rectangles["left"])
         self.columns, right, right_start = _locate(self.columns, rectangles["right"])
-        new_rows, new_columns = np.subtract((len(self.rows), len(self.columns)), self.counts.shape)
-        if new_rows or new_columns:
-            self.counts = np.pad(self.counts, [(0, new_rows), (0, new_columns)])
+        self._make_room()
         weight, width = rectangles["weight"].to_numpy(), np.diff(right_start)
         area = np.diff(left_start) * width
-        for i in np.flatnonzero(area > SMALL_RECTANGLE):
-            cells = np.ix_(left[left_start[i] : left_start[i + 1]], right[right_start[i] : right_start[i + 1]])
-            self.counts[cells] += weight[i]
-        area[area > SMALL_RECTANGLE] = 0
+        if self.matrix is not None:
+            for i in np.flatnonzero(area > SMALL_RECTANGLE):
+                cells = np.ix_(left[left_start[i] : left_start[i + 1]], right[right_start[i] : right_start[i + 1]])
+                self.matrix[cells] += weight[i]
+                area[i] = 0
         owner = np.repeat(np.arange(len(area)), area)
         down, across = np.divmod(np.arange(len(owner)) - (np.cumsum(area) - area)[owner], width[owner])
-        np.add.at(self.counts, (left[left_start[owner] + down], right[right_start[owner] + across]), weight[owner])
-
-    def in_order(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sorted row items, the sorted column items and their counts."""
-        rows, columns = self.rows.argsort(), self.columns.argsort()
-        return self.rows.values[rows], self.columns.values[columns], self.counts[rows].take(columns, axis=1)
+        row, column = left[left_start[owner] + down], right[right_start[owner] + across]
+        if self.matrix is not None:
+            np.add.at(self.matrix, (row, column), weight[owner])
+        else:
+            self.listed.append((row << 32 | column, weight[owner]))
+            if sum(len(counts) for _, counts in self.listed[1:]) > DENSE_CELLS:
+                self.listed = [self._merged()]
+
+    def cells(self) -> Cells:
+        """The counts that are not zero."""
+        if self.matrix is not None:
+            row, column = np.nonzero(self.matrix)
+            count = self.matrix[self.matrix != 0]
+        else:
+            numbers, count = self._merged()
+            row, column = np.divmod(numbers, 2**32)
+        items, row_places = np.unique(self.rows, return_inverse=True)
+        partners, column_places = np.unique(self.columns, return_inverse=True)
+        return Cells(items, partners, row_places[row], column_places[column], count)
+
+    def _make_room(self) -> None:
+        """Grow the matrix to hold all the items met, or give it up if that would make it too large."""
+        shape = len(self.rows), len(self.columns)
+        if self.matrix is None or self.matrix.shape == shape:
+            return
+        if shape[0] * shape[1] <= DENSE_CELLS:
+            self.matrix = np.pad(self.matrix, [(0, more) for more in np.subtract(shape, self.matrix.shape)])
+        else:
+            row, column = np.nonzero(self.matrix)
+            self.listed, self.matrix = [(row << 32 | column, self.matrix[row, column])], None
+
+    def _merged(self) -> tuple[np.ndarray, np.ndarray]:
+        numbers, counts = map(np.concatenate, zip(*self.listed, strict=True))
+        cell, distinct = pd.factorize(numbers)
+        totals = np.zeros(len(distinct), np.int64)
+        np.add.at(totals, cell, counts)
+        return distinct, totals
 
 
 def _locate(known: pd.Index, lists: pa.ListArray) -> tuple[pd.Index, np.ndarray, np.ndarray]:
