@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansSummary
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
@@ -178,8 +179,36 @@ def test_recommendations_are_new_personal_and_bought_later(shop, lines):
     assert len(later & set(zip(result.id, result.product_id, strict=True))) >= 0.8 * len(later & set(baseline))
 
 
-def test_a_buyer_of_nearly_everything_gets_what_is_left(spark, monkeypatch):
-    monkeypatch.setattr(recommendations, "BASKET_ITEMS", 8)
+def test_scores_count_every_pair_of_a_buyer_of_over_a_thousand_products(spark):
+    draw = np.random.default_rng(0)
+    owns = np.vstack([np.arange(1300) < 1200, np.arange(1300) >= 150, draw.random((30, 1300)) < 0.01])
+    rows = [(buyer, date(2024, 1, 1), np.flatnonzero(has).tolist()) for buyer, has in enumerate(owns)]
+    together = owns.T.astype(float) @ owns * (1 - np.eye(1300))
+    np.put_along_axis(together, np.argsort(-together, axis=1, kind="stable")[:, 5:], 0, axis=1)
+    scores = owns.mean(axis=0) + owns @ (together / (owns.sum(axis=0)[:, None] + recommendations.SHRINKAGE))
+    best = -np.sort(-scores * ~owns, axis=1)
+    purchases = spark.createDataFrame(rows, "id BIGINT, purchase_date DATE, item_ids ARRAY<BIGINT>")
+    result = recommendations.product_recommendations(purchases, TRAINING_CUTOFF).collect()
+    assert len(result) == 10 * len(rows)
+    for buyer, place, product, score in result:
+        assert score == pytest.approx(scores[buyer, product]) and score == pytest.approx(best[buyer, place - 1])
+
+
+def test_the_classifier_learns_every_one_of_many_equally_common_traits(spark):
+    cases = spark.range(300).selectExpr("array(1D) AS amounts", "array('t' || id) AS traits", "id % 2 = 0 AS outcome")
+    examples = cases.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1000))))
+    scored = with_probability(examples, cases, "outcome").collect()
+    assert len(scored) == 300 and all(abs(row.probability - row.outcome) < 0.1 for row in scored)
+
+
+def test_clustering_fails_loudly_if_a_cluster_stays_empty(spark, monkeypatch):
+    monkeypatch.setattr(KMeansSummary, "clusterSizes", [3, 0])
+    monkeypatch.setattr(clusters, "ATTEMPTS", 2)
+    with pytest.raises(RuntimeError, match="empty"):
+        clusters.with_cluster(spark.range(3).selectExpr("array(double(id)) AS point"), 2, seed=1)
+
+
+def test_a_buyer_of_nearly_everything_gets_what_is_left(spark, as_if_huge):
     rows = [(1, date(2024, 1, 1), list(range(30))), (2, date(2024, 1, 1), list(range(28))), (2, TRAINING_CUTOFF, [99])]
     purchases = spark.createDataFrame(rows, "id BIGINT, purchase_date DATE, item_ids ARRAY<BIGINT>")
     result = recommendations.product_recommendations(purchases, TRAINING_CUTOFF)

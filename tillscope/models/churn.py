@@ -8,36 +8,34 @@ from pyspark.sql import functions as F
 from tillscope.models.classifier import with_probability
 from tillscope.workspace import materialize
 
-# Durations are told apart up to about a year, so that a longer history brings no value unseen in training.
-_LONGEST_WEEKS = 52
 
-
-def churn_risk(purchases: DataFrame, cutoff: date, horizon_months: int = 6) -> DataFrame:
+def churn_risk(purchases: DataFrame, cutoff: date, horizon_months: int = 6, longest_weeks: int = 52) -> DataFrame:
     """``id, purchases, churned, probability`` for everyone who bought before ``cutoff``.
 
     A buyer has churned who buys nothing in the ``horizon_months`` from the cutoff. The model goes by how
     often, how lately and since when they have bought. It learns by posing the same question one horizon
-    earlier, so nothing from the cutoff on can reach it.
+    earlier, so nothing from the cutoff on can reach it. Durations beyond ``longest_weeks`` count as that long,
+    so that the longer histories at the cutoff bring no value that training has not seen.
     """
     end = F.lit(cutoff)
     dated = purchases.select("purchase_id", "id", "purchase_date").distinct().where(F.col("id").isNotNull())
     buyers = materialize(
         dated.groupBy("id").agg(
-            _standing(F.add_months(end, -horizon_months), horizon_months).alias("rehearsal"),
-            _standing(end, horizon_months).alias("present"),
+            _standing(F.add_months(end, -horizon_months), horizon_months, longest_weeks).alias("rehearsal"),
+            _standing(end, horizon_months, longest_weeks).alias("present"),
         )
     )
     examples, cases = (buyers.select("id", f"{view}.*").where("purchases > 0") for view in ("rehearsal", "present"))
     return with_probability(examples, cases, "churned").select("id", "purchases", "churned", "probability")
 
 
-def _standing(cutoff: Column, horizon_months: int) -> Column:
+def _standing(cutoff: Column, horizon_months: int, longest_weeks: int) -> Column:
     """An aggregate over a buyer's purchases: what is known before ``cutoff``, and whether they then churned."""
     day = F.col("purchase_date")
     before = F.when(day < cutoff, day)
 
     def weeks_since(moment: Column) -> Column:
-        return F.least(F.ceil(F.datediff(cutoff, moment) / 7), F.lit(_LONGEST_WEEKS))
+        return F.least(F.ceil(F.datediff(cutoff, moment) / 7), F.lit(longest_weeks))
 
     amounts = [F.count(before), weeks_since(F.max(before)), weeks_since(F.min(before))]
     returns = F.count_if((day >= cutoff) & (day < F.add_months(cutoff, horizon_months)))

@@ -1,41 +1,47 @@
 """Logistic regression, shared by the refund and churn models."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.numbers import sum_or_zero
 from tillscope.operators.ranking import count_rows
 from tillscope.workspace import materialize
 
-# The commonest traits get a weight each. Rarer ones, such as misspelt labels, are too few to learn from.
-MAX_TRAITS = 200
+# Every trait is hashed to one of this many weights, so the model's size does not follow the data.
+TRAIT_BUCKETS = 2**16
 # The penalty on the weights is worth about this many examples, so it fades as the data grows.
 PRIOR_STRENGTH = 10.0
 
 
-def with_probability(examples: DataFrame, cases: DataFrame, label: str) -> DataFrame:
+def with_probability(examples: DataFrame, cases: DataFrame, label: str, buckets: int = TRAIT_BUCKETS) -> DataFrame:
     """Add to ``cases`` the ``probability`` of the boolean ``label``, as learned from ``examples``.
 
     Both are described by a list of numeric ``amounts`` and a list of text ``traits``. Equal examples are
     merged into one with a weight, so if the amounts are coarse, the iterative fit reads a small table
-    however many examples there are.
+    however many examples there are. All traits are learned; ``buckets`` should far exceed their number.
     """
     outcome = F.col(label).cast("double").alias("label")
     tally = materialize(count_rows(examples, ["amounts", "traits", outcome], "weight"))
-    positive, total = tally.select(sum_or_zero(F.col("label") * F.col("weight")), sum_or_zero("weight")).first()
+    positive, total, n_amounts = tally.select(
+        sum_or_zero(F.col("label") * F.col("weight")), sum_or_zero("weight"), F.max(F.size("amounts"))
+    ).first()
     if positive in (0, total):
         return cases.withColumn("probability", F.lit((positive + 1) / (total + 2)))
-    features = _features(tally)
     learner = LogisticRegression(weightCol="weight", regParam=PRIOR_STRENGTH / total, tol=1e-3)
-    scored = learner.fit(tally.withColumn("features", features)).transform(cases.withColumn("features", features))
+    model = learner.fit(_with_features(tally, n_amounts, buckets))
+    scored = model.transform(_with_features(cases, n_amounts, buckets))
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("probability"))
 
 
-def _features(tally: DataFrame) -> Column:
-    """A vector of the amounts, followed by a 0 or 1 for each trait that is learned."""
-    traits = tally.select(F.explode("traits").alias("trait"), "weight").groupBy("trait").agg(F.sum("weight").alias("n"))
-    learned = traits.orderBy(F.desc("n"), "trait").take(MAX_TRAITS)
-    flags = F.array(*(F.array_contains("traits", row.trait) for row in learned)).cast("array<double>")
-    return array_to_vector(F.concat("amounts", flags))
+def _with_features(rows: DataFrame, n_amounts: int, buckets: int) -> DataFrame:
+    """Add ``features``, a sparse vector of the amounts followed by the hashed traits."""
+    steps = [
+        VectorSizeHint(inputCol="_amounts", size=n_amounts, handleInvalid="optimistic"),
+        HashingTF(inputCol="traits", outputCol="_traits", numFeatures=buckets, binary=True),
+        VectorAssembler(inputCols=["_amounts", "_traits"], outputCol="features"),
+    ]
+    return PipelineModel(steps).transform(rows.withColumn("_amounts", array_to_vector("amounts")))

@@ -48,13 +48,12 @@ def with_cluster(rows: DataFrame, k: int, seed: int) -> DataFrame:
     laid_out = distinct.repartition(math.ceil(math.sqrt(n_points / 1000)), "point").sortWithinPartitions("point")
     training = materialize(laid_out).withColumn("features", features)
     # Each step of the k-means|| start finds at least one new centre, even where there are only k points.
-    steps = k if n_points < 100 * k else 2
-    learner = KMeans(k=k, weightCol="weight", predictionCol="cluster", initSteps=steps, tol=TOLERANCE, maxIter=50)
+    learner = KMeans(k=k, weightCol="weight", predictionCol="cluster", initSteps=k, tol=TOLERANCE, maxIter=50)
     for attempt in range(ATTEMPTS):
         model = learner.setSeed(seed + attempt).fit(training)
         if sum(size > 0 for size in model.summary.clusterSizes) == min(k, n_points):
-            break
-    return model.transform(rows.withColumn("features", features)).drop("features")
+            return model.transform(rows.withColumn("features", features)).drop("features")
+    raise RuntimeError(f"k-means left one of {k} clusters empty in each of {ATTEMPTS} attempts")
 
 
 def _categories(buyers: DataFrame) -> Sequence[str]:

@@ -13,15 +13,15 @@ from tillscope.operators.quantiles import quantile_cuts
 from tillscope.workspace import materialize
 
 _INPUTS = ("age", "log_income", "reg_days")
-# Inputs are held within these quantiles of the training rows, so a mistyped income cannot bend the fit.
-_LOW, _HIGH = 0.01, 0.99
 
 
-def credit_score_imputation(users: DataFrame, cutoff: date) -> DataFrame:
+def credit_score_imputation(users: DataFrame, cutoff: date, tail_share: float = 0.01) -> DataFrame:
     """``id, role, known_score, predicted_score`` for each current user, from age, income and account age.
 
     Users without a valid score have the role ``fill``. Of the others, those recorded before ``cutoff``
     ``train`` a linear regression and the rest ``test`` it. Without training rows there are no predictions.
+    Inputs in the lowest and highest ``tail_share`` of the training rows count as the value at its edge, so that
+    a mistyped income cannot bend the fit.
     """
     known = F.when(F.col("credit_score") >= defaults.MIN_CREDIT_SCORE, F.col("credit_score"))
     role = F.when(known.isNull(), "fill").when(F.col("record_date") < cutoff, "train").otherwise("test")
@@ -31,19 +31,20 @@ def credit_score_imputation(users: DataFrame, cutoff: date) -> DataFrame:
     if training.isEmpty():
         predicted = rows.withColumn("predicted_score", F.lit(None).cast("double"))
     else:
-        features = _features(training)
+        features = _features(training, tail_share)
         learner = LinearRegression(labelCol="known_score", predictionCol="predicted_score", regParam=0.01)
         model = learner.fit(training.withColumn("features", features))
         predicted = model.transform(rows.withColumn("features", features))
     return predicted.select("id", "role", "known_score", "predicted_score")
 
 
-def _features(training: DataFrame) -> Column:
+def _features(training: DataFrame, tail_share: float) -> Column:
     """Each input, or 0 where it is missing, and a flag that lets the model learn what its absence means."""
-    limits = quantile_cuts(training, _INPUTS, [_LOW, _HIGH], exact=False)
+    shares = [tail_share, 1 - tail_share]
+    limits = quantile_cuts(training, _INPUTS, shares, exact=False)
     values = []
     for name in _INPUTS:
-        low, high = (F.lit(limits.get((name, share), 0.0)) for share in (_LOW, _HIGH))
+        low, high = (F.lit(limits.get((name, share), 0.0)) for share in shares)
         missing = F.col(name).isNull()
         values += [F.when(missing, 0.0).otherwise(F.least(F.greatest(name, low), high)), missing.cast("double")]
     return array_to_vector(F.array(*values))
