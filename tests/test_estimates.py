@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -91,10 +92,13 @@ def test_a_rule_scores_the_correlation_of_its_sides_over_the_baskets(spark, data
     baskets = [set(items) for items in exact("refund_baskets", data_dir)["items"]]
     rules = patterns.refund_rule_significance(spark, data_dir).collect()
     assert_same_rows([rule[:5] for rule in rules], run_sql(expected_sql("refund_rules"), data_dir).fetchall())
+    held = Counter(part for items in baskets for n in range(2, 11) for part in combinations(sorted(items), n))
+    n_candidates = sum(len(part) for part, freq in held.items() if freq / len(baskets) >= 0.005)
+    assert n_candidates > len(rules)
     for rule in rules:
         sides = [[set(side.split(",")) <= basket for basket in baskets] for side in (rule.antecedent, rule.consequent)]
         assert rule.z_score == pytest.approx(np.corrcoef(sides)[0, 1] * math.sqrt(len(baskets)), abs=1e-9)
-        assert rule.significant == (math.erfc(rule.z_score / math.sqrt(2)) / 2 * len(rules) < 0.05)
+        assert rule.significant == (math.erfc(rule.z_score / math.sqrt(2)) / 2 * n_candidates < 0.05)
 
 
 def test_an_item_in_every_basket_makes_no_rule_significant(spark):

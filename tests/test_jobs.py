@@ -2,18 +2,21 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
-from tests.awkward_shop import CATALOG, awkward_purchases
+from tests.awkward_shop import CATALOG, TRICKY_CATALOG, awkward_purchases
 from tests.support import add_file, assert_matches_sql, assert_same_rows, catalog_document, purchase, user, write_shop
 from tillscope.analyses.purchases import parse_items
 from tillscope.cli import main
+from tillscope.jobs import purchase_analysis
 from tillscope.jobs.incremental_load import LinesStore
+from tillscope.jobs.inputs import PurchaseFiles
 from tillscope.jobs.purchase_analysis import run_purchase_analysis
 from tillscope.jobs.user_analysis import run_user_analysis
 from tillscope.jobs.user_validation import run_user_validation
-from tillscope.plans.index import expected_sql
+from tillscope.plans.index import expected_sql, named_queries
 from tillscope.plans.inputs import Shop
 from tillscope.plans.purchases import incremental_lines_load
 from tillscope.sources.batches import BatchTable
@@ -83,7 +86,7 @@ def test_validation_types_sound_records_and_keeps_others_raw(spark, tmp_path):
 
 def test_the_purchase_job_writes_its_results_and_a_rerun_replaces_them(spark, tmp_path, awkward_shop, empty_shop):
     catalog, output = write_catalog(tmp_path / "catalog", CATALOG), tmp_path / "out"
-    result = run_purchase_analysis(spark, PURCHASE_RECORDS.path(awkward_shop), catalog, str(output))
+    result = run_purchase_analysis(spark, PurchaseFiles(PURCHASE_RECORDS.path(awkward_shop), catalog), str(output))
     for name in [*RESULTS, "empty_baskets"]:
         assert_matches_sql(getattr(result, name), expected_sql(name), awkward_shop)
     assert result.summary().count() == sum(len(records_in(output / name)) for name in RESULTS)
@@ -92,16 +95,45 @@ def test_the_purchase_job_writes_its_results_and_a_rerun_replaces_them(spark, tm
     quarters = [record["quarter"] or 0 for record in records_in(output / "seasonality")]
     assert counts == sorted(counts, reverse=True) and quarters == sorted(quarters)
 
-    run_purchase_analysis(spark, PURCHASE_RECORDS.path(empty_shop), catalog, str(output))
+    run_purchase_analysis(spark, PurchaseFiles(PURCHASE_RECORDS.path(empty_shop), catalog), str(output))
     assert not any(records_in(folder) for folder in output.iterdir())
 
 
-def test_the_command_line_analyses_an_export_without_ids_or_labels(spark, tmp_path):
+def test_the_purchase_job_reads_its_input_once_and_agrees_with_the_single_queries(spark, tmp_path, monkeypatch):
+    bought = [purchase(n, n % 2, f"2024-0{n}-01", [n, 3], purchase_status="已退款") for n in range(1, 6)]
+    data_dir = write_shop(tmp_path / "shop", [], bought, TRICKY_CATALOG)
+    expected = {name: named_queries()[name](spark, data_dir).collect() for name in RESULTS}
+    store = purchase_analysis.materialize_columns
+
+    def store_then_spoil_the_input(rows):
+        stored = store(rows)
+        for file in Path(PURCHASE_RECORDS.path(data_dir)).iterdir():
+            file.write_bytes(b"deliberately corrupted for the test")
+        return stored
+
+    monkeypatch.setattr(purchase_analysis, "materialize_columns", store_then_spoil_the_input)
+    files = PurchaseFiles(PURCHASE_RECORDS.path(data_dir), write_catalog(tmp_path / "catalog", TRICKY_CATALOG))
+    result = run_purchase_analysis(spark, files, str(tmp_path / "out"))
+    assert expected["high_value_payments"] == [("cash", 6)]
+    for name, rows in expected.items():
+        assert_same_rows(getattr(result, name), rows)
+
+
+def test_the_command_line_takes_a_province_pattern(spark, tmp_path):
+    path = USER_RECORDS.path(write_shop(tmp_path / "shop", [user(chinese_address="丙市丁区")]))
+    main(["users", "--input", path, "--output", str(tmp_path / "out"), "--province-pattern", "^(.*?[省市])"])
+    assert records_in(tmp_path / "out" / "top_provinces") == [{"place": 1, "province": "丙市", "n": 1}]
+
+
+def test_an_export_without_labels_is_analysed_only_if_drawing_them_is_asked_for(spark, tmp_path):
     rows = [(buyer, "2024-01-07", '{"items":[{"id":1}]}') for buyer in range(200)]
     export = spark.createDataFrame(rows, "id BIGINT, timestamp STRING, purchase_history STRING")
     export.write.parquet(str(tmp_path / "in"))
     catalog = write_catalog(tmp_path / "catalog", [catalog_document((1, "耳机", 6000.0))])
-    main(["purchases", "--input", str(tmp_path / "in"), "--catalog", catalog, "--output", str(tmp_path / "out")])
+    command = ["purchases", "--input", str(tmp_path / "in"), "--catalog", catalog, "--output", str(tmp_path / "out")]
+    with pytest.raises(ValueError, match="no column payment_method or purchase_status"):
+        main(command)
+    main([*command, "--draw-labels"])
     assert records_in(tmp_path / "out" / "seasonality") == [{"quarter": 1, "main_category": "电子产品", "n": 200}]
     payments = records_in(tmp_path / "out" / "high_value_payments")
     assert len(payments) == 5 and sum(record["n"] for record in payments) == 200

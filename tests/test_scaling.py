@@ -1,17 +1,21 @@
 """Properties of the plans and of working storage that matter only on a cluster."""
 
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, executed_plan
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan
 from tillscope.analyses import purchases, sales
-from tillscope.operators.joins import BROADCAST_ROWS, broadcast_if_small
+from tillscope.operators import joins
+from tillscope.operators.joins import BROADCAST_ROWS, broadcast_if_small, join_counted, lookup_table, task_count
 from tillscope.plans import patterns, users
 from tillscope.plans.index import expected_sql
 from tillscope.plans.inputs import Shop
-from tillscope.workspace import shared_folder
+from tillscope.sources.filesystem import is_file
+from tillscope.sources.tables import PURCHASE_RECORDS
+from tillscope.workspace import shared_folder, staged
 
 
 @pytest.fixture
@@ -43,7 +47,58 @@ def test_the_segment_needs_no_join_and_its_credit_cut_reaches_the_scan(spark, sa
 
 
 def test_top_products_are_limited_before_the_shuffle(spark, sample_shop):
-    assert ", 10, Partial" in executed_plan(sales.top_products_per_category(Shop(spark, sample_shop).lines()))
+    shop = Shop(spark, sample_shop)
+    assert ", 10, Partial" in executed_plan(sales.top_products_per_category(shop.purchases(), shop.products()))
+
+
+@pytest.mark.parametrize("ranking", [sales.top_products_per_category, sales.product_abc_classes])
+def test_product_rankings_count_before_a_shuffled_catalog_join(spark, sample_shop, as_if_huge, settings, ranking):
+    settings({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    shop = Shop(spark, sample_shop)
+    unranked = mock.Mock(side_effect=lambda rows, *_: rows.withColumns({"running": F.lit(1), "total": F.lit(1)}))
+    with mock.patch.object(sales, "with_running_total", unranked):
+        plan = executed_plan(ranking(shop.purchases(), shop.products()))
+    between_items_and_join = plan[plan.index("SortMergeJoin") : plan.index("Generate posexplode")]
+    assert "Broadcast" not in plan and "partial_count(1)" in between_items_and_join
+
+
+def test_the_rollup_expands_only_aggregated_rows(spark, sample_shop):
+    plan = executed_plan(sales.category_sales_rollup(Shop(spark, sample_shop).lines()))
+    assert plan.count("Expand") == 1 and "partial_count(1)" in plan.partition("Expand")[2]
+
+
+def test_the_number_of_tasks_follows_sparks_default_and_the_input(spark, sample_shop, settings):
+    records = PURCHASE_RECORDS.read(spark, sample_shop)
+    assert task_count(records) == 4
+    settings({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.shuffle.partitions": "4"})
+    assert task_count(records) > 500
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    assert task_count(spark.range(1)) == 200
+
+
+def test_a_lookup_table_of_few_but_wide_rows_is_not_broadcast(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    for width in (10, 1000):
+        table = lookup_table(spark.range(5).withColumn("name", F.lit("x" * width)))
+        assert ("Broadcast" in executed_plan(spark.range(9).join(table, "id"))) == (width == 10)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_counted_join_keeps_its_hot_key_out_of_the_shuffle(spark, as_if_huge, how):
+    rows = spark.range(300).selectExpr("id", "if(id < 100, 0, nullif(id, 299)) AS key")
+    table = rows.groupBy("key").count().where("key < 200").withColumn("value", -F.col("key"))
+    joined = join_counted(rows, table, ["key"], "count", how)
+    assert_same_rows(joined, rows.join(table.drop("count"), "key", how))
+    assert "LeftAnti" in executed_plan(joined).partition("SortMergeJoin")[2]
+
+
+def test_a_staged_table_is_removed_even_after_an_error(spark):
+    with pytest.raises(OSError, match="power cut"), staged(spark.range(5)) as rows:
+        file = rows.inputFiles()[0]
+        assert rows.count() == 5 and is_file(spark, file)
+        raise OSError("power cut")
+    assert not is_file(spark, file)
 
 
 def test_a_best_seller_is_split_when_the_catalog_is_too_large_to_broadcast(spark, settings):

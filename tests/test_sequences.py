@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 from tillscope.operators import sequences
 from tillscope.operators.timelines import shorten
 
@@ -73,12 +73,26 @@ def test_long_histories_are_mined_whole(spark, at_any_size):
     histories |= {None: list("ab" * 4500 + "zca"), 99: list("b" * 70 + "z" + "a" * 70)}
     rows = [(key, number + 1, item) for key, items in histories.items() for number, item in enumerate(items)]
     steps = spark.createDataFrame(draw.sample(rows, len(rows)), "key INT, step BIGINT, item STRING")
-    built = sequences.build_sequences(steps, "key", "step", "item", max_items=3).checkpoint()
+    built = sequences.build_sequences(steps, "key", ["step"], "item", max_items=3).checkpoint()
     assert built.select(F.max(F.size("steps"))).first()[0] < 40
     expected = frequent([patterns_in(items, 3) for items in histories.values()], 1 / 16)
     assert_same_rows(sequences.sequential_patterns(built, 1 / 16, 3), expected)
 
 
+def test_ordinary_histories_are_shuffled_once(spark):
+    steps = spark.range(100).selectExpr("id % 10 AS key", "id AS step", "'a' AS item")
+    plan = executed_plan(sequences.build_sequences(steps, "key", ["step"], "item", max_items=3))
+    assert plan.count("- Exchange") == 1 and "Window" not in plan
+
+
+def test_a_long_history_of_equal_rows_is_split_over_tasks_and_runs(spark):
+    copies = spark.range(40_000).selectExpr("1 AS key", "1 AS step")
+    runs, last_run = sequences._numbered_runs(copies, ["key", "step"], 40_000)
+    sizes = runs.groupBy(F.spark_partition_id(), "run").count().collect()
+    assert len({task for task, _, _ in sizes}) == 4
+    assert all(run <= last_run and size <= sequences.FAN_IN for _, run, size in sizes)
+
+
 def test_rules_by_hand(spark):
     patterns = sequences.sequential_patterns(history_rows(spark, ["ABA", "ACB", "BA", "C"]), 0.5, 5)
     assert_same_rows(patterns.drop("total"), [(["A"], 3), (["B"], 3), (["C"], 2), (["A", "B"], 2), (["B", "A"], 2)])

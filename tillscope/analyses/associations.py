@@ -39,11 +39,15 @@ def user_baskets(lines: DataFrame, level: str) -> DataFrame:
 
 
 def category_rules(
-    purchases: DataFrame, focus: str = defaults.ELECTRONICS, thresholds: RuleThresholds = defaults.CATEGORY_RULES
+    purchases: DataFrame,
+    focus: str = defaults.ELECTRONICS,
+    thresholds: RuleThresholds = defaults.CATEGORY_RULES,
+    key: str = "id",
+    item: str = "stated_category",
 ) -> DataFrame:
-    """Rules that involve ``focus``, among the categories stated on each user's purchases with items."""
-    stated = purchases.withColumn("stated", F.when(F.size("item_ids") > 0, F.col("stated_category")))
-    baskets = build_pruned_baskets(stated, ["id"], "stated", thresholds.support)
+    """Rules that involve ``focus``, among the values of ``item`` on the purchases with items of each ``key``."""
+    stated = purchases.withColumn("stated", F.when(F.size("item_ids") > 0, F.col(item)))
+    baskets = build_pruned_baskets(stated, [key], "stated", thresholds.support)
     return rules_with_item(mine_rules(baskets, thresholds), focus)
 
 
@@ -134,13 +138,15 @@ def significant_rules(baskets: DataFrame, thresholds: RuleThresholds, error_rate
     """The rules of ``baskets`` with a test of whether chance alone could explain them.
 
     ``z_score`` says by how many standard errors the two sides meet more often than independent ones would.
-    A rule is ``significant`` if that holds up with ``error_rate`` shared out over all rules (Bonferroni).
+    A rule is ``significant`` if that holds up with ``error_rate`` shared out (Bonferroni) over all rules that
+    the frequent sets allow, since the confidence filter picks among those by the same data.
     A side that every basket holds can show nothing, and gives a null score.
     """
     itemsets = frequent_itemsets(baskets, thresholds.support)
-    rules = materialize(association_rules(itemsets, thresholds.confidence))
-    n_baskets = itemsets.select(F.max("total")).first()[0] or 0
-    critical = NormalDist().inv_cdf(1 - error_rate / max(rules.count(), 1))
+    rules = association_rules(itemsets, thresholds.confidence)
+    splits = F.when(F.size("items") > 1, F.size("items"))
+    n_baskets, n_candidates = itemsets.select(F.zeroifnull(F.max("total")), F.sum(splits)).first()
+    critical = NormalDist().inv_cdf(1 - error_rate / (n_candidates or 1))
     # Rounding recovers the exact counts, so that a side held by every basket has a share of exactly 1.
     antecedent, consequent = (
         F.round(F.col(part) / F.col(whole) * n_baskets) / n_baskets

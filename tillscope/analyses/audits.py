@@ -17,22 +17,22 @@ def null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(reduce(or_, (F.col(column).isNull() for column in columns)))
 
 
-def empty_baskets(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
+def empty_baskets(slots: DataFrame, catalog: DataFrame) -> DataFrame:
     """The purchases that give mining no category, each once, as ``purchase_id, id, n_items, reason``.
 
     The reason is ``unreadable`` or ``no_items``, which also keep a purchase out of the fact table, or
-    ``no_category`` where the catalog has one for none of its items.
+    ``no_category`` where the catalog has one for none of its items. Of the ``slots`` that
+    :func:`~tillscope.analyses.purchases.line_slots` gives, only the few without a category are shuffled.
     """
-    described = catalog.where(F.col("category").isNotNull()).select(F.col("product_id").alias("item_id"), "category")
-    items = purchases.select(
-        "purchase_id", "id", F.array_size("item_ids").alias("n_items"), F.explode_outer("item_ids").alias("item_id")
-    )
+    described = catalog.where(F.col("category").isNotNull()).select(F.col("product_id").alias("item_id"))
     reason = F.when(F.col("n_items") > 0, "no_category").when(F.col("n_items") == 0, "no_items").otherwise("unreadable")
     return (
-        items.join(described, "item_id", "left")
+        slots.where(F.col("category").isNull())
+        # A product that is listed twice may have a category in its other entry.
+        .join(described, "item_id", "left_anti")
         .groupBy("purchase_id", "id", "n_items")
-        .agg(F.count("category").alias("n_described"))
-        .where(F.col("n_described") == 0)
+        .agg(F.count_distinct("item_pos").alias("n_undescribed"))
+        .where(F.col("n_undescribed") == F.zeroifnull("n_items"))
         .select("purchase_id", "id", F.zeroifnull("n_items").alias("n_items"), reason.alias("reason"))
     )
 

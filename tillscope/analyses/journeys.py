@@ -29,7 +29,10 @@ def category_transitions(lines: DataFrame) -> DataFrame:
 def purchase_sequences(
     lines: DataFrame, min_support: float = defaults.SEQUENCE_SUPPORT, max_items: int = defaults.SEQUENCE_MAX_ITEMS
 ) -> DataFrame:
-    """Frequent orders of main categories, one line per step and gaps allowed: ``pattern, n_steps, freq``."""
+    """Frequent orders of main categories, one line per step and gaps allowed: ``pattern, n_steps, freq``.
+
+    Here and in :func:`sequential_rules`, ``lines`` are read more than once, so they should be stored.
+    """
     return _pattern_report(_line_patterns(lines, min_support, max_items))
 
 
@@ -70,7 +73,7 @@ def gap_limited_sequences(
 
 
 def _line_patterns(lines: DataFrame, min_support: float, max_items: int) -> DataFrame:
-    histories = sequences.build_sequences(user_sequences(lines), "id", "step_no", "main_category", max_items)
+    histories = sequences.build_sequences(lines, "id", STEP_ORDER, "main_category", max_items)
     return sequences.sequential_patterns(histories, min_support, max_items)
 
 

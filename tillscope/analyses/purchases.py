@@ -12,6 +12,7 @@ from tillscope import defaults
 from tillscope.functions.dates import parse_date
 from tillscope.functions.documents import PURCHASE_SCHEMA, item_ids, read_document, read_item_ids
 from tillscope.functions.labels import draw_label
+from tillscope.operators.joins import lookup_table
 
 PURCHASE_COLUMNS = ("purchase_id", "id", "purchase_date", "average_price", "stated_category", "item_ids")
 LINE_COLUMNS = (
@@ -52,11 +53,15 @@ def parse_items(records: DataFrame) -> DataFrame:
     return records.withColumns(typed).drop("purchase_history", "event_time")
 
 
+def item_slots(purchases: DataFrame) -> DataFrame:
+    """One row per bought item, with ``item_pos`` counted from 0, and one with a null position where none was."""
+    return purchases.select("*", F.posexplode_outer("item_ids").alias("item_pos", "item_id")).drop("item_ids")
+
+
 def explode_items(purchases: DataFrame) -> DataFrame:
     """One row per bought item, with ``item_pos`` counted from 0. Purchases without items give none."""
     # For a plain explode Spark infers a filter on the list, and parses the JSON again to evaluate it.
-    items = purchases.select("*", F.posexplode_outer("item_ids").alias("item_pos", "item_id"))
-    return items.where(F.col("item_pos").isNotNull()).drop("item_ids")
+    return item_slots(purchases).where(F.col("item_pos").isNotNull())
 
 
 def catalog_lines(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -68,20 +73,44 @@ def catalog_lines(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     return explode_items(purchases).join(catalog.withColumnRenamed("product_id", "item_id"), "item_id", "left")
 
 
-def with_main_category(rows: DataFrame, taxonomy: DataFrame, fallback: str = defaults.OTHER_CATEGORY) -> DataFrame:
-    """Add the ``main_category`` whose leaf equals ``category`` exactly, or else ``fallback``."""
-    mapped = rows.join(taxonomy.select(F.col("leaf").alias("category"), "main_category"), "category", "left")
-    return mapped.withColumn("main_category", F.coalesce("main_category", F.lit(fallback)))
+def product_table(catalog: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """The catalog with the ``main_category`` whose leaf equals ``category`` exactly, if any, ready for lookups.
+
+    The taxonomy is thus looked up once per product and not once per line.
+    """
+    leaves = taxonomy.select(F.col("leaf").alias("category"), "main_category")
+    return lookup_table(catalog.join(leaves, "category", "left"))
+
+
+def with_products(items: DataFrame, products: DataFrame, fallback: str = defaults.OTHER_CATEGORY) -> DataFrame:
+    """Look each ``item_id`` up in a :func:`product_table`. What has no main category there gets ``fallback``."""
+    described = items.join(products.withColumnRenamed("product_id", "item_id"), "item_id", "left")
+    return described.withColumn("main_category", F.coalesce("main_category", F.lit(fallback)))
 
 
-def purchase_lines(purchases: DataFrame, catalog: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def purchase_lines(purchases: DataFrame, products: DataFrame, draw_labels: bool = False) -> DataFrame:
     """The fact table: every item of the parsed ``purchases`` with its category, price and main category.
 
-    Where the source has no payment method or status column at all, stand-ins are drawn for it.
+    A source without a payment method or status column is refused, unless ``draw_labels`` asks for stand-ins.
     """
-    lines = with_main_category(catalog_lines(purchases, catalog), taxonomy)
-    unrecorded = tuple(label for label in LABEL_ODDS if label not in purchases.columns)
-    return with_drawn_labels(lines, unrecorded).select(*LINE_COLUMNS)
+    return bought_lines(line_slots(purchases, products, draw_labels))
+
+
+def line_slots(purchases: DataFrame, products: DataFrame, draw_labels: bool = False) -> DataFrame:
+    """The :func:`purchase_lines` with their purchase's ``n_items``, and a row for each purchase that has none."""
+    unrecorded = [label for label in LABEL_ODDS if label not in purchases.columns]
+    if unrecorded and not draw_labels:
+        raise ValueError(
+            f"The purchases have no column {' or '.join(unrecorded)}. Rename the column that holds it, "
+            "or ask for meaningless stand-ins with draw_labels (--draw-labels)"
+        )
+    slots = with_products(item_slots(purchases.withColumn("n_items", F.array_size("item_ids"))), products)
+    return with_drawn_labels(slots, unrecorded).select(*LINE_COLUMNS, "n_items")
+
+
+def bought_lines(slots: DataFrame) -> DataFrame:
+    """The fact table within :func:`line_slots`."""
+    return slots.where(F.col("item_pos").isNotNull()).select(*LINE_COLUMNS)
 
 
 def with_drawn_labels(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope import defaults
+from tillscope.analyses.purchases import explode_items, with_products
 from tillscope.functions.dates import calendar_period, month_start
 from tillscope.functions.labels import is_refund
 from tillscope.functions.numbers import cents, sum_or_zero
@@ -93,29 +94,48 @@ def refund_rates(lines: DataFrame) -> DataFrame:
 
 def category_sales_rollup(lines: DataFrame) -> DataFrame:
     """Lines, buyers, products and spend per ``leaf`` category, per ``main`` category and in ``total``."""
+    leaf = ["main_category", "category"]
+    # Distinct counts under a rollup would copy each line nine times. The lines are first reduced to one row per
+    # leaf and buyer and one per leaf and product, and only those are rolled up.
+    members = F.stack(F.lit(2), F.lit(True), "id", F.lit(False), "item_id").alias("is_buyer", "member")
+    finest = lines.select(*leaf, "price", members).groupBy(*leaf, "is_buyer", "member").agg(_n_lines(), _spend())
     level = _level(["leaf", "main", "total"], F.bit_count(F.grouping_id()))
-    totals = lines.rollup("main_category", "category").agg(
-        level, _n_lines(), _buyers(), F.count_distinct("item_id").alias("products"), _spend()
+    sets = [[*leaf[:depth], "is_buyer", "member"] for depth in (2, 1, 0)]
+    rolled = finest.groupingSets(sets, *sets[0]).agg(level, *(F.sum(name).alias(name) for name in ("n_lines", "spend")))
+    is_buyer, known = F.col("is_buyer"), F.col("member").isNotNull()
+    return rolled.groupBy("level", *leaf).agg(
+        F.sum(F.when(is_buyer, F.col("n_lines"))).alias("n_lines"),
+        F.count_if(is_buyer & known).alias("buyers"),
+        F.count_if(~is_buyer & known).alias("products"),
+        F.sum(F.when(is_buyer, F.col("spend"))).alias("spend"),
     )
-    return totals.select("level", "main_category", "category", "n_lines", "buyers", "products", "spend")
 
 
-def top_products_per_category(lines: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` products with the most lines in each main category, ties to the lesser id."""
-    known = lines.where(F.col("item_id").isNotNull())
-    products = known.groupBy("main_category", "item_id").agg(_n_lines(), _buyers(), _spend())
-    best = top_per_group(products, ["main_category"], [F.desc("n_lines"), "item_id"], k)
+def top_products_per_category(purchases: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with the most lines in each main category, ties to the lesser id.
+
+    Items are counted before they are looked up in ``products``, so a best seller is one row in that join.
+    """
+    known = explode_items(purchases).where(F.col("item_id").isNotNull())
+    entries = with_products(known.groupBy("item_id").agg(_n_lines(), _buyers()), products)
+    sold = entries.groupBy("main_category", "item_id", "buyers").agg(
+        F.sum("n_lines").alias("n_lines"), sum_or_zero(F.col("n_lines") * F.col("price")).alias("spend")
+    )
+    best = top_per_group(sold, ["main_category"], [F.desc("n_lines"), "item_id"], k)
     return best.select("main_category", "place", "item_id", "n_lines", "buyers", "spend")
 
 
-def product_abc_classes(lines: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+def product_abc_classes(
+    purchases: DataFrame, catalog: DataFrame, a_share: float = 0.8, b_share: float = 0.95
+) -> DataFrame:
     """Rank the products that earn anything by spend, and class them by the running share of all spend.
 
     Class A is the fewest top products that make ``a_share`` of the spend, B takes that up to ``b_share``,
     and C is the long tail. Spend is in whole cents, which makes ties exact; they go to the lesser id.
     """
-    spend = F.sum(cents(F.col("price"))).alias("spend_cents")
-    products = lines.groupBy(F.col("item_id").alias("product_id")).agg(spend)
+    bought = count_rows(explode_items(purchases), [F.col("item_id").alias("product_id")])
+    spend = F.sum(F.col("n") * cents(F.col("price"))).alias("spend_cents")
+    products = bought.join(catalog, "product_id").groupBy("product_id").agg(spend)
     earning = products.where(F.col("spend_cents") > 0).withColumn("descending", -F.col("spend_cents"))
     ranked = with_running_total(earning, [], ["descending", "product_id"], F.col("spend_cents"))
     share_before = (F.col("running") - F.col("spend_cents")) / F.col("total")

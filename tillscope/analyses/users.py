@@ -11,7 +11,7 @@ from tillscope.functions.columns import named
 from tillscope.functions.dates import days_since, parse_date
 from tillscope.functions.documents import SUMMARY_SCHEMA, read_document
 from tillscope.functions.numbers import finite, floor_at, null_outside
-from tillscope.functions.text import extract_number, extract_province
+from tillscope.functions.text import PROVINCE_PATTERN, extract_number, extract_province
 from tillscope.operators.joins import join_groups
 from tillscope.operators.quantiles import exact_quantiles
 from tillscope.workspace import materialize
@@ -31,11 +31,12 @@ CURRENT_COLUMNS = (
 )
 
 
-def clean_users(records: DataFrame, as_of: date) -> DataFrame:
+def clean_users(records: DataFrame, as_of: date, province_pattern: str = PROVINCE_PATTERN) -> DataFrame:
     """Repair every record and add what is derived from it; no row is dropped.
 
     An implausible age becomes null and a negative income 0. Adds ``avg_purchase`` and ``purchase_freq``
     from the JSON summary, the ``province`` of the address, and ``reg_days``, the account's age on ``as_of``.
+    The province is the first group of the regular expression ``province_pattern``.
     """
     summary = F.col("_summary")
     cleaned = {
@@ -43,7 +44,7 @@ def clean_users(records: DataFrame, as_of: date) -> DataFrame:
         "income": floor_at(F.col("income"), 0),
         "avg_purchase": summary["average_price"],
         "purchase_freq": summary["purchase_frequency"],
-        "province": extract_province(F.col("chinese_address")),
+        "province": extract_province(F.col("chinese_address"), province_pattern),
         "reg_days": days_since(parse_date(F.col("registration_date")), as_of),
     }
     parsed = records.withColumn("_summary", read_document(F.col("purchase_history"), SUMMARY_SCHEMA))
@@ -74,9 +75,9 @@ def latest_records(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return known.groupBy(*key).agg(F.max(record).alias("record")).select(*key, "record.*")
 
 
-def current_users(records: DataFrame, as_of: date) -> DataFrame:
+def current_users(records: DataFrame, as_of: date, province_pattern: str = PROVINCE_PATTERN) -> DataFrame:
     """One cleaned row per user, from their latest record alone."""
-    users = clean_users(latest_records(records), as_of)
+    users = clean_users(latest_records(records), as_of, province_pattern)
     return users.withColumn("registered", parse_date(F.col("registration_date"))).select(*CURRENT_COLUMNS)
 
 

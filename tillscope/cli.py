@@ -8,6 +8,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.functions.text import PROVINCE_PATTERN
+from tillscope.jobs.inputs import PurchaseFiles
 from tillscope.jobs.purchase_analysis import run_purchase_analysis
 from tillscope.jobs.user_analysis import run_user_analysis
 from tillscope.plans.index import named_queries
@@ -31,15 +33,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_users(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, DataFrame]:
-    return vars(run_user_analysis(spark, arguments.input, arguments.output, arguments.as_of, arguments.exact))
+    options = (arguments.as_of, arguments.exact, arguments.province_pattern)
+    return vars(run_user_analysis(spark, arguments.input, arguments.output, *options))
 
 
 def _run_purchases(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, DataFrame]:
-    return vars(
-        run_purchase_analysis(
-            spark, arguments.input, arguments.catalog, arguments.output, arguments.taxonomy, not arguments.json_lines
-        )
-    )
+    return vars(run_purchase_analysis(spark, _purchase_files(arguments), arguments.output))
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, DataFrame]:
@@ -50,6 +49,11 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> dict[str,
     return {arguments.name: write_json_lines(rows, arguments.output) if arguments.output else rows}
 
 
+def _purchase_files(arguments: argparse.Namespace) -> PurchaseFiles:
+    paths = (arguments.input, arguments.catalog, arguments.taxonomy)
+    return PurchaseFiles(*paths, multiline_catalog=not arguments.json_lines, draw_labels=arguments.draw_labels)
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
@@ -62,23 +66,28 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print of each result")
 
+    job = argparse.ArgumentParser(add_help=False, parents=[common])
+    job.add_argument("--output", required=True, help="folder that gets one folder per result")
+
+    buying = argparse.ArgumentParser(add_help=False, parents=[job])
+    buying.add_argument("--input", required=True, help="Parquet file, folder or glob of purchase records")
+    buying.add_argument("--catalog", required=True, help="JSON file, folder or glob of catalog documents")
+    buying.add_argument("--taxonomy", help="Parquet table of leaf and main_category, in place of the built-in one")
+    buying.add_argument("--json-lines", action="store_true", help="catalog files hold one document per line")
+    buying.add_argument("--draw-labels", action="store_true", help="invent payment methods and statuses if absent")
+
     parser = argparse.ArgumentParser(prog="tillscope", description="Customer and purchase analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the named queries")
 
-    users = commands.add_parser("users", parents=[common], help="quality report, high-value segment and chart data")
+    users = commands.add_parser("users", parents=[job], help="quality report, high-value segment and chart data")
     users.add_argument("--input", required=True, help="Parquet file, folder or glob of user records")
-    users.add_argument("--output", required=True, help="folder that gets one folder per result")
     users.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="day on which accounts are aged")
     users.add_argument("--exact", action="store_true", help="use exact instead of approximate cuts")
+    users.add_argument("--province-pattern", default=PROVINCE_PATTERN, help="its first group is an address's province")
     users.set_defaults(run=_run_users)
 
-    purchases = commands.add_parser("purchases", parents=[common], help="payments, seasons, sequences and refunds")
-    purchases.add_argument("--input", required=True, help="Parquet file, folder or glob of purchase records")
-    purchases.add_argument("--catalog", required=True, help="JSON file, folder or glob of catalog documents")
-    purchases.add_argument("--output", required=True, help="folder that gets one folder per result")
-    purchases.add_argument("--taxonomy", help="Parquet table of leaf and main_category, in place of the built-in one")
-    purchases.add_argument("--json-lines", action="store_true", help="catalog files hold one document per line")
+    purchases = commands.add_parser("purchases", parents=[buying], help="payments, seasons, sequences and refunds")
     purchases.set_defaults(run=_run_purchases)
 
     query = commands.add_parser("query", parents=[common], help="run a named query")

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillscope.analyses.purchases import purchase_lines
+from tillscope.analyses.purchases import product_table, purchase_lines
 from tillscope.functions.dates import month_start
 from tillscope.functions.numbers import sum_or_zero
-from tillscope.operators.joins import lookup_table
 from tillscope.sources.batches import BATCH, BatchTable
 from tillscope.workspace import materialize_columns
 
@@ -29,7 +28,7 @@ class LinesStore:
     """
 
     def __init__(self, path: str, catalog: DataFrame, taxonomy: DataFrame) -> None:
-        self._catalog, self._taxonomy = lookup_table(catalog), taxonomy
+        self._products = product_table(catalog, taxonomy)
         self._table = BatchTable(catalog.sparkSession, path, StructType.fromDDL(STORED_SCHEMA), ["purchase_month"])
 
     def load(self, batch: str, purchases: DataFrame, id_range: tuple[int, int] | None = None) -> None:
@@ -45,7 +44,7 @@ class LinesStore:
         in_range = F.col("purchase_id").between(least, greatest) & (F.col("item_pos") == 0)
         known = self._table.read(stored).where(in_range).select("purchase_id")
         new = purchases.distinct().join(known, "purchase_id", "left_anti")
-        lines = purchase_lines(new, self._catalog, self._taxonomy)
+        lines = purchase_lines(new, self._products)
         monthly = lines.withColumn("purchase_month", month_start("purchase_date"))
         # Rebalancing gives a month of a few late purchases one file, and a busy month as many as it needs.
         self._table.write(batch, monthly.hint("rebalance", "purchase_month"))

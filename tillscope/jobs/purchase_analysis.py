@@ -7,11 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.analyses import associations, audits, journeys, sales
-from tillscope.analyses.purchases import parse_items, purchase_lines
+from tillscope.analyses.purchases import bought_lines
+from tillscope.jobs.inputs import PurchaseFiles
 from tillscope.jobs.outputs import publish_all
-from tillscope.operators.joins import lookup_table
-from tillscope.sources.catalog import load_catalog
-from tillscope.sources.tables import scan_parquet, scan_purchases, spread_scan, taxonomy_table
 from tillscope.workspace import materialize_columns
 
 
@@ -46,31 +44,17 @@ class PurchaseAnalysis:
         return reduce(DataFrame.unionByName, parts)
 
 
-def run_purchase_analysis(
-    spark: SparkSession,
-    purchases_path: str,
-    catalog_path: str,
-    output_dir: str,
-    taxonomy_path: str | None = None,
-    multiline_catalog: bool = True,
-) -> PurchaseAnalysis:
-    """Analyse purchases and write each result as JSON Lines, replacing those of an earlier run.
-
-    Args:
-        spark: The session to run in.
-        purchases_path: A Parquet file, folder or glob of purchase records.
-        catalog_path: A JSON file, folder or glob of catalog documents.
-        output_dir: Gets one folder per result.
-        taxonomy_path: A Parquet table of ``leaf, main_category``; by default the built-in taxonomy.
-        multiline_catalog: Whether each catalog file is one document, as opposed to one per line.
+def run_purchase_analysis(spark: SparkSession, files: PurchaseFiles, output_dir: str) -> PurchaseAnalysis:
+    """Analyse purchases and write each result as JSON Lines to its own folder, replacing that of an earlier run.
+
+    The raw purchases are read and parsed once. All results and audits come from one stored table of their lines.
     """
-    purchases = parse_items(spread_scan(scan_purchases(spark, purchases_path)))
-    catalog = lookup_table(load_catalog(spark, catalog_path, multiline_catalog))
-    taxonomy = scan_parquet(spark, taxonomy_path) if taxonomy_path else taxonomy_table(spark)
-    lines = materialize_columns(purchase_lines(purchases, catalog, taxonomy))
+    products = files.products(spark)
+    slots = materialize_columns(files.line_slots(products))
+    lines = bought_lines(slots)
     results = {
         "incomplete_lines": lambda: audits.null_rows(lines, ["payment_method", "main_category"]),
-        "empty_baskets": lambda: audits.empty_baskets(purchases, catalog),
+        "empty_baskets": lambda: audits.empty_baskets(slots, products),
         "payment_basket_rules": lambda: associations.payment_basket_rules(lines),
         "high_value_payments": lambda: largest_first(sales.high_value_payments(lines)),
         "seasonality": lambda: by_quarter(sales.seasonality(lines)),

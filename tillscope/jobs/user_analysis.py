@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillscope import defaults
 from tillscope.analyses import quality, segments
 from tillscope.analyses.users import clean_users
+from tillscope.functions.text import PROVINCE_PATTERN
 from tillscope.jobs.outputs import publish_all
 from tillscope.operators.histograms import bin_edges, histogram
 from tillscope.sources.json_files import write_json_lines
@@ -48,7 +49,12 @@ class UserAnalysis:
 
 
 def run_user_analysis(
-    spark: SparkSession, input_path: str, output_dir: str, as_of: date, exact: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    as_of: date,
+    exact: bool = False,
+    province_pattern: str = PROVINCE_PATTERN,
 ) -> UserAnalysis:
     """Analyse the user records at ``input_path`` and write the results, replacing those of an earlier run.
 
@@ -59,7 +65,7 @@ def run_user_analysis(
     records = scan_parquet(spark, input_path)
     report = write_json_lines(quality.quality_report(records), posixpath.join(output_dir, "quality_report"))
 
-    users = clean_users(records, as_of)
+    users = clean_users(records, as_of, province_pattern)
     cuts = segments.find_cuts(users, exact=exact)
     segment = write_parquet(segments.high_value_users(users, cuts), posixpath.join(output_dir, "segment"))
     edges = bin_edges(segment, segments.ATTRIBUTES, defaults.HISTOGRAM_BINS)

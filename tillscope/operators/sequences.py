@@ -4,6 +4,7 @@ A history is a row whose ``steps`` column is a list of lists of items. The three
 pattern is extended on a history's timeline. Each history counts once for a pattern.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.columns import let
 from tillscope.operators.growth import Alphabet, frequent_alphabet, grow_patterns, support, with_total
-from tillscope.operators.joins import task_count
+from tillscope.operators.joins import broadcast_if_small, join_groups, task_count
 from tillscope.operators.ranking import count_rows
 from tillscope.operators.timelines import all_after, first_after, occurs_after, shorten, timeline
 from tillscope.workspace import materialize
@@ -23,26 +24,33 @@ MAX_LISTED_ITEMS = 32
 MAX_LISTED_PATTERNS = 250_000
 
 
-def build_sequences(steps: DataFrame, key: str, step_no: str, item: str, max_items: int) -> DataFrame:
+def build_sequences(steps: DataFrame, key: str, order: Sequence[str], item: str, max_items: int) -> DataFrame:
     """One ``key, steps`` history per key, holding exactly the same patterns of up to ``max_items`` steps.
 
-    ``step_no`` numbers each key's rows from 1, and each becomes a step of one item. A history is never
-    gathered whole: runs of steps are shortened in parallel, then joined and shortened until one is left.
+    Each row becomes a step of one item, taken in ascending ``order`` with null first. ``steps`` are read more
+    than once, so they should be stored. An ordinary history is gathered and sorted in one shuffle. A long one
+    is never gathered whole: runs of its steps are shortened in parallel, then joined and shortened again.
     """
-    runs = steps.select(key, (F.col(step_no) - 1).alias("run"), F.array(F.array(item)).alias("steps"))
     # Short runs have little to drop, and skipping them spares most histories the search.
     shortened = F.when(F.size("steps") > 8 * max_items, shorten(F.col("steps"), max_items)).otherwise(F.col("steps"))
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("run", "steps")))["steps"])
-
-    def join(runs: DataFrame) -> DataFrame:
-        joined = runs.groupBy(key, F.expr(f"run DIV {FAN_IN}").alias("joined")).agg(in_order.alias("steps"))
-        return joined.select(key, F.col("joined").alias("run"), shortened.alias("steps"))
-
-    runs = materialize(join(runs))
-    last_run = runs.select(F.max("run")).first()[0]
+    items = F.sort_array(F.collect_list(F.struct(*order, F.col(item).alias("_item"))))["_item"]
+    in_order = F.transform(items, lambda one: F.array(one)).alias("steps")
+
+    long_keys = materialize(count_rows(steps, [key]).where(F.col("n") > FAN_IN))
+    n_keys, n_rows = long_keys.select(F.count("*"), F.sum("n")).first()
+    columns = steps.select(*dict.fromkeys([key, *order, item]))
+    short, long = (join_groups(columns, broadcast_if_small(long_keys, n_keys), [key], how) for how in ("anti", "semi"))
+    histories = short.groupBy(key).agg(in_order).withColumn("steps", shortened)
+    if not n_keys:
+        return histories
+
+    runs, last_run = _numbered_runs(long, [key, *order], n_rows)
+    runs = runs.groupBy(key, "run").agg(in_order).withColumn("steps", shortened)
+    joined = F.flatten(F.sort_array(F.collect_list(F.struct("run", "steps")))["steps"]).alias("steps")
     while last_run:
-        runs, last_run = join(runs), last_run // FAN_IN
-    return runs.drop("run")
+        runs = runs.groupBy(key, F.expr(f"run DIV {FAN_IN}").alias("joined")).agg(joined)
+        runs, last_run = runs.select(key, F.col("joined").alias("run"), shortened.alias("steps")), last_run // FAN_IN
+    return histories.unionByName(runs.drop("run"))
 
 
 def sequential_patterns(histories: DataFrame, min_support: float, max_items: int) -> DataFrame:
@@ -112,6 +120,19 @@ def sequential_rules(patterns: DataFrame, min_confidence: float) -> DataFrame:
     )
 
 
+def _numbered_runs(rows: DataFrame, order: Sequence[str], n_rows: int) -> tuple[DataFrame, int]:
+    """``rows`` with a ``run`` that rises along ``order`` and that at most ``FAN_IN`` share, and a bound on it."""
+    n_slices, runs_per_slice = task_count(rows), n_rows // FAN_IN + 1
+    # Equal rows are told apart by a draw, so even a mass of copies is split. The edges of the slices come
+    # from a sample, so the result is stored to give a task that is run again the same ones.
+    drawn = rows.withColumn("run", F.hash(F.monotonically_increasing_id()))
+    sliced = drawn.repartitionByRange(n_slices, *order, "run").sortWithinPartitions(*order)
+    # The low 33 bits of this id count the rows of a partition.
+    in_slice = F.expr(f"monotonically_increasing_id() % {2**33} DIV {FAN_IN}")
+    numbered = sliced.withColumn("run", F.spark_partition_id().cast("bigint") * runs_per_slice + in_slice)
+    return materialize(numbered), n_slices * runs_per_slice - 1
+
+
 def _daily_histories(events: DataFrame, key: str, day: str, item: str) -> DataFrame:
     """Per key, its ``days`` in order and the sorted items of each as ``steps``.
 

@@ -51,6 +51,10 @@ class Shop:
         """One row per leaf category."""
         return tables.CATEGORY_TAXONOMY.read(self._spark, self._data_dir)
 
+    def products(self) -> DataFrame:
+        """One row per listed product with its main category, stored for lookups."""
+        return purchases.product_table(self.catalog(), self.taxonomy())
+
     def purchase_records(self) -> DataFrame:
         """The raw purchase records."""
         return self._records(tables.PURCHASE_RECORDS)
@@ -69,7 +73,7 @@ class Shop:
 
     def lines(self) -> DataFrame:
         """The fact table: one row per bought item."""
-        return purchases.purchase_lines(self.purchases(), self.catalog(), self.taxonomy())
+        return purchases.purchase_lines(self.purchases(), self.products())
 
     def _records(self, table: tables.RawTable) -> DataFrame:
         if self._streaming:

@@ -11,6 +11,7 @@ from tillscope.operators import itemsets
 from tillscope.operators.growth import support
 from tillscope.plans.inputs import Shop, publish
 from tillscope.sources.json_files import stringify_arrays
+from tillscope.workspace import materialize_columns
 
 HOLDOUT_SPLIT = date(2024, 1, 1)
 SUPPORT_ERROR = 0.005
@@ -111,12 +112,12 @@ def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The orders in which many users buy up to five main categories, written as JSON Lines."""
-    return publish(journeys.purchase_sequences(Shop(spark, data_dir).lines()), output_dir)
+    return publish(journeys.purchase_sequences(_stored_steps(spark, data_dir)), output_dir)
 
 
 def sequential_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main category that most users go on to buy after each frequent sequence."""
-    return stringify_arrays(journeys.sequential_rules(Shop(spark, data_dir).lines()))
+    return stringify_arrays(journeys.sequential_rules(_stored_steps(spark, data_dir)))
 
 
 def daily_basket_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +145,10 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_centrality(Shop(spark, data_dir).purchases())
 
 
+def _stored_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize_columns(Shop(spark, data_dir).lines().select("id", *journeys.STEP_ORDER))
+
+
 def _leaf_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return associations.user_baskets(Shop(spark, data_dir).catalog_lines(), "category")
 

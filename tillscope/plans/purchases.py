@@ -60,7 +60,8 @@ def incomplete_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def empty_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases that contribute no category to mining, and why."""
     shop = Shop(spark, data_dir)
-    return audits.empty_baskets(shop.purchases(), shop.catalog())
+    products = shop.products()
+    return audits.empty_baskets(purchases.line_slots(shop.purchases(), products), products)
 
 
 def purchase_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

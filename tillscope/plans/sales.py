@@ -51,12 +51,14 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best sellers of each main category."""
-    return sales.top_products_per_category(Shop(spark, data_dir).lines())
+    shop = Shop(spark, data_dir)
+    return sales.top_products_per_category(shop.purchases(), shop.products())
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products in three classes: those that make 80% of the spend, the next 15%, and the rest."""
-    return sales.product_abc_classes(Shop(spark, data_dir).catalog_lines())
+    shop = Shop(spark, data_dir)
+    return sales.product_abc_classes(shop.purchases(), shop.catalog())
 
 
 def sales_by_credit_band(spark: SparkSession, data_dir: str) -> DataFrame:
