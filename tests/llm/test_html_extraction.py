@@ -34,6 +34,17 @@ def test_the_distribution_alone_finds_the_article_among_unnamed_boxes():
     assert extracted(page) == extracted(page.replace("><", ">\n\n\n\n  <")) == EXPECTED
 
 
+def test_unnamed_notices_and_comments_beside_a_long_article_make_no_surge():
+    comments = f"<div><b>A reader</b><p>{NOISE[:200]}</p></div>" * 4
+    page = f"<div>{NOISE[:200]}</div><div>{f'<p>{FIRST} {SECOND}</p>' * 3}</div>{comments}"
+    assert extracted(page) == " ".join([FIRST, SECOND] * 3)
+
+
+def test_an_article_is_found_in_a_wrapper_that_looks_like_furniture():
+    page = f'<form><div class="content-sidebar"><article>{ARTICLE}</article><aside>{NOISE}</aside></div></form>'
+    assert extracted(page) == EXPECTED
+
+
 @pytest.mark.parametrize(
     "furniture",
     [

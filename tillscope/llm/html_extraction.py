@@ -23,9 +23,9 @@ class LineBlocks:
 
     # Lines in a window. So many lines without text make a dive.
     window: int = 3
-    # A surge is a sum of this many characters, or on a short page this share of the highest sum.
+    # A surge is a sum of this many characters, held between these shares of the page's highest sum.
     surge: int = 120
-    peak_share: float = 0.5
+    peak_shares: tuple[float, float] = (0.25, 0.5)
     # A page's own article or main elements are believed if they hold this share of its text.
     declared_share: float = 0.2
 
@@ -49,7 +49,11 @@ def extract_main_text(
 
 def main_text(html: str, blocks: LineBlocks) -> str:
     """The text of one page between each surge and the dive that follows it."""
-    lines = _focused(page_lines(html), blocks.declared_share)
+    lines = page_lines(html)
+    if not any(line.weight for line in lines):
+        # A wrapper such as a form, or a box called "content-sidebar", may have taken the article with it.
+        lines = page_lines(html, content_tags=("main", "article"))
+    lines = _focused(lines, blocks.declared_share)
     found = surges_and_dives([line.weight for line in lines], blocks)
     return " ".join(line.text for start, stop in found for line in lines[start:stop] if line.text)
 
@@ -60,7 +64,8 @@ def surges_and_dives(weights: Sequence[int], blocks: LineBlocks) -> Iterator[tup
     A stretch starts at the foot of its surge, so a short title stays with the paragraphs under it.
     """
     sums = [sum(weights[max(last + 1 - blocks.window, 0) : last + 1]) for last in range(len(weights) + blocks.window)]
-    surge = max(min(blocks.surge, blocks.peak_share * max(sums)), 1)
+    low, high = (share * max(sums) for share in blocks.peak_shares)
+    surge = max(min(blocks.surge, high), low, 1)
     foot, surged = 0, False
     for last, total in enumerate(sums):
         surged |= total >= surge

@@ -1,12 +1,13 @@
 """Stripping the markup from a page while keeping its layout as lines.
 
-Every block of text becomes one line, and the edge of a container leaves a blank one. Line breaks in the
-source play no part, so a minified page has the same lines as an indented one. Elements that announce
-themselves as page furniture go with the markup, and leave blank lines too.
+Every block of text becomes one line. The edge of a container leaves a blank line, or two if it holds further
+blocks. Line breaks in the source play no part, so a minified page has the same lines as an indented one.
+Elements that announce themselves as page furniture go with the markup, and leave blank lines too.
 """
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html import unescape
 from typing import NamedTuple
 
@@ -59,11 +60,15 @@ class _Element(NamedTuple):
     declared: bool = False
     link: bool = False
     heading: bool = False
+    holds_blocks: bool = False
 
 
-def page_lines(html: str) -> list[Line]:
-    """The lines of a page, however broken its markup. References are decoded and white space is collapsed."""
-    page, position = _Page(), 0
+def page_lines(html: str, content_tags: Collection[str] = ("main",)) -> list[Line]:
+    """The lines of a page, however broken its markup. References are decoded and white space is collapsed.
+
+    An element in ``content_tags`` is content even inside what looks like furniture.
+    """
+    page, position = _Page(content_tags), 0
     while markup := _MARKUP.search(html, position):
         page.add_text(html[position : markup.start()])
         position = markup.end()
@@ -83,8 +88,9 @@ def page_lines(html: str) -> list[Line]:
 class _Page:
     """The lines found so far, and the elements that are open."""
 
-    def __init__(self) -> None:
+    def __init__(self, content_tags: Collection[str]) -> None:
         self.lines: list[Line] = []
+        self._content_tags = content_tags
         self._open, self._n_open = [_Element()], Counter()
         self._parts: list[str] = []
         self._weight = 0
@@ -112,10 +118,14 @@ class _Page:
             self.end_line(name in CONTAINER_TAGS)
             while name != "br" and self._open[self._open[-1].block].name in {"p", *CLOSES.get(name, ())}:
                 self._close_from(self._open[-1].block)
+            parent = self._open[self._open[-1].block]
+            if name != "br" and parent.name in CONTAINER_TAGS and not parent.holds_blocks:
+                self._open[parent.block] = parent._replace(holds_blocks=True)
+                self.end_line(blank_line=True)
         elif name == "a" and self._open[-1].name == "a":
             self.close(name)
         if name not in VOID_TAGS and (is_block or name == "a" or not attributes.endswith("/")):
-            element = _element(name, attributes, self._open[-1])
+            element = _element(name, attributes, self._open[-1], self._content_tags)
             self._open.append(element._replace(block=len(self._open)) if is_block else element)
             self._n_open[name] += 1
 
@@ -127,17 +137,19 @@ class _Page:
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
+            if self._open[-1].holds_blocks:
+                self.end_line(blank_line=True)
             self._n_open[self._open.pop().name] -= 1
 
 
-def _element(name: str, attributes: str, parent: _Element) -> _Element:
+def _element(name: str, attributes: str, parent: _Element, content_tags: Collection[str]) -> _Element:
     """What an element's name and attributes, and the elements around it, say about its text."""
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     heading = name in ("h1", "h2", "h3", "h4", "h5", "h6")
     # The id of a heading is usually made from its text.
     labels = " ".join(values.get(key, "") for key in ("class", "role", *(() if heading else ("id",)))).split()
     words = {word for label in labels if not label.startswith(_DESCRIPTIVE) for word in re.findall("[a-z]+", label)}
-    is_main = name == "main" or values.get("role") == "main" or values.get("itemprop") == "articlebody"
+    is_main = name in content_tags or values.get("role") == "main" or values.get("itemprop") == "articlebody"
     furniture = (
         parent.furniture
         or name in FURNITURE_TAGS
