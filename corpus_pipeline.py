@@ -8,6 +8,7 @@ Usage: ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``, or the same through ``
 
 import argparse
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,16 +58,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, and return the packed pieces.
 
-    Each stage's result is written as Parquet to a folder of its name in ``output_dir``, by default a new folder
-    in the shared checkpoint folder, and is read back for the next. Nothing is overwritten: a stage whose folder
-    is complete is not run again, so a run that was stopped can be resumed.
+    Each stage's result is written as Parquet to a new folder in ``<output_dir>/<stage>``, by default within the
+    shared checkpoint folder, and is read back for the next. Nothing is overwritten. A stage that already has a
+    complete folder is not run again, so a run that was stopped can be resumed.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
-    done = complete_folders(spark, output_dir)
     docs = spark.read.parquet(queries.DOCUMENTS.path(sf_dir))
     for name, stage in STAGES:
-        folder = posixpath.join(output_dir, name)
-        if name not in done:
+        finished = complete_folders(spark, posixpath.join(output_dir, name))
+        folder = posixpath.join(output_dir, name, min(finished, default=uuid.uuid4().hex))
+        if not finished:
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
