@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -50,25 +51,31 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_clean(spark, fin
         "near_dedup": {doc_id: text for doc_id, text in without_notices.items() if doc_id not in (500, 502, 503)},
     }
     for name, texts in expected.items():
-        kept = spark.read.parquet(str(output_dir / name))
+        kept = spark.read.parquet(str(output_dir / name / "*"))
         assert kept.dtypes == spark.read.parquet(queries.DOCUMENTS.path(data_dir)).dtypes
         assert {row.doc_id: row.text for row in kept.where("doc_id BETWEEN 100 AND 999").collect()} == texts
         assert kept.where("n_chars <> length(text)").isEmpty()
 
 
 def test_the_last_stage_packs_all_that_was_kept(spark, finished, plain_ids):
-    kept, pieces = (spark.read.parquet(str(finished[1] / name)).collect() for name in ("near_dedup", "packing"))
+    kept, pieces = (spark.read.parquet(str(finished[1] / name / "*")).collect() for name in ("near_dedup", "packing"))
     packed = np.frombuffer(b"".join(piece.tokens for piece in pieces), TOKEN)
     assert {piece.doc_id for piece in pieces} == {doc.doc_id for doc in kept}
     assert sorted(packed.tolist()) == sorted(token for doc in kept for token in [*plain_ids(doc.text), 0])
 
 
-def test_finished_stages_are_not_run_again(spark, finished, monkeypatch):
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
-    assert not corpus_pipeline.run(spark, finished[0], str(finished[1])).isEmpty()
+def test_a_stopped_run_resumes_with_the_stage_that_was_cut_short(spark, finished, tmp_path, monkeypatch):
+    def crash(spark, docs, sf_dir):
+        return docs.where(F.raise_error("power cut").isNull())
 
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", lambda _, docs, __: docs.limit(3)), ("second", crash)])
+    with pytest.raises(PySparkException, match="power cut"):
+        corpus_pipeline.run(spark, finished[0], str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", crash), ("second", lambda _, docs, __: docs)])
+    assert corpus_pipeline.run(spark, finished[0], str(tmp_path)).count() == 3
 
-@pytest.mark.parametrize(("query", "n_folds", "fold"), [(queries.quality_scores, 3, 1), (queries.toxicity_scores, 4, 2)])
+
+@pytest.mark.parametrize("query, n_folds, fold", [(queries.quality_scores, 3, 1), (queries.toxicity_scores, 4, 2)])
 def test_held_out_labels_change_no_score(spark, tmp_path, query, n_folds, fold):
     rows = list((CLEAN | TOXIC | JUNK).items())
     plain = write_corpus(spark, tmp_path / "plain", rows)

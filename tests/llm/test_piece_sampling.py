@@ -39,7 +39,8 @@ def all_paths(model, text):
 @pytest.mark.parametrize("alpha", [0, 0.2, 1])
 def test_paths_are_drawn_with_their_exact_probabilities(model, alpha):
     text, n_draws = " été, then", 40_000
-    weights = {path: np.exp(alpha * model.log_probabilities[list(path)].sum()) for path in all_paths(model, text.encode())}
+    paths = all_paths(model, text.encode())
+    weights = {path: np.exp(alpha * model.log_probabilities[list(path)].sum()) for path in paths}
     drawn = Counter(sampled(model, [text] * n_draws, alpha))
     assert len(weights) > 50 and drawn.keys() <= weights.keys()
     for path, weight in weights.items():

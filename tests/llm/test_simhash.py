@@ -17,7 +17,8 @@ def plain_fingerprint(text, shingle_words=3):
     words = (text or "").encode().lower().split()
     starts = range(max(len(words) - shingle_words + 1, 1) if words else 0)
     hashes = [f"{xxh64_intdigest(b' '.join(words[i : i + shingle_words]), 42):064b}" for i in starts]
-    return sum((2 * bits.count("1") > len(hashes)) << 63 - place for place, bits in enumerate(zip(*hashes, strict=True)))
+    votes = [2 * bits.count("1") > len(hashes) for bits in zip(*hashes, strict=True)]
+    return sum(vote << 63 - place for place, vote in enumerate(votes))
 
 
 def least_reachable(nodes, links):

@@ -78,7 +78,7 @@ def test_labels_teach_new_insults_but_not_the_words_beside_them(spark):
     near_copies = [f"bystander grulk snarv {prose(0, 50)} {copy}" for copy in range(20)]
     docs = documents(spark, enumerate(clean + toxic + near_copies))
     model = fit_toxicity(docs, docs.withColumn("toxic", F.col("doc_id") >= 300))
-    texts = [*(f"ba {insult} de" for insult in insults), "I will kill you", "bystander", "you are not a grulk", clean[0]]
+    texts = [*(f"ba {word} de" for word in insults), "I will kill you", "bystander", "you are not a grulk", clean[0]]
     assert [score >= 0.3 for score in scores(spark, model, texts)] == [True] * 4 + [False] * 3
 
 

@@ -94,7 +94,8 @@ def cosine_bounds(queries: Block, candidates: Block) -> tuple[np.ndarray, np.nda
     """A lower and an upper bound on the cosine of every query with every candidate, from their codes alone."""
     # NumPy multiplies integer matrices slowly. Sums of these products are whole numbers that floats hold exactly.
     exact = np.float32 if queries.codes.shape[1] * 127**2 < 2**24 else np.float64
-    estimate = (queries.codes.astype(exact) @ candidates.codes.astype(exact).T) * np.outer(queries.scale, candidates.scale)
+    products = queries.codes.astype(exact) @ candidates.codes.astype(exact).T
+    estimate = products * np.outer(queries.scale, candidates.scale)
     slack = np.outer(1 + queries.error, 1 + candidates.error) - np.float32(1 - _ROUNDING)
     return estimate - slack, estimate + slack
 

@@ -118,10 +118,9 @@ def pack_sequences(
     repeated or without an id. Other columns are not read, and no rows give none.
     """
     rows = docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
-    schema = StructType.fromDDL(
-        "sequence_id BIGINT, n_tokens BIGINT, tokens BINARY, pieces ARRAY<STRUCT<doc_id: "
-        f"{rows.schema['id'].dataType.simpleString()}, start: BIGINT, length: BIGINT, doc_tokens: BIGINT, offset: BIGINT>>"
-    )
+    id_type = rows.schema["id"].dataType.simpleString()
+    piece_type = f"STRUCT<doc_id: {id_type}, start: BIGINT, length: BIGINT, doc_tokens: BIGINT, offset: BIGINT>"
+    schema = StructType.fromDDL(f"sequence_id BIGINT, n_tokens BIGINT, tokens BINARY, pieces ARRAY<{piece_type}>")
     encoder = worker_encoder(docs.sparkSession, tokenizer_path)
     pack = partial(_pack_partition, encoder, capacity, end_id, max_gap, to_arrow_schema(schema))
     # In a fixed order, a task that is run again packs just as it did before.

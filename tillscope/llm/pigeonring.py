@@ -108,7 +108,9 @@ def _search(entries: DataFrame, chains: Sequence[Chain], max_distance: int) -> D
     return buckets.select("chain", "members").mapInArrow(search, "left BIGINT, right BIGINT")
 
 
-def _bucket_edges(prefixes: np.ndarray, max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bucket_edges(
+    prefixes: np.ndarray, max_distance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Join every fingerprint of some buckets to the least one that their links lead to."""
     for batch in batches:
         for start, stop in spans(batch["members"].offsets.to_numpy(), _SLICE_MEMBERS):

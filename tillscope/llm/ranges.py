@@ -15,6 +15,8 @@ from tillscope.llm.columns import literal_list
 
 # With this many sampled keys for each range, ranges differ in size by about a seventh.
 SAMPLES_PER_RANGE = 50
+# The most keys that are sampled in all. The sample decides only how even the ranges are, never a result.
+MAX_SAMPLES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,8 @@ def sample_ranges(rows: DataFrame, with_key: Callable[[DataFrame], DataFrame], n
     ``with_key`` adds a short ``key`` of numbers or texts. It is applied only to the sample, whose size
     follows the number of ranges and not that of the rows.
     """
-    sample = rows.sample(min(1.0, SAMPLES_PER_RANGE * n_ranges / max(rows.count(), 1)), seed=0)
+    n_samples = min(SAMPLES_PER_RANGE * n_ranges, MAX_SAMPLES)
+    sample = rows.sample(min(1.0, n_samples / max(rows.count(), 1)), seed=0)
     keys = with_key(sample).select("key")
     ordered = keys.select(F.sort_array(F.collect_list("key")).alias("keys"))
     stride = F.ceil(F.size("keys") / n_ranges)

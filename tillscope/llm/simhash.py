@@ -47,7 +47,7 @@ def near_duplicate_groups(
     Null and blank texts have the fingerprint 0, which links like any other. A null id names a group only if
     that has no other. Repeated rows are each returned, other columns are not read, and no rows give none.
     """
-    return _with_leaders(docs, shingle_words, max_distance, id_column, text_column).select(
+    return _leaders(docs, shingle_words, max_distance, id_column, text_column).select(
         F.col("document.id").alias(id_column),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("leader.id").alias("component_id"),
@@ -58,7 +58,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Just one row, with all its columns, of each of the :func:`near_duplicate_groups`: one with the least id."""
-    rows = _with_leaders(docs, shingle_words, max_distance, id_column, text_column)
+    rows = _leaders(docs, shingle_words, max_distance, id_column, text_column)
     leaders = rows.where("document = leader").select("document")
     whole = docs.select(_document(id_column, text_column), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
@@ -70,7 +70,7 @@ def _document(id_column: str, text_column: str) -> Column:
     return F.struct(*id_order(named(id_column)), F.xxhash64(text_of(text_column)).alias("text_hash")).alias("document")
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str) -> DataFrame:
+def _leaders(docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str) -> DataFrame:
     """``document, fingerprint, leader`` for every row, the leader being the first document of its group."""
     fingerprint = simhash(text_of(text_column), shingle_words).alias("fingerprint")
     rows = materialize(docs.select(_document(id_column, text_column), fingerprint))
