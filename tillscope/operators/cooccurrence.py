@@ -25,7 +25,7 @@ from tillscope.operators.joins import join_counted, task_count
 from tillscope.operators.ranking import count_rows, top_per_group
 from tillscope.workspace import materialize
 
-# How many items a block needs to hold at most; a full tile of counts then takes 8 MB.
+# Blocks of this many items are small enough whatever the baskets; a full tile of counts then takes 8 MB.
 BLOCK_ITEMS = 1024
 # Blocks may be larger than that as long as a tile gets no more than this many pairs on average.
 TILE_PAIRS = 500_000
@@ -143,7 +143,7 @@ def _long_rectangles(members: DataFrame, n_blocks: int) -> DataFrame:
     sides = {"left": F.col("block") <= F.col("other"), "right": F.col("block") >= F.col("other")}
     return (
         meetings.groupBy("basket", *_tile("block", "other"))
-        .agg(*(F.first(F.when(on_side, F.col("part")), ignorenulls=True).alias(name) for name, on_side in sides.items()))
+        .agg(*(F.first(F.when(side, F.col("part")), ignorenulls=True).alias(name) for name, side in sides.items()))
         .dropna(subset=list(sides))
         .select("tile", "diagonal", "left", "right", F.lit(1).alias("weight"))
     )

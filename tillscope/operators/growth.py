@@ -59,7 +59,12 @@ def frequent_alphabet(records: DataFrame, items: Column, min_support: float, by:
 
 
 def grow_patterns(
-    records: DataFrame, extend: Extend, min_support: float, max_items: int | None = None, by: Sequence[str] = ()
+    records: DataFrame,
+    extend: Extend,
+    min_support: float,
+    max_items: int | None = None,
+    by: Sequence[str] = (),
+    finish: Extend | None = None,
 ) -> DataFrame:
     """The lists of codes held by at least ``min_support`` of each group, as ``*by, items, freq, total``.
 
@@ -71,6 +76,8 @@ def grow_patterns(
         min_support: The least share of the group's ``total`` weight that must hold a pattern.
         max_items: The longest pattern to grow; by default there is no limit.
         by: Columns whose groups are mined separately, in the same passes.
+        finish: A cheaper ``extend`` for the last of ``max_items``, after which no state is needed. It returns
+            ``node, item, weight`` rows, and may already have added up those of the same pattern.
     """
     check_support(min_support)
     if max_items is not None and max_items < 1:
@@ -79,7 +86,7 @@ def grow_patterns(
     # Each frequent pattern gets a number, ``node``, so that later passes count and join on short keys.
     key = list(by)
     while True:
-        candidates = extend(matches)
+        candidates = finish(matches) if finish and levels and len(levels) + 1 == max_items else extend(matches)
         counts = candidates.groupBy(*key, "item").agg(F.sum("weight").alias("freq"))
         if parents is None:
             counted = with_total(counts, records, by).withColumn("items", F.array("item"))

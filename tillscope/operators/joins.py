@@ -13,6 +13,8 @@ BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 * 2**20
 # A join key is hot if it holds more than one in this many rows, so there are fewer hot keys than this.
 HOT_KEYS = 100_000
+# More shuffle partitions than this cost more in tiny blocks than they save in spills.
+MAX_SPLITS = 50_000
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -65,5 +67,5 @@ def task_count(rows: DataFrame) -> int:
     scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
     sizes = [int(scan.stats().sizeInBytes()) for scan in scans]
     largest = max((size for size in sizes if size < settings.defaultSizeInBytes()), default=0)
-    n_splits = largest // settings.filesMaxPartitionBytes()
+    n_splits = min(largest // settings.filesMaxPartitionBytes(), MAX_SPLITS)
     return max(spark.sparkContext.defaultParallelism, settings.numShufflePartitions(), n_splits)

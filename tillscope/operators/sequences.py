@@ -4,14 +4,14 @@ A history is a row whose ``steps`` column is a list of lists of items. The three
 pattern is extended on a history's timeline. Each history counts once for a pattern.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import let
-from tillscope.operators.growth import Alphabet, frequent_alphabet, grow_patterns, support, with_total
+from tillscope.operators.growth import Alphabet, Extend, frequent_alphabet, grow_patterns, support, with_total
 from tillscope.operators.joins import broadcast_if_small, join_groups, task_count
 from tillscope.operators.ranking import count_rows
 from tillscope.operators.timelines import all_after, first_after, occurs_after, shorten, timeline
@@ -75,7 +75,15 @@ def basket_patterns(events: DataFrame, key: str, day: str, item: str, min_suppor
     """
     histories = _daily_histories(events, key, day, item).select("steps")
     records, alphabet = _records(histories, min_support, ends=F.lit([0]), last=F.lit(-1))
-    patterns = grow_patterns(records, _extend_by_step_or_item, min_support, max_items)
+
+    def follows(entry: Column, step: Column) -> Column:
+        joins, opens = first_after(entry, step - 1) == step, occurs_after(entry, step)
+        return _bit(entry["item"] * 2) * (joins.cast("int") + 2 * opens.cast("int"))
+
+    # Only an item after the last one can join its step, so the even bits up to that one's are cleared.
+    joined_already = (_bit(F.col("last") * 2 + 1) - 1).bitwiseAND(0x5555_5555_5555_5555)
+    bits = _NextItems(2 * alphabet.size, follows, joined_already)
+    patterns = bits.grow(records, _extend_by_step_or_item, min_support, max_items)
     return patterns.select(F.transform(_split_steps(F.col("items")), alphabet.decode).alias("steps"), "freq", "total")
 
 
@@ -96,7 +104,11 @@ def gap_limited_patterns(
     horizon = F.concat(F.array(F.size(days)), F.transform(days, last_step_in_gap))
     histories = _daily_histories(events, key, day, item).select("steps", horizon.alias("horizon"))
     records, alphabet = _records(histories, min_support, ends=F.lit([0]))
-    patterns = grow_patterns(records, _extend_within_gap, min_support, max_items)
+
+    def follows(entry: Column, step: Column) -> Column:
+        return _bit(entry["item"]) * first_after(entry, step).between(1, F.col("horizon")[step]).cast("int")
+
+    patterns = _NextItems(alphabet.size, follows, F.lit(0)).grow(records, _extend_within_gap, min_support, max_items)
     return patterns.withColumn("items", alphabet.decode(F.col("items")))
 
 
@@ -120,6 +132,42 @@ def sequential_rules(patterns: DataFrame, min_confidence: float) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _NextItems:
+    """The items that extend a pattern, as one bit each, so that the longest patterns never become rows.
+
+    ``follows`` gives the bits that a timeline entry sets for a pattern which ends at a step, and ``barred``
+    those that a match cannot have wherever it ends.
+    """
+
+    n_bits: int
+    follows: Callable[[Column, Column], Column]
+    barred: Column
+
+    def grow(self, records: DataFrame, extend: Extend, min_support: float, max_items: int) -> DataFrame:
+        """Grow patterns with ``extend``, but give the last item a counter per bit if the bits fit one number."""
+        if not 0 < self.n_bits < 63:
+            return grow_patterns(records, extend, min_support, max_items)
+        steps = F.sequence(F.lit(1), F.array_max(F.transform("timeline", lambda entry: F.size(entry["next"]))))
+        by_step = F.transform(steps, lambda step: _any_bits("timeline", lambda entry: self.follows(entry, step)))
+        return grow_patterns(records.withColumn("follows", by_step), extend, min_support, max_items, finish=self._count)
+
+    def _count(self, matches: DataFrame) -> DataFrame:
+        bits = _any_bits("ends", lambda end: F.element_at("follows", end)).bitwiseAND(F.bitwise_not(self.barred))
+        counters = F.array(*(F.expr(f"sum(weight * getbit(bits, {item}))") for item in range(self.n_bits)))
+        counts = matches.withColumn("bits", bits).groupBy("node").agg(counters.alias("counters"))
+        return counts.select("node", F.posexplode("counters").alias("item", "weight"))
+
+
+def _bit(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+
+
+def _any_bits(values: str, bits: Callable[[Column], Column]) -> Column:
+    """The bits that are set for any of a list of ``values``."""
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda found, value: found.bitwiseOR(bits(value)))
+
+
 def _numbered_runs(rows: DataFrame, order: Sequence[str], n_rows: int) -> tuple[DataFrame, int]:
     """``rows`` with a ``run`` that rises along ``order`` and that at most ``FAN_IN`` share, and a bound on it."""
     n_slices, runs_per_slice = task_count(rows), n_rows // FAN_IN + 1
@@ -166,23 +214,24 @@ def _extend_by_step(matches: DataFrame) -> DataFrame:
 
 
 def _count_all_patterns(records: DataFrame, n_codes: int, max_items: int) -> DataFrame:
-    """``items, freq`` for all patterns, without pruning; ``freq`` is null for one that nobody holds.
+    """``items, freq`` for all patterns, in one scan without pruning; ``freq`` is null for one that nobody holds.
 
-    A pattern less its last item is grouped on as one number, with its codes as digits. The last item gets a
+    A pattern less its last item is grouped on as one number, with a digit per item. The last item gets a
     counter per code, so the longest and most numerous patterns never become rows before they are counted.
     """
     last_of = F.expr("map_from_arrays(timeline.item, transform(timeline, entry -> size(entry.next)))")
     last_steps = {f"last_{code}": F.expr(f"last_of[{code}]") for code in range(n_codes)}
     counters = F.array(*(F.expr(f"sum(weight) FILTER (WHERE {last} > `end`)") for last in last_steps))
-    matches, lengths = records.withColumn("last_of", last_of).withColumns({"number": F.lit(0), **last_steps}), []
-    for length in range(max_items):
-        if length:
-            matches = _extend_by_step(matches).withColumn("number", F.col("number") * n_codes + F.col("item"))
-        digits = [F.expr(f"int(number DIV {n_codes**power} % {n_codes})") for power in reversed(range(length))]
-        counts = matches.groupBy("number").agg(counters.alias("counters"))
-        counts = counts.select("number", F.posexplode("counters").alias("item", "freq"))
-        lengths.append(counts.select(F.array(*digits, "item").alias("items"), "freq"))
-    return reduce(DataFrame.unionByName, lengths)
+    # A blank item, the digit 0, can be taken only before the first real one. It pads the shorter patterns.
+    padded = F.expr("concat(timeline, array(named_struct('item', -1, 'at', array(0), 'next', array(0))))")
+    matches = records.withColumn("last_of", last_of).withColumns({"number": F.lit(0), "timeline": padded, **last_steps})
+    base, powers = n_codes + 1, range(max_items - 1)
+    for _ in powers:
+        matches = _extend_by_step(matches).withColumn("number", F.col("number") * base + F.col("item") + 1)
+    digits = [F.expr(f"int(number DIV {base**power} % {base}) - 1") for power in reversed(powers)]
+    counts = matches.groupBy("number").agg(counters.alias("counters"))
+    counts = counts.select("number", F.posexplode("counters").alias("item", "freq"))
+    return counts.select(F.array_remove(F.array(*digits, "item"), -1).alias("items"), "freq")
 
 
 def _extend_by_step_or_item(matches: DataFrame) -> DataFrame:
