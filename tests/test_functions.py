@@ -14,7 +14,7 @@ from tillscope.functions import documents
 from tillscope.functions.dates import calendar_period, days_since, months_apart, parse_date
 from tillscope.functions.labels import draw_label
 from tillscope.functions.numbers import finite, floor_at, null_outside
-from tillscope.functions.text import extract_number, extract_province, parse_flag
+from tillscope.functions.text import extract_number, extract_province, parse_flag, split_address
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -68,6 +68,22 @@ def test_province_is_the_shortest_start_of_the_first_line(check):
     check(extract_province, "STRING", [*pairs, ("路" * 50_000 + "省", "路" * 50_000 + "省")])
 
 
+def test_addresses_are_split_into_region_city_and_district(spark):
+    cases = {
+        "甲省 乙市　丙区丁省路1号": ("甲省", "乙市", "丙区"),
+        "收件人\n甲自治区乙市\n丙区": ("甲自治区", "乙市", None),
+        "甲市乙区丙小区": ("甲市", "甲市", "乙区"),
+        "甲省乙区丙区": ("甲省", None, None),
+        "甲特别行政区乙市": (None, None, None),
+        "": (None, None, None),
+        None: (None, None, None),
+    }
+    rows = spark.createDataFrame([(address,) for address in cases], "address STRING")
+    assert dict(rows.select("address", split_address(rows.address)).collect()) == cases
+    special = rows.select(split_address(rows.address, ["特别行政区"]).alias("place")).select("place.*")
+    assert special.dropna(how="all").collect() == [("甲特别行政区", "乙市", None)]
+
+
 def test_a_number_is_found_in_broken_text(check):
     pairs = [('{"p":12.75', 12.0), ('"p": 1, "p":-2, "p":007', 7.0), ('"P":1', None), ('"p":"1"', None), (None, None)]
     check(lambda text: extract_number(text, '"p":'), "STRING", pairs)

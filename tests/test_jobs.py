@@ -147,6 +147,42 @@ def test_the_command_line_lists_and_runs_named_queries(spark, tmp_path, awkward_
     assert len(records_in(tmp_path / "out")) == 14
 
 
+def test_the_sales_job_counts_each_item_once_and_reconciles_by_hand(spark, tmp_path):
+    products = [(1, "耳机", 10.0), (2, "外套", 7.0), (2, "零食", 5.0), (2, None, 5.0), (2, "玩具", None)]
+    twice = purchase(1, 1, "2024-01-05", [1, 2, 9], purchase_status=None)
+    refunds = [purchase(n, 1, "2024-01-31", [1], purchase_status=status) for n, status in ((2, "已退款"), (3, "部分退款"))]
+    path = PURCHASE_RECORDS.path(write_shop(tmp_path / "shop", [], [twice, twice, *refunds]))
+    catalog = write_catalog(tmp_path / "catalog", [catalog_document(*products)])
+    for _ in range(2):
+        main(["net-sales", "--input", path, "--catalog", catalog, "--output", str(tmp_path / "out")])
+    (month,) = records_in(tmp_path / "out" / "reconciliation")
+    assert list(month.values()) == ["2024-01-01", 14, 74.0, 47.0, 5, 1, 35.0, 10.0, 25.0, 10.0]
+    ledger = spark.read.parquet(str(tmp_path / "out" / "ledger")).where("item_id = 2")
+    assert_same_rows(ledger.select("category", "price", "main_category"), [("零食", 5.0, "食品")])
+
+
+def test_the_segment_history_follows_who_enters_and_leaves(spark, tmp_path):
+    changes = [(1, "2020", 9), (2, "2024-02-29", 10), (2, "2024-04-01", 0), (3, "2024-05-01", 99), (4, "junk", 99)]
+    records = [user(id=who, event_time=day, income=float(income)) for who, day, income in changes]
+    path = USER_RECORDS.path(write_shop(tmp_path / "shop", records))
+    main(["segment-history", "--input", path, "--output", str(tmp_path / "out"), "--months", "2024-01", "2024-04"])
+    members = spark.read.parquet(str(tmp_path / "out" / "members")).selectExpr("month(as_of)", "id", "reg_days")
+    assert_same_rows(members, [(1, 1, 365), (2, 2, 394), (3, 2, 425), (4, 1, 455)])
+    report = [(row["candidates"], row["entered"], row["exited"]) for row in records_in(tmp_path / "out" / "report")]
+    assert report == [(1, 1, 0), (2, 1, 1), (2, 0, 0), (1, 1, 1)]
+
+
+def test_the_customer_table_has_users_who_never_bought_and_buyers_without_a_record(spark, tmp_path):
+    bought = [purchase(1, 2, "2024-01-05", [1]), purchase(2, 3, None, [])]
+    data_dir = write_shop(tmp_path / "shop", [user(id=1)], bought)
+    catalog = write_catalog(tmp_path / "catalog", [catalog_document((1, "耳机", 10.0))])
+    inputs = ["--users", USER_RECORDS.path(data_dir), "--input", PURCHASE_RECORDS.path(data_dir), "--catalog", catalog]
+    main(["customers", *inputs, "--output", str(tmp_path / "out"), "--as-of", "2025-01-01"])
+    table = spark.read.parquet(str(tmp_path / "out" / "customers"))
+    expected = [(1, True, True, 0.0, None), (2, False, False, 10.0, 1), (3, False, False, 0.0, None)]
+    assert_same_rows(table.select("id", "has_record", "high_value", "spend", "r_score"), expected)
+
+
 def test_the_store_takes_each_purchase_once_and_files_late_ones_under_their_month(spark, tmp_path, awkward_shop):
     shop = Shop(spark, awkward_shop)
     store = LinesStore(str(tmp_path / "lines"), shop.catalog(), shop.taxonomy())

@@ -8,10 +8,12 @@ import pytest
 from pyspark.ml.clustering import KMeansSummary
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_folder
 from tillscope.defaults import TRAINING_CUTOFF
 from tillscope.models import attributes, churn, clusters, credit, demand, next_category, recommendations, refunds
 from tillscope.models.classifier import with_probability
+from tillscope.models.lookalikes import find_lookalikes
+from tillscope.models.value import customer_value
 from tillscope.plans import predictions
 from tillscope.plans.inputs import Shop
 
@@ -215,6 +217,51 @@ def test_a_buyer_of_nearly_everything_gets_what_is_left(spark, as_if_huge):
     assert_same_rows(result.select("id", "product_id"), [(2, 28), (2, 29)])
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_predicted_spend_has_the_right_total_and_finds_the_big_spenders(spark, scale):
+    result = predictions.customer_value_model(spark, data_folder(scale)).toPandas().sort_values("id")
+    result = result.drop(result.past_spend.idxmax())
+    fifth = len(result) // 5
+    found, by_past = (result.nlargest(fifth, by).actual_spend.sum() for by in ("predicted_spend", "past_spend"))
+    assert result.predicted_spend.min() >= 0
+    assert 0.5 < result.predicted_spend.sum() / result.actual_spend.sum() < 1.5
+    assert found >= max(0.3 * result.actual_spend.sum(), 0.95 * by_past)
+
+
+def test_later_purchases_change_no_predicted_spend(shop):
+    everything = shop.catalog_lines()
+    earlier = everything.where(F.col("purchase_date") < TRAINING_CUTOFF)
+    assert_same_rows(*(customer_value(rows, TRAINING_CUTOFF).drop("actual_spend") for rows in (everything, earlier)))
+
+
+@pytest.mark.parametrize("day", [date(2023, 3, 1), date(2024, 6, 30)])
+def test_the_spend_of_a_lone_buyer_is_predicted(spark, day):
+    rows = [(1, day, 0, 5.0), (1, day, 1, None), (1, date(2024, 12, 31), 0, 2.0), (1, date(2025, 1, 1), 0, 9.0)]
+    bought = spark.createDataFrame(rows, "id BIGINT, purchase_date DATE, item_pos INT, price DOUBLE")
+    (row,) = customer_value(bought, TRAINING_CUTOFF).collect()
+    assert row[:3] == (1, 5.0, 2.0) and 0 <= row.predicted_spend <= 10
+
+
+def test_lookalikes_are_nearly_as_similar_as_the_true_nearest(spark):
+    large = Shop(spark, data_folder("sf0.1"))
+    bought, segment = large.catalog_lines().select("id", "category").checkpoint(), large.high_value_users().checkpoint()
+    profiles = bought.dropna().toPandas().groupby(["id", "category"]).size().unstack(fill_value=0)
+    units = profiles.div(np.linalg.norm(profiles, axis=1), axis=0)
+    is_member = units.index.isin([row.id for row in segment.collect()])
+    cosines = units[is_member] @ units[~is_member].T
+    result = find_lookalikes(bought, segment).toPandas().sort_values(["member_id", "place"])
+    assert result.groupby("member_id").lookalike_id.nunique().to_dict() == dict.fromkeys(cosines.index, 10)
+    exact = [cosines.at[pair] for pair in zip(result.member_id, result.lookalike_id, strict=True)]
+    assert result.similarity.tolist() == pytest.approx(exact)
+    assert np.mean(result.similarity >= -np.sort(-cosines.to_numpy())[:, :10].ravel() - 0.01) > 0.97
+
+
+def test_few_candidates_are_all_listed_and_none_give_no_rows(spark):
+    bought = spark.createDataFrame([(1, "a"), (2, "a"), (2, "a"), (3, "b"), (4, None)], "id BIGINT, category STRING")
+    assert_same_rows(find_lookalikes(bought, spark.range(2)), [(1, 1, 2, 1.0), (1, 2, 3, 0.0)])
+    assert find_lookalikes(bought, spark.range(9)).collect() == []
+
+
 def test_the_demand_forecast_beats_the_mean_month(spark, sample_shop, lines):
     result = predictions.category_demand_forecast(spark, sample_shop).toPandas()
     dated = lines.dropna(subset=["purchase_date"])

@@ -4,7 +4,7 @@ Rules are ``antecedent, consequent, support, confidence, lift`` rows whose antec
 Where baskets belong to users, all lines without an id count as one user.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from statistics import NormalDist
 
@@ -26,6 +26,8 @@ from tillscope.operators.ranking import count_rows
 from tillscope.workspace import materialize
 
 REFUND_ITEM = "refund"
+# The levels of the category tree from the top down: the label of their items, and their column.
+CATEGORY_LEVELS = {"main": "main_category", "leaf": "category"}
 
 
 def mine_rules(baskets: DataFrame, thresholds: RuleThresholds, by: Sequence[str] = ()) -> DataFrame:
@@ -51,6 +53,37 @@ def category_rules(
     return rules_with_item(mine_rules(baskets, thresholds), focus)
 
 
+def cross_level_rules(
+    lines: DataFrame,
+    key: str = "id",
+    levels: Mapping[str, str] = CATEGORY_LEVELS,
+    focus: str = f"main={defaults.ELECTRONICS}",
+    thresholds: RuleThresholds = defaults.CATEGORY_RULES,
+) -> DataFrame:
+    """Rules among ``label=value`` items of all ``levels`` that involve ``focus`` or an item under it.
+
+    There is one basket per ``key``. A rule that holds both an item and one above it says nothing new, and is
+    left out (Srikant and Agrawal, 1995). ``lines`` are read twice, so they should be stored.
+    """
+    path = F.array_compact(F.array(*(F.concat(F.lit(f"{label}="), column) for label, column in levels.items())))
+    items = lines.select(key, path.alias("path")).select("*", F.posexplode("path").alias("depth", "item"))
+    itemsets = frequent_itemsets(build_pruned_baskets(items, [key], "item", thresholds.support), thresholds.support)
+    tree = lookup_table(items.select("item", F.explode(F.slice("path", 1, F.col("depth"))).alias("above")).distinct())
+    standing = (
+        itemsets.withColumn("item", F.explode("items"))
+        .join(tree, "item", "left")
+        .groupBy(itemsets.columns)
+        .agg(
+            F.count_if(F.array_contains("items", F.col("above"))).alias("n_implied"),
+            F.count_if(F.lit(focus).isin(F.col("item"), F.col("above"))).alias("n_focal"),
+        )
+    )
+    plain = materialize(standing.where("n_implied = 0"))
+    whole = F.sort_array(F.array_append("antecedent", F.col("consequent")))
+    focal = plain.where("n_focal > 0").select(F.col("items").alias("focal"))
+    return association_rules(plain, thresholds.confidence).join(focal, whole == F.col("focal"), "left_semi")
+
+
 def payment_baskets(lines: DataFrame) -> DataFrame:
     """The main categories that each known payment method has paid for."""
     return build_baskets(_paid(lines), ["payment_method"], "main_category")

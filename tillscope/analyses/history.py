@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.analyses.users import clean_users, latest_records
-from tillscope.functions.dates import month_start, parse_date
+from tillscope.functions.dates import month_start, months_apart, parse_date
 from tillscope.functions.numbers import finite, sum_or_zero
 from tillscope.operators.quantiles import cuts_passed, quantile_cuts
 from tillscope.operators.ranking import count_rows
@@ -30,6 +30,24 @@ def user_history(records: DataFrame, as_of: date) -> DataFrame:
     return changes.select("id", "valid_from", F.lead("valid_from").over(timeline).alias("valid_to"), *DETAILS)
 
 
+def month_end_users(records: DataFrame, first_month: date, last_month: date) -> DataFrame:
+    """``as_of, id, income, credit_score, reg_days``: each user as they stood on the last day of each month.
+
+    That is their latest record up to the day, however old; undated records are left out. Records are reduced
+    to one per user and month before the window, and each is then repeated until the next takes over.
+    """
+    first, last = F.last_day(F.lit(first_month)), F.last_day(F.lit(last_month))
+    dated = records.withColumn("month_end", F.last_day(parse_date(F.col("event_time"))))
+    known = dated.where(F.col("month_end") <= last).withColumn("month_end", F.greatest("month_end", first))
+    versions = clean_users(latest_records(known, per=["month_end"]), last_month)
+    replaced = F.lead("month_end").over(Window.partitionBy("id").orderBy("month_end"))
+    lasting = versions.withColumn("n", months_apart(F.col("month_end"), F.coalesce(replaced, F.add_months(last, 1))))
+    as_of = F.last_day(F.add_months("month_end", F.col("later"))).alias("as_of")
+    reg_days = (F.col("reg_days") + F.datediff(as_of, F.lit(last_month))).alias("reg_days")
+    months = lasting.withColumn("later", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    return months.select(as_of, "id", "income", "credit_score", reg_days)
+
+
 def sales_by_credit_band(lines: DataFrame, history: DataFrame, band_width: int = 50) -> DataFrame:
     """Lines, buyers and spend by the credit score that the buyer had on record on the day of purchase.
 

@@ -96,8 +96,13 @@ def purchase_lines(purchases: DataFrame, products: DataFrame, draw_labels: bool
     return bought_lines(line_slots(purchases, products, draw_labels))
 
 
-def line_slots(purchases: DataFrame, products: DataFrame, draw_labels: bool = False) -> DataFrame:
-    """The :func:`purchase_lines` with their purchase's ``n_items``, and a row for each purchase that has none."""
+def line_slots(
+    purchases: DataFrame, products: DataFrame, draw_labels: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The :func:`purchase_lines` with their purchase's ``n_items``, and a row for each purchase that has none.
+
+    ``keep`` names further columns of the purchases or the products to carry along.
+    """
     unrecorded = [label for label in LABEL_ODDS if label not in purchases.columns]
     if unrecorded and not draw_labels:
         raise ValueError(
@@ -105,7 +110,7 @@ def line_slots(purchases: DataFrame, products: DataFrame, draw_labels: bool = Fa
             "or ask for meaningless stand-ins with draw_labels (--draw-labels)"
         )
     slots = with_products(item_slots(purchases.withColumn("n_items", F.array_size("item_ids"))), products)
-    return with_drawn_labels(slots, unrecorded).select(*LINE_COLUMNS, "n_items")
+    return with_drawn_labels(slots, unrecorded).select(*LINE_COLUMNS, "n_items", *keep)
 
 
 def bought_lines(slots: DataFrame) -> DataFrame:

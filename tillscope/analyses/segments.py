@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillscope import defaults
 from tillscope.analyses.users import NUMERIC_ATTRIBUTES
 from tillscope.functions.numbers import is_finite
+from tillscope.functions.text import REGION_ENDINGS, split_address
 from tillscope.operators.histograms import BinEdges, scatter_density
 from tillscope.operators.joins import join_groups, lookup_table
 from tillscope.operators.quantiles import exact_quantiles, quantile_cuts
@@ -61,19 +62,37 @@ def income_credit_density(segment: DataFrame, edges: BinEdges) -> DataFrame:
     return scatter_density(segment, "income", "credit_score", edges).toDF("income_bin", "credit_bin", "n")
 
 
-def segment_by_province(users: DataFrame, top_percent: int = defaults.TOP_PERCENT) -> DataFrame:
-    """Each province's own cuts and number of members, so that users are compared with their neighbours."""
-    pool = candidates(users).select("province", *ATTRIBUTES)
-    quantiles = exact_quantiles(pool, ATTRIBUTES, _shares(top_percent), ["province"])
+def address_rollup(users: DataFrame, cuts: Cuts, region_endings: Sequence[str] = REGION_ENDINGS) -> DataFrame:
+    """Records and members at the levels ``region``, ``city`` and ``district``; an unknown part is a group too."""
+    parts = ["region", "city", "district"]
+    member = (_is_candidate() & _passes(cuts.column())).alias("member")
+    placed = users.select(split_address(F.col("chinese_address"), region_endings).alias("place"), member)
+    finest = placed.groupBy("place").agg(F.count("*").alias("n"), F.count_if("member").alias("members"))
+    levels = finest.select("place.*", "n", "members").groupingSets([parts[:1], parts[:2], parts], *parts)
+    level = F.get(F.lit(parts[::-1]), F.bit_count(F.grouping_id())).alias("level")
+    totals = levels.agg(level, F.sum("n").alias("n_records"), F.sum("members").alias("members"))
+    return totals.select("level", *parts, "n_records", "members")
+
+
+def within_groups(users: DataFrame, group: str, top_percent: int = defaults.TOP_PERCENT) -> DataFrame:
+    """The candidates with the exact ``cuts`` of their own ``group``, and whether each is a ``member`` by those."""
+    pool = candidates(users)
+    quantiles = exact_quantiles(pool, ATTRIBUTES, _shares(top_percent), [group])
     cut = F.when(F.col("column_name") == "reg_days", F.col("cuts")[0]).otherwise(F.col("cuts")[1])
     in_order = F.struct(*(F.max(F.when(F.col("column_name") == name, cut)) for name in ATTRIBUTES))
-    cuts = lookup_table(quantiles.groupBy("province").agg(in_order.cast(CUTS_TYPE).alias("cuts")))
-    return (
-        join_groups(pool, cuts, ["province"])
-        .groupBy("province", "cuts")
-        .agg(F.count("*").alias("candidates"), F.count_if(_passes(F.col("cuts"))).alias("members"))
-        .select("province", "candidates", "cuts.*", "members")
-    )
+    cuts = lookup_table(quantiles.groupBy(group).agg(in_order.cast(CUTS_TYPE).alias("cuts")))
+    return join_groups(pool, cuts, [group]).withColumn("member", _passes(F.col("cuts")))
+
+
+def group_sizes(ranked: DataFrame, group: str) -> DataFrame:
+    """The candidates, cuts and members of each ``group``, from the result of :func:`within_groups`."""
+    sizes = ranked.groupBy(group, "cuts").agg(F.count("*").alias("candidates"), F.count_if("member").alias("members"))
+    return sizes.select(group, "candidates", "cuts.*", "members")
+
+
+def segment_by_province(users: DataFrame, top_percent: int = defaults.TOP_PERCENT) -> DataFrame:
+    """Each province's own cuts and number of members, so that users are compared with their neighbours."""
+    return group_sizes(within_groups(users.select("province", *ATTRIBUTES), "province", top_percent), "province")
 
 
 def threshold_sweep(users: DataFrame, top_percents: Sequence[int] = (5, 10, 20, 30, 40, 50)) -> DataFrame:

@@ -9,8 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.functions.text import PROVINCE_PATTERN
+from tillscope.jobs.customer_table import run_customer_table
 from tillscope.jobs.inputs import PurchaseFiles
+from tillscope.jobs.net_sales import run_net_sales
 from tillscope.jobs.purchase_analysis import run_purchase_analysis
+from tillscope.jobs.segment_history import run_segment_history
 from tillscope.jobs.user_analysis import run_user_analysis
 from tillscope.plans.index import named_queries
 from tillscope.session import build_session
@@ -41,6 +44,19 @@ def _run_purchases(spark: SparkSession, arguments: argparse.Namespace) -> dict[s
     return vars(run_purchase_analysis(spark, _purchase_files(arguments), arguments.output))
 
 
+def _run_net_sales(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, DataFrame]:
+    return vars(run_net_sales(spark, _purchase_files(arguments), arguments.output))
+
+
+def _run_customers(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, DataFrame]:
+    files = _purchase_files(arguments)
+    return {"customers": run_customer_table(spark, arguments.users, files, arguments.output, arguments.as_of)}
+
+
+def _run_segment_history(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, DataFrame]:
+    return vars(run_segment_history(spark, arguments.input, arguments.output, *arguments.months))
+
+
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, DataFrame]:
     query = named_queries()[arguments.name]
     if "output_dir" in inspect.signature(query).parameters:
@@ -54,6 +70,10 @@ def _purchase_files(arguments: argparse.Namespace) -> PurchaseFiles:
     return PurchaseFiles(*paths, multiline_catalog=not arguments.json_lines, draw_labels=arguments.draw_labels)
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
@@ -90,6 +110,19 @@ def _parser() -> argparse.ArgumentParser:
     purchases = commands.add_parser("purchases", parents=[buying], help="payments, seasons, sequences and refunds")
     purchases.set_defaults(run=_run_purchases)
 
+    net_sales = commands.add_parser("net-sales", parents=[buying], help="sales ledger and monthly reconciliation")
+    net_sales.set_defaults(run=_run_net_sales)
+
+    customers = commands.add_parser("customers", parents=[buying], help="one row per customer from all analyses")
+    customers.add_argument("--users", required=True, help="Parquet file, folder or glob of user records")
+    customers.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the reporting day")
+    customers.set_defaults(run=_run_customers)
+
+    history = commands.add_parser("segment-history", parents=[job], help="the high-value segment month by month")
+    history.add_argument("--input", required=True, help="Parquet file, folder or glob of user records")
+    history.add_argument("--months", type=_month, nargs=2, required=True, metavar="YYYY-MM", help="first and last")
+    history.set_defaults(run=_run_segment_history)
+
     query = commands.add_parser("query", parents=[common], help="run a named query")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="folder that holds the raw tables")

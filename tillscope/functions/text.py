@@ -6,11 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillscope.functions.columns import let
+
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
 # The shortest start of an address's first line that ends in 省 (province).
 PROVINCE_PATTERN = "^(.*?省)"
+# What the names of provinces, autonomous regions and municipalities end in, and those of cities and districts.
+REGION_ENDINGS = ("省", "自治区", "市")
+CITY_ENDING, DISTRICT_ENDING = "市", "区"
 
 
 def parse_flag(value: Column) -> Column:
@@ -24,6 +29,28 @@ def extract_province(address: Column, pattern: str = PROVINCE_PATTERN) -> Column
     return F.regexp_extract(address, pattern, 1)
 
 
+def split_address(address: Column, region_endings: Sequence[str] = REGION_ENDINGS) -> Column:
+    """A struct of the ``region``, ``city`` and ``district`` that open an address; a municipality is its own city.
+
+    The first line that holds the last character of any ending is read, without its spaces, and is cut after
+    each such character. A part that is not where it should be is null, and so are all parts below it.
+    """
+    marks = re.escape("".join(ending[-1] for ending in (*region_endings, CITY_ENDING, DISTRICT_ENDING)))
+    line = F.translate(F.regexp_extract(address, f"(?md)^[^{marks}\n]*+[{marks}].*", 0), " 　", "")
+
+    def if_ends_in(piece: Column, endings: Sequence[str]) -> Column:
+        return F.when(piece.rlike(rf"(?:{'|'.join(map(re.escape, endings))})\z"), piece)
+
+    def parts(pieces: Column) -> Column:
+        region = if_ends_in(F.get(pieces, 0), region_endings)
+        city_place = (~region.endswith(CITY_ENDING)).cast("int")
+        city = if_ends_in(F.get(pieces, city_place), [CITY_ENDING])
+        district = F.when(city.isNotNull(), if_ends_in(F.get(pieces, city_place + 1), [DISTRICT_ENDING]))
+        return F.struct(region.alias("region"), city.alias("city"), district.alias("district"))
+
+    return let(F.regexp_extract_all(line, F.lit(rf"\G[^{marks}]*+[{marks}]"), 0), parts)
+
+
 def extract_number(text: Column, marker: str) -> Column:
     """The first run of digits that directly follows ``marker``, as a double; null without one."""
     return F.regexp_extract(text, re.escape(marker) + r"(\d+)", 1).try_cast("double")

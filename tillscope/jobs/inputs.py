@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.analyses.purchases import line_slots, parse_items, product_table
-from tillscope.sources.catalog import load_catalog
+from tillscope.analyses.purchases import parse_items, product_table
+from tillscope.sources.catalog import load_catalog, parse_catalog
 from tillscope.sources.tables import scan_parquet, scan_purchases, spread_scan, taxonomy_table
 
 
@@ -15,7 +15,8 @@ class PurchaseFiles:
 
     Attributes:
         purchases_path: A Parquet file, folder or glob of purchase records.
-        catalog_path: A JSON file, folder or glob of catalog documents.
+        catalog_path: A JSON file, folder or glob of catalog documents; or, if its name ends in ``.parquet``,
+            a table with one document in each ``body``.
         taxonomy_path: A Parquet table of ``leaf, main_category``; by default the built-in taxonomy.
         multiline_catalog: Whether each catalog file is one document, as opposed to one per line.
         draw_labels: Whether to draw stand-ins for a missing payment method or status column, instead of failing.
@@ -30,9 +31,10 @@ class PurchaseFiles:
     def products(self, spark: SparkSession) -> DataFrame:
         """The catalog with main categories, stored for lookups."""
         taxonomy = scan_parquet(spark, self.taxonomy_path) if self.taxonomy_path else taxonomy_table(spark)
+        if self.catalog_path.rstrip("/").endswith(".parquet"):
+            return product_table(parse_catalog(scan_parquet(spark, self.catalog_path)), taxonomy)
         return product_table(load_catalog(spark, self.catalog_path, self.multiline_catalog), taxonomy)
 
-    def line_slots(self, products: DataFrame) -> DataFrame:
-        """The fact table, with a further row for each purchase without items."""
-        purchases = parse_items(spread_scan(scan_purchases(products.sparkSession, self.purchases_path)))
-        return line_slots(purchases, products, self.draw_labels)
+    def purchases(self, spark: SparkSession) -> DataFrame:
+        """Every purchase record with its date and items."""
+        return parse_items(spread_scan(scan_purchases(spark, self.purchases_path)))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.analyses import associations, audits, journeys, sales
-from tillscope.analyses.purchases import bought_lines
+from tillscope.analyses.purchases import bought_lines, line_slots
 from tillscope.jobs.inputs import PurchaseFiles
 from tillscope.jobs.outputs import publish_all
 from tillscope.workspace import materialize_columns
@@ -50,7 +50,7 @@ def run_purchase_analysis(spark: SparkSession, files: PurchaseFiles, output_dir:
     The raw purchases are read and parsed once. All results and audits come from one stored table of their lines.
     """
     products = files.products(spark)
-    slots = materialize_columns(files.line_slots(products))
+    slots = materialize_columns(line_slots(files.purchases(spark), products, files.draw_labels))
     lines = bought_lines(slots)
     results = {
         "incomplete_lines": lambda: audits.null_rows(lines, ["payment_method", "main_category"]),

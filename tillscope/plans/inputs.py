@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.analyses import purchases, segments, users
 from tillscope.defaults import REPORTING_DATE
+from tillscope.jobs.inputs import PurchaseFiles
 from tillscope.operators.joins import lookup_table
 from tillscope.sources import tables
 from tillscope.sources.catalog import parse_catalog
@@ -75,6 +76,11 @@ class Shop:
         """The fact table: one row per bought item."""
         return purchases.purchase_lines(self.purchases(), self.products())
 
+    def purchase_files(self) -> PurchaseFiles:
+        """Where the jobs find the purchases, the catalog and the taxonomy."""
+        raw = (tables.PURCHASE_RECORDS, tables.CATALOG_DOCUMENTS, tables.CATEGORY_TAXONOMY)
+        return PurchaseFiles(*(table.path(self._data_dir) for table in raw))
+
     def _records(self, table: tables.RawTable) -> DataFrame:
         if self._streaming:
             return read_stream(self._spark, table, self._data_dir)

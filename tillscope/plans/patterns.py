@@ -47,6 +47,16 @@ def category_rules(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish(associations.category_rules(Shop(spark, data_dir).stated_purchases()), output_dir)
 
 
+def cross_level_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules on electronics across main and leaf categories, in the baskets of users and of single purchases."""
+    keys = ("id", "purchase_id")
+    lines = materialize_columns(Shop(spark, data_dir).lines().select(*keys, *associations.CATEGORY_LEVELS.values()))
+    by_user, by_purchase = (
+        associations.cross_level_rules(lines, key).select(F.lit(key).alias("basket_key"), "*") for key in keys
+    )
+    return stringify_arrays(by_user.unionByName(by_purchase))
+
+
 def payment_basket_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rules among main categories with one basket per payment method, written as JSON Lines."""
     return publish(associations.payment_basket_rules(Shop(spark, data_dir).lines()), output_dir)

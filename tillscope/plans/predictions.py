@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.defaults import TRAINING_CUTOFF
 from tillscope.models import attributes, churn, clusters, credit, demand, next_category, recommendations, refunds
+from tillscope.models.lookalikes import find_lookalikes
+from tillscope.models.value import customer_value
 from tillscope.plans.inputs import Shop
 
 # The demand forecast learns from January 2023 to September 2024.
@@ -43,6 +45,17 @@ def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_risk(Shop(spark, data_dir).purchases(), TRAINING_CUTOFF)
 
 
+def customer_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each buyer will spend in the second half of 2024, learned from earlier purchases."""
+    return customer_value(Shop(spark, data_dir).catalog_lines(), TRAINING_CUTOFF)
+
+
+def segment_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each high-value buyer, the ten buyers outside the segment who shop most like them."""
+    shop = Shop(spark, data_dir)
+    return find_lookalikes(shop.catalog_lines(), shop.high_value_users())
+
+
 def next_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and the true opening category of each buyer's last purchase."""
     return next_category.next_category_prediction(Shop(spark, data_dir).lines())

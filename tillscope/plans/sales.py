@@ -4,9 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.analyses import buyers, estimates, history, sales
 from tillscope.defaults import REPORTING_DATE
+from tillscope.jobs.customer_table import run_customer_table
+from tillscope.jobs.net_sales import run_net_sales
 from tillscope.jobs.purchase_analysis import by_quarter, largest_first
 from tillscope.operators.quantiles import percentile_table
-from tillscope.plans.inputs import Shop, publish
+from tillscope.plans.inputs import Shop, output_folder, publish
+from tillscope.sources.tables import USER_RECORDS
+
+
+def net_sales_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a ledger with every bought item once, and reconcile each month's raw spend with its net sales."""
+    return run_net_sales(spark, Shop(spark, data_dir).purchase_files(), output_folder(spark, output_dir)).reconciliation
+
+
+def customer_table_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one row per customer with their details, segment, buying behaviour and best suggestion."""
+    files, folder = Shop(spark, data_dir).purchase_files(), output_folder(spark, output_dir)
+    return run_customer_table(spark, USER_RECORDS.path(data_dir), files, folder, REPORTING_DATE)
 
 
 def high_value_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

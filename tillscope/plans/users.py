@@ -1,9 +1,12 @@
 """Named queries on user records: quality, cleaning, profiles and the high-value segment."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.analyses import history, quality, segments, users
 from tillscope.defaults import HISTOGRAM_BINS, REPORTING_DATE
+from tillscope.jobs.segment_history import run_segment_history
 from tillscope.jobs.user_analysis import run_user_analysis
 from tillscope.jobs.user_validation import run_user_validation
 from tillscope.operators.histograms import bin_edges, histogram
@@ -13,6 +16,9 @@ from tillscope.plans.inputs import Shop, output_folder
 from tillscope.sources.tables import USER_RECORDS
 from tillscope.workspace import materialize
 
+# The first and the last month of the segment backfill.
+HISTORY_MONTHS = (date(2023, 1, 1), date(2024, 12, 1))
+
 
 def user_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole user job and list every figure that it wrote."""
@@ -125,5 +131,17 @@ def segment_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.threshold_sweep(Shop(spark, data_dir).clean_users())
 
 
+def address_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and high-value users by region, city and district, municipalities and autonomous regions included."""
+    cleaned = Shop(spark, data_dir).clean_users()
+    return segments.address_rollup(cleaned, segments.find_cuts(cleaned))
+
+
+def segment_history_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the high-value segment at each month's end of 2023 and 2024, and list its cuts, size and turnover."""
+    folder = output_folder(spark, output_dir)
+    return run_segment_history(spark, USER_RECORDS.path(data_dir), folder, *HISTORY_MONTHS).report
+
+
 def _segment_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(Shop(spark, data_dir).high_value_users().select(*segments.ATTRIBUTES))
