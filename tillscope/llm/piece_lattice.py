@@ -53,11 +53,11 @@ class PieceLattice:
         weights = np.select([self._piece < 0, self._is_fallback], [-np.inf, _FALLBACK_WEIGHT], 0)
         weights += alpha * self._log_probability
         bounds = self._stretches(data, offsets)
-        text = np.searchsorted(offsets, bounds[:-1], "right") - 1
-        counters = seeds.view(np.uint64)[text] + (bounds[:-1] - offsets[text]).astype(np.uint64)
         ending = np.full(len(data), -1, np.int32)
         for start, stop in spans(bounds, SLICE_BYTES):
-            self._sample_stretches(data, bounds[start : stop + 1], counters[start:stop], weights, ending)
+            text = np.searchsorted(offsets, bounds[start:stop], "right") - 1
+            counters = seeds.view(np.uint64)[text] + (bounds[start:stop] - offsets[text]).astype(np.uint64)
+            self._sample_stretches(data, bounds[start : stop + 1], counters, weights, ending)
         ends = np.flatnonzero(ending >= 0)
         return ending[ends], np.searchsorted(ends, offsets)
 

@@ -47,22 +47,21 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    max_terms: int = 5_000,
     label_column: str = "toxic",
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the ``docs`` that ``labels`` marks as toxic (1) or clean (0).
 
-    ``max_terms`` is the size of the model: how many of the sample's most telling terms are tried beside the
-    built-in ones. Without examples of both kinds the built-in model is returned. See :func:`labelled_sample`
-    for null, repeated and conflicting rows.
+    Every telling term of the sample is tried beside the built-in ones, so the sample alone bounds the model.
+    Without examples of both kinds the built-in model is returned. See :func:`labelled_sample` for null, repeated
+    and conflicting rows.
     """
     prior = ToxicityModel()
     with staged(labelled_sample(docs, labels, text_of(text_column), label_column, id_column, max_examples)) as sample:
         if sample.select(F.count_distinct("label")).first()[0] < 2:
             return prior
-        terms = list(dict.fromkeys([*prior.weights, *_telling_terms(sample, max_terms)]))
+        terms = list(dict.fromkeys([*prior.weights, *_telling_terms(sample)]))
         return _fit_weights(_term_evidence(sample, terms), terms, prior)
 
 
@@ -105,8 +104,8 @@ def _size(n_chars: np.ndarray | int) -> np.ndarray:
     return np.log1p(n_chars / 1000)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms that lean most surely to toxic documents, by their log likelihood ratio to the average term."""
+def _telling_terms(sample: DataFrame) -> list[str]:
+    """The terms that surely lean to toxic documents, by their log likelihood ratio to the average term."""
     partial_counts = sample.mapInArrow(_count_terms, "term STRING, label INT, n BIGINT")
     totals = [F.sum(F.col("n") * F.col("label")).alias("toxic"), F.sum("n").alias("n")]
     # Long documents hold more terms, so the usual share of a term's documents that is toxic goes by length.
@@ -120,7 +119,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
         .withColumn("evidence", F.col("n") * divergence)
         .where((share >= max(MIN_PRECISION, usual)) & (F.col("evidence") >= MIN_EVIDENCE))
     )
-    return [row.term for row in telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()]
+    return sorted(row.term for row in telling.select("term").collect())
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
