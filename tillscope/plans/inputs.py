@@ -45,8 +45,7 @@ class Shop:
 
     def catalog(self) -> DataFrame:
         """One row per listed product. For a stream it is parsed once, not in every batch."""
-        products = parse_catalog(tables.CATALOG_DOCUMENTS.read(self._spark, self._data_dir))
-        return lookup_table(products) if self._streaming else products
+        return lookup_table(self._catalog()) if self._streaming else self._catalog()
 
     def taxonomy(self) -> DataFrame:
         """One row per leaf category."""
@@ -54,7 +53,7 @@ class Shop:
 
     def products(self) -> DataFrame:
         """One row per listed product with its main category, stored for lookups."""
-        return purchases.product_table(self.catalog(), self.taxonomy())
+        return purchases.product_table(self._catalog(), self.taxonomy())
 
     def purchase_records(self) -> DataFrame:
         """The raw purchase records."""
@@ -81,6 +80,9 @@ class Shop:
         raw = (tables.PURCHASE_RECORDS, tables.CATALOG_DOCUMENTS, tables.CATEGORY_TAXONOMY)
         return PurchaseFiles(*(table.path(self._data_dir) for table in raw))
 
+    def _catalog(self) -> DataFrame:
+        return parse_catalog(tables.CATALOG_DOCUMENTS.read(self._spark, self._data_dir))
+
     def _records(self, table: tables.RawTable) -> DataFrame:
         if self._streaming:
             return read_stream(self._spark, table, self._data_dir)
