@@ -12,7 +12,7 @@ from tillscope import defaults
 from tillscope.functions.dates import parse_date
 from tillscope.functions.documents import PURCHASE_SCHEMA, item_ids, read_document, read_item_ids
 from tillscope.functions.labels import draw_label
-from tillscope.operators.joins import lookup_table
+from tillscope.operators.joins import fits_broadcast, lookup_table
 
 PURCHASE_COLUMNS = ("purchase_id", "id", "purchase_date", "average_price", "stated_category", "item_ids")
 LINE_COLUMNS = (
@@ -73,13 +73,16 @@ def catalog_lines(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     return explode_items(purchases).join(catalog.withColumnRenamed("product_id", "item_id"), "item_id", "left")
 
 
-def product_table(catalog: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def product_table(catalog: DataFrame, taxonomy: DataFrame, reused: bool = False) -> DataFrame:
     """The catalog with the ``main_category`` whose leaf equals ``category`` exactly, if any, ready for lookups.
 
-    The taxonomy is thus looked up once per product and not once per line.
+    The taxonomy is thus looked up once per product and not once per line. Spark cannot tell the size of a join,
+    so the table is stored and measured, unless both inputs are plainly small and it is not to be ``reused``.
     """
-    leaves = taxonomy.select(F.col("leaf").alias("category"), "main_category")
-    return lookup_table(catalog.join(leaves, "category", "left"))
+    products = catalog.join(taxonomy.select(F.col("leaf").alias("category"), "main_category"), "category", "left")
+    if not reused and fits_broadcast(catalog) and fits_broadcast(taxonomy):
+        return F.broadcast(products)
+    return lookup_table(products)
 
 
 def with_products(items: DataFrame, products: DataFrame, fallback: str = defaults.OTHER_CATEGORY) -> DataFrame:

@@ -28,7 +28,7 @@ class LinesStore:
     """
 
     def __init__(self, path: str, catalog: DataFrame, taxonomy: DataFrame) -> None:
-        self._products = product_table(catalog, taxonomy)
+        self._products = product_table(catalog, taxonomy, reused=True)
         self._table = BatchTable(catalog.sparkSession, path, StructType.fromDDL(STORED_SCHEMA), ["purchase_month"])
 
     def load(self, batch: str, purchases: DataFrame, id_range: tuple[int, int] | None = None) -> None:

@@ -29,7 +29,7 @@ class PurchaseFiles:
     draw_labels: bool = False
 
     def products(self, spark: SparkSession) -> DataFrame:
-        """The catalog with main categories, stored for lookups."""
+        """The catalog with main categories, ready for lookups."""
         taxonomy = scan_parquet(spark, self.taxonomy_path) if self.taxonomy_path else taxonomy_table(spark)
         if self.catalog_path.rstrip("/").endswith(".parquet"):
             return product_table(parse_catalog(scan_parquet(spark, self.catalog_path)), taxonomy)

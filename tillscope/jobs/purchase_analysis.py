@@ -53,12 +53,13 @@ def run_purchase_analysis(spark: SparkSession, files: PurchaseFiles, output_dir:
     slots = materialize_columns(line_slots(files.purchases(spark), products, files.draw_labels))
     lines = bought_lines(slots)
     results = {
+        # The longest goes first, so that the others fill its gaps.
+        "purchase_sequences": lambda: journeys.purchase_sequences(lines),
         "incomplete_lines": lambda: audits.null_rows(lines, ["payment_method", "main_category"]),
         "empty_baskets": lambda: audits.empty_baskets(slots, products),
         "payment_basket_rules": lambda: associations.payment_basket_rules(lines),
         "high_value_payments": lambda: largest_first(sales.high_value_payments(lines)),
         "seasonality": lambda: by_quarter(sales.seasonality(lines)),
-        "purchase_sequences": lambda: journeys.purchase_sequences(lines),
         "refund_rules": lambda: associations.refund_rules(lines),
     }
     return PurchaseAnalysis(**publish_all(spark, output_dir, results))

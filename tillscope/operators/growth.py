@@ -26,11 +26,13 @@ Extend = Callable[[DataFrame], DataFrame]
 class Alphabet:
     """The items that can be in a frequent pattern, coded from 0 in sorted order.
 
-    Counting patterns of integer codes is about twice as fast as counting them as text.
+    Counting patterns of integer codes is about twice as fast as counting them as text. ``total`` is the weight
+    of the records, or of their largest group, that the items were drawn from.
     """
 
     items: Column
     size: int
+    total: int
 
     def within(self, items: Column) -> Column:
         """The distinct ``items`` that are in the alphabet, in their own order."""
@@ -54,8 +56,9 @@ def frequent_alphabet(records: DataFrame, items: Column, min_support: float, by:
     held = records.select(*by, "weight", F.explode(F.array_distinct(items)).alias("item"))
     counts = held.groupBy(*by, "item").agg(F.sum("weight").alias("freq"))
     frequent = with_total(counts, records, by).where((support() >= min_support) & F.col("item").isNotNull())
-    values = sorted({row.item for row in frequent.select("item").collect()})
-    return Alphabet(F.lit(values).cast(ArrayType(held.schema["item"].dataType)), len(values))
+    rows = frequent.select("item", "total").collect()
+    values, total = sorted({row.item for row in rows}), max((row.total for row in rows), default=0)
+    return Alphabet(F.lit(values).cast(ArrayType(held.schema["item"].dataType)), len(values), total)
 
 
 def grow_patterns(

@@ -29,6 +29,12 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, n_rows) if (n_bytes or 0) <= BROADCAST_BYTES else stored
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows`` of its own accord, going by the size of their files. Runs no job."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 def join_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str, how: str = "inner") -> DataFrame:
     """An inner or left join of ``rows`` to a narrow ``table`` that never sends a hot key to one task.
 

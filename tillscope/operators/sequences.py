@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import let
-from tillscope.operators.growth import Alphabet, Extend, frequent_alphabet, grow_patterns, support, with_total
+from tillscope.operators.growth import Alphabet, Extend, frequent_alphabet, grow_patterns, support
 from tillscope.operators.joins import broadcast_if_small, join_groups, task_count
 from tillscope.operators.ranking import count_rows
 from tillscope.operators.timelines import all_after, first_after, occurs_after, shorten, timeline
@@ -61,9 +61,10 @@ def sequential_patterns(histories: DataFrame, min_support: float, max_items: int
     records, alphabet = _records(histories.select("steps"), min_support, end=F.lit(0))
     if alphabet.size <= MAX_LISTED_ITEMS and 1 < alphabet.size**max_items <= MAX_LISTED_PATTERNS:
         counts = _count_all_patterns(records, alphabet.size, max_items)
-        patterns = materialize(with_total(counts, records, by=()).where(support() >= min_support))
+        total = F.lit(alphabet.total).cast("bigint")
+        patterns = materialize(counts.withColumn("total", total).where(support() >= min_support))
     else:
-        patterns = grow_patterns(records, _extend_by_step, min_support, max_items)
+        patterns = grow_patterns(materialize(records), _extend_by_step, min_support, max_items)
     return patterns.withColumn("items", alphabet.decode(F.col("items")))
 
 
@@ -147,10 +148,11 @@ class _NextItems:
     def grow(self, records: DataFrame, extend: Extend, min_support: float, max_items: int) -> DataFrame:
         """Grow patterns with ``extend``, but give the last item a counter per bit if the bits fit one number."""
         if not 0 < self.n_bits < 63:
-            return grow_patterns(records, extend, min_support, max_items)
+            return grow_patterns(materialize(records), extend, min_support, max_items)
         steps = F.sequence(F.lit(1), F.array_max(F.transform("timeline", lambda entry: F.size(entry["next"]))))
         by_step = F.transform(steps, lambda step: _any_bits("timeline", lambda entry: self.follows(entry, step)))
-        return grow_patterns(records.withColumn("follows", by_step), extend, min_support, max_items, finish=self._count)
+        stored = materialize(records.withColumn("follows", by_step))
+        return grow_patterns(stored, extend, min_support, max_items, finish=self._count)
 
     def _count(self, matches: DataFrame) -> DataFrame:
         bits = _any_bits("ends", lambda end: F.element_at("follows", end)).bitwiseAND(F.bitwise_not(self.barred))
@@ -193,13 +195,13 @@ def _daily_histories(events: DataFrame, key: str, day: str, item: str) -> DataFr
 
 
 def _records(histories: DataFrame, min_support: float, **state: Column) -> tuple[DataFrame, Alphabet]:
-    """The distinct histories, stored with a ``weight``, a ``timeline`` of codes and the starting ``state``."""
+    """The distinct histories, each with a ``weight``, a ``timeline`` of codes and the starting ``state``."""
     distinct = materialize(count_rows(histories, histories.columns, "weight"))
     items = F.flatten("steps")
     alphabet = frequent_alphabet(distinct, items, min_support)
     coded = timeline(F.col("steps"), alphabet.within(items), alphabet.code)
     records = distinct.repartition(task_count(histories)).withColumns({"timeline": coded, **state})
-    return materialize(records.drop("steps")), alphabet
+    return records.drop("steps"), alphabet
 
 
 def _entries_after(matches: DataFrame, step: Column) -> DataFrame:

@@ -52,8 +52,8 @@ class Shop:
         return tables.CATEGORY_TAXONOMY.read(self._spark, self._data_dir)
 
     def products(self) -> DataFrame:
-        """One row per listed product with its main category, stored for lookups."""
-        return purchases.product_table(self._catalog(), self.taxonomy())
+        """One row per listed product with its main category, ready for lookups."""
+        return purchases.product_table(self._catalog(), self.taxonomy(), reused=self._streaming)
 
     def purchase_records(self) -> DataFrame:
         """The raw purchase records."""
