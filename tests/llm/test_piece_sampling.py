@@ -70,7 +70,8 @@ def test_slicing_changes_no_draw(model, monkeypatch):
 
 def test_awkward_rows_decode_to_themselves(spark, piece_path):
     rows = [*awkward_rows(), (8, "a" * 10_000), (9, "x" + "о" * 5_000), (10, " " * 5_000)]
-    result = decode_pieces(sample_pieces(documents(spark, rows), piece_path), piece_path)
+    result = decode_pieces(sample_pieces(documents(spark, rows), piece_path, lossless_column="same"), piece_path)
+    assert all(row.same for row in result.select("same").collect())
     assert_same_rows(result.select("doc_id", "decoded"), [(doc_id, text or "") for doc_id, text in rows])
     assert_columns_kept(result)
 

@@ -7,11 +7,11 @@ Texts are not normalised, and whatever no piece spells is written as byte pieces
 That includes "▁" itself, which in a piece stands for a space.
 """
 
-from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -47,6 +47,13 @@ class PieceModel:
         """The trie for sampling, which decoding does without."""
         return PieceLattice(self.pieces, self.log_probabilities, self._byte_ids)
 
+    def spell(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids spells. A null list, a null id and an unknown id spell none."""
+        ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
+        spellings = pa.concat_arrays([self.spellings, pa.array([b""])])
+        data, piece_offsets = flat(spellings.take(np.minimum(ids, len(self.spellings))))
+        return binary(data, piece_offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
+
 
 def sample_pieces(
     docs: DataFrame,
@@ -56,26 +63,35 @@ def sample_pieces(
     key_column: str = "doc_id",
     text_column: str = "text",
     ids_column: str = "piece_ids",
+    lossless_column: str | None = None,
 ) -> DataFrame:
     """``docs`` with a sampled segmentation of each whole text in ``ids_column``, replacing any such column.
 
     An ``alpha`` of 0 makes all segmentations equally likely, and a large one all but fixes the likeliest. The
     result depends only on the text, its key, which may be null, and ``epoch``; so repeated rows get the same ids.
     As is usual, a space is put before the text. A null or empty text has no pieces.
+
+    ``lossless_column`` names a further column that says whether the ids decode to the text. Decoding them in the
+    same task spares the second Python worker that :func:`decode_pieces` would take.
     """
     model = once_per_worker(docs.sparkSession, PieceModel, model_path)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids ARRAY<INT>, lossless BOOLEAN")
     def sampled(texts: pa.Array, seeds: pa.Array) -> pa.Array:
         parts = []
         for start, stop in spans(flat(texts)[1], SLICE_BYTES):
-            ids, offsets = model().lattice.sample(*flat(texts[start:stop]), seeds[start:stop].to_numpy(), alpha)
-            parts.append(pa.ListArray.from_arrays(offsets, ids))
+            some = texts[start:stop].cast(pa.binary())
+            ids, offsets = model().lattice.sample(*flat(some), seeds[start:stop].to_numpy(), alpha)
+            lists = pa.ListArray.from_arrays(offsets, ids)
+            lossless = pc.equal(model().spell(lists), some) if lossless_column else pa.nulls(len(some), pa.bool_())
+            parts.append(pa.StructArray.from_arrays([lists, lossless], ["ids", "lossless"]))
         return pa.concat_arrays(parts)
 
     text = text_of(text_column)
     spaced = F.when(text == "", text).otherwise(F.concat(F.lit(" "), text))
-    return docs.withColumn(ids_column, sampled(spaced, F.xxhash64(F.lit(epoch), named(key_column).cast("string"))))
+    result = sampled(spaced, F.xxhash64(F.lit(epoch), named(key_column).cast("string")))
+    checked = {lossless_column: result["lossless"]} if lossless_column else {}
+    return docs.withColumns({ids_column: result["ids"], **checked})
 
 
 def decode_pieces(
@@ -89,15 +105,9 @@ def decode_pieces(
     model = once_per_worker(rows.sparkSession, PieceModel, model_path)
 
     @F.arrow_udf("binary")
-    def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spellings = pa.concat_arrays([model().spellings, pa.array([b""])])
-        for lists in batches:
-            offsets, parts = offsets_of(lists.value_lengths().fill_null(0).to_numpy()), []
-            for start, stop in spans(offsets, SLICE_BYTES):
-                ids = lists[start:stop].flatten().fill_null(-1).to_numpy().view(np.uint32)
-                data, piece_offsets = flat(spellings.take(np.minimum(ids, len(spellings) - 1)))
-                parts.append(binary(data, piece_offsets[offsets[start : stop + 1] - offsets[start]]))
-            yield pa.concat_arrays(parts)
+    def spelled(lists: pa.Array) -> pa.Array:
+        slices = spans(lists.offsets.to_numpy(), SLICE_BYTES)
+        return pa.concat_arrays([model().spell(lists[start:stop]) for start, stop in slices])
 
     text = F.make_valid_utf8(spelled(named(ids_column).cast("array<int>")).cast("string"))
     return rows.withColumn(text_column, F.regexp_replace(text, r"\A ", ""))

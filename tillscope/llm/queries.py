@@ -46,13 +46,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """A sampled SentencePiece segmentation of every document, and whether it decodes to the same text."""
     model_path = vocabulary_file(PIECE_FILE, tokenizer_dir)
-    encoded = piece_sampling.sample_pieces(DOCUMENTS.read(spark, data_dir), model_path)
-    return piece_sampling.decode_pieces(encoded, model_path).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("bigint").alias("n_pieces"),
-        (F.col("decoded") == text_of("text")).alias("lossless"),
-    )
+    encoded = piece_sampling.sample_pieces(DOCUMENTS.read(spark, data_dir), model_path, lossless_column="lossless")
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("bigint").alias("n_pieces"), "lossless")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
