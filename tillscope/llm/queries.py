@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm import exact_dedup, line_dedup, neighbours, packing, piece_sampling, quality, simhash, toxicity
-from tillscope.llm.columns import text_of
 from tillscope.llm.html_extraction import extract_main_text
 from tillscope.llm.learning import in_fold
 from tillscope.llm.tasks import TOKEN
