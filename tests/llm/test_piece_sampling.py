@@ -68,6 +68,22 @@ def test_slicing_changes_no_draw(model, monkeypatch):
     assert sampled(model, texts) == whole
 
 
+@pytest.mark.parametrize("limit", [0, 3])
+@pytest.mark.parametrize("alpha", [0, 0.2, 1])
+def test_a_stretch_gets_the_same_draws_alone_as_in_a_batch(model, monkeypatch, limit, alpha):
+    texts = [prose(0, 300), "", "a" * 3000, " " * 500 + "the" * 400, "é\na𓀀" + "о" * 900]
+    together = sampled(model, texts, alpha)
+    monkeypatch.setattr(piece_lattice, "STRETCH_BYTES", limit)
+    assert sampled(model, texts, alpha) == together
+
+
+def test_a_piece_may_lie_across_any_place_of_a_long_stretch(model):
+    text = "a" * (2 * piece_lattice.STRETCH_BYTES + 9)
+    lengths = np.diff(flat(model.spellings)[1])
+    ends = [set(np.cumsum(lengths[list(ids)]).tolist()) for ids in sampled(model, [text] * 30)]
+    assert set.intersection(*ends) == {len(text)}
+
+
 def test_awkward_rows_decode_to_themselves(spark, piece_path):
     rows = [*awkward_rows(), (8, "a" * 10_000), (9, "x" + "о" * 5_000), (10, " " * 5_000)]
     result = decode_pieces(sample_pieces(documents(spark, rows), piece_path, lossless_column="same"), piece_path)

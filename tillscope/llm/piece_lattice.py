@@ -4,10 +4,16 @@ A forward pass sums the weights of all paths up to each byte. A backward pass th
 proportion to the paths that end with it, which gives every whole path its exact probability.
 
 No path crosses two bytes that no piece holds side by side, so a text falls into short independent stretches.
-All stretches of a batch take each step together, as NumPy arrays, and equal ones share a forward pass.
+All stretches of a batch take each step together, as NumPy arrays, and equal ones share a forward pass. A rare
+long stretch, such as one letter repeated, is walked on its own, by the same rule and with the same draws.
 """
 
+import math
+from array import array
+from bisect import bisect_right
 from collections.abc import Sequence
+from functools import cached_property
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -15,8 +21,7 @@ from tillscope.llm.tasks import binary, flat, spans
 
 # How many bytes of text are sampled at once.
 SLICE_BYTES = 2**19
-# A longer stretch, such as one letter repeated, is divided about this often. Nothing is lost but the few
-# segmentations that have a piece across the division.
+# A longer stretch would hold up the others of its batch, and keep a table for each of its bytes.
 STRETCH_BYTES = 4096
 
 _DEAD, _ROOT = 0, 1
@@ -32,6 +37,7 @@ class PieceLattice:
         prefixes = sorted({spelling[:length] for spelling in ids for length in range(len(spelling) + 1)})
         nodes = {prefix: node for node, prefix in enumerate(prefixes, _ROOT)}
         self._longest = max(map(len, ids))
+        self._piece_nodes = {spelling: nodes[spelling] for spelling in ids}
         self._child = np.zeros((len(nodes) + 1, 256), np.int32)
         self._joins = np.zeros((256, 256), bool)
         for prefix in prefixes[1:]:
@@ -54,10 +60,13 @@ class PieceLattice:
         weights += alpha * self._log_probability
         bounds = self._stretches(data, offsets)
         ending = np.full(len(data), -1, np.int32)
-        for start, stop in spans(bounds, SLICE_BYTES):
+        long = set(np.flatnonzero(np.diff(bounds) > STRETCH_BYTES).tolist())
+        edges = {0, *(stop for _, stop in spans(bounds, SLICE_BYTES)), *long, *(start + 1 for start in long)}
+        for start, stop in pairwise(sorted(edges)):
             text = np.searchsorted(offsets, bounds[start:stop], "right") - 1
             counters = seeds.view(np.uint64)[text] + (bounds[start:stop] - offsets[text]).astype(np.uint64)
-            self._sample_stretches(data, bounds[start : stop + 1], counters, weights, ending)
+            draw = self._sample_long_stretch if start in long else self._sample_stretches
+            draw(data, bounds[start : stop + 1], counters, weights, ending)
         ends = np.flatnonzero(ending >= 0)
         return ending[ends], np.searchsorted(ends, offsets)
 
@@ -65,11 +74,6 @@ class PieceLattice:
         cuts = np.ones(len(data) + 1, bool)
         cuts[1:-1] = ~self._joins.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cuts[offsets] = True
-        bounds = np.flatnonzero(cuts)
-        for long in np.flatnonzero(np.diff(bounds) > STRETCH_BYTES):
-            for place in range(bounds[long] + STRETCH_BYTES, bounds[long + 1], STRETCH_BYTES):
-                # Back to the first byte of the character.
-                cuts[place - np.argmax(data[place - 3 : place + 1][::-1] >> 6 != 2)] = True
         return np.flatnonzero(cuts)
 
     def _sample_stretches(
@@ -112,6 +116,43 @@ class PieceLattice:
             log_paths = np.vstack([best + np.log(cumulative[-1]), log_paths])
         return steps
 
+    def _sample_long_stretch(
+        self, data: np.ndarray, bounds: np.ndarray, counters: np.ndarray, weights: np.ndarray, ending: np.ndarray
+    ) -> None:
+        """Like :meth:`_sample_stretches` for a single stretch. Only its sums are kept, so pieces are found twice."""
+        text, weight_of = data[bounds[0] : bounds[1]].tobytes(), weights.tolist()
+        log_paths = array("d", [0.0])
+
+        def last_pieces(stop: int) -> tuple[list[tuple[int, int]], list[float], float]:
+            pieces = self._pieces_ending_at(text, stop)
+            scores = [log_paths[start] + weight_of[node] for start, node in pieces]
+            best = max(scores)
+            return pieces, list(accumulate(math.exp(score - best) for score in scores)), best
+
+        for stop in range(1, len(text) + 1):
+            _, cumulative, best = last_pieces(stop)
+            log_paths.append(best + math.log(cumulative[-1]))
+        draws, stop = _uniform(counters + np.arange(len(text), dtype=np.uint64)), len(text)
+        while stop:
+            pieces, cumulative, _ = last_pieces(stop)
+            start, node = pieces[bisect_right(cumulative[:-1], draws[stop - 1] * cumulative[-1])]
+            ending[bounds[0] + stop - 1] = self._piece[node]
+            stop = start
+
+    def _pieces_ending_at(self, text: bytes, stop: int) -> list[tuple[int, int]]:
+        """The start and trie node of every piece with which ``text[:stop]`` ends, shortest first."""
+        pieces, start = [], stop - 1
+        while start >= 0 and (node := self._suffix_nodes.get(text[start:stop])) is not None:
+            if node != _DEAD:
+                pieces.append((start, node))
+            start -= 1
+        return pieces
+
+    @cached_property
+    def _suffix_nodes(self) -> dict[bytes, int]:
+        """Every ending of a piece, with its trie node if it is a piece itself."""
+        return {piece[skip:]: _DEAD for piece in self._piece_nodes for skip in range(len(piece))} | self._piece_nodes
+
 
 def _uniform(counters: np.ndarray) -> np.ndarray:
     """A number from 0 up to 1 for each counter, by the SplitMix64 generator (Steele, Lea and Flood, 2014)."""
