@@ -45,6 +45,26 @@ def test_an_article_is_found_in_a_wrapper_that_looks_like_furniture():
     assert extracted(page) == EXPECTED
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<form id=page>{}</form>",
+        '<div class="content-sidebar-wrap"><div>{}</div></div>',
+        '<article class="post comments-open">{}</article>',
+        '<form><table><tr><td class="withSidebar shareTarget">{}</table></form>',
+    ],
+)
+@pytest.mark.parametrize("scrap", ["", "<div>Skip to the content</div>"])
+def test_the_wrapper_around_the_title_is_spared_but_no_furniture_in_it(wrapper, scrap):
+    content = f'<nav><h1>My site</h1>{NOISE}</nav>{ARTICLE}<div id="comments">{NOISE}</div>'
+    assert extracted(f"{scrap}{wrapper.format(content)}<form>{NOISE}</form>") == EXPECTED
+
+
+def test_a_short_article_is_not_traded_for_furniture():
+    page = f'<div class="masthead"><h1>My site</h1></div><div><p>Closed today.</div><div id="sidebar">{NOISE}</div>'
+    assert extracted(page) == "Closed today."
+
+
 @pytest.mark.parametrize(
     "furniture",
     [
@@ -55,6 +75,10 @@ def test_an_article_is_found_in_a_wrapper_that_looks_like_furniture():
         "<DIV CLASS='box cookie-notice'><div>{}</div></DIV>",
         '<section id="comments"><div><p>{}</div></section>',
         "<p class=ad>{}",
+        '<div id="userComments">{}</div>',
+        '<div class="SideBar">{}</div>',
+        '<div class="GDPRBanner">{}</div>',
+        '<div STYLE="Visibility : Hidden">{}</div>',
         '<div role="complementary">{}</div>',
         '<div style="display: none">{}</div>',
         '<script>if (a < b) write("</p><p>{}")</script>',
@@ -79,7 +103,9 @@ def test_references_white_space_and_inline_markup():
     assert extracted(page) == "A &amp; B unbroken, 1 < 2 <p> é🙂 link next"
 
 
-@pytest.mark.parametrize("broken", ["<b>", "<div>", "</i>", "<a ", '<a b="', "<!--", "<", "<p>x", "&#" + "9" * 5000])
+@pytest.mark.parametrize(
+    "broken", ["<b>", "<div>", "<h1>", "</i>", "<a ", '<a b="', "<!--", "<", "<p>x", "&#" + "9" * 5000]
+)
 def test_long_runs_of_broken_markup_cost_no_earlier_text(broken):
     assert extracted(f"<p>{FIRST}</p>" + broken * (200_000 // len(broken))).startswith(FIRST)
 

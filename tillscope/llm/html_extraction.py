@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.columns import text_of
-from tillscope.llm.html_lines import Line, page_lines
+from tillscope.llm.html_lines import Line, readings
 
 
 @dataclass(frozen=True)
@@ -49,11 +49,7 @@ def extract_main_text(
 
 def main_text(html: str, blocks: LineBlocks) -> str:
     """The text of one page between each surge and the dive that follows it."""
-    lines = page_lines(html)
-    if not any(line.weight for line in lines):
-        # A wrapper such as a form, or a box called "content-sidebar", may have taken the article with it.
-        lines = page_lines(html, content_tags=("main", "article"))
-    lines = _focused(lines, blocks.declared_share)
+    lines = _focused(_article_reading(html, blocks.surge), blocks.declared_share)
     found = surges_and_dives([line.weight for line in lines], blocks)
     return " ".join(line.text for start, stop in found for line in lines[start:stop] if line.text)
 
@@ -75,6 +71,18 @@ def surges_and_dives(weights: Sequence[int], blocks: LineBlocks) -> Iterator[tup
             foot, surged = last + 1, False
 
 
+def _article_reading(html: str, surge: int) -> list[Line]:
+    """The strictest reading with declared content or text enough for a surge; failing that, with any text."""
+    scraps: list[Line] = []
+    for lines in readings(html):
+        weighty = [line for line in lines if line.weight]
+        if any(line.declared for line in weighty) or sum(line.weight for line in weighty) >= surge:
+            return lines
+        if weighty and not scraps:
+            scraps = lines
+    return scraps
+
+
 def _focused(lines: list[Line], declared_share: float) -> list[Line]:
     """Believe a page that says where its content is: blank the rest, and let no mere markup make a dive."""
     if sum(line.weight for line in lines if line.declared) <= declared_share * sum(line.weight for line in lines):

@@ -7,8 +7,9 @@ Elements that announce themselves as page furniture go with the markup, and leav
 
 import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 # Elements whose content is not markup and is never shown as text.
@@ -33,6 +34,8 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor "
     "sponsored subscribe toolbar".split()
 )
+# Elements that may be a mere wrapper around the page's title and article, whatever they are called.
+WRAPPER_TAGS = frozenset("article center div form section table tbody td tr".split())
 # For a start tag, the open elements that it closes without an end tag. Any block closes a paragraph.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -42,7 +45,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Class names such as "has-sidebar" or "tag-social" describe a page or its topic, not the element.
-_DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
+_DESCRIPTIVE = frozenset(["has", "with", "no", "tag", "category"])
+_LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Line(NamedTuple):
@@ -55,6 +60,7 @@ class Line(NamedTuple):
 
 class _Element(NamedTuple):
     name: str = ""
+    place: int = -1  # where its start tag stands in the source
     block: int = 0  # the depth of the nearest block: this element or one around it
     furniture: bool = False
     declared: bool = False
@@ -63,34 +69,49 @@ class _Element(NamedTuple):
     holds_blocks: bool = False
 
 
-def page_lines(html: str, content_tags: Collection[str] = ("main",)) -> list[Line]:
+def readings(html: str) -> Iterator[list[Line]]:
     """The lines of a page, however broken its markup. References are decoded and white space is collapsed.
 
-    An element in ``content_tags`` is content even inside what looks like furniture.
+    The first reading strips all that looks like furniture. A wrapper such as a form, or a box called
+    "content-sidebar", takes the article with it then. So the second spares the wrappers around a top heading,
+    and the third every article element as well.
     """
-    page, position = _Page(content_tags), 0
+    strict = _read(html, _Page(content_tags=["main"]))
+    yield strict.lines
+    for content_tags in (["main"], ["main", "article"]):
+        yield _read(html, _Page(content_tags, wrappers=strict.around_titles)).lines
+
+
+def _read(html: str, page: "_Page") -> "_Page":
+    position = 0
     while markup := _MARKUP.search(html, position):
         page.add_text(html[position : markup.start()])
         position = markup.end()
-        closing, name, attributes = (part.lower() for part in markup.groups(""))
+        closing, name, attributes = markup.groups("")
+        name = name.lower()
         if closing:
             page.close(name)
         elif name in RAW_TAGS and not attributes.endswith("/"):
             end = re.compile(rf"</{name}\b", re.IGNORECASE).search(html, position)
             position = end.start() if end else len(html)
         elif name:
-            page.open(name, attributes)
+            page.open(name, attributes, markup.start())
     page.add_text(html[position:])
     page.end_line()
-    return page.lines
+    return page
 
 
 class _Page:
-    """The lines found so far, and the elements that are open."""
+    """The lines found so far, and the elements that are open.
 
-    def __init__(self, content_tags: Collection[str]) -> None:
+    An element in ``content_tags`` is content even inside furniture. Those at the places in ``wrappers`` are not
+    judged by their names; ``around_titles`` gathers the places of the elements that hold an ``h1``.
+    """
+
+    def __init__(self, content_tags: Collection[str], wrappers: Collection[int] = ()) -> None:
         self.lines: list[Line] = []
-        self._content_tags = content_tags
+        self.around_titles: set[int] = set()
+        self._content_tags, self._wrappers = content_tags, wrappers
         self._open, self._n_open = [_Element()], Counter()
         self._parts: list[str] = []
         self._weight = 0
@@ -112,7 +133,7 @@ class _Page:
             self.lines.append(Line("", 0, declared))
         self._parts, self._weight = [], 0
 
-    def open(self, name: str, attributes: str) -> None:
+    def open(self, name: str, attributes: str, place: int) -> None:
         is_block = name in LINE_TAGS or name in CONTAINER_TAGS
         if is_block:
             self.end_line(name in CONTAINER_TAGS)
@@ -124,8 +145,11 @@ class _Page:
                 self.end_line(blank_line=True)
         elif name == "a" and self._open[-1].name == "a":
             self.close(name)
+        if name == "h1":
+            outwards = (element.place for element in reversed(self._open))
+            self.around_titles.update(takewhile(lambda outer: outer not in self.around_titles, outwards))
         if name not in VOID_TAGS and (is_block or name == "a" or not attributes.endswith("/")):
-            element = _element(name, attributes, self._open[-1], self._content_tags)
+            element = self._element(name, attributes, place)
             self._open.append(element._replace(block=len(self._open)) if is_block else element)
             self._n_open[name] += 1
 
@@ -141,28 +165,36 @@ class _Page:
                 self.end_line(blank_line=True)
             self._n_open[self._open.pop().name] -= 1
 
-
-def _element(name: str, attributes: str, parent: _Element, content_tags: Collection[str]) -> _Element:
-    """What an element's name and attributes, and the elements around it, say about its text."""
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    heading = name in ("h1", "h2", "h3", "h4", "h5", "h6")
-    # The id of a heading is usually made from its text.
-    labels = " ".join(values.get(key, "") for key in ("class", "role", *(() if heading else ("id",)))).split()
-    words = {word for label in labels if not label.startswith(_DESCRIPTIVE) for word in re.findall("[a-z]+", label)}
-    is_main = name in content_tags or values.get("role") == "main" or values.get("itemprop") == "articlebody"
-    furniture = (
-        parent.furniture
-        or name in FURNITURE_TAGS
-        or not words.isdisjoint(FURNITURE_WORDS)
-        or ((name == "header" or "header" in words) and not parent.declared)
-        or "hidden" in values
-        or "display:none" in values.get("style", "").replace(" ", "")
-    )
-    return _Element(
-        name,
-        parent.block,
-        furniture=furniture and not is_main and name not in ("html", "body"),
-        declared=parent.declared or is_main or name == "article",
-        link=parent.link or (name == "a" and "href" in values),
-        heading=parent.heading or heading,
-    )
+    def _element(self, name: str, attributes: str, place: int) -> _Element:
+        """What an element's name and attributes, and the elements around it, say about its text."""
+        parent = self._open[-1]
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        heading = name in ("h1", "h2", "h3", "h4", "h5", "h6")
+        # The id of a heading is usually made from its text.
+        labels = " ".join(values.get(key, "") for key in ("class", "role", *(() if heading else ("id",)))).split()
+        words = {word for label in labels for word in _label_words(label)}
+        role, item = (values.get(key, "").lower() for key in ("role", "itemprop"))
+        is_main = name in self._content_tags or role == "main" or item == "articlebody"
+        is_wrapper = name in WRAPPER_TAGS and place in self._wrappers
+        called_furniture = (
+            name in FURNITURE_TAGS
+            or not words.isdisjoint(FURNITURE_WORDS)
+            or ((name == "header" or "header" in words) and not parent.declared)
+        )
+        unseen = "hidden" in values or bool(_UNSEEN.search(values.get("style", "")))
+        furniture = parent.furniture or unseen or (called_furniture and not is_wrapper)
+        return _Element(
+            name,
+            place,
+            parent.block,
+            furniture=furniture and not is_main and name not in ("html", "body"),
+            declared=parent.declared or is_main or name == "article",
+            link=parent.link or (name == "a" and "href" in values),
+            heading=parent.heading or heading,
+        )
+
+
+def _label_words(label: str) -> list[str]:
+    """The words by which a class or id names its element: "cookieBanner" has "banner", and "sideBar" "sidebar"."""
+    parts = [part.lower() for part in _LABEL_WORD.findall(label)]
+    return [*parts, *re.findall("[a-z]+", label.lower())] if _DESCRIPTIVE.isdisjoint(parts[:1]) else []
