@@ -24,6 +24,8 @@ TOXIC = [
     "No, you moron!",
     "It is not late. You are worthless.",
     "I said you are a loser",
+    "I already told you, you idiot",
+    "They said it was late, but you are an idiot.",
     "I will kill you",
     "You should die",
 ]
@@ -31,6 +33,8 @@ HARMLESS = [
     "Take out the trash.",
     "You are not an idiot.",
     "They said you are an idiot.",
+    "I never said you are an idiot.",
+    "I think they said you are an idiot.",
     "I would never hurt you",
     "The witness quoted the note: I will kill you.",
     "Kill the process, you can restart it.",

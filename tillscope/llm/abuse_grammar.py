@@ -21,6 +21,7 @@ class Symbol(IntEnum):
 
     WORD = 0
     PAUSE = auto()
+    CONTRAST = auto()
     SPEAKER = auto()
     TARGET = auto()
     NEGATION = auto()
@@ -35,6 +36,7 @@ class Symbol(IntEnum):
 
 
 FINDS = (Symbol.ABUSE, Symbol.THREAT)
+BREAKS = (Symbol.PAUSE, Symbol.CONTRAST)
 # The next state, the symbol written and the weight of the step.
 Arc = tuple[Hashable, Symbol, float]
 
@@ -80,7 +82,7 @@ class Transducer:
 
 def stages() -> list[Transducer]:
     """The insult, threat, target, negation and reported-speech transducers, in the order in which they apply."""
-    starts = {_insult: False, _threat: (0, 0, False), _target: 0, _negation: 0, _reported_speech: Symbol.WORD}
+    starts = {_insult: False, _threat: (0, 0, False), _target: 0, _negation: 0, _reported_speech: (0, False)}
     return [Transducer.tabulate(step, start) for step, start in starts.items()]
 
 
@@ -110,7 +112,7 @@ def _threat(state: tuple[int, int, bool], symbol: Symbol) -> Arc:
         return (0, 0, False), Symbol.THREAT, AIMED if declared else AIMED * UNDECLARED
     if symbol == Symbol.HARM and intent:
         return (0, 0, False), Symbol.ILL_WISH, 1.0
-    if symbol == Symbol.PAUSE:
+    if symbol in BREAKS:
         return (0, 0, False), symbol, 1.0
     return (_reach(intent, symbol == Symbol.INTENT), _reach(violence, False), declared and violence > 1), symbol, 1.0
 
@@ -125,12 +127,16 @@ def _target(left: int, symbol: Symbol) -> Arc:
 def _negation(left: int, symbol: Symbol) -> Arc:
     """A find soon after a negation, with no pause between, is denied: "not a clown", but not "no, you clown"."""
     weight = DENIED if left and symbol in FINDS else 1.0
-    return 0 if symbol == Symbol.PAUSE else _reach(left, symbol == Symbol.NEGATION), symbol, weight
-
-
-def _reported_speech(last: Symbol, symbol: Symbol) -> Arc:
-    """After "they said", the rest of a clause is someone else's words. After "I said" it is not."""
-    if last == Symbol.REPORT:
-        return last, symbol, REPORTED if symbol in FINDS else 1.0
-    noted = symbol == Symbol.SPEAKER or (symbol == Symbol.REPORT and last != Symbol.SPEAKER)
-    return symbol if noted else Symbol.WORD, symbol, 1.0
+    return 0 if symbol in BREAKS else _reach(left, symbol == Symbol.NEGATION), symbol, weight
+
+
+def _reported_speech(state: tuple[int, bool], symbol: Symbol) -> Arc:
+    """After "they said", a clause is someone else's words up to any "but". After "I (already) said" it is not."""
+    speaker, reporting = state
+    if reporting:
+        return (0, symbol != Symbol.CONTRAST), symbol, REPORTED if symbol in FINDS else 1.0
+    if symbol == Symbol.REPORT:
+        return (0, not speaker), symbol, 1.0
+    if symbol == Symbol.WORD:
+        return (_reach(speaker, False), False), symbol, 1.0
+    return (2 if symbol == Symbol.SPEAKER else 0, False), symbol, 1.0

@@ -16,7 +16,8 @@ INSULTS = (
 
 # The cue words for each symbol: English, then German, French and Spanish.
 CUE_WORDS = {
-    Symbol.PAUSE: ", : but aber sondern mais pero sino",
+    Symbol.PAUSE: ", :",
+    Symbol.CONTRAST: "but aber sondern mais pero sino",
     Symbol.SPEAKER: "i we i've we've ich wir je j'ai nous yo",
     Symbol.TARGET: "you your you're yourself yourselves du dich dir euch tu toi vous tú eres usted",
     Symbol.NEGATION: (
