@@ -119,3 +119,16 @@ def test_gap_limited_patterns_follow_every_occurrence(days, events, at_any_size)
 
     expected = frequent([held(history) for history in days.values()], 1 / 16)
     assert_same_rows(sequences.gap_limited_patterns(events, "key", "day", "item", 7, 1 / 16, 4), expected)
+
+
+def test_timelines_are_built_once_and_only_after_the_histories_are_spread(spark, monkeypatch):
+    plans, materialize = [], sequences.materialize
+
+    def noting_the_plan(rows):
+        plans.append(executed_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(sequences, "materialize", noting_the_plan)
+    sequences.sequential_patterns(history_rows(spark, ["abc", "cab"]), 0.5, 3)
+    _, before_spreading = plans[-1].split("RoundRobinPartitioning")
+    assert "Filter" not in before_spreading

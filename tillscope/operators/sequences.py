@@ -206,7 +206,8 @@ def _records(histories: DataFrame, min_support: float, **state: Column) -> tuple
 
 def _entries_after(matches: DataFrame, step: Column) -> DataFrame:
     """One row per match and timeline ``entry`` whose item occurs after ``step``."""
-    return matches.withColumn("entry", F.explode("timeline")).where(occurs_after(F.col("entry"), step))
+    # For a plain explode Spark infers a filter on the list, and builds every timeline again to evaluate it.
+    return matches.withColumn("entry", F.explode_outer("timeline")).where(occurs_after(F.col("entry"), step))
 
 
 def _extend_by_step(matches: DataFrame) -> DataFrame:
