@@ -139,6 +139,7 @@ def test_damaged_purchases_are_read_as_a_strict_parser_reads_them(spark):
     sound = [
         '{"average_price":22.5,"category":"食品","items":[{"id":12},{"id":922337203685477580}]}',
         '{"average_price": 7, "category": "\\u98df", "items": [{"id": 1}, {"id": 20}]}',
+        '{"average_price": 1099.10, "category": "", "items": [{"id": 3}]}',
         '{"items":[{"id":1},{"id":"x"},5,{}],"note":"a [1] b","average_price":3}',
     ]
     draw = random.Random(3)
@@ -152,6 +153,9 @@ def test_damaged_purchases_are_read_as_a_strict_parser_reads_them(spark):
     result = rows.select("text", fields, documents.read_item_ids(rows.text)).collect()
     wrong = [text for text, parsed, ids in result if parsed != expected_purchase(text) or ids != parsed[1]]
     assert not wrong
+    by_parser = F.struct(purchase["average_price"], purchase["category"], documents.item_ids(purchase))
+    both_ways = rows.select("text", by_parser, documents.read_purchase(rows.text)).collect()
+    assert not [text for text, parsed, cut_apart in both_ways if cut_apart != parsed]
 
 
 def test_a_very_long_purchase_is_read_whole(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillscope import defaults
 from tillscope.functions.dates import parse_date
-from tillscope.functions.documents import PURCHASE_SCHEMA, item_ids, read_document, read_item_ids
+from tillscope.functions.documents import read_item_ids, read_purchase
 from tillscope.functions.labels import draw_label
 from tillscope.operators.joins import fits_broadcast, lookup_table
 
@@ -41,14 +41,14 @@ def parse_purchases(records: DataFrame) -> DataFrame:
         "purchase_date": parse_date(F.col("event_time")),
         "average_price": purchase["average_price"],
         "stated_category": purchase["category"],
-        "item_ids": item_ids(purchase),
+        "item_ids": purchase["item_ids"],
     }
-    parsed = records.withColumn("_purchase", read_document(F.col("purchase_history"), PURCHASE_SCHEMA))
+    parsed = records.withColumn("_purchase", read_purchase(F.col("purchase_history")))
     return parsed.withColumns(typed).drop("_purchase", "purchase_history", "event_time")
 
 
 def parse_items(records: DataFrame) -> DataFrame:
-    """Like :func:`parse_purchases`, but adds only ``purchase_date`` and ``item_ids``, which is much faster."""
+    """Like :func:`parse_purchases`, but adds only ``purchase_date`` and ``item_ids``, which is faster."""
     typed = {"purchase_date": parse_date(F.col("event_time")), "item_ids": read_item_ids(F.col("purchase_history"))}
     return records.withColumns(typed).drop("purchase_history", "event_time")
 

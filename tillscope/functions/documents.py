@@ -70,9 +70,30 @@ def read_item_ids(text: Column) -> Column:
     Parsing JSON is the main cost of most analyses. In the usual layout the ids are simply the runs of
     digits in the list, so only purchases written in some other way go to the parser.
     """
-    digits = F.regexp_extract_all(F.substring_index(text, "[", -1), F.lit(r"\d+"), 0)
     parsed = let(read_document(text, PURCHASE_SCHEMA), item_ids)
-    return F.when(text.rlike(_USUAL_PURCHASE), digits.cast("array<bigint>")).otherwise(parsed)
+    return F.when(text.rlike(_USUAL_PURCHASE), _usual_item_ids(text)).otherwise(parsed)
+
+
+def read_purchase(text: Column) -> Column:
+    """The purchase in ``text`` as a struct of ``average_price, category, item_ids``.
+
+    As in :func:`read_item_ids`, the usual layout is simply cut apart, unless it has escapes to decode.
+    """
+
+    def fields(price: Column, category: Column, ids: Column) -> Column:
+        return F.struct(price.alias("average_price"), category.alias("category"), ids.alias("item_ids"))
+
+    def parsed(purchase: Column) -> Column:
+        return fields(purchase["average_price"], purchase["category"], item_ids(purchase))
+
+    price = F.substring_index(F.substring_index(text, ",", 1), ":", -1).cast("double")
+    category = F.substring_index(F.substring_index(text, '",', 1), '"', -1)
+    usual = F.when(~text.contains("\\") & text.rlike(_USUAL_PURCHASE), fields(price, category, _usual_item_ids(text)))
+    return usual.otherwise(let(read_document(text, PURCHASE_SCHEMA), parsed))
+
+
+def _usual_item_ids(text: Column) -> Column:
+    return F.regexp_extract_all(F.substring_index(text, "[", -1), F.lit(r"\d+"), 0).cast("array<bigint>")
 
 
 def _is_well_formed(unfit: Column) -> Column:
