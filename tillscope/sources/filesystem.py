@@ -17,6 +17,17 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
     return [folder.getName() for folder in folders if storage.exists(folder.suffix("/_SUCCESS"))]
 
 
+def check_replaceable(spark: SparkSession, path: str, extension: str) -> None:
+    """Refuse an output ``path`` that holds anything but a result which Spark wrote in files of this ``extension``.
+
+    Spark empties a folder before it writes a result anew, so a mistaken path could otherwise cost the input.
+    """
+    storage, location = locate(spark, path)
+    results = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{{part-*.{extension}*,_SUCCESS,_temporary,.*.crc}}")
+    if storage.exists(location) and len(storage.listStatus(location, results)) < len(storage.listStatus(location)):
+        raise FileExistsError(f"{path} holds more than an earlier result. Choose a new or empty folder")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for ``path``; PySpark has no file system API of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

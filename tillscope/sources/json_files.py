@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from tillscope.functions.columns import list_as_text, named
+from tillscope.sources.filesystem import check_replaceable
 
 logger = logging.getLogger(__name__)
 
@@ -30,11 +31,12 @@ def stringify_arrays(rows: DataFrame) -> DataFrame:
 
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as UTF-8 JSON Lines into the folder ``path``, replacing what it held.
+    """Write ``rows`` as UTF-8 JSON Lines into the folder ``path``, replacing an earlier result but nothing else.
 
     Lists become text, null fields are kept and numbers keep full precision. Each task writes its own
     file; sorted rows are in order when the files are taken by name. Returns the rows as read back.
     """
+    check_replaceable(rows.sparkSession, path, "json")
     flat = stringify_arrays(rows)
     flat.write.json(path, mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
     logger.info("Wrote %s", path)
