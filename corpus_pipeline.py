@@ -60,16 +60,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each stage's result is written as Parquet to a new folder in ``<output_dir>/<stage>``, by default within the
     shared checkpoint folder, and is read back for the next. Nothing is overwritten. A stage that already has a
-    complete folder is not run again, so a run that was stopped can be resumed.
+    complete folder is not run again, so a run that was stopped can be resumed. A folder's name says which one
+    it was made from, so when a stage is run anew, all later ones are too.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = spark.read.parquet(queries.DOCUMENTS.path(sf_dir))
+    origin = "documents"
     for name, stage in STAGES:
-        finished = complete_folders(spark, posixpath.join(output_dir, name))
-        folder = posixpath.join(output_dir, name, min(finished, default=uuid.uuid4().hex))
+        attempts = complete_folders(spark, posixpath.join(output_dir, name))
+        finished = [attempt for attempt in attempts if attempt.startswith(f"{origin}-")]
+        folder = posixpath.join(output_dir, name, min(finished, default=f"{origin}-{uuid.uuid4().hex}"))
         if not finished:
             stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        docs, origin = spark.read.parquet(folder), folder.rpartition("-")[2]
     return docs
 
 
