@@ -75,6 +75,14 @@ def test_a_stopped_run_resumes_with_the_stage_that_was_cut_short(spark, finished
     assert corpus_pipeline.run(spark, finished[0], str(tmp_path)).count() == 3
 
 
+def test_a_stage_that_is_run_anew_outdates_the_later_ones(spark, finished, tmp_path, monkeypatch):
+    last = ("last", lambda _, docs, __: docs)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("lenient", lambda _, docs, __: docs.limit(3)), last])
+    assert corpus_pipeline.run(spark, finished[0], str(tmp_path)).count() == 3
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("strict", lambda _, docs, __: docs.limit(2)), last])
+    assert corpus_pipeline.run(spark, finished[0], str(tmp_path)).count() == 2
+
+
 @pytest.mark.parametrize("query, n_folds, fold", [(queries.quality_scores, 3, 1), (queries.toxicity_scores, 4, 2)])
 def test_held_out_labels_change_no_score(spark, tmp_path, query, n_folds, fold):
     rows = list((CLEAN | TOXIC | JUNK).items())
