@@ -1,7 +1,10 @@
 """What writing a result may replace, and what it must leave alone."""
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from tillscope.sources.filesystem import RERUNS
 from tillscope.sources.json_files import write_json_lines
 from tillscope.sources.tables import write_parquet
 
@@ -14,6 +17,28 @@ def test_an_earlier_result_is_replaced_even_if_it_was_cut_short(spark, tmp_path,
     assert write(spark.range(2), str(tmp_path)).count() == 2
 
 
+def test_reruns_hide_earlier_results_but_delete_none(spark, tmp_path, write):
+    written = set()
+    for n_rows in (5, 3, 4):
+        assert write(spark.range(n_rows), f"{tmp_path}/").count() == n_rows
+        written |= {file.name for file in tmp_path.glob("part-*")}
+    current = {file.name for file in tmp_path.glob("part-*")}
+    assert {file.name for file in tmp_path.glob(f"{RERUNS}/*/replaced/part-*")} == written - current != set()
+    assert (tmp_path / "_SUCCESS").exists()
+
+
+def test_a_failed_rerun_leaves_the_earlier_result_whole(spark, tmp_path, write):
+    earlier = write(spark.range(5), str(tmp_path))
+    with pytest.raises(PySparkException, match="power cut"):
+        write(spark.range(2).where(F.raise_error("power cut").isNull()), str(tmp_path))
+    assert earlier.count() == 5 and (tmp_path / "_SUCCESS").exists()
+
+
+def test_a_result_can_be_made_from_the_one_that_it_replaces(spark, tmp_path, write):
+    earlier = write(spark.range(5), str(tmp_path))
+    assert sorted(write(earlier.where("id > 2"), str(tmp_path)).collect()) == [(3,), (4,)]
+
+
 @pytest.mark.parametrize("name", ["notes.txt", ".profile", "user_records.parquet", "part-00000.csv"])
 def test_a_path_that_holds_anything_else_is_refused(spark, tmp_path, write, name):
     (tmp_path / name).write_text("mine")

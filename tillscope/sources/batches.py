@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillscope.sources.filesystem import complete_folders
+from tillscope.sources.filesystem import complete_folders, replacing
 
 BATCH = "batch"
-_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,8 @@ class BatchTable:
 
     def write(self, batch: str, rows: DataFrame) -> None:
         """Store ``rows`` as the batch of that name."""
-        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by)
-        writer.parquet(self.folder(batch), mode="overwrite")
+        with replacing(self.spark, self.folder(batch)) as unused:
+            rows.write.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by).parquet(unused)
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones, with the batch's name as ``BATCH``."""

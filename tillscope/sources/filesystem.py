@@ -1,8 +1,16 @@
-"""Questions about paths, put to whichever file system Spark would read them from."""
+"""Looking at folders and replacing results, on whichever file system Spark would read them from."""
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Where a folder keeps the results that reruns have replaced. Readers pass over names that start with "_".
+RERUNS = "_reruns"
+
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, as opposed to a folder or nothing."""
@@ -20,15 +28,47 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
 def check_replaceable(spark: SparkSession, path: str, extension: str) -> None:
     """Refuse an output ``path`` that holds anything but a result which Spark wrote in files of this ``extension``.
 
-    Spark empties a folder before it writes a result anew, so a mistaken path could otherwise cost the input.
+    A new result displaces all that is in its folder, so a mistaken path could otherwise hide the input.
     """
     storage, location = locate(spark, path)
-    results = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{{part-*.{extension}*,_SUCCESS,_temporary,.*.crc}}")
+    names = f"{{part-*.{extension}*,_SUCCESS,_temporary,{RERUNS},.*.crc}}"
+    results = spark._jvm.org.apache.hadoop.fs.GlobFilter(names)
     if storage.exists(location) and len(storage.listStatus(location, results)) < len(storage.listStatus(location)):
         raise FileExistsError(f"{path} holds more than an earlier result. Choose a new or empty folder")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield an unused path to write a result to, which is the content of the folder ``path`` once the block ends.
+
+    Nothing is deleted. An earlier result stays in place until the new one is whole, so a failed rerun costs
+    nothing. It then moves into ``RERUNS`` within the folder, and is left there for the owner to expire.
+    """
+    storage, location = locate(spark, path)
+    if not storage.exists(location):
+        yield path
+        return
+    rerun = posixpath.join(RERUNS, uuid.uuid4().hex)
+    yield posixpath.join(path, rerun, "new")
+    # The mark of a complete folder is the first to go and the last to come.
+    _move(storage, _contents(storage, location)[::-1], location.suffix(f"/{rerun}/replaced"))
+    _move(storage, _contents(storage, location.suffix(f"/{rerun}/new")), location)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for ``path``; PySpark has no file system API of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _contents(storage: JavaObject, folder: JavaObject) -> list[JavaObject]:
+    """The paths that make up the result in ``folder``, with ``_SUCCESS`` last."""
+    paths = (status.getPath() for status in storage.listStatus(folder))
+    return sorted((path for path in paths if path.getName() != RERUNS), key=lambda path: path.getName() == "_SUCCESS")
+
+
+def _move(storage: JavaObject, paths: list[JavaObject], folder: JavaObject) -> None:
+    storage.mkdirs(folder)
+    for path in paths:
+        if not storage.rename(path, folder.suffix(f"/{path.getName()}")):
+            raise OSError(f"Could not move {path} into {folder}")

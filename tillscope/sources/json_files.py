@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from tillscope.functions.columns import list_as_text, named
-from tillscope.sources.filesystem import check_replaceable
+from tillscope.sources.filesystem import check_replaceable, replacing
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +38,7 @@ def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     """
     check_replaceable(rows.sparkSession, path, "json")
     flat = stringify_arrays(rows)
-    flat.write.json(path, mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
+    with replacing(rows.sparkSession, path) as unused:
+        flat.write.json(unused, encoding="UTF-8", ignoreNullFields=False)
     logger.info("Wrote %s", path)
     return scan_json(rows.sparkSession, path, flat.schema)

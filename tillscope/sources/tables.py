@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope import defaults
-from tillscope.sources.filesystem import check_replaceable
+from tillscope.sources.filesystem import check_replaceable, replacing
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,8 @@ def spread_scan(scan: DataFrame) -> DataFrame:
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` into the folder ``path``, replacing only an earlier result, and return them as read back."""
     check_replaceable(rows.sparkSession, path, "parquet")
-    rows.write.parquet(path, mode="overwrite")
+    with replacing(rows.sparkSession, path) as unused:
+        rows.write.parquet(unused)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
