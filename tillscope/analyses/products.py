@@ -5,11 +5,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.numbers import sum_or_zero
 from tillscope.operators.cooccurrence import connections, item_counts, partner_counts, top_partners
 from tillscope.operators.graph import basket_pagerank, connected_components
 from tillscope.operators.joins import broadcast_if_small
 from tillscope.operators.ranking import count_rows
-from tillscope.workspace import materialize
+from tillscope.workspace import materialize, materialize_counted, materialize_measured
 
 
 def product_baskets(purchases: DataFrame) -> DataFrame:
@@ -23,10 +24,9 @@ def product_baskets(purchases: DataFrame) -> DataFrame:
 
 def bought_together(purchases: DataFrame, k: int = 5) -> DataFrame:
     """For each product, the ``k`` products that share the most purchases with it, with confidence and lift."""
-    baskets = materialize(product_baskets(purchases))
-    n_baskets = baskets.where(F.size("items") > 0).select(F.sum("weight")).first()[0] or 0
-    products = materialize(item_counts(baskets))
-    n_products = products.count()
+    with_items = sum_or_zero(F.when(F.size("items") > 0, F.col("weight")))
+    baskets, (n_baskets,) = materialize_measured(product_baskets(purchases), with_items)
+    products, n_products = materialize_counted(item_counts(baskets))
     pairs = top_partners(baskets, n_products, k)
     for side in ("item", "partner"):
         pairs = pairs.join(broadcast_if_small(products.toDF(side, f"n_{side}"), n_products), side)
@@ -48,8 +48,7 @@ def product_bundles(purchases: DataFrame, min_together: int = 3, min_share: floa
     purchases of each. A family is all that chains of links connect.
     """
     baskets = materialize(product_baskets(purchases))
-    products = materialize(item_counts(baskets))
-    n_products = products.count()
+    products, n_products = materialize_counted(item_counts(baskets))
     # In decimal, a share that is met exactly is not rounded up to one purchase more.
     floor = F.ceil(F.col("n") * F.lit(Decimal(str(min_share)))).cast("bigint")
     edges = connections(baskets, n_products, min_together, products.select("item", floor.alias("floor")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.operators.joins import broadcast_if_small, task_count
-from tillscope.workspace import materialize
+from tillscope.workspace import materialize, materialize_counted, materialize_measured
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -16,8 +16,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     oriented = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     edges = materialize(oriented.where("high <> low").distinct())
     while True:
-        nodes = materialize(_neighbourhoods(edges))
-        n_nodes, n_unsettled = nodes.select(F.count("*"), F.count_if("unsettled")).first()
+        nodes = _neighbourhoods(edges)
+        nodes, (n_nodes, n_unsettled) = materialize_measured(nodes, F.count("*"), F.count_if("unsettled"))
         if n_unsettled == 0:
             return nodes.select("node", F.col("least").alias("component"))
         edges = materialize(_small_star(_large_star(edges, nodes, n_nodes), n_nodes))
@@ -34,8 +34,8 @@ def basket_pagerank(baskets: DataFrame, iterations: int, damping: float) -> Data
         "basket", "weight", (F.size("items") - 1).alias("others"), F.explode("items").alias("item")
     )
     strength = F.sum(F.col("weight") * F.col("others")).alias("strength")
-    items = materialize(members.groupBy("item").agg(strength))
-    n_items = max(items.count(), 1)
+    items, n_items = materialize_counted(members.groupBy("item").agg(strength))
+    n_items = max(n_items, 1)
     scores = items.withColumn("score", F.lit(1 / n_items))
     # Cached in this layout, the members need neither a shuffle nor a sort while the scores are broadcast.
     members = members.repartition(task_count(baskets), "basket").sortWithinPartitions("basket").persist()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillscope.operators.joins import broadcast_if_small, join_groups
-from tillscope.workspace import materialize
+from tillscope.workspace import materialize_counted
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ class Alphabet:
     """The items that can be in a frequent pattern, coded from 0 in sorted order.
 
     Counting patterns of integer codes is about twice as fast as counting them as text. ``total`` is the weight
-    of the records, or of their largest group, that the items were drawn from.
+    of all the records that the items were drawn from.
     """
 
     items: Column
@@ -47,22 +47,24 @@ class Alphabet:
         return F.transform(codes, lambda code: self.items[code])
 
 
-def frequent_alphabet(records: DataFrame, items: Column, min_support: float, by: Sequence[str] = ()) -> Alphabet:
-    """The ``items`` held by ``min_support`` of the weighted ``records`` of any group.
+def frequent_alphabet(
+    records: DataFrame, total: int, items: Column, min_support: float, by: Sequence[str] = ()
+) -> Alphabet:
+    """The ``items`` held by ``min_support`` of any group of the ``records``, whose weights add up to ``total``.
 
     A group has at most ``mean items per record / min_support`` of them, however many records it has.
     """
     check_support(min_support)
     held = records.select(*by, "weight", F.explode(F.array_distinct(items)).alias("item"))
     counts = held.groupBy(*by, "item").agg(F.sum("weight").alias("freq"))
-    frequent = with_total(counts, records, by).where((support() >= min_support) & F.col("item").isNotNull())
-    rows = frequent.select("item", "total").collect()
-    values, total = sorted({row.item for row in rows}), max((row.total for row in rows), default=0)
+    frequent = with_total(counts, records, total, by).where((support() >= min_support) & F.col("item").isNotNull())
+    values = sorted({row.item for row in frequent.select("item").collect()})
     return Alphabet(F.lit(values).cast(ArrayType(held.schema["item"].dataType)), len(values), total)
 
 
 def grow_patterns(
     records: DataFrame,
+    total: int,
     extend: Extend,
     min_support: float,
     max_items: int | None = None,
@@ -74,9 +76,10 @@ def grow_patterns(
     Args:
         records: Stored rows with a ``weight``, the number of records that each stands for, and whatever
             state ``extend`` needs for the empty pattern.
+        total: The weight of all the records.
         extend: Takes one row per record and pattern that it holds. Returns one row for each coded ``item``
             by which that record extends that pattern, with the state updated and other columns kept.
-        min_support: The least share of the group's ``total`` weight that must hold a pattern.
+        min_support: The least share of the group's weight that must hold a pattern.
         max_items: The longest pattern to grow; by default there is no limit.
         by: Columns whose groups are mined separately, in the same passes.
         finish: A cheaper ``extend`` for the last of ``max_items``, after which no state is needed. It returns
@@ -92,13 +95,13 @@ def grow_patterns(
         candidates = finish(matches) if finish and levels and len(levels) + 1 == max_items else extend(matches)
         counts = candidates.groupBy(*key, "item").agg(F.sum("weight").alias("freq"))
         if parents is None:
-            counted = with_total(counts, records, by).withColumn("items", F.array("item"))
+            counted = with_total(counts, records, total, by).withColumn("items", F.array("item"))
         else:
             counted = counts.join(parents, "node").withColumn("items", F.array_append("items", F.col("item")))
         numbered = counted.where(support() >= min_support).withColumn("child", F.monotonically_increasing_id())
-        level = materialize(numbered)
+        level, n_frequent = materialize_counted(numbered)
         levels.append(level.select(*by, "items", "freq", "total"))
-        if len(levels) == max_items or (n_frequent := level.count()) == 0:
+        if len(levels) == max_items or n_frequent == 0:
             return reduce(DataFrame.unionByName, levels)
         logger.info("Extending %d frequent patterns of length %d", n_frequent, len(levels))
         frequent = broadcast_if_small(level.select(*key, "item", "child"), n_frequent)
@@ -108,12 +111,11 @@ def grow_patterns(
         key = ["node"]
 
 
-def with_total(counts: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add to ``counts`` the ``total`` weight of the ``records`` in their group."""
-    totals = records.groupBy(*by).agg(F.sum("weight").alias("total"))
+def with_total(counts: DataFrame, records: DataFrame, total: int, by: Sequence[str]) -> DataFrame:
+    """Add to ``counts`` the weight of the ``records`` in their group. Without groups, that is the given ``total``."""
     if by:
-        return join_groups(counts, totals, by)
-    return counts.withColumn("total", F.lit(totals.first().total).cast("bigint"))
+        return join_groups(counts, records.groupBy(*by).agg(F.sum("weight").alias("total")), by)
+    return counts.withColumn("total", F.lit(total).cast("bigint"))
 
 
 def support() -> Column:

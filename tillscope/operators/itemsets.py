@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.numbers import sum_or_zero
 from tillscope.operators.growth import check_support, frequent_alphabet, grow_patterns, support, with_total
 from tillscope.operators.joins import join_groups, lookup_table, task_count
 from tillscope.operators.ranking import count_rows
-from tillscope.workspace import materialize
+from tillscope.workspace import materialize, materialize_counted, materialize_measured
 
 # Up to this many subsets of all distinct baskets, listing them in one pass beats a pass per size.
 MAX_LISTED_SUBSETS = 1_000_000
@@ -48,14 +49,15 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, by: Sequence[str]
     over a few categories the mining costs the same whatever the number of baskets.
     """
     check_support(min_support)
-    distinct = materialize(count_rows(baskets, [*by, "items"], "weight"))
-    n_subsets = distinct.select(F.sum(F.pow(F.lit(2), F.size("items")))).first()[0] or 0
+    distinct, (total, n_subsets) = materialize_measured(
+        count_rows(baskets, [*by, "items"], "weight"), sum_or_zero("weight"), sum_or_zero(2 ** F.size("items"))
+    )
     if n_subsets <= MAX_LISTED_SUBSETS:
-        return materialize(_count_all_subsets(distinct, min_support, by))
-    alphabet = frequent_alphabet(distinct, F.col("items"), min_support, by)
+        return materialize(_count_all_subsets(distinct, total, min_support, by))
+    alphabet = frequent_alphabet(distinct, total, F.col("items"), min_support, by)
     codes = F.transform(alphabet.within(F.col("items")), alphabet.code)
     records = distinct.repartition(task_count(baskets)).withColumns({"items": codes, "last": F.lit(-1)})
-    coded = grow_patterns(materialize(records), _extend_itemset, min_support, by=by)
+    coded = grow_patterns(materialize(records), total, _extend_itemset, min_support, by=by)
     return coded.withColumn("items", alphabet.decode(F.col("items")))
 
 
@@ -66,8 +68,8 @@ def sampled_itemsets(baskets: DataFrame, key: str, min_support: float, error: fl
     ``error`` with a chance of one in a billion. Inputs smaller than that are mined whole.
     """
     needed = math.log(2 / 1e-9) / (2 * error**2)
-    baskets = materialize(baskets)
-    rate = needed / max(baskets.count(), 1)
+    baskets, n_baskets = materialize_counted(baskets)
+    rate = needed / max(n_baskets, 1)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2**53
     return frequent_itemsets(baskets.where(draw < rate), min_support)
 
@@ -113,11 +115,11 @@ def _extend_itemset(matches: DataFrame) -> DataFrame:
     return entries.where("position > last").drop("last").withColumnRenamed("position", "last")
 
 
-def _count_all_subsets(distinct: DataFrame, min_support: float, by: Sequence[str]) -> DataFrame:
+def _count_all_subsets(distinct: DataFrame, total: int, min_support: float, by: Sequence[str]) -> DataFrame:
     masks = distinct.select("*", F.explode(F.expr("sequence(0, shiftleft(1, size(items)) - 1)")).alias("mask"))
     subset = F.filter("items", lambda _, position: F.getbit("mask", position) == 1)
     counts = masks.groupBy(*by, subset.alias("items")).agg(F.sum("weight").alias("freq"))
-    return with_total(counts, distinct, by).where((F.size("items") > 0) & (support() >= min_support))
+    return with_total(counts, distinct, total, by).where((F.size("items") > 0) & (support() >= min_support))
 
 
 def _without_each_item(itemsets: DataFrame) -> DataFrame:

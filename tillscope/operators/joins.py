@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.workspace import materialize
+from tillscope.functions.columns import named
+from tillscope.functions.numbers import sum_or_zero
+from tillscope.workspace import materialize_measured
 
 # Rows of a few numbers take some tens of megabytes at this count.
 BROADCAST_ROWS = 500_000
@@ -24,8 +26,8 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """``rows`` made ready for repeated joins: stored, measured, and broadcast if few in number and in bytes."""
-    stored = materialize(rows)
-    n_rows, n_bytes = stored.select(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    width = F.octet_length(F.struct(*map(named, rows.columns)).cast("string"))
+    stored, (n_rows, n_bytes) = materialize_measured(rows, F.count("*"), F.sum(width))
     return broadcast_if_small(stored, n_rows) if (n_bytes or 0) <= BROADCAST_BYTES else stored
 
 
@@ -42,8 +44,8 @@ def join_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], count:
     small table is broadcast whole. Of a large one only the hot keys are, and the other rows are shuffled;
     ``rows`` are then read twice, so they should be stored.
     """
-    keys, table = list(keys), materialize(table)
-    n_keys, n_rows = table.select(F.count("*"), F.zeroifnull(F.sum(count))).first()
+    keys = list(keys)
+    table, (n_keys, n_rows) = materialize_measured(table, F.count("*"), sum_or_zero(count))
     if n_keys <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table.drop(count)), keys, how)
     hot = F.broadcast(table.where(F.col(count) > n_rows / HOT_KEYS).drop(count))

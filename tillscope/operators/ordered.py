@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.joins import join_groups, task_count
 from tillscope.operators.ranking import count_rows
-from tillscope.workspace import materialize, materialize_columns
+from tillscope.workspace import materialize_columns, materialize_counted
 
 # A group of up to this many rows is not worth splitting.
 SMALL_GROUP_ROWS = 200_000
@@ -81,8 +81,8 @@ def _slice_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]
     rows = materialize_columns(rows.withColumn(_SLICE, F.pmod(F.hash(F.lit(0), *by), F.lit(n_tasks))))
     key = [*by, _SLICE]
     sizes = count_rows(rows, key, "_rows").where(F.col("_rows") > SMALL_GROUP_ROWS)
-    largest = materialize(sizes.orderBy(F.desc("_rows")).limit(n_tasks))
-    if largest.isEmpty():
+    largest, n_largest = materialize_counted(sizes.orderBy(F.desc("_rows")).limit(n_tasks))
+    if not n_largest:
         return rows, rows.limit(0)
     whole, large = (join_groups(rows, F.broadcast(largest), key, how) for how in ("left_anti", "left_semi"))
     # Equal rows are told apart by a draw, so even a mass of copies is split. The edges of the slices come

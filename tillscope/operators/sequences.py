@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import let
+from tillscope.functions.numbers import sum_or_zero
 from tillscope.operators.growth import Alphabet, Extend, frequent_alphabet, grow_patterns, support
 from tillscope.operators.joins import broadcast_if_small, join_groups, task_count
 from tillscope.operators.ranking import count_rows
 from tillscope.operators.timelines import all_after, first_after, occurs_after, shorten, timeline
-from tillscope.workspace import materialize
+from tillscope.workspace import materialize, materialize_measured
 
 # How many steps, or shortened runs of steps, are joined in one row at a time.
 FAN_IN = 4096
@@ -36,8 +37,8 @@ def build_sequences(steps: DataFrame, key: str, order: Sequence[str], item: str,
     items = F.sort_array(F.collect_list(F.struct(*order, F.col(item).alias("_item"))))["_item"]
     in_order = F.transform(items, lambda one: F.array(one)).alias("steps")
 
-    long_keys = materialize(count_rows(steps, [key]).where(F.col("n") > FAN_IN))
-    n_keys, n_rows = long_keys.select(F.count("*"), F.sum("n")).first()
+    long_keys = count_rows(steps, [key]).where(F.col("n") > FAN_IN)
+    long_keys, (n_keys, n_rows) = materialize_measured(long_keys, F.count("*"), F.sum("n"))
     columns = steps.select(*dict.fromkeys([key, *order, item]))
     short, long = (join_groups(columns, broadcast_if_small(long_keys, n_keys), [key], how) for how in ("anti", "semi"))
     histories = short.groupBy(key).agg(in_order).withColumn("steps", shortened)
@@ -64,7 +65,7 @@ def sequential_patterns(histories: DataFrame, min_support: float, max_items: int
         total = F.lit(alphabet.total).cast("bigint")
         patterns = materialize(counts.withColumn("total", total).where(support() >= min_support))
     else:
-        patterns = grow_patterns(materialize(records), _extend_by_step, min_support, max_items)
+        patterns = grow_patterns(materialize(records), alphabet.total, _extend_by_step, min_support, max_items)
     return patterns.withColumn("items", alphabet.decode(F.col("items")))
 
 
@@ -84,7 +85,7 @@ def basket_patterns(events: DataFrame, key: str, day: str, item: str, min_suppor
     # Only an item after the last one can join its step, so the even bits up to that one's are cleared.
     joined_already = (_bit(F.col("last") * 2 + 1) - 1).bitwiseAND(0x5555_5555_5555_5555)
     bits = _NextItems(2 * alphabet.size, follows, joined_already)
-    patterns = bits.grow(records, _extend_by_step_or_item, min_support, max_items)
+    patterns = bits.grow(records, alphabet.total, _extend_by_step_or_item, min_support, max_items)
     return patterns.select(F.transform(_split_steps(F.col("items")), alphabet.decode).alias("steps"), "freq", "total")
 
 
@@ -109,7 +110,8 @@ def gap_limited_patterns(
     def follows(entry: Column, step: Column) -> Column:
         return _bit(entry["item"]) * first_after(entry, step).between(1, F.col("horizon")[step]).cast("int")
 
-    patterns = _NextItems(alphabet.size, follows, F.lit(0)).grow(records, _extend_within_gap, min_support, max_items)
+    bits = _NextItems(alphabet.size, follows, F.lit(0))
+    patterns = bits.grow(records, alphabet.total, _extend_within_gap, min_support, max_items)
     return patterns.withColumn("items", alphabet.decode(F.col("items")))
 
 
@@ -145,14 +147,14 @@ class _NextItems:
     follows: Callable[[Column, Column], Column]
     barred: Column
 
-    def grow(self, records: DataFrame, extend: Extend, min_support: float, max_items: int) -> DataFrame:
+    def grow(self, records: DataFrame, total: int, extend: Extend, min_support: float, max_items: int) -> DataFrame:
         """Grow patterns with ``extend``, but give the last item a counter per bit if the bits fit one number."""
         if not 0 < self.n_bits < 63:
-            return grow_patterns(materialize(records), extend, min_support, max_items)
+            return grow_patterns(materialize(records), total, extend, min_support, max_items)
         steps = F.sequence(F.lit(1), F.array_max(F.transform("timeline", lambda entry: F.size(entry["next"]))))
         by_step = F.transform(steps, lambda step: _any_bits("timeline", lambda entry: self.follows(entry, step)))
         stored = materialize(records.withColumn("follows", by_step))
-        return grow_patterns(stored, extend, min_support, max_items, finish=self._count)
+        return grow_patterns(stored, total, extend, min_support, max_items, finish=self._count)
 
     def _count(self, matches: DataFrame) -> DataFrame:
         bits = _any_bits("ends", lambda end: F.element_at("follows", end)).bitwiseAND(F.bitwise_not(self.barred))
@@ -196,9 +198,9 @@ def _daily_histories(events: DataFrame, key: str, day: str, item: str) -> DataFr
 
 def _records(histories: DataFrame, min_support: float, **state: Column) -> tuple[DataFrame, Alphabet]:
     """The distinct histories, each with a ``weight``, a ``timeline`` of codes and the starting ``state``."""
-    distinct = materialize(count_rows(histories, histories.columns, "weight"))
+    distinct, (total,) = materialize_measured(count_rows(histories, histories.columns, "weight"), sum_or_zero("weight"))
     items = F.flatten("steps")
-    alphabet = frequent_alphabet(distinct, items, min_support)
+    alphabet = frequent_alphabet(distinct, total, items, min_support)
     coded = timeline(F.col("steps"), alphabet.within(items), alphabet.code)
     records = distinct.repartition(task_count(histories)).withColumns({"timeline": coded, **state})
     return records.drop("steps"), alphabet

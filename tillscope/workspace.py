@@ -9,7 +9,8 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillscope.sources.filesystem import locate
 
@@ -42,6 +43,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize` ``rows``, and take ``aggregates`` of them all in the same pass instead of a second scan.
+
+    They are gathered by the tasks that store the rows, so a task that is run again still counts once.
+    """
+    observation, named = Observation(), {f"measure_{number}": one for number, one in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *(one.alias(name) for name, one in named.items())))
+    measures = observation.get
+    return stored, [measures[name] for name in named]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize` ``rows``, and count them in the same pass."""
+    stored, (n_rows,) = materialize_measured(rows, F.count("*"))
+    return stored, n_rows
+
+
 def materialize_columns(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`materialize` but as Parquet, for many rows of which each reader needs only a part."""
     path = new_folder(rows.sparkSession, "table")
