@@ -16,6 +16,7 @@ from tillscope.models.lookalikes import find_lookalikes
 from tillscope.models.value import customer_value
 from tillscope.plans import predictions
 from tillscope.plans.inputs import Shop
+from tillscope.workspace import materialize_counted
 
 
 def area_under_curve(scored, label):
@@ -132,6 +133,16 @@ def test_refund_risk_ranks_unseen_purchases_without_their_status(shop):
     assert_same_rows(blind.drop("refunded"), result.drop("refunded"))
 
 
+def test_refund_risk_is_scored_in_a_session_that_has_observed_rows(spark):
+    materialize_counted(spark.range(1))
+    kinds = [("cash", "已退款"), ("other", "未退款")]
+    rows = [(n, date(2024, 1, 1) if n > 1 else TRAINING_CUTOFF, 0, 5.0, "a", *kinds[n % 2]) for n in range(40)]
+    columns = ["purchase_id", "purchase_date", "item_pos", "price", "main_category", "payment_method"]
+    bought = spark.createDataFrame(rows, [*columns, "purchase_status"])
+    refunded, kept = sorted(refunds.refund_risk(bought, TRAINING_CUTOFF).collect())
+    assert refunded.probability > 0.5 > kept.probability
+
+
 def test_churn_risk_ranks_buyers_without_their_later_purchases(shop):
     result = churn.churn_risk(shop.purchases(), TRAINING_CUTOFF)
     assert area_under_curve(result.toPandas(), "churned") >= 0.54

@@ -1,15 +1,15 @@
 """Logistic regression, shared by the refund and churn models."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.numbers import sum_or_zero
 from tillscope.operators.ranking import count_rows
-from tillscope.workspace import materialize
+from tillscope.workspace import materialize, new_folder
 
 # Every trait is hashed to one of this many weights, so the model's size does not follow the data.
 TRAIT_BUCKETS = 2**16
@@ -32,11 +32,22 @@ def with_probability(examples: DataFrame, cases: DataFrame, label: str, buckets:
     if positive in (0, total):
         return cases.withColumn("probability", F.lit((positive + 1) / (total + 2)))
     learner = LogisticRegression(weightCol="weight", regParam=PRIOR_STRENGTH / total, tol=1e-3)
-    model = learner.fit(_with_features(tally, n_amounts, buckets))
+    model = _without_summary(cases.sparkSession, learner.fit(_with_features(tally, n_amounts, buckets)))
     scored = model.transform(_with_features(cases, n_amounts, buckets))
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("probability"))
 
 
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """A copy of ``model`` that can be sent to tasks, made by saving and loading it.
+
+    A newly fitted model holds its training summary and through that the session, which cannot be serialised
+    once anything in it has used an ``Observation``.
+    """
+    path = new_folder(spark, "classifier")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def _with_features(rows: DataFrame, n_amounts: int, buckets: int) -> DataFrame:
     """Add ``features``, a sparse vector of the amounts followed by the hashed traits."""
     steps = [
