@@ -154,6 +154,15 @@ def test_churn_risk_ranks_buyers_without_their_later_purchases(shop):
     assert_same_rows(blind.drop("churned"), result.drop("churned"))
 
 
+def test_churn_risk_is_scored_in_a_session_that_has_observed_rows(spark):
+    materialize_counted(spark.range(1))
+    days = [date(2023, 3, 1), date(2023, 12, 1), date(2024, 6, 1)]
+    rows = [(10 * buyer + n, buyer, day) for buyer in range(40) for n, day in enumerate(days[: 1 + buyer % 2 * 2])]
+    bought = spark.createDataFrame(rows, ["purchase_id", "id", "purchase_date"])
+    scored = churn.churn_risk(bought, TRAINING_CUTOFF).collect()
+    assert {row.id: row.probability > 0.5 for row in scored} == {buyer: buyer % 2 == 0 for buyer in range(40)}
+
+
 def test_the_next_category_beats_the_commonest_one(shop, lines):
     dated = lines.dropna(subset=["id", "purchase_date"])
     steps = dated.sort_values(["purchase_date", "purchase_id", "item_pos", "main_category"])
