@@ -1,6 +1,7 @@
 """The models: accuracy on data they have not seen, no leaks from that data, and degenerate input."""
 
 from datetime import date
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -276,6 +277,16 @@ def test_lookalikes_are_nearly_as_similar_as_the_true_nearest(spark):
     assert np.mean(result.similarity >= -np.sort(-cosines.to_numpy())[:, :10].ravel() - 0.01) > 0.97
 
 
+def test_lookalike_profiles_are_stored_without_zeros_and_ties_go_to_the_least_id(spark, monkeypatch):
+    rows = [(buyer, f"c{buyer % 30}") for buyer in range(90)]
+    bought = spark.createDataFrame(rows, "id BIGINT, category STRING")
+    store = mock.Mock(wraps=lambda table: table.checkpoint())
+    monkeypatch.setattr("tillscope.models.lookalikes.materialize", store)
+    result = find_lookalikes(bought, spark.range(1), k=4)
+    assert_same_rows(result, [(0, 1, 30, 1.0), (0, 2, 60, 1.0), (0, 3, 1, 0.0), (0, 4, 2, 0.0)])
+    assert {len(row.profile) for row in store.call_args.args[0].collect()} == {1}
+
+
 def test_few_candidates_are_all_listed_and_none_give_no_rows(spark):
     bought = spark.createDataFrame([(1, "a"), (2, "a"), (2, "a"), (3, "b"), (4, None)], "id BIGINT, category STRING")
     assert_same_rows(find_lookalikes(bought, spark.range(2)), [(1, 1, 2, 1.0), (1, 2, 3, 0.0)])
