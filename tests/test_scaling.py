@@ -67,6 +67,24 @@ def test_the_rollup_expands_only_aggregated_rows(spark, sample_shop):
     assert plan.count("Expand") == 1 and "partial_count(1)" in plan.partition("Expand")[2]
 
 
+def test_the_rollup_counts_buyers_in_as_many_tasks_as_its_lines_need(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    rows = [("a", "x", 1, 7, 1.0), ("a", "y", 1, 7, 2.0), ("b", None, 1, None, None), ("b", "z", None, 8, 4.0)]
+    schema = "main_category STRING, category STRING, id BIGINT, item_id BIGINT, price DOUBLE"
+    result = sales.category_sales_rollup(spark.createDataFrame([*30 * rows, ("b", "z", 2, 7, 0.5)], schema))
+    expected = [
+        ("leaf", "a", "x", 30, 1, 1, 30.0),
+        ("leaf", "a", "y", 30, 1, 1, 60.0),
+        ("leaf", "b", None, 30, 1, 0, 0.0),
+        ("leaf", "b", "z", 31, 1, 2, 120.5),
+        ("main", "a", None, 60, 1, 1, 90.0),
+        ("main", "b", None, 61, 2, 2, 120.5),
+        ("total", None, None, 121, 2, 2, 210.5),
+    ]
+    assert_same_rows(result, expected)
+    assert executed_plan(result).count(", 13), REPARTITION_BY_NUM") == 2
+
+
 def test_the_number_of_tasks_follows_sparks_default_and_the_input(spark, sample_shop, settings):
     records = PURCHASE_RECORDS.read(spark, sample_shop)
     assert task_count(records) == 4

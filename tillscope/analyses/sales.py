@@ -4,6 +4,8 @@ Spend is the sum of the known prices; refunds are not deducted.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +15,10 @@ from tillscope.analyses.purchases import explode_items, with_products
 from tillscope.functions.dates import calendar_period, month_start
 from tillscope.functions.labels import is_refund
 from tillscope.functions.numbers import cents, sum_or_zero
+from tillscope.operators.joins import partition_for
 from tillscope.operators.ordered import with_running_total
 from tillscope.operators.ranking import count_rows, share_of_group, top_per_group
+from tillscope.workspace import materialize_columns
 
 
 def high_value_payments(lines: DataFrame, min_price: float = defaults.EXPENSIVE_PRICE) -> DataFrame:
@@ -95,20 +99,30 @@ def refund_rates(lines: DataFrame) -> DataFrame:
 def category_sales_rollup(lines: DataFrame) -> DataFrame:
     """Lines, buyers, products and spend per ``leaf`` category, per ``main`` category and in ``total``."""
     leaf = ["main_category", "category"]
-    # Distinct counts under a rollup would copy each line nine times. The lines are first reduced to one row per
-    # leaf and buyer and one per leaf and product, and only those are rolled up.
-    members = F.stack(F.lit(2), F.lit(True), "id", F.lit(False), "item_id").alias("is_buyer", "member")
-    finest = lines.select(*leaf, "price", members).groupBy(*leaf, "is_buyer", "member").agg(_n_lines(), _spend())
-    level = _level(["leaf", "main", "total"], F.bit_count(F.grouping_id()))
-    sets = [[*leaf[:depth], "is_buyer", "member"] for depth in (2, 1, 0)]
-    rolled = finest.groupingSets(sets, *sets[0]).agg(level, *(F.sum(name).alias(name) for name in ("n_lines", "spend")))
-    is_buyer, known = F.col("is_buyer"), F.col("member").isNotNull()
-    return rolled.groupBy("level", *leaf).agg(
-        F.sum(F.when(is_buyer, F.col("n_lines"))).alias("n_lines"),
-        F.count_if(is_buyer & known).alias("buyers"),
-        F.count_if(~is_buyer & known).alias("products"),
-        F.sum(F.when(is_buyer, F.col("spend"))).alias("spend"),
-    )
+    stored = materialize_columns(lines.select(*leaf, "id", "item_id", "price", F.spark_partition_id().alias("split")))
+    n_lines = stored.count()
+    # Nearly every line has a leaf and buyer of its own, so merging them during the scan would hold a whole split
+    # in memory. The split stays in the key to spread a very busy buyer over many tasks.
+    visit = [*leaf, "id", "split"]
+    bought = partition_for(stored.select(visit), visit, n_lines).distinct()
+    sold = stored.groupBy(*leaf, "item_id").agg(_n_lines(), _spend())
+    # Distinct counts under a rollup would copy each line nine times. Each buyer and product is instead counted
+    # under the first of its leaves in a group, so that the counts add up and only the leaves are rolled up.
+    buyers = _count_firsts(partition_for(bought, ["id"], n_lines), "id", leaf)
+    products = _count_firsts(sold, "item_id", leaf, "n_lines", "spend")
+    height = F.bit_count(F.grouping_id())
+
+    def distinct(member: str) -> Column:
+        return F.get(F.array(*(F.sum(f"{member}_{depth}") for depth in (2, 1, 0))), height)
+
+    groups = buyers.unionByName(products, allowMissingColumns=True).rollup(*leaf)
+    return groups.agg(
+        _level(["leaf", "main", "total"], height),
+        F.sum("n_lines").alias("n_lines"),
+        distinct("id").alias("buyers"),
+        distinct("item_id").alias("products"),
+        F.sum("spend").alias("spend"),
+    ).select("level", *leaf, "n_lines", "buyers", "products", "spend")
 
 
 def top_products_per_category(purchases: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
@@ -147,6 +161,21 @@ def product_abc_classes(
     )
 
 
+def _count_firsts(rows: DataFrame, member: str, path: Sequence[str], *amounts: str) -> DataFrame:
+    """For each ``path``, the sums of ``amounts`` and a count ``<member>_<depth>`` for every depth from 0.
+
+    That counts the non-null members for which no lesser path has the same first ``depth`` columns.
+    """
+    own = Window.partitionBy(member).orderBy(*path)
+    prefixes = {f"{member}_{depth}": [member, *path[:depth]] for depth in range(len(path) + 1)}
+    firsts = {
+        name: F.col(member).isNotNull() & ~reduce(and_, (F.lag(key).over(own).eqNullSafe(F.col(key)) for key in prefix))
+        for name, prefix in prefixes.items()
+    }
+    totals = [*(F.count_if(name).alias(name) for name in firsts), *(F.sum(name).alias(name) for name in amounts)]
+    return rows.withColumns(firsts).groupBy(*path).agg(*totals)
+
+
 def _dated(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("purchase_date").isNotNull())
 
