@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, executed_plan
 from tillscope.analyses import purchases, sales
+from tillscope.defaults import TRAINING_CUTOFF
+from tillscope.models.recommendations import product_recommendations
 from tillscope.operators import joins
 from tillscope.operators.joins import BROADCAST_ROWS, broadcast_if_small, join_counted, lookup_table, task_count
 from tillscope.plans import patterns, users
@@ -111,6 +113,14 @@ def test_a_counted_join_keeps_its_hot_key_out_of_the_shuffle(spark, as_if_huge,
     assert "LeftAnti" in executed_plan(joined).partition("SortMergeJoin")[2]
 
 
+def test_the_candidates_for_ordinary_buyers_are_never_shuffled(spark):
+    bought = spark.range(50).selectExpr("id", "DATE '2024-01-01' AS purchase_date", "sequence(id, id + 3) AS item_ids")
+    result = product_recommendations(bought, TRAINING_CUTOFF)
+    assert len(result.collect()) == 500
+    after_listing, listing, _ = executed_plan(result).partition("Generate")
+    assert listing and "Exchange" not in after_listing
+
+
 def test_a_staged_table_is_removed_even_after_an_error(spark):
     with pytest.raises(OSError, match="power cut"), staged(spark.range(5)) as rows:
         file = rows.inputFiles()[0]

@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.analyses.purchases import explode_items
 from tillscope.operators.cooccurrence import gather_baskets, top_partners
-from tillscope.operators.joins import broadcast_if_small
+from tillscope.operators.joins import broadcast_if_small, partition_for
 from tillscope.operators.ordered import with_row_number
 from tillscope.operators.ranking import count_rows, top_per_group
-from tillscope.workspace import materialize
+from tillscope.workspace import materialize, materialize_columns
 
 # A product is treated as if this many more buyers had bought it alone, which discounts chance overlaps.
 SHRINKAGE = 200
@@ -24,38 +24,55 @@ def product_recommendations(purchases: DataFrame, cutoff: date, k: int = 10, nei
     the share of its own buyers who have that neighbour too.
     """
     items = explode_items(purchases.where(F.col("purchase_date") < cutoff))
-    owned = materialize(items.select("id", F.col("item_id").alias("item")).dropna().distinct())
+    owned = materialize_columns(items.select("id", F.col("item_id").alias("item")).dropna().distinct())
     buyers = materialize(count_rows(owned, ["id"], "n_owned"))
     products = count_rows(owned, ["item"], "n_buyers").withColumn("rarity", -F.col("n_buyers"))
     products = materialize(with_row_number(products, [], ["rarity", "item"], "rank"))
-    n_products = products.count()
-    prior = (F.col("n_buyers") / max(buyers.count(), 1)).alias("prior")
+    n_owned, n_buyers, n_products = owned.count(), buyers.count(), products.count()
+    prior = (F.col("n_buyers") / max(n_buyers, 1)).alias("prior")
+    priors = broadcast_if_small(products.select("rank", F.col("item").alias("product_id"), prior), n_products)
 
-    # Of the k + n most popular products, a buyer who owns n lacks at least k, so no list falls short.
-    reach = F.sequence(F.lit(1), F.least(F.col("n_owned") + k, F.lit(n_products)))
-    popular = (
-        buyers.select("id", F.explode(reach).alias("rank"))
-        .join(broadcast_if_small(products, n_products), "rank")
-        .select("id", "item", prior, F.lit(0.0).alias("bonus"))
-    )
     baskets, long_baskets = gather_baskets(owned.toDF("basket", "item"), buyers.toDF("basket", "n"))
+    partners = top_partners(baskets, n_products, neighbours, long_baskets)
+    votes = broadcast_if_small(materialize(_votes(products, n_products, partners)), n_products * neighbours)
+
+    # A buyer has many times more candidates than products. Baskets are therefore shuffled as they are, and their
+    # candidates are listed, scored and dropped within one task. Only those of very long baskets are spread out.
+    placed = partition_for(baskets, ["basket"], n_owned * (neighbours + 2) + n_buyers * k)
+    short = placed.select("basket", F.posexplode("items").alias("position", "item"))
+    long = with_row_number(long_baskets, ["basket"], ["item"], "nth").withColumn("position", F.col("nth") - 1)
+    return _best_unowned(short, votes, priors, k).unionByName(_best_unowned(long, votes, priors, k))
+
+
+def _votes(products: DataFrame, n_products: int, partners: DataFrame) -> DataFrame:
+    """``item, votes``: what owning an item adds to each of its ``partners``, and a null bonus for the item itself."""
+    ranks = products.select(F.col("item").alias("partner"), "rank")
     similar = (
-        top_partners(baskets, n_products, neighbours, long_baskets)
-        .join(broadcast_if_small(products, n_products), "item")
-        .select("item", "partner", (F.col("together") / (F.col("n_buyers") + SHRINKAGE)).alias("bonus"))
-        .join(broadcast_if_small(products.select(F.col("item").alias("partner"), prior), n_products), "partner")
-    )
-    related = owned.join(broadcast_if_small(similar, n_products * neighbours), "item").select(
-        "id", F.col("partner").alias("item"), "prior", "bonus"
+        partners.join(broadcast_if_small(products.drop("rank"), n_products), "item")
+        .join(broadcast_if_small(ranks, n_products), "partner")
+        .select("item", "rank", (F.col("together") / (F.col("n_buyers") + SHRINKAGE)).alias("bonus"))
     )
-    # Owned products come along without a prior, which rules them out in the same shuffle.
-    score = F.round(F.max("prior") + F.sum("bonus"), 12).alias("score")
+    voting = similar.unionByName(products.select("item", "rank"), allowMissingColumns=True)
+    return voting.groupBy("item").agg(F.collect_list(F.struct("rank", "bonus")).alias("votes"))
+
+
+def _best_unowned(owned: DataFrame, votes: DataFrame, priors: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best products outside each basket, given ``basket, position, item`` rows with positions from 0."""
+
+    def unaided(rank: Column) -> Column:
+        return F.struct(rank.alias("rank"), F.lit(0.0).alias("bonus"))
+
+    # Of the k + n most popular products, a buyer who owns n lacks at least k, so no list falls short.
+    reach = F.col("position").cast("bigint") + k + 1
+    popular = F.transform(F.sequence(F.when(F.col("position") == 0, 1).otherwise(reach), reach), unaided)
     scored = (
-        popular.unionByName(related)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("id", F.col("item").alias("product_id"))
-        .agg(score, F.bool_or(F.col("prior").isNull()).alias("owned"))
+        owned.join(votes, "item")
+        .select("basket", F.inline_outer(F.concat("votes", popular)))
+        .groupBy("basket", "rank")
+        .agg(F.sum("bonus").alias("bonus"), F.bool_or(F.col("bonus").isNull()).alias("owned"))
         .where(~F.col("owned"))
+        .join(priors, "rank")
+        .withColumn("score", F.round(F.col("prior") + F.col("bonus"), 12))
     )
-    best = top_per_group(scored, ["id"], [F.desc("score"), "product_id"], k)
-    return best.select("id", "place", "product_id", "score")
+    best = top_per_group(scored, ["basket"], [F.desc("score"), "product_id"], k)
+    return best.select(F.col("basket").alias("id"), "place", "product_id", "score")

@@ -43,12 +43,12 @@ def item_counts(baskets: DataFrame) -> DataFrame:
 def gather_baskets(members: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stored ``basket, item`` rows as baskets, and apart from those the rows of baskets too long for one row.
 
-    ``sizes`` has the number ``n`` of rows of each ``basket``.
+    ``sizes`` has the number ``n`` of rows of each ``basket``. Both results keep that column.
     """
     long = sizes.where(F.col("n") > ROW_ITEMS).withColumn("long", F.lit(True))
     marked = join_counted(members, long, ["basket"], "n", "left")
     short = marked.where("long IS NULL").groupBy("basket").agg(F.collect_list("item").alias("items"))
-    return materialize(short.select("items", F.lit(1).alias("weight"))), marked.where("long").drop("long")
+    return materialize(short.withColumn("weight", F.lit(1))), marked.where("long").drop("long")
 
 
 def top_partners(baskets: DataFrame, n_items: int, k: int, long_baskets: DataFrame | None = None) -> DataFrame:
