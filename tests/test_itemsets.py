@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 from tillscope.operators import itemsets
 
 
@@ -32,6 +32,22 @@ def test_baskets_hold_distinct_items_and_null_is_a_key(spark):
     assert_same_rows(itemsets.build_baskets(rows, ["id"], "item"), [(1, ["a", "b"]), (None, [""])])
 
 
+@pytest.mark.parametrize("n_items", [130, 300])
+def test_pruned_baskets_are_gathered_without_lists_unless_items_are_many(spark, n_items):
+    names = [f"item{number:03}" for number in range(n_items)]
+    pairs = [(key, name) for key, step in enumerate([1, 3, 7]) for name in 2 * names[::step]]
+    baskets = itemsets.build_pruned_baskets(spark.createDataFrame(pairs, "id INT, item STRING"), ["id"], "item", 0.5)
+    assert_same_rows(baskets, [(0, sorted({*names[::3], *names[::7]})), (1, names[::3]), (2, names[::7])])
+    assert ("collect_list" in executed_plan(baskets)) == (n_items == 300)
+
+
+def test_sets_are_not_grown_from_items_to_be_kept_apart(spark, as_if_huge):
+    baskets, pairs = random_baskets(3, 200), [("a", "b"), ("d", "c")]
+    found = itemsets.frequent_itemsets(basket_rows(spark, baskets), 0.02, apart=spark.createDataFrame(pairs))
+    frequent = brute_force(baskets, 0.02).items()
+    assert_same_rows(found, [(list(s), n, 200) for s, n in frequent if not any({*pair} <= {*s} for pair in pairs)])
+
+
 def test_pruned_baskets_lose_rare_items_but_still_count(spark):
     pairs = [(1, "a"), (2, "a"), (2, "a"), (3, "b"), (4, None), *((None, f"junk{number}") for number in range(50))]
     baskets = itemsets.build_pruned_baskets(spark.createDataFrame(pairs, "id INT, item STRING"), ["id"], "item", 0.5)

@@ -65,10 +65,13 @@ def cross_level_rules(
     There is one basket per ``key``. A rule that holds both an item and one above it says nothing new, and is
     left out (Srikant and Agrawal, 1995). ``lines`` are read twice, so they should be stored.
     """
-    path = F.array_compact(F.array(*(F.concat(F.lit(f"{label}="), column) for label, column in levels.items())))
-    items = lines.select(key, path.alias("path")).select("*", F.posexplode("path").alias("depth", "item"))
-    itemsets = frequent_itemsets(build_pruned_baskets(items, [key], "item", thresholds.support), thresholds.support)
-    tree = lookup_table(items.select("item", F.explode(F.slice("path", 1, F.col("depth"))).alias("above")).distinct())
+    path = F.array(*(F.concat(F.lit(f"{label}="), column) for label, column in levels.items()))
+    items = lines.select(key, F.explode(path).alias("item"))
+    baskets = build_pruned_baskets(items, [key], "item", thresholds.support)
+    paths = lines.select(*levels.values()).distinct().select(F.array_compact(path).alias("path"))
+    nodes = paths.select("path", F.posexplode("path").alias("depth", "item"))
+    tree = lookup_table(nodes.select("item", F.explode(F.slice("path", 1, F.col("depth"))).alias("above")).distinct())
+    itemsets = frequent_itemsets(baskets, thresholds.support, apart=tree)
     standing = (
         itemsets.withColumn("item", F.explode("items"))
         .join(tree, "item", "left")

@@ -70,6 +70,7 @@ def grow_patterns(
     max_items: int | None = None,
     by: Sequence[str] = (),
     finish: Extend | None = None,
+    prune: Extend | None = None,
 ) -> DataFrame:
     """The lists of codes held by at least ``min_support`` of each group, as ``*by, items, freq, total``.
 
@@ -84,6 +85,8 @@ def grow_patterns(
         by: Columns whose groups are mined separately, in the same passes.
         finish: A cheaper ``extend`` for the last of ``max_items``, after which no state is needed. It returns
             ``node, item, weight`` rows, and may already have added up those of the same pattern.
+        prune: Takes the counted patterns of a length, with their ``items`` and last ``item``, and returns those
+            worth keeping and extending.
     """
     check_support(min_support)
     if max_items is not None and max_items < 1:
@@ -98,7 +101,8 @@ def grow_patterns(
             counted = with_total(counts, records, total, by).withColumn("items", F.array("item"))
         else:
             counted = counts.join(parents, "node").withColumn("items", F.array_append("items", F.col("item")))
-        numbered = counted.where(support() >= min_support).withColumn("child", F.monotonically_increasing_id())
+        wanted = prune(counted) if prune else counted
+        numbered = wanted.where(support() >= min_support).withColumn("child", F.monotonically_increasing_id())
         level, n_frequent = materialize_counted(numbered)
         levels.append(level.select(*by, "items", "freq", "total"))
         if len(levels) == max_items or n_frequent == 0:

@@ -5,19 +5,23 @@ antecedents are sorted lists too.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillscope.functions.numbers import sum_or_zero
-from tillscope.operators.growth import check_support, frequent_alphabet, grow_patterns, support, with_total
+from tillscope.operators.growth import Alphabet, check_support, frequent_alphabet, grow_patterns, support, with_total
 from tillscope.operators.joins import join_groups, lookup_table, task_count
 from tillscope.operators.ranking import count_rows
-from tillscope.workspace import materialize, materialize_counted, materialize_measured
+from tillscope.workspace import materialize, materialize_columns, materialize_counted, materialize_measured
 
 # Up to this many subsets of all distinct baskets, listing them in one pass beats a pass per size.
 MAX_LISTED_SUBSETS = 1_000_000
+# Up to this many different items, a basket is gathered as one bit for each.
+MAX_MASKED_ITEMS = 256
 
 
 def build_baskets(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
@@ -35,18 +39,27 @@ def build_pruned_baskets(rows: DataFrame, keys: Sequence[str], item: str, min_su
     This is for items that are free text, of which one key could have any number. A basket that loses all
     its items stays, empty, so that supports do not change.
     """
-    held = materialize(rows.select(*keys, item).distinct()).where(F.col(item).isNotNull())
+    stored = materialize_columns(rows.select(*keys, item)).where(F.col(item).isNotNull())
+    values = [row[item] for row in stored.select(item).distinct().orderBy(item).take(MAX_MASKED_ITEMS + 1)]
+    if 0 < len(values) <= MAX_MASKED_ITEMS:
+        return _masked_baskets(stored, keys, item, values, min_support)
+    held = materialize_columns(stored.distinct())
     n_baskets = max(held.select(*keys).distinct().count(), 1)
     common = lookup_table(count_rows(held, [item], "_holders").where(F.col("_holders") / n_baskets >= min_support))
     kept = F.when(F.col("_holders").isNotNull(), F.col(item))
     return held.join(common, item, "left").groupBy(*keys).agg(F.sort_array(F.collect_list(kept)).alias("items"))
 
 
-def frequent_itemsets(baskets: DataFrame, min_support: float, by: Sequence[str] = ()) -> DataFrame:
+def frequent_itemsets(
+    baskets: DataFrame, min_support: float, by: Sequence[str] = (), apart: DataFrame | None = None
+) -> DataFrame:
     """The sets of any size held by at least ``min_support`` of the baskets, as ``*by, items, freq, total``.
 
     ``total`` is the number of baskets in the group. Equal baskets are counted once with a weight, so
     over a few categories the mining costs the same whatever the number of baskets.
+
+    ``apart`` has two columns, of items that are of no interest together. Sets that hold such a pair may be left
+    out, which saves growing them.
     """
     check_support(min_support)
     distinct, (total, n_subsets) = materialize_measured(
@@ -57,7 +70,8 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, by: Sequence[str]
     alphabet = frequent_alphabet(distinct, total, F.col("items"), min_support, by)
     codes = F.transform(alphabet.within(F.col("items")), alphabet.code)
     records = distinct.repartition(task_count(baskets)).withColumns({"items": codes, "last": F.lit(-1)})
-    coded = grow_patterns(materialize(records), total, _extend_itemset, min_support, by=by)
+    prune = None if apart is None else partial(_keep_apart, apart, alphabet)
+    coded = grow_patterns(materialize(records), total, _extend_itemset, min_support, by=by, prune=prune)
     return coded.withColumn("items", alphabet.decode(F.col("items")))
 
 
@@ -109,6 +123,40 @@ def rules_with_item(rules: DataFrame, item: str) -> DataFrame:
     return rules.where(F.array_contains("antecedent", item) | (F.col("consequent") == item))
 
 
+def _masked_baskets(rows: DataFrame, keys: Sequence[str], item: str, values: list, min_support: float) -> DataFrame:
+    """:func:`build_pruned_baskets` for rows whose items are the few sorted ``values``.
+
+    Bits merge in place, so one shuffle of a few words per basket does it. Lists would have to be sorted by key.
+    """
+    list_type = ArrayType(rows.schema[item].dataType)
+    words = [f"_word_{number}" for number in range(math.ceil(len(values) / 64))]
+
+    def items(kept: Collection) -> Column:
+        """The ``kept`` items of a basket, looked up four bits at a time."""
+        parts = [F.array().cast(ArrayType(list_type.elementType, containsNull=False))]
+        for start in range(0, len(values), 4):
+            four = {bit: F.lit(value) for bit, value in enumerate(values[start : start + 4]) if value in kept}
+            if four:
+                subsets = F.array(*(F.array(*(four[bit] for bit in four if mask >> bit & 1)) for mask in range(16)))
+                parts.append(subsets[F.shiftright(words[start // 64], start % 64).bitwiseAND(15)])
+        return F.concat(*parts).cast(list_type)
+
+    code = F.array_position(F.lit(values).cast(list_type), F.col(item)).cast("int") - 1
+    bits = (F.expr(f"if(_code DIV 64 = {number}, shiftleft(1L, _code % 64), 0L)") for number in range(len(words)))
+    merged = (F.bit_or(bit).alias(word) for word, bit in zip(words, bits, strict=True))
+    masks = materialize_columns(rows.withColumn("_code", code).groupBy(*keys).agg(*merged))
+    held = count_rows(masks, words).select(F.explode_outer(items(values)).alias("item"), "n")
+    n_baskets, holders = masks.count(), held.groupBy("item").agg(F.sum("n")).collect()
+    return masks.select(*keys, items({value for value, n in holders if n / n_baskets >= min_support}).alias("items"))
+
+
+def _keep_apart(pairs: DataFrame, alphabet: Alphabet, patterns: DataFrame) -> DataFrame:
+    """The coded ``patterns`` whose last ``item`` does not make one of the ``pairs`` with another of their ``items``."""
+    both_ways = pairs.toDF("_one", "_other").unionByName(pairs.toDF("_other", "_one"))
+    with_other = F.array_contains(alphabet.decode(F.col("items")), F.col("_other"))
+    return patterns.join(both_ways, (alphabet.items[F.col("item")] == F.col("_one")) & with_other, "left_anti")
+
+
 def _extend_itemset(matches: DataFrame) -> DataFrame:
     """Extend by each item of the basket after position ``last``, so that every set is reached in one way."""
     entries = matches.select("*", F.posexplode("items").alias("position", "item"))
