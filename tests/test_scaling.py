@@ -6,15 +6,25 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, executed_plan
-from tillscope.analyses import purchases, sales
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    catalog_document,
+    executed_plan,
+    purchase,
+    user,
+    write_shop,
+)
+from tillscope.analyses import associations, purchases, sales
 from tillscope.defaults import TRAINING_CUTOFF
+from tillscope.jobs import customer_table
 from tillscope.models.recommendations import product_recommendations
 from tillscope.operators import joins
 from tillscope.operators.joins import BROADCAST_ROWS, broadcast_if_small, join_counted, lookup_table, task_count
 from tillscope.plans import patterns, users
 from tillscope.plans.index import expected_sql
 from tillscope.plans.inputs import Shop
+from tillscope.plans.sales import customer_table_job
 from tillscope.sources.filesystem import is_file
 from tillscope.sources.tables import PURCHASE_RECORDS
 from tillscope.workspace import shared_folder, staged
@@ -87,6 +97,32 @@ def test_the_rollup_counts_buyers_in_as_many_tasks_as_its_lines_need(spark, monk
     assert executed_plan(result).count(", 13), REPARTITION_BY_NUM") == 2
 
 
+def test_the_customer_job_sorts_tallies_in_bounded_tasks_and_joins_finished_profiles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 4)
+    bought = [purchase(number, number % 10, "2024-01-05", [1, 1, 2]) for number in range(30)]
+    catalog = catalog_document((1, "耳机", 10.0), (2, "零食", 1.0))
+    data_dir = write_shop(tmp_path / "shop", [user()], bought, [catalog])
+    plans = {}
+
+    def note_the_first_plan(module, name):
+        function = getattr(module, name)
+
+        def noting(rows, *arguments):
+            plans.setdefault(name, executed_plan(rows))
+            return function(rows, *arguments)
+
+        monkeypatch.setattr(module, name, noting)
+
+    note_the_first_plan(associations, "materialize")
+    note_the_first_plan(customer_table, "materialize_columns")
+    note_the_first_plan(customer_table, "write_parquet")
+    assert_matches_sql(customer_table_job(spark, data_dir), expected_sql("customer_table_job"), data_dir)
+    baskets, profiles, table = plans["materialize"], plans["materialize_columns"], plans["write_parquet"]
+    assert baskets.count("- Exchange") == 1 and ", 5), REPARTITION_BY_NUM" in baskets
+    assert "Filter isnull(category" in profiles and ", 10), REPARTITION_BY_NUM" in profiles
+    assert "count(distinct" not in table
+
+
 def test_the_number_of_tasks_follows_sparks_default_and_the_input(spark, sample_shop, settings):
     records = PURCHASE_RECORDS.read(spark, sample_shop)
     assert task_count(records) == 4

customer_table_job: hold fewer buyer tallies in each task

Symptom: The job's tasks hold much per buyer, and spill once large inputs fill their memory.
Evidence: On 0.09 GB, categories went through the distinct count of purchases with totals they never use (5.0 million groups, up to 117 MB a task), and the last join sorted the unfinished tallies beside all its other sources (135 MB a task).
Fix: Count each buyer's categories once, apart from the totals, and build both the profiles and the rule baskets from those counts in tasks sized by rows, so that the join gets finished profiles.
Effect: at 1 GB of input CPU 1149 -> 1236 s, shuffle 5.08 -> 4.07 GB, spill 0.71 -> 0.00 GB, read 1.97 -> 2.22 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 604 -> 570 MB; at 6 GB of input CPU 5220 -> 4503 s, shuffle 30.89 -> 24.67 GB, spill 9.64 -> 4.42 GB, read 11.28 -> 12.77 GB, longest task 44 -> 33 s, peak JVM execution memory of a task 885 -> 1107 MB; with hot keys, at 1 GB of input CPU 1104 -> 1084 s, shuffle 4.55 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 2.16 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import days_since, month_start, months_apart
 from tillscope.functions.labels import is_refund
 from tillscope.functions.numbers import cents, sum_or_zero
+from tillscope.operators.joins import partition_for
 from tillscope.operators.quantiles import cuts_passed, quantile_cuts
 from tillscope.operators.ranking import count_rows, share_of_group, top_per_group
-from tillscope.workspace import materialize
+from tillscope.workspace import materialize, materialize_columns
 
 
 def segment_category_mix(lines: DataFrame, segment: DataFrame) -> DataFrame:
@@ -43,25 +44,37 @@ def province_top_categories(lines: DataFrame, users: DataFrame, k: int = 3) -> D
     return best.select("province", "place", "main_category", "n_lines", "share")
 
 
-def purchase_profiles(lines: DataFrame) -> DataFrame:
-    """One row per buyer: how much and when they bought, and their usual category and payment method."""
+def category_counts(lines: DataFrame) -> DataFrame:
+    """``id, main_category, n_lines`` for all that each buyer bought, stored for several analyses to share."""
+    return materialize_columns(count_rows(lines, ["id", "main_category"], "n_lines"))
+
+
+def purchase_profiles(lines: DataFrame, categories: DataFrame | None = None) -> DataFrame:
+    """One row per buyer: how much and when they bought, and their usual category and payment method.
+
+    ``categories`` may give the :func:`category_counts` of the lines. The tasks that add up totals and count
+    distinct purchases are then spared a group for each buyer and category.
+    """
     # Every purchase has a line at position 0, so only those lines need to take their id through the shuffle.
     opening = F.when(F.col("item_pos") == 0, F.col("purchase_id"))
     # Each line is tallied under its category and again under its payment method, which spares a second scan.
     facets = F.stack(F.lit(2), "main_category", F.lit(None), F.lit(None), F.lit(None), "payment_method", opening)
-    tallies = (
-        lines.where(F.col("id").isNotNull())
-        .select("id", "price", "purchase_status", "purchase_date", facets.alias("category", "payment", "purchase_id"))
-        .groupBy("id", "category", "payment")
-        .agg(
-            F.count_distinct("purchase_id").alias("purchases"),
-            F.count("*").alias("n_lines"),
-            F.sum("price").alias("spend"),
-            F.count_if(is_refund(F.col("purchase_status"))).alias("refunded_lines"),
-            F.min("purchase_date").alias("first_date"),
-            F.max("purchase_date").alias("last_date"),
-        )
+    entries = lines.where(F.col("id").isNotNull()).select(
+        "id", "price", "purchase_status", "purchase_date", facets.alias("category", "payment", "purchase_id")
+    )
+    uncounted = entries if categories is None else entries.where(F.col("category").isNull())
+    tallies = uncounted.groupBy("id", "category", "payment").agg(
+        F.count_distinct("purchase_id").alias("purchases"),
+        F.count("*").alias("n_lines"),
+        F.sum("price").alias("spend"),
+        F.count_if(is_refund(F.col("purchase_status"))).alias("refunded_lines"),
+        F.min("purchase_date").alias("first_date"),
+        F.max("purchase_date").alias("last_date"),
     )
+    if categories is not None:
+        counted = categories.withColumnRenamed("main_category", "category").dropna()
+        # Tallies are sorted to be merged. A buyer has about as many by payment method as by category.
+        tallies = partition_for(tallies.unionByName(counted, allowMissingColumns=True), ["id"], 2 * categories.count())
 
     def over_payments(amount: str) -> Column:
         return sum_or_zero(F.when(F.col("category").isNull(), F.col(amount))).alias(amount)

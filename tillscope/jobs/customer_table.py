@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tillscope.analyses import associations, buyers, segments, users
 from tillscope.analyses.purchases import bought_lines, line_slots
 from tillscope.jobs.inputs import PurchaseFiles
+from tillscope.operators.joins import partition_for
 from tillscope.sources.tables import scan_parquet, write_parquet
-from tillscope.workspace import staged
+from tillscope.workspace import materialize_columns, staged
 
 _DETAILS = ("age", "income", "credit_score", "province", "reg_days")
 _TOTALS = ("purchases", "spend", "refunded_lines")
@@ -41,12 +42,17 @@ def run_customer_table(
 def _buying(slots: DataFrame, as_of: date) -> DataFrame:
     """One row for every id with a purchase, even one without items."""
     lines = bought_lines(slots)
+    categories = buyers.category_counts(lines)
+    # Stored, so that a task of the join holds one row per buyer and not the tallies behind it.
+    profiles = materialize_columns(buyers.purchase_profiles(lines, categories).select("id", *_TOTALS, *_HABITS))
+    # Baskets are gathered by sorting, and one row per category gives the same basket as all of a buyer's lines.
+    suggestions = associations.rule_recommendations(partition_for(categories, ["id"], categories.count()))
     surest = F.min(F.struct(-F.col("confidence"), "suggested"))["suggested"].alias("suggested")
     return (
         slots.select("id")
         .dropna()
         .distinct()
-        .join(buyers.purchase_profiles(lines).select("id", *_TOTALS, *_HABITS), "id", "left")
+        .join(profiles, "id", "left")
         .join(buyers.rfm_scores(lines, as_of).select("id", *_SCORES), "id", "left")
-        .join(associations.rule_recommendations(lines).groupBy("id").agg(surest), "id", "left")
+        .join(suggestions.groupBy("id").agg(surest), "id", "left")
     )
