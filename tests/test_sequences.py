@@ -132,3 +132,28 @@ def test_timelines_are_built_once_and_only_after_the_histories_are_spread(spark,
     sequences.sequential_patterns(history_rows(spark, ["abc", "cab"]), 0.5, 3)
     _, before_spreading = plans[-1].split("RoundRobinPartitioning")
     assert "Filter" not in before_spreading
+
+
+def test_daily_histories_merge_repeats_and_leave_out_what_has_no_day_or_item(spark):
+    rows = [(1, 5, "b"), (1, -3, "b"), (1, 5, "a"), (1, 5, None), (1, None, "c"), (None, 0, ""), (None, 1, "")]
+    rows += [(2, 7, "a"), (3, None, "a"), (4, 7, None)]
+    twice = spark.createDataFrame(2 * rows, "key INT, day INT, item STRING")
+    events = twice.withColumn("day", F.date_from_unix_date("day"))
+    expected = [([-3, 5], [["b"], ["a", "b"]]), ([0, 1], [[""], [""]]), ([7], [["a"]])]
+    assert_same_rows(sequences._daily_histories(events, "key", "day", "item"), expected)
+    assert_same_rows(sequences.basket_patterns(events.where("key > 2"), "key", "day", "item", 0.5, 3), [])
+
+
+def test_daily_baskets_reach_all_tasks_in_two_shuffles_that_merge_before_they_send(events, monkeypatch):
+    stored, checkpoint = [], type(events).checkpoint
+
+    def noting_the_plan(rows):
+        result = checkpoint(rows)
+        stored.append((executed_plan(rows), result.rdd.getNumPartitions()))
+        return result
+
+    monkeypatch.setattr(type(events), "checkpoint", noting_the_plan)
+    sequences.basket_patterns(events, "key", "day", "item", 0.5, 1)
+    (histories, _), (timelines, n_tasks), *_ = stored
+    assert histories.count("- Exchange") == 2 and "partial_collect_set" in histories and "partial_count" in histories
+    assert "Exchange" not in timelines and n_tasks == 4

daily_basket_sequences: shuffle histories twice, not four times

Symptom: The query shuffled more than twice as much as it read.
Evidence: On 0.07 GB, 146 of 150 MB moved before any mining: lines by buyer and day (43 MB), days by buyer (59 MB), equal histories together (24 MB) and the merged histories out to the tasks (20 MB).
Fix: Gather each buyer's distinct days and categories in one shuffle, and let the shuffle that merges equal histories also spread them over the same number of tasks as before. Both still merge before they send, and nothing new is broadcast. gap_limited_sequences shares these steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1075 -> 967 s, shuffle 1.51 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4040 -> 3779 s, shuffle 8.27 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 2.88 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 185 -> 168 MB; with hot keys, at 1 GB of input CPU 838 -> 801 s, shuffle 1.21 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -76,7 +76,7 @@ def basket_patterns(events: DataFrame, key: str, day: str, item: str, min_suppor
     in all.
     """
     histories = _daily_histories(events, key, day, item).select("steps")
-    records, alphabet = _records(histories, min_support, ends=F.lit([0]), last=F.lit(-1))
+    records, alphabet = _records(histories, min_support, by_hash=True, ends=F.lit([0]), last=F.lit(-1))
 
     def follows(entry: Column, step: Column) -> Column:
         joins, opens = first_after(entry, step - 1) == step, occurs_after(entry, step)
@@ -105,7 +105,7 @@ def gap_limited_patterns(
     # A pattern may begin anywhere, so the horizon of step 0 is the end of the history.
     horizon = F.concat(F.array(F.size(days)), F.transform(days, last_step_in_gap))
     histories = _daily_histories(events, key, day, item).select("steps", horizon.alias("horizon"))
-    records, alphabet = _records(histories, min_support, ends=F.lit([0]))
+    records, alphabet = _records(histories, min_support, by_hash=True, ends=F.lit([0]))
 
     def follows(entry: Column, step: Column) -> Column:
         return _bit(entry["item"]) * first_after(entry, step).between(1, F.col("horizon")[step]).cast("int")
@@ -188,22 +188,44 @@ def _numbered_runs(rows: DataFrame, order: Sequence[str], n_rows: int) -> tuple[
 def _daily_histories(events: DataFrame, key: str, day: str, item: str) -> DataFrame:
     """Per key, its ``days`` in order and the sorted items of each as ``steps``.
 
-    Events are merged by day before a history is gathered, so the calendar bounds its length.
+    A key's events are gathered in one shuffle and then cut into days. Equal events are merged within each task
+    first, so the calendar and the number of items bound what even the busiest key sends and holds.
     """
     dated = events.select(key, F.unix_date(day).alias("day"), item).dropna(subset=["day", item])
-    baskets = dated.groupBy(key, "day").agg(F.sort_array(F.collect_set(item)).alias("items"))
-    histories = baskets.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("day", "items"))).alias("history"))
-    return histories.select(F.col("history.day").alias("days"), F.col("history.items").alias("steps"))
+    event = F.struct("day", F.col(item).alias("item"))
+    histories = dated.groupBy(key).agg(F.sort_array(F.collect_set(event)).alias("history"))
+    history, starts = F.col("history"), F.col("starts")
 
+    def day_at(position: Column) -> Column:
+        return F.element_at(history, position)["day"]
 
-def _records(histories: DataFrame, min_support: float, **state: Column) -> tuple[DataFrame, Alphabet]:
-    """The distinct histories, each with a ``weight``, a ``timeline`` of codes and the starting ``state``."""
-    distinct, (total,) = materialize_measured(count_rows(histories, histories.columns, "weight"), sum_or_zero("weight"))
+    def opens_day(position: Column) -> Column:
+        return F.when(position > 1, day_at(position) != day_at(position - 1)).otherwise(True)
+
+    def items_of_day(start: Column, index: Column) -> Column:
+        return F.slice(history, start, F.coalesce(F.get(starts, index + 1), F.size(history) + 1) - start)["item"]
+
+    cut = histories.withColumn("starts", F.filter(F.sequence(F.lit(1), F.size(history)), opens_day))
+    return cut.select(F.transform(starts, day_at).alias("days"), F.transform(starts, items_of_day).alias("steps"))
+
+
+def _records(
+    histories: DataFrame, min_support: float, by_hash: bool = False, **state: Column
+) -> tuple[DataFrame, Alphabet]:
+    """The distinct histories, each with a ``weight``, a ``timeline`` of codes and the starting ``state``.
+
+    They are dealt out to the tasks in turn, or else ``by_hash``. Spark does the latter with the shuffle that
+    merges equal histories, unless the input calls for more tasks than there are shuffle partitions.
+    """
+    n_tasks, merged = task_count(histories), count_rows(histories, histories.columns, "weight")
+    if by_hash:
+        merged = merged.repartition(n_tasks, *histories.columns)
+    distinct, (total,) = materialize_measured(merged, sum_or_zero("weight"))
     items = F.flatten("steps")
     alphabet = frequent_alphabet(distinct, total, items, min_support)
     coded = timeline(F.col("steps"), alphabet.within(items), alphabet.code)
-    records = distinct.repartition(task_count(histories)).withColumns({"timeline": coded, **state})
-    return records.drop("steps"), alphabet
+    spread = distinct if by_hash else distinct.repartition(n_tasks)
+    return spread.withColumns({"timeline": coded, **state}).drop("steps"), alphabet
 
 
 def _entries_after(matches: DataFrame, step: Column) -> DataFrame:
