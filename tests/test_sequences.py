@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from itertools import product
+from unittest import mock
 
 import pytest
 from pyspark.ml.fpm import PrefixSpan
@@ -157,3 +158,25 @@ def test_daily_baskets_reach_all_tasks_in_two_shuffles_that_merge_before_they_se
     (histories, _), (timelines, n_tasks), *_ = stored
     assert histories.count("- Exchange") == 2 and "partial_collect_set" in histories and "partial_count" in histories
     assert "Exchange" not in timelines and n_tasks == 4
+
+
+def test_histories_that_differ_only_in_lone_days_are_merged_and_keep_their_single_items(spark, monkeypatch):
+    bought = {
+        1: [(0, "a"), (7, "b"), (15, "c")],
+        2: [(-50, "c"), (-30, "a"), (3, "a"), (4, "b"), (4, "b"), (90, "c")],
+        None: [(0, "b"), (20, "a"), (21, "b"), (28, None), (29, "c"), (None, "d")],
+        3: [(0, "d"), (8, "a")],
+        4: [(5, "a"), (5, "d")],
+        5: [(1, "d"), (2, "d")],
+    }
+    rows = [(key, day, item) for key in bought for day, item in bought[key]]
+    numbered = spark.createDataFrame(rows, "key INT, day INT, item STRING")
+    events = numbered.withColumn("day", F.date_from_unix_date("day"))
+    merge = mock.Mock(wraps=sequences.materialize_measured)
+    monkeypatch.setattr(sequences, "materialize_measured", merge)
+    held = {"a": 5, "b": 3, "c": 3, "d": 3, "ab": 3, "dd": 1}
+    expected = [(list(pattern), freq, 6) for pattern, freq in held.items()]
+    assert_same_rows(sequences.gap_limited_patterns(events, "key", "day", "item", 7, 0.1, 3), expected)
+    merged = [([["a"], ["b"], ["c"]], 3), ([["a", "d"]], 2), ([["d"], ["d"], []], 1)]
+    assert_same_rows(merge.call_args.args[0].select("steps", "weight"), merged)
+    assert_same_rows(sequences.gap_limited_patterns(events.where("key > 5"), "key", "day", "item", 7, 0.1, 3), [])

gap_limited_sequences: pool lone days before histories are shuffled

Symptom: The query shuffled more than it read, even with histories gathered in one shuffle.
Evidence: On 0.07 GB, 34 of 82 MB went to merging 260,000 histories. They carried a step for every day, although a day with no other within the gap holds only patterns of one item.
Fix: Keep the days that have a neighbour within the gap and pool the other days' categories in one last step, so that histories are shorter and more often equal. Every buyer and every pattern still counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 890 -> 661 s, shuffle 1.61 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3556 -> 2422 s, shuffle 9.31 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 2.88 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 185 -> 134 MB; with hot keys, at 1 GB of input CPU 749 -> 600 s, shuffle 1.30 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -102,9 +102,11 @@ def gap_limited_patterns(
     def last_step_in_gap(start: Column, index: Column) -> Column:
         return index + 1 + F.size(F.filter(F.slice(days, index + 2, max_gap), lambda later: later <= start + max_gap))
 
-    # A pattern may begin anywhere, so the horizon of step 0 is the end of the history.
-    horizon = F.concat(F.array(F.size(days)), F.transform(days, last_step_in_gap))
-    histories = _daily_histories(events, key, day, item).select("steps", horizon.alias("horizon"))
+    # A pattern may begin anywhere, so the horizon of step 0 is the end of the history. Nothing follows that end.
+    end = F.array(F.size("steps"))
+    horizon = F.concat(end, F.transform(days, last_step_in_gap), end)
+    pooled = _pool_lone_days(_daily_histories(events, key, day, item), max_gap)
+    histories = pooled.select("steps", horizon.alias("horizon"))
     records, alphabet = _records(histories, min_support, by_hash=True, ends=F.lit([0]))
 
     def follows(entry: Column, step: Column) -> Column:
@@ -209,6 +211,23 @@ def _daily_histories(events: DataFrame, key: str, day: str, item: str) -> DataFr
     return cut.select(F.transform(starts, day_at).alias("days"), F.transform(starts, items_of_day).alias("steps"))
 
 
+def _pool_lone_days(histories: DataFrame, max_gap: int) -> DataFrame:
+    """Keep the ``days`` and ``steps`` within ``max_gap`` of another, and add an undated step of all other items.
+
+    A lone day holds only patterns of one item, for which neither dates nor repeats matter. Without them,
+    histories are shorter and more often equal.
+    """
+    days = F.col("days")
+
+    def has_neighbour(_: Column, index: Column) -> Column:
+        return F.least(days[index] - F.get(days, index - 1), F.get(days, index + 1) - days[index]) <= max_gap
+
+    other_items = F.sort_array(F.array_except(F.flatten("steps"), F.flatten("linked")))
+    return histories.withColumn("linked", F.filter("steps", has_neighbour)).select(
+        F.filter(days, has_neighbour).alias("days"), F.concat("linked", F.array(other_items)).alias("steps")
+    )
+
+
 def _records(
     histories: DataFrame, min_support: float, by_hash: bool = False, **state: Column
 ) -> tuple[DataFrame, Alphabet]:
